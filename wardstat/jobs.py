@@ -9,10 +9,13 @@ same DataFrame functions a pipeline run uses.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardstat.plans import indicators as ind_plans
+from wardstat.plans import models
 from wardstat.plans import reports
 from wardstat.plans import star
+from wardstat.plans import statistics
 from wardstat.sources.landed import Landed
 
 
@@ -168,3 +171,137 @@ def table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def orphan_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     landed = Landed(spark, base_dir)
     return reports.orphan_keys(fact_of(landed), categories_of(landed), dimension_of(landed))
+
+
+# --------------------------------------------------------------------------
+# Models
+
+
+
+def eligible_of(landed: Landed) -> DataFrame:
+    return models.model_eligible_units(indicators_of(landed))
+
+
+def trends_of(landed: Landed) -> DataFrame:
+    return models.unit_trends(fact_of(landed), indicators_of(landed))
+
+
+def ranking_of(landed: Landed) -> DataFrame:
+    return models.criticality_ranking(eligible_of(landed))
+
+
+def model_eligible_units(spark: SparkSession, base_dir: str) -> DataFrame:
+    return eligible_of(Landed(spark, base_dir))
+
+
+def standardized_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.standardized_features(eligible_of(Landed(spark, base_dir)))
+
+
+def criticality_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ranking_of(Landed(spark, base_dir))
+
+
+def unit_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends_of(Landed(spark, base_dir))
+
+
+def trend_class_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.trend_class_counts(trends_of(Landed(spark, base_dir)))
+
+
+def fastest_growth_units(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.fastest_growth_units(trends_of(Landed(spark, base_dir)))
+
+
+def cluster_units(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.fit_clusters(eligible_of(Landed(spark, base_dir))).clusters
+
+
+def cluster_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.cluster_summary(cluster_units(spark, base_dir))
+
+
+def cluster_scatter(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.cluster_scatter(cluster_units(spark, base_dir))
+
+
+def cluster_silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
+    model = models.fit_clusters(eligible_of(Landed(spark, base_dir)))
+    value, _, total = models.silhouette(model)
+    return spark.createDataFrame([(model.k, total, value)], "k int, n bigint, silhouette double")
+
+
+def sampled_silhouette(spark: SparkSession, base_dir: str, sample: int = 1000) -> DataFrame:
+    model = models.fit_clusters(eligible_of(Landed(spark, base_dir)))
+    value, scored, total = models.silhouette(model, sample=sample)
+    return spark.createDataFrame(
+        [(model.k, total, scored, value, scored < total)],
+        "k int, n bigint, amostra bigint, silhouette double, amostrado boolean")
+
+
+def cluster_k_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    rows = models.k_sweep(eligible_of(Landed(spark, base_dir)))
+    chosen = models.ClusterParams().k
+    return spark.createDataFrame([(k, s, i, k == chosen) for k, s, i in rows],
+                                 "k int, silhouette double, inercia double, escolhido boolean")
+
+
+def model_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    landed = Landed(spark, base_dir)
+    eligible = eligible_of(landed)
+    model = models.fit_clusters(eligible)
+    sil, _, _ = models.silhouette(model)
+    sweep = models.k_sweep(eligible)
+    w = models.RankingWeights()
+    rows = [("clusters", "k", float(model.k)), ("clusters", "silhouette", sil),
+            ("clusters", "inercia", model.inertia)]
+    rows += [("clusters", f"silhouette_k{k}", s) for k, s, _ in sweep]
+    sizes = model.clusters.groupBy("perfil_cluster").count().collect()
+    rows += [("clusters", f"tamanho:{r['perfil_cluster']}", float(r["count"])) for r in sizes]
+    rows += [("ranking", f"peso:{name}", float(getattr(w, name)))
+             for name in ("ocupacao_estimada_pct", "internacoes_mil_hab", "leitos_sus_10k_hab",
+                          "variacao_trimestral_pct")]
+    rows.append(("ranking", "unidades", float(ranking_of(landed).count())))
+    t = trends_of(landed).agg(
+        F.count(F.lit(1)).alias("n"), F.median("r2").alias("med"),
+        F.count_if(F.col("r2") >= 0.5).alias("n5"),
+        F.median(F.when(F.col("r2") >= 0.5, F.col("r2"))).alias("med5")).first()
+    rows += [("tendencia", "series", float(t["n"])), ("tendencia", "r2_mediana", t["med"]),
+             ("tendencia", "r2_ge_0_5", float(t["n5"])), ("tendencia", "r2_ge_0_5_mediana", t["med5"])]
+    return spark.createDataFrame(rows, "modelo string, metrica string, valor double")
+
+
+# --------------------------------------------------------------------------
+# Statistics and leaderboards
+
+
+
+def describe_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
+    return statistics.describe_indicators(indicators_of(Landed(spark, base_dir)))
+
+
+def approx_indicator_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return statistics.approx_indicator_quantiles(indicators_of(Landed(spark, base_dir)))
+
+
+def occupancy_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    return statistics.occupancy_histogram(indicators_of(Landed(spark, base_dir)))
+
+
+def stay_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    return statistics.stay_histogram(indicators_of(Landed(spark, base_dir)))
+
+
+def threshold_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    landed = Landed(spark, base_dir)
+    return statistics.threshold_counts(indicators_of(landed), trends_of(landed))
+
+
+def supply_pressure_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return statistics.supply_pressure_correlation(indicators_of(Landed(spark, base_dir)))
+
+
+def unit_leaderboards(spark: SparkSession, base_dir: str) -> DataFrame:
+    landed = Landed(spark, base_dir)
+    return statistics.unit_leaderboards(ranking_of(landed), trends_of(landed), indicators_of(landed))

@@ -138,10 +138,13 @@ def admission_concentration(ind: DataFrame, share: float = 0.5) -> DataFrame:
     running = global_running_sum(ind.select("codigo", "internacoes_12m"), adm, adm,
                                  [F.desc("internacoes_12m"), F.asc("codigo")],
                                  name="acumulado", descending=True)
-    total = ind.agg(F.sum("internacoes_12m").cast("double")).scalar()
-    units = ind.agg(F.count(F.lit(1))).scalar()
-    within = (running.where(F.try_divide(F.col("acumulado"), total) <= share)
-              .agg(F.count(F.lit(1)).alias("dentro")))
+    totals = ind.agg(F.struct(F.sum("internacoes_12m").cast("double").alias("total"),
+                              F.count(F.lit(1)).alias("units"))).scalar()
+    within = (running.withColumn("_t", totals)
+              .where(F.try_divide(F.col("acumulado"), F.col("_t.total")) <= share)
+              .agg(F.count(F.lit(1)).alias("dentro"))
+              .withColumn("_t", totals))
+    total, units = F.col("_t.total"), F.col("_t.units")
     unidades = F.when(total > 0, F.col("dentro") + 1).otherwise(F.lit(0))
     return within.select(
         unidades.cast("bigint").alias("unidades"),
