@@ -20,3 +20,11 @@ Packages:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship the package's Python UDF and mapInPandas bodies by value, so Python
+# workers do not need the package installed or on their path.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -305,3 +305,228 @@ def supply_pressure_correlation(spark: SparkSession, base_dir: str) -> DataFrame
 def unit_leaderboards(spark: SparkSession, base_dir: str) -> DataFrame:
     landed = Landed(spark, base_dir)
     return statistics.unit_leaderboards(ranking_of(landed), trends_of(landed), indicators_of(landed))
+
+
+# --------------------------------------------------------------------------
+# Documents, facilities and landing audits
+
+from wardstat.plans import facilities as fac  # noqa: E402
+from wardstat.plans import landing  # noqa: E402
+from wardstat.plans import names  # noqa: E402
+from wardstat.sources import documents  # noqa: E402
+
+
+def facilities_of(landed: Landed) -> DataFrame:
+    return fac.landed_facilities(landed.facility_docs())
+
+
+def land_facility_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    return fac.facility_table(Landed(spark, base_dir).facility_docs())
+
+
+def facility_snapshot_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return fac.facility_snapshot_history(Landed(spark, base_dir).facility_docs())
+
+
+def network_capacity(spark: SparkSession, base_dir: str) -> DataFrame:
+    landed = Landed(spark, base_dir)
+    return fac.network_capacity(indicators_of(landed), facilities_of(landed))
+
+
+def strained_networks(spark: SparkSession, base_dir: str) -> DataFrame:
+    landed = Landed(spark, base_dir)
+    return fac.strained_networks(fac.network_capacity(indicators_of(landed), facilities_of(landed)))
+
+
+def priority_facility_selection(spark: SparkSession, base_dir: str) -> DataFrame:
+    landed = Landed(spark, base_dir)
+    return fac.priority_facility_selection(reports.priority_units(indicators_of(landed)),
+                                           facilities_of(landed))
+
+
+def flatten_municipality_docs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return documents.flatten_hierarchy(Landed(spark, base_dir).municipality_docs())
+
+
+def normalize_unit_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    return names.normalize_unit_names(documents.flatten_hierarchy(Landed(spark, base_dir).municipality_docs()))
+
+
+def load_population_with_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    return documents.population_with_rejects(Landed(spark, base_dir).population_records())
+
+
+def revision_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return landing.revision_audit(monthly_rows(Landed(spark, base_dir)))
+
+
+def unit_month_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    return landing.unit_month_completeness(monthly_rows(Landed(spark, base_dir)))
+
+
+def period_normalization(spark: SparkSession, base_dir: str) -> DataFrame:
+    landed = Landed(spark, base_dir)
+    return landing.period_normalization([landed.admissions_month(), landed.amount_month(),
+                                         landed.stay_month(), landed.admissions_state()])
+
+
+# --------------------------------------------------------------------------
+# Pages, options and tabulation
+
+from wardstat.plans import labels  # noqa: E402
+from wardstat.plans import tabulation  # noqa: E402
+from wardstat.sources import pages as page_src  # noqa: E402
+
+
+def extract_crosstab_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return page_src.crosstab_rows(Landed(spark, base_dir).tab_pages())
+
+
+def bed_measures_from_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return page_src.bed_measures(page_src.crosstab_rows(Landed(spark, base_dir).tab_pages()))
+
+
+def extract_cube_options(spark: SparkSession, base_dir: str) -> DataFrame:
+    return page_src.cube_options(Landed(spark, base_dir).tab_pages())
+
+
+def periods_from_filenames(spark: SparkSession, base_dir: str) -> DataFrame:
+    return page_src.periods_from_filenames(page_src.cube_options(Landed(spark, base_dir).tab_pages()))
+
+
+def resolve_option_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    landed = Landed(spark, base_dir)
+    return labels.resolve_option_labels(landed.chapter_names(), page_src.cube_options(landed.tab_pages()))
+
+
+def tabulate_measure(spark: SparkSession, base_dir: str) -> DataFrame:
+    landed = Landed(spark, base_dir)
+    return tabulation.tabulate_measure(fact_of(landed), dimension_of(landed))
+
+
+# --------------------------------------------------------------------------
+# Quality and serving
+
+from wardstat.plans import quality  # noqa: E402
+from wardstat.plans import serving  # noqa: E402
+
+
+def state_of(landed: Landed) -> DataFrame:
+    return star.state_fact(landed.admissions_state())
+
+
+def reconcile_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    landed = Landed(spark, base_dir)
+    return quality.reconcile_totals(fact_of(landed), state_of(landed), indicators_of(landed),
+                                    categories_of(landed))
+
+
+def check_indicator_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    landed = Landed(spark, base_dir)
+    return quality.check_indicator_rules(indicators_of(landed), dimension_of(landed))
+
+
+def check_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
+    landed = Landed(spark, base_dir)
+    return quality.check_constraints(dimension_of(landed), fact_of(landed), categories_of(landed),
+                                     state_of(landed))
+
+
+def check_domains(spark: SparkSession, base_dir: str) -> DataFrame:
+    landed = Landed(spark, base_dir)
+    return quality.check_domains(indicators_of(landed), trends_of(landed))
+
+
+def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    landed = Landed(spark, base_dir)
+    fact, dim, cats, ind = fact_of(landed), dimension_of(landed), categories_of(landed), indicators_of(landed)
+    return quality.quality_report(
+        quality.reconcile_totals(fact, state_of(landed), ind, cats),
+        quality.check_indicator_rules(ind, dim),
+        quality.check_constraints(dim, fact, cats, state_of(landed)),
+        quality.check_domains(ind, models.unit_trends(fact, ind)))
+
+
+def _published_figures(ind: DataFrame, clusters: DataFrame) -> DataFrame:
+    k = reports.headline_kpis(ind)
+    return k.select(
+        "internacoes", F.col("valor_total").cast("decimal(22,2)").alias("valor_total"), "leitos_sus",
+        "leitos_existentes", "populacao", "municipios", "criticos", "atencao",
+        clusters.agg(F.count(F.lit(1))).scalar().alias("unidades_cluster"))
+
+
+def _recomputed_figures(fact: DataFrame, dim: DataFrame, ind: DataFrame, eligible: DataFrame) -> DataFrame:
+    inside = fact.join(dim.select("codigo"), "codigo", "left_semi")
+    alerts = reports.alert_distribution(ind)
+    a = alerts.agg(F.sum(F.when(F.col("ordem") == 1, F.col("municipios"))).alias("c"),
+                   F.sum(F.when(F.col("ordem") == 2, F.col("municipios"))).alias("a"))
+    d = dim.agg(F.sum("leitos_sus").alias("ls"), F.sum("leitos_existentes").alias("le"),
+                F.sum("populacao").alias("p"), F.count(F.lit(1)).alias("m"))
+    return inside.agg(F.sum("internacoes").cast("bigint").alias("internacoes"),
+                      F.sum("valor_total").cast("decimal(22,2)").alias("valor_total")).select(
+        "internacoes", "valor_total",
+        d.select("ls").scalar().cast("bigint").alias("leitos_sus"),
+        d.select("le").scalar().cast("bigint").alias("leitos_existentes"),
+        d.select("p").scalar().cast("bigint").alias("populacao"),
+        d.select("m").scalar().alias("municipios"),
+        a.select("c").scalar().alias("criticos"), a.select("a").scalar().alias("atencao"),
+        eligible.agg(F.count(F.lit(1))).scalar().alias("unidades_cluster"))
+
+
+def check_control_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    landed = Landed(spark, base_dir)
+    fact, dim, ind = fact_of(landed), dimension_of(landed), indicators_of(landed)
+    eligible = models.model_eligible_units(ind)
+    clusters = models.fit_clusters(eligible).clusters
+    return quality.check_control_totals(_published_figures(ind, clusters),
+                                        _recomputed_figures(fact, dim, ind, eligible))
+
+
+def load_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    landed = Landed(spark, base_dir)
+    fact, dim, cats, ind = fact_of(landed), dimension_of(landed), categories_of(landed), indicators_of(landed)
+    eligible = models.model_eligible_units(ind)
+    return reports.load_counts({
+        "dim_municipio": dim, "fato_internacao_mes": fact, "fato_cid_capitulo": cats,
+        "fato_uf_mes": state_of(landed), "mv_indicadores_municipio": ind,
+        "mv_clusters_municipio": models.fit_clusters(eligible).clusters,
+        "mv_ranking_criticidade": models.criticality_ranking(eligible),
+        "mv_tendencia_municipio": models.unit_trends(fact, ind),
+        "cnes_estabelecimentos": fac.facility_table(landed.facility_docs()),
+    })
+
+
+def profile_of(landed: Landed) -> DataFrame:
+    fact, ind = fact_of(landed), indicators_of(landed)
+    eligible = models.model_eligible_units(ind)
+    return serving.unit_profile(ind, models.fit_clusters(eligible).clusters,
+                                models.criticality_ranking(eligible), models.unit_trends(fact, ind))
+
+
+def unit_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile_of(Landed(spark, base_dir))
+
+
+def unit_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    return serving.unit_series(fact_of(Landed(spark, base_dir)))
+
+
+def serving_unit_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    landed = Landed(spark, base_dir)
+    return serving.serving_unit_documents(profile_of(landed), serving.unit_series(fact_of(landed)),
+                                          reports.top_categories_per_unit(categories_of(landed)))
+
+
+def serving_summary_document(spark: SparkSession, base_dir: str) -> DataFrame:
+    landed = Landed(spark, base_dir)
+    fact = fact_of(landed)
+    return serving.serving_summary_document(
+        fact, reports.headline_kpis(indicators_of(landed)), reports.monthly_series(fact),
+        reports.category_share(categories_of(landed)), reports.state_ranking(state_of(landed)),
+        model_metrics(spark, base_dir))
+
+
+def search_units(spark: SparkSession, base_dir: str, nome: str | None = None, regiao: str | None = None,
+                 alerta: str | None = None, ordem: str = "ocupacao_estimada_pct",
+                 descending: bool = True) -> DataFrame:
+    return reports.search_units(profile_of(Landed(spark, base_dir)), nome, regiao, alerta, ordem, descending)
