@@ -530,3 +530,69 @@ def search_units(spark: SparkSession, base_dir: str, nome: str | None = None, re
                  alerta: str | None = None, ordem: str = "ocupacao_estimada_pct",
                  descending: bool = True) -> DataFrame:
     return reports.search_units(profile_of(Landed(spark, base_dir)), nome, regiao, alerta, ordem, descending)
+
+
+# --------------------------------------------------------------------------
+# Incremental and streaming jobs
+
+from wardstat.streaming import facilities as stream_fac  # noqa: E402
+from wardstat.streaming import monthly as stream_monthly  # noqa: E402
+from wardstat.streaming import pages as page_ingest  # noqa: E402
+from wardstat.streaming import revisions  # noqa: E402
+
+
+def merge_monthly_revisions(spark: SparkSession, base_dir: str, root: str | None = None,
+                            days_per_run: int | None = None) -> DataFrame:
+    root = root or revisions.fresh_root(spark, "monthly-revisions")
+    return revisions.merge_revisions(spark, monthly_rows(Landed(spark, base_dir)), root, days_per_run)
+
+
+def incremental_page_ingest(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    root = root or revisions.fresh_root(spark, "page-ingest")
+    page_ingest.ingest_new_pages(spark, Landed(spark, base_dir).tab_pages(), root)
+    return page_ingest.landed_rows(spark, root)
+
+
+def stream_monthly_admissions(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    landed = Landed(spark, base_dir)
+    root = root or revisions.fresh_root(spark, "stream-monthly")
+    stream_monthly.run_monthly_stream(spark, landed.base_dir, landed.admissions_month().schema, root,
+                                      file_filter="admissions_month.parquet")
+    return stream_monthly.unit_totals(spark, root)
+
+
+def stream_facility_first_seen(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    landed = Landed(spark, base_dir)
+    root = root or revisions.fresh_root(spark, "stream-facilities")
+    stream_fac.run_first_seen_stream(spark, landed.base_dir, landed.facility_docs().schema, root,
+                                     file_filter="facility_docs.parquet")
+    return stream_fac.emitted_facilities(spark, root)
+
+
+# --------------------------------------------------------------------------
+# Catalog and the whole refresh
+
+from wardstat.plans import pipeline  # noqa: E402
+from wardstat.sources import catalog  # noqa: E402
+
+
+def publish_catalog(spark: SparkSession, base_dir: str, database: str = "wardstat",
+                    location: str | None = None) -> DataFrame:
+    landed = Landed(spark, base_dir)
+    fact, dim, cats, ind = fact_of(landed), dimension_of(landed), categories_of(landed), indicators_of(landed)
+    eligible = models.model_eligible_units(ind)
+    tables = {
+        "dim_municipio": dim, "fato_internacao_mes": fact, "fato_cid_capitulo": cats,
+        "fato_uf_mes": state_of(landed), "mv_indicadores_municipio": ind,
+        "mv_clusters_municipio": models.fit_clusters(eligible).clusters,
+        "mv_ranking_criticidade": models.criticality_ranking(eligible),
+        "mv_tendencia_municipio": models.unit_trends(fact, ind),
+        "cnes_estabelecimentos": fac.facility_table(landed.facility_docs()),
+    }
+    location = location or revisions.fresh_root(spark, "catalog")
+    return catalog.publish_catalog(spark, tables, database, location)
+
+
+def full_refresh_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or revisions.fresh_root(spark, "refresh")
+    return pipeline.run_refresh(spark, base_dir, out_dir)

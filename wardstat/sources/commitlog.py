@@ -1,0 +1,64 @@
+"""A small commit log for restartable incremental jobs.
+
+Each run writes its data first and then commits one JSON entry
+``<root>/_commits/<version>.json`` (written to a temporary name and renamed).
+Readers trust only committed versions, so a run stopped before its commit
+is simply redone.  Paths go through Hadoop's FileSystem API, so the log
+lives on whatever shared store the cluster uses (HDFS, object stores, NFS).
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class CommitLog:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        jvm = spark._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._dir = self._Path(f"{self.root}/_commits")
+        self._fs = self._dir.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm = jvm
+
+    def versions(self) -> list[int]:
+        if not self._fs.exists(self._dir):
+            return []
+        out = []
+        for status in self._fs.listStatus(self._dir):
+            name = status.getPath().getName()
+            if name.endswith(".json") and name[:-5].isdigit():
+                out.append(int(name[:-5]))
+        return sorted(out)
+
+    def latest(self) -> dict | None:
+        versions = self.versions()
+        if not versions:
+            return None
+        return self.read(versions[-1])
+
+    def read(self, version: int) -> dict:
+        stream = self._fs.open(self._Path(f"{self.root}/_commits/{version:08d}.json"))
+        try:
+            text = self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return json.loads(text)
+
+    def commit(self, version: int, payload: dict) -> None:
+        self._fs.mkdirs(self._dir)
+        final = self._Path(f"{self.root}/_commits/{version:08d}.json")
+        if self._fs.exists(final):
+            raise RuntimeError(f"version {version} already committed under {self.root}")
+        tmp = self._Path(f"{self.root}/_commits/.{version:08d}.{uuid.uuid4().hex}.tmp")
+        out = self._fs.create(tmp, True)
+        try:
+            out.write(bytearray(json.dumps(dict(payload, version=version)).encode("utf-8")))
+        finally:
+            out.close()
+        if not self._fs.rename(tmp, final):
+            raise RuntimeError(f"could not commit version {version} under {self.root}")
