@@ -389,3 +389,360 @@ WHERE codigo NOT IN (SELECT codigo FROM dim) GROUP BY codigo
 UNION ALL
 SELECT 'fato_cid_capitulo', codigo, count(*) FROM categories
 WHERE codigo NOT IN (SELECT codigo FROM dim) GROUP BY codigo""")
+
+
+# --------------------------------------------------------------------------
+# Models and statistics
+
+ELIGIBLE_CTE = """,
+eligible AS (
+  SELECT codigo, municipio, populacao, leitos_sus, leitos_sus_10k_hab, internacoes_12m, internacoes_mil_hab,
+         ocupacao_estimada_pct, media_permanencia, custo_medio_internacao, variacao_trimestral_pct,
+         perfil_dominante, alerta_capacidade
+  FROM ind WHERE perfil_permanencia <> 'Longa permanência' AND leitos_sus > 0 AND internacoes_12m > 0
+)"""
+
+MODEL_ELIGIBLE_UNITS_SQL = _INDICATOR_WITH + ELIGIBLE_CTE + "\nSELECT * FROM eligible"
+
+_Z = ["internacoes_mil_hab", "leitos_sus_10k_hab", "ocupacao_estimada_pct", "media_permanencia",
+      "custo_medio_internacao"]
+
+STANDARDIZED_FEATURES_SQL = _INDICATOR_WITH + ELIGIBLE_CTE + """,
+filled AS (SELECT codigo, """ + ", ".join(f"coalesce(CAST({c} AS DOUBLE), 0) AS {c}" for c in _Z) + """ FROM eligible),
+st AS (SELECT """ + ", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in _Z) + """ FROM filled)
+SELECT codigo, """ + ", ".join(
+    f"CASE WHEN s_{c} > 0 THEN ({c} - m_{c}) / s_{c} ELSE 0.0 END AS z_{c}" for c in _Z) + """
+FROM filled, st"""
+
+_R = ["ocupacao_estimada_pct", "internacoes_mil_hab", "leitos_sus_10k_hab", "variacao_trimestral_pct"]
+
+
+def _scaled(c: str) -> str:
+    x = f"coalesce(CAST(e.{c} AS DOUBLE), 0)"
+    raw = f"(({x} - b.lo_{c}) / (b.hi_{c} - b.lo_{c}))"
+    return (f"CASE WHEN b.hi_{c} = b.lo_{c} THEN 0.0 WHEN {raw} < 0 THEN 0.0 WHEN {raw} > 1 THEN 1.0 "
+            f"ELSE {raw} END")
+
+
+CRITICALITY_RANKING_SQL = _INDICATOR_WITH + ELIGIBLE_CTE + """,
+b AS (SELECT """ + ", ".join(
+    f"quantile_cont(coalesce(CAST({c} AS DOUBLE), 0), 0.05) AS lo_{c}, "
+    f"quantile_cont(coalesce(CAST({c} AS DOUBLE), 0), 0.95) AS hi_{c}" for c in _R) + """ FROM eligible),
+scored AS (
+  SELECT e.*, """ + _he(
+    f"100.0 * (0.4 * ({_scaled('ocupacao_estimada_pct')}) + 0.25 * ({_scaled('internacoes_mil_hab')})"
+    f" + 0.2 * (1.0 - ({_scaled('leitos_sus_10k_hab')})) + 0.15 * ({_scaled('variacao_trimestral_pct')}))", 1) + """
+    AS indice_criticidade
+  FROM eligible e, b
+)
+SELECT row_number() OVER (ORDER BY indice_criticidade DESC, codigo) AS posicao, codigo, municipio,
+       indice_criticidade, ocupacao_estimada_pct, internacoes_mil_hab, leitos_sus_10k_hab, variacao_trimestral_pct,
+       internacoes_12m, leitos_sus, populacao, perfil_dominante, alerta_capacidade
+FROM scored"""
+
+TRENDS_CTE = f""",
+pts AS (
+  SELECT codigo, row_number() OVER (PARTITION BY codigo ORDER BY periodo) - 1 AS x, internacoes AS y FROM fact
+),
+sums AS (
+  SELECT codigo, count(*) AS n, sum(x) AS sx, sum(y) AS sy, sum(x * y) AS sxy, sum(x * x) AS sxx,
+         sum(y * y) AS syy
+  FROM pts GROUP BY codigo
+  HAVING sum(y) >= 600 AND count(*) >= 6 AND sum(y) <> 0
+),
+fit AS (
+  SELECT codigo, sy / n AS mean,
+         CASE WHEN n * sxx - sx * sx <> 0
+              THEN CAST(n * sxy - sx * sy AS DOUBLE) / (n * sxx - sx * sx) ELSE 0.0 END AS slope,
+         CASE WHEN n * syy - sy * sy <> 0 AND n * sxx - sx * sx <> 0
+              THEN CAST(n * sxy - sx * sy AS DOUBLE) * (n * sxy - sx * sy)
+                   / (CAST(n * sxx - sx * sx AS DOUBLE) * (n * syy - sy * sy)) ELSE 0.0 END AS r2
+  FROM sums
+),
+trend AS (
+  SELECT f.codigo, {_he('mean', 1)} AS media_mensal, {_he('slope', 2)} AS inclinacao_mes,
+         {_he('slope / mean * 100.0', 2)} AS variacao_mensal_pct,
+         {_he('12.0 * (slope / mean * 100.0)', 1)} AS variacao_anualizada_pct,
+         {_he('r2', 3)} AS r2
+  FROM fit f
+),
+trends AS (
+  SELECT t.*, CASE WHEN variacao_mensal_pct <= -1 THEN 'Queda forte' WHEN variacao_mensal_pct <= -0.25 THEN 'Queda'
+                   WHEN variacao_mensal_pct <= 0.25 THEN 'Estavel' WHEN variacao_mensal_pct <= 1 THEN 'Alta'
+                   ELSE 'Alta forte' END AS classificacao,
+         i.municipio, i.populacao, i.internacoes_12m, i.ocupacao_estimada_pct, i.alerta_capacidade
+  FROM trend t LEFT JOIN ind i ON i.codigo = t.codigo
+)"""
+
+UNIT_TRENDS_SQL = _INDICATOR_WITH + TRENDS_CTE + "\nSELECT * FROM trends"
+
+TREND_CLASS_COUNTS_SQL = _INDICATOR_WITH + TRENDS_CTE + """,
+classes AS (SELECT * FROM (VALUES (1, 'Queda forte'), (2, 'Queda'), (3, 'Estavel'), (4, 'Alta'), (5, 'Alta forte'))
+            t(ordem, classificacao))
+SELECT CAST(c.ordem AS INTEGER) AS ordem, c.classificacao, count(t.codigo) AS unidades,
+       count(t.codigo) FILTER (WHERE t.inclinacao_mes > 0) AS com_inclinacao_positiva
+FROM classes c LEFT JOIN trends t ON t.classificacao = c.classificacao GROUP BY c.ordem, c.classificacao"""
+
+FASTEST_GROWTH_UNITS_SQL = _INDICATOR_WITH + TRENDS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY variacao_anualizada_pct DESC, codigo) AS INTEGER) AS posicao,
+       codigo, municipio, internacoes_12m, variacao_anualizada_pct, r2, classificacao
+FROM trends WHERE internacoes_12m >= 600 AND variacao_anualizada_pct > 0 AND r2 >= 0.4
+ORDER BY posicao LIMIT 8"""
+
+_BA = "FROM ind WHERE leitos_sus > 0 AND internacoes_12m > 0"
+
+DESCRIBE_INDICATORS_SQL = _INDICATOR_WITH + """,
+long AS (
+  UNPIVOT (SELECT """ + ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in _Z) + " " + _BA + """)
+  ON """ + ", ".join(_Z) + """ INTO NAME metrica VALUE valor
+)
+SELECT metrica, count(*) AS n, avg(valor) AS media,
+       CASE WHEN count(*) >= 2 THEN stddev_samp(valor) END AS desvio, min(valor) AS minimo,
+       quantile_cont(valor, 0.25) AS q1, quantile_cont(valor, 0.5) AS mediana, quantile_cont(valor, 0.75) AS q3,
+       max(valor) AS maximo
+FROM long WHERE valor IS NOT NULL GROUP BY metrica"""
+
+THRESHOLD_COUNTS_SQL = _INDICATOR_WITH + TRENDS_CTE + """,
+a AS (SELECT count(*) AS base,
+             count(*) FILTER (WHERE leitos_sus > 0) AS com_leitos_sus,
+             count(*) FILTER (WHERE internacoes_12m > 0) AS com_internacoes,
+             count(*) FILTER (WHERE media_permanencia >= 8) AS permanencia_ge_8,
+             count(*) FILTER (WHERE media_permanencia >= 20) AS permanencia_ge_20 FROM ind),
+b AS (SELECT count(*) AS base, count(*) FILTER (WHERE r2 >= 0.4) AS r2_ge_0_4,
+             count(*) FILTER (WHERE r2 >= 0.5) AS r2_ge_0_5 FROM trends),
+rows AS (
+  SELECT 'com_leitos_sus' AS condicao, base, com_leitos_sus AS unidades FROM a
+  UNION ALL SELECT 'com_internacoes', base, com_internacoes FROM a
+  UNION ALL SELECT 'permanencia_ge_8', base, permanencia_ge_8 FROM a
+  UNION ALL SELECT 'permanencia_ge_20', base, permanencia_ge_20 FROM a
+  UNION ALL SELECT 'r2_ge_0_4', base, r2_ge_0_4 FROM b
+  UNION ALL SELECT 'r2_ge_0_5', base, r2_ge_0_5 FROM b
+)
+SELECT condicao, base, unidades, CASE WHEN base > 0 THEN unidades / base ELSE 0.0 END AS participacao FROM rows"""
+
+SUPPLY_PRESSURE_CORRELATION_SQL = _INDICATOR_WITH + """,
+p AS (SELECT CAST(leitos_sus_10k_hab AS DOUBLE) AS x, CAST(ocupacao_estimada_pct AS DOUBLE) AS y
+      """ + _BA + """ AND leitos_sus_10k_hab IS NOT NULL AND ocupacao_estimada_pct IS NOT NULL)
+SELECT count(*) AS n,
+       CASE WHEN count(*) >= 2 AND stddev_pop(x) > 0 AND stddev_pop(y) > 0
+            THEN covar_pop(x, y) / (stddev_pop(x) * stddev_pop(y)) END AS correlacao
+FROM p"""
+
+TABULATE_MEASURE_SQL = ("WITH " + MONTHLY_FACT_CTE + "," + UNIT_DIMENSION_CTE + """,
+chosen AS (SELECT DISTINCT periodo FROM fact ORDER BY periodo DESC LIMIT 12),
+cells AS (SELECT codigo, periodo, sum(CAST(internacoes AS DOUBLE)) AS v FROM fact GROUP BY ALL)
+SELECT d.codigo, c.periodo, coalesce(x.v, 0.0) AS valor
+FROM dim d CROSS JOIN chosen c LEFT JOIN cells x ON x.codigo = d.codigo AND x.periodo = c.periodo""")
+
+# --------------------------------------------------------------------------
+# Landing audits
+
+REVISION_AUDIT_SQL = "WITH " + LANDED_ROWS_CTE + """,
+k AS (
+  SELECT codigo, periodo, medida, count(DISTINCT valor) AS valores,
+         arg_min(valor, extraido_em) AS primeiro_raw, min(extraido_em) AS t0, max(extraido_em) AS t1,
+         count(DISTINCT (extraido_em, valor)) AS versoes
+  FROM landed GROUP BY ALL
+),
+firsts AS (
+  SELECT codigo, periodo, medida, valor AS primeiro FROM landed
+  QUALIFY row_number() OVER (PARTITION BY codigo, periodo, medida ORDER BY extraido_em, valor) = 1
+)
+SELECT k.codigo, k.periodo, k.medida, f.primeiro, i.valor AS final,
+       CASE WHEN f.primeiro <> 0 THEN (i.valor / f.primeiro - 1.0) * 100.0 END AS variacao_pct,
+       CAST(k.versoes AS INTEGER) AS versoes,
+       CAST(floor((epoch_us(k.t1) - epoch_us(k.t0)) / 86400000000.0) AS INTEGER) AS dias_atraso
+FROM k JOIN firsts f USING (codigo, periodo, medida) JOIN in_force i USING (codigo, periodo, medida)
+WHERE k.valores >= 2"""
+
+UNIT_MONTH_COMPLETENESS_SQL = "WITH " + LANDED_ROWS_CTE + """
+SELECT codigo, periodo, bool_or(medida = 'internacoes') AS tem_internacoes,
+       bool_or(medida = 'valor_total') AS tem_valor, bool_or(medida = 'media_permanencia') AS tem_permanencia
+FROM landed GROUP BY codigo, periodo
+HAVING NOT (bool_or(medida = 'internacoes') AND bool_or(medida = 'valor_total')
+            AND bool_or(medida = 'media_permanencia'))"""
+
+PERIOD_NORMALIZATION_SQL = f"""
+WITH raw AS (
+  SELECT periodo FROM admissions_month UNION ALL SELECT periodo FROM amount_month
+  UNION ALL SELECT periodo FROM stay_month UNION ALL SELECT periodo FROM admissions_state
+)
+SELECT periodo, {_iso_month('periodo')} AS periodo_iso, count(*) AS linhas FROM raw GROUP BY periodo"""
+
+# --------------------------------------------------------------------------
+# Documents
+
+FLATTEN_MUNICIPALITY_DOCS_SQL = "WITH " + HIERARCHY_CTE + """
+SELECT line_no, codigo, codigo_ibge, municipio, regiao_imediata, regiao_intermediaria, mesorregiao FROM flat"""
+
+LOAD_POPULATION_WITH_REJECTS_SQL = """
+WITH r AS (
+  SELECT *, CASE WHEN position = 0 THEN 'header'
+                 WHEN NOT regexp_full_match(d1c, '[0-9]{7}') THEN 'bad_code'
+                 WHEN NOT regexp_full_match(v, '[0-9]+') THEN 'bad_value'
+                 WHEN NOT regexp_full_match(d3n, '[0-9]{4}') THEN 'bad_year' END AS motivo
+  FROM population_records
+)
+SELECT response_id, position, motivo IS NULL AS aceito, motivo,
+       CASE WHEN motivo IS NULL THEN left(d1c, 6) END AS codigo,
+       CASE WHEN motivo IS NULL THEN trim(CASE WHEN strpos(d1n, ' (') > 0 THEN left(d1n, strpos(d1n, ' (') - 1)
+                                               ELSE d1n END) END AS municipio,
+       CASE WHEN motivo IS NULL THEN TRY_CAST(v AS BIGINT) END AS populacao,
+       CASE WHEN motivo IS NULL THEN TRY_CAST(d3n AS INTEGER) END AS ano
+FROM r"""
+
+
+def _fint(path: str) -> str:
+    return (f"CASE WHEN json_type(documento, '{path}') IN ('UBIGINT', 'BIGINT') "
+            f"THEN CAST(json_extract(documento, '{path}') AS BIGINT) END")
+
+
+def _fnum(path: str) -> str:
+    return (f"CASE WHEN json_type(documento, '{path}') IN ('UBIGINT', 'BIGINT', 'DOUBLE') "
+            f"THEN CAST(json_extract(documento, '{path}') AS DOUBLE) END")
+
+
+def _fstr(path: str) -> str:
+    return (f"CASE WHEN json_type(documento, '{path}') = 'VARCHAR' "
+            f"THEN json_extract_string(documento, '{path}') END")
+
+
+FACILITIES_CTE = f"""
+fdocs AS (SELECT doc_seq, buscado_em, documento FROM facility_docs WHERE json_valid(documento)),
+fproj AS (
+  SELECT doc_seq, {_fint('$.codigo_cnes')} AS codigo_cnes, {_fint('$.codigo_tipo_unidade')} AS codigo_tipo_unidade,
+         {_fstr('$.nome_fantasia')} AS nome_fantasia, {_fstr('$.nome_razao_social')} AS razao_social,
+         CAST({_fint('$.codigo_municipio')} AS VARCHAR) AS codigo,
+         {_fstr('$.descricao_turno_atendimento')} AS turno_atendimento,
+         {_fstr('$.descricao_esfera_administrativa')} AS esfera_administrativa,
+         CAST({_fint('$.estabelecimento_possui_centro_cirurgico')} AS INTEGER) AS tem_centro_cirurgico,
+         CAST({_fint('$.estabelecimento_possui_centro_obstetrico')} AS INTEGER) AS tem_centro_obstetrico,
+         CAST({_fint('$.estabelecimento_possui_centro_neonatal')} AS INTEGER) AS tem_centro_neonatal,
+         CAST({_fint('$.estabelecimento_possui_atendimento_hospitalar')} AS INTEGER) AS tem_atend_hospitalar,
+         {_fnum('$.latitude_estabelecimento_decimo_grau')} AS latitude,
+         {_fnum('$.longitude_estabelecimento_decimo_grau')} AS longitude
+  FROM fdocs
+),
+facilities AS (
+  SELECT * FROM fproj WHERE codigo_cnes IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY codigo_cnes ORDER BY doc_seq) = 1
+)"""
+
+LAND_FACILITY_DOCUMENTS_SQL = "WITH " + FACILITIES_CTE + """
+SELECT codigo_cnes, codigo_tipo_unidade, nome_fantasia, razao_social, codigo, turno_atendimento,
+       esfera_administrativa, tem_centro_cirurgico, tem_centro_obstetrico, tem_centro_neonatal,
+       tem_atend_hospitalar, latitude, longitude
+FROM facilities"""
+
+FACILITY_SNAPSHOT_HISTORY_SQL = f"""
+WITH d AS (
+  SELECT doc_seq, buscado_em, documento, {_fint('$.codigo_cnes')} AS codigo_cnes,
+         CAST({_fint('$.codigo_municipio')} AS VARCHAR) AS codigo,
+         CASE WHEN regexp_full_match({_fstr('$.data_atualizacao')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                   AND TRY_CAST({_fstr('$.data_atualizacao')} AS DATE) IS NOT NULL
+              THEN {_fstr('$.data_atualizacao')} END AS atualizacao
+  FROM facility_docs WHERE json_valid(documento)
+)
+SELECT codigo_cnes, arg_max(codigo, doc_seq) AS codigo, count(*) AS documentos,
+       count(DISTINCT documento) AS versoes, min(buscado_em) AS primeiro_em, max(buscado_em) AS ultimo_em,
+       max(atualizacao) AS ultima_atualizacao
+FROM d WHERE codigo_cnes IS NOT NULL GROUP BY codigo_cnes"""
+
+NETWORK_CAPACITY_CTE = """,
+per_unit AS (
+  SELECT codigo, count(*) AS n, sum(coalesce(tem_centro_cirurgico, 0)) AS cir,
+         sum(coalesce(tem_centro_obstetrico, 0)) AS obs, sum(coalesce(tem_centro_neonatal, 0)) AS neo
+  FROM facilities WHERE codigo_tipo_unidade IN (5, 7, 20, 21, 73) GROUP BY codigo
+),
+network AS (
+  SELECT i.codigo, i.municipio, i.regiao_intermediaria, i.populacao, i.leitos_sus, i.ocupacao_estimada_pct,
+         i.alerta_capacidade, CAST(coalesce(p.n, 0) AS BIGINT) AS estabelecimentos_hospitalares,
+         CAST(coalesce(p.cir, 0) AS BIGINT) AS unidades_com_centro_cirurgico,
+         CAST(coalesce(p.obs, 0) AS BIGINT) AS unidades_com_centro_obstetrico,
+         CAST(coalesce(p.neo, 0) AS BIGINT) AS unidades_com_centro_neonatal
+  FROM ind i LEFT JOIN per_unit p ON p.codigo = i.codigo
+)"""
+
+NETWORK_CAPACITY_SQL = _INDICATOR_WITH + "," + FACILITIES_CTE + NETWORK_CAPACITY_CTE + "\nSELECT * FROM network"
+
+STRAINED_NETWORKS_SQL = _INDICATOR_WITH + "," + FACILITIES_CTE + NETWORK_CAPACITY_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY ocupacao_estimada_pct DESC, codigo) AS INTEGER) AS posicao, *
+FROM network WHERE alerta_capacidade IN ('Crítico', 'Atenção') ORDER BY posicao LIMIT 15"""
+
+# --------------------------------------------------------------------------
+# Checks
+
+RECONCILE_TOTALS_SQL = _INDICATOR_WITH + "," + STATE_FACT_CTE + """,
+t AS (
+  SELECT (SELECT coalesce(sum(internacoes), 0) FROM fact) AS f,
+         (SELECT coalesce(sum(internacoes), 0) FROM state
+          WHERE codigo IN (SELECT DISTINCT left(codigo, 2) FROM fact)) AS u,
+         (SELECT coalesce(sum(internacoes_12m), 0) FROM ind) AS i,
+         (SELECT coalesce(sum(internacoes), 0) FROM categories) AS c
+)
+SELECT 'fato_vs_uf' AS "check", 'error' AS severity, f = u AS passed, CAST(f AS VARCHAR) AS observed,
+       CAST(u AS VARCHAR) AS expected FROM t
+UNION ALL SELECT 'fato_vs_indicadores', 'error', f = i, CAST(f AS VARCHAR), CAST(i AS VARCHAR) FROM t
+UNION ALL SELECT 'cid_vs_fato', 'warning', CASE WHEN f = 0 THEN c = 0 ELSE abs(c - f) < 0.001 * f END,
+                 CAST(c AS VARCHAR), CAST(f AS VARCHAR) FROM t"""
+
+CHECK_INDICATOR_RULES_SQL = _INDICATOR_WITH + """,
+v AS (
+  SELECT 'populacao_nao_negativa' AS "check", 'error' AS severity, count(*) FILTER (WHERE populacao < 0) AS x FROM ind
+  UNION ALL SELECT 'internacoes_nao_negativas', 'error', count(*) FILTER (WHERE internacoes_12m < 0) FROM ind
+  UNION ALL SELECT 'leitos_sus_ate_existentes', 'error', count(*) FILTER (WHERE leitos_sus > leitos_existentes) FROM ind
+  UNION ALL SELECT 'ocupacao_sem_leitos', 'error',
+                   count(*) FILTER (WHERE ocupacao_estimada_pct IS NOT NULL AND leitos_sus = 0) FROM ind
+  UNION ALL SELECT 'alerta_longa_permanencia', 'error',
+                   count(*) FILTER (WHERE perfil_permanencia = 'Longa permanência'
+                                    AND alerta_capacidade <> 'Não aplicável') FROM ind
+  UNION ALL SELECT 'custo_plausivel', 'warning',
+                   count(*) FILTER (WHERE internacoes_12m >= 100
+                                    AND (custo_medio_internacao < 100 OR custo_medio_internacao > 50000)) FROM ind
+)
+SELECT 'unidades' AS "check", 'error' AS severity,
+       (SELECT count(*) FROM ind) = (SELECT count(*) FROM dim) AS passed,
+       CAST((SELECT count(*) FROM ind) AS VARCHAR) AS observed, CAST((SELECT count(*) FROM dim) AS VARCHAR) AS expected
+UNION ALL
+SELECT "check", severity, x = 0, CAST(x AS VARCHAR), '0' FROM v"""
+
+CHECK_CONSTRAINTS_SQL = _INDICATOR_WITH + "," + STATE_FACT_CTE + """,
+v AS (
+  SELECT 'dim_municipio.pk' AS "check", (SELECT count(*) FROM (SELECT codigo FROM dim GROUP BY codigo HAVING count(*) > 1)) AS x
+  UNION ALL SELECT 'fato_internacao_mes.pk',
+         (SELECT count(*) FROM (SELECT codigo, periodo FROM fact GROUP BY ALL HAVING count(*) > 1))
+  UNION ALL SELECT 'fato_cid_capitulo.pk',
+         (SELECT count(*) FROM (SELECT codigo, codigo_capitulo FROM categories GROUP BY ALL HAVING count(*) > 1))
+  UNION ALL SELECT 'fato_uf_mes.pk',
+         (SELECT count(*) FROM (SELECT codigo, periodo FROM state GROUP BY ALL HAVING count(*) > 1))
+  UNION ALL SELECT 'dim_municipio.not_null',
+         (SELECT count(*) FROM dim WHERE codigo IS NULL OR municipio IS NULL OR populacao IS NULL)
+  UNION ALL SELECT 'dim_municipio.length', (SELECT count(*) FROM dim WHERE coalesce(length(codigo) <> 6, true))
+  UNION ALL SELECT 'fato_internacao_mes.not_null',
+         (SELECT count(*) FROM fact WHERE codigo IS NULL OR periodo IS NULL OR internacoes IS NULL)
+  UNION ALL SELECT 'fato_internacao_mes.length', (SELECT count(*) FROM fact WHERE coalesce(length(codigo) <> 6, true))
+  UNION ALL SELECT 'fato_internacao_mes.fk', (SELECT count(*) FROM fact WHERE codigo NOT IN (SELECT codigo FROM dim))
+  UNION ALL SELECT 'fato_cid_capitulo.fk',
+         (SELECT count(*) FROM categories WHERE codigo NOT IN (SELECT codigo FROM dim))
+)
+SELECT "check", 'error' AS severity, x = 0 AS passed, CAST(x AS VARCHAR) AS observed, '0' AS expected FROM v"""
+
+CHECK_DOMAINS_SQL = _INDICATOR_WITH + TRENDS_CTE + """,
+obs AS (
+  SELECT 'alerta_capacidade' AS coluna, alerta_capacidade AS valor, count(*) AS linhas FROM ind GROUP BY 2
+  UNION ALL SELECT 'perfil_permanencia', perfil_permanencia, count(*) FROM ind GROUP BY 2
+  UNION ALL SELECT 'classificacao', classificacao, count(*) FROM trends GROUP BY 2
+)
+SELECT coluna, valor, linhas,
+       coalesce(CASE coluna
+         WHEN 'alerta_capacidade' THEN valor IN ('Crítico', 'Atenção', 'Adequado', 'Sem leitos SUS', 'Não aplicável')
+         WHEN 'perfil_permanencia' THEN valor IN ('Sem internações', 'Longa permanência', 'Permanência elevada', 'Agudos')
+         ELSE valor IN ('Queda forte', 'Queda', 'Estavel', 'Alta', 'Alta forte') END, false) AS no_dominio
+FROM obs"""
+
+DISPLAY_LABELS_SQL = "WITH " + CATEGORY_FACT_CTE + CATEGORY_SHARE_CTE + """
+SELECT codigo_capitulo,
+       left(CASE WHEN strpos(capitulo_cid10, '. ') > 0 THEN substr(capitulo_cid10, strpos(capitulo_cid10, '. ') + 2)
+                 ELSE capitulo_cid10 END, 44) AS rotulo,
+       replace(format('{:,}', internacoes), ',', '.') AS internacoes_texto
+FROM share"""
