@@ -11,12 +11,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardstat.operators.materialize import materialize
+from wardstat.plans import facilities as fac
 from wardstat.plans import indicators as ind_plans
+from wardstat.plans import labels
+from wardstat.plans import landing
 from wardstat.plans import models
+from wardstat.plans import names
+from wardstat.plans import pipeline
+from wardstat.plans import quality
 from wardstat.plans import reports
+from wardstat.plans import serving
 from wardstat.plans import star
 from wardstat.plans import statistics
+from wardstat.plans import tabulation
+from wardstat.sources import catalog
+from wardstat.sources import documents
+from wardstat.sources import pages as page_src
 from wardstat.sources.landed import Landed
+from wardstat.streaming import facilities as stream_fac
+from wardstat.streaming import monthly as stream_monthly
+from wardstat.streaming import pages as page_ingest
+from wardstat.streaming import revisions
 
 
 # --------------------------------------------------------------------------
@@ -48,6 +64,72 @@ def indicators_of(landed: Landed) -> DataFrame:
     return ind_plans.indicator_table(dimension_of(landed), fact_of(landed), categories_of(landed))
 
 
+class Stages:
+    """The shared stages of one job, built once.
+
+    Jobs that feed several outputs from the same stages (checks, serving,
+    catalog) write each stage once to the checkpoint folder and read it
+    back, instead of recomputing the landed-to-indicator chain per output.
+    """
+
+    def __init__(self, landed: Landed, materialized: bool = True):
+        self.landed = landed
+        self.materialized = materialized
+        self._done: dict[str, object] = {}
+
+    def _get(self, name, build, write=True):
+        if name not in self._done:
+            df = build()
+            if write and self.materialized:
+                df = materialize(df, name)
+            self._done[name] = df
+        return self._done[name]
+
+    @property
+    def fact(self) -> DataFrame:
+        return self._get("fact", lambda: fact_of(self.landed))
+
+    @property
+    def dim(self) -> DataFrame:
+        return self._get("dim", lambda: dimension_of(self.landed))
+
+    @property
+    def cats(self) -> DataFrame:
+        return self._get("cats", lambda: categories_of(self.landed))
+
+    @property
+    def state(self) -> DataFrame:
+        return self._get("state", lambda: star.state_fact(self.landed.admissions_state()), write=False)
+
+    @property
+    def ind(self) -> DataFrame:
+        return self._get("ind", lambda: ind_plans.indicator_table(self.dim, self.fact, self.cats))
+
+    @property
+    def eligible(self) -> DataFrame:
+        return self._get("eligible", lambda: models.model_eligible_units(self.ind))
+
+    @property
+    def trends(self) -> DataFrame:
+        return self._get("trends", lambda: models.unit_trends(self.fact, self.ind))
+
+    @property
+    def ranking(self) -> DataFrame:
+        return self._get("ranking", lambda: models.criticality_ranking(self.eligible))
+
+    @property
+    def model(self):
+        return self._get("model", lambda: models.fit_clusters(self.eligible), write=False)
+
+    @property
+    def clusters(self) -> DataFrame:
+        return self._get("clusters", lambda: self.model.clusters)
+
+    @property
+    def facilities(self) -> DataFrame:
+        return self._get("facilities", lambda: fac.landed_facilities(self.landed.facility_docs()))
+
+
 # --------------------------------------------------------------------------
 # Star schema
 
@@ -177,7 +259,6 @@ def orphan_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 # Models
 
 
-
 def eligible_of(landed: Landed) -> DataFrame:
     return models.model_eligible_units(indicators_of(landed))
 
@@ -227,13 +308,13 @@ def cluster_scatter(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cluster_silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
-    model = models.fit_clusters(eligible_of(Landed(spark, base_dir)))
+    model = Stages(Landed(spark, base_dir)).model
     value, _, total = models.silhouette(model)
     return spark.createDataFrame([(model.k, total, value)], "k int, n bigint, silhouette double")
 
 
 def sampled_silhouette(spark: SparkSession, base_dir: str, sample: int = 1000) -> DataFrame:
-    model = models.fit_clusters(eligible_of(Landed(spark, base_dir)))
+    model = Stages(Landed(spark, base_dir)).model
     value, scored, total = models.silhouette(model, sample=sample)
     return spark.createDataFrame(
         [(model.k, total, scored, value, scored < total)],
@@ -248,22 +329,24 @@ def cluster_k_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def model_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    landed = Landed(spark, base_dir)
-    eligible = eligible_of(landed)
-    model = models.fit_clusters(eligible)
+    return _model_metrics(spark, Stages(Landed(spark, base_dir)))
+
+
+def _model_metrics(spark: SparkSession, st: Stages) -> DataFrame:
+    model = st.model
     sil, _, _ = models.silhouette(model)
-    sweep = models.k_sweep(eligible)
+    sweep = models.k_sweep(st.eligible)
     w = models.RankingWeights()
     rows = [("clusters", "k", float(model.k)), ("clusters", "silhouette", sil),
             ("clusters", "inercia", model.inertia)]
     rows += [("clusters", f"silhouette_k{k}", s) for k, s, _ in sweep]
-    sizes = model.clusters.groupBy("perfil_cluster").count().collect()
+    sizes = st.clusters.groupBy("perfil_cluster").count().collect()
     rows += [("clusters", f"tamanho:{r['perfil_cluster']}", float(r["count"])) for r in sizes]
     rows += [("ranking", f"peso:{name}", float(getattr(w, name)))
              for name in ("ocupacao_estimada_pct", "internacoes_mil_hab", "leitos_sus_10k_hab",
                           "variacao_trimestral_pct")]
-    rows.append(("ranking", "unidades", float(ranking_of(landed).count())))
-    t = trends_of(landed).agg(
+    rows.append(("ranking", "unidades", float(st.ranking.count())))
+    t = st.trends.agg(
         F.count(F.lit(1)).alias("n"), F.median("r2").alias("med"),
         F.count_if(F.col("r2") >= 0.5).alias("n5"),
         F.median(F.when(F.col("r2") >= 0.5, F.col("r2"))).alias("med5")).first()
@@ -276,7 +359,6 @@ def model_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 # Statistics and leaderboards
 
 
-
 def describe_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
     return statistics.describe_indicators(indicators_of(Landed(spark, base_dir)))
 
@@ -294,8 +376,8 @@ def stay_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def threshold_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    landed = Landed(spark, base_dir)
-    return statistics.threshold_counts(indicators_of(landed), trends_of(landed))
+    st = Stages(Landed(spark, base_dir))
+    return statistics.threshold_counts(st.ind, st.trends)
 
 
 def supply_pressure_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -303,18 +385,13 @@ def supply_pressure_correlation(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def unit_leaderboards(spark: SparkSession, base_dir: str) -> DataFrame:
-    landed = Landed(spark, base_dir)
-    return statistics.unit_leaderboards(ranking_of(landed), trends_of(landed), indicators_of(landed))
+    st = Stages(Landed(spark, base_dir))
+    return statistics.unit_leaderboards(st.ranking, st.trends, st.ind)
 
 
 # --------------------------------------------------------------------------
 # Documents, facilities and landing audits
 
-from wardstat.plans import facilities as fac  # noqa: E402
-from wardstat.plans import landing  # noqa: E402
-from wardstat.plans import names  # noqa: E402
-from wardstat.sources import documents  # noqa: E402
-
 
 def facilities_of(landed: Landed) -> DataFrame:
     return fac.landed_facilities(landed.facility_docs())
@@ -373,10 +450,6 @@ def period_normalization(spark: SparkSession, base_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 # Pages, options and tabulation
 
-from wardstat.plans import labels  # noqa: E402
-from wardstat.plans import tabulation  # noqa: E402
-from wardstat.sources import pages as page_src  # noqa: E402
-
 
 def extract_crosstab_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return page_src.crosstab_rows(Landed(spark, base_dir).tab_pages())
@@ -407,44 +480,38 @@ def tabulate_measure(spark: SparkSession, base_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 # Quality and serving
 
-from wardstat.plans import quality  # noqa: E402
-from wardstat.plans import serving  # noqa: E402
-
 
 def state_of(landed: Landed) -> DataFrame:
     return star.state_fact(landed.admissions_state())
 
 
 def reconcile_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    landed = Landed(spark, base_dir)
-    return quality.reconcile_totals(fact_of(landed), state_of(landed), indicators_of(landed),
-                                    categories_of(landed))
+    st = Stages(Landed(spark, base_dir))
+    return quality.reconcile_totals(st.fact, st.state, st.ind, st.cats)
 
 
 def check_indicator_rules(spark: SparkSession, base_dir: str) -> DataFrame:
-    landed = Landed(spark, base_dir)
-    return quality.check_indicator_rules(indicators_of(landed), dimension_of(landed))
+    st = Stages(Landed(spark, base_dir))
+    return quality.check_indicator_rules(st.ind, st.dim)
 
 
 def check_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
-    landed = Landed(spark, base_dir)
-    return quality.check_constraints(dimension_of(landed), fact_of(landed), categories_of(landed),
-                                     state_of(landed))
+    st = Stages(Landed(spark, base_dir))
+    return quality.check_constraints(st.dim, st.fact, st.cats, st.state)
 
 
 def check_domains(spark: SparkSession, base_dir: str) -> DataFrame:
-    landed = Landed(spark, base_dir)
-    return quality.check_domains(indicators_of(landed), trends_of(landed))
+    st = Stages(Landed(spark, base_dir))
+    return quality.check_domains(st.ind, st.trends)
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    landed = Landed(spark, base_dir)
-    fact, dim, cats, ind = fact_of(landed), dimension_of(landed), categories_of(landed), indicators_of(landed)
+    st = Stages(Landed(spark, base_dir))
     return quality.quality_report(
-        quality.reconcile_totals(fact, state_of(landed), ind, cats),
-        quality.check_indicator_rules(ind, dim),
-        quality.check_constraints(dim, fact, cats, state_of(landed)),
-        quality.check_domains(ind, models.unit_trends(fact, ind)))
+        quality.reconcile_totals(st.fact, st.state, st.ind, st.cats),
+        quality.check_indicator_rules(st.ind, st.dim),
+        quality.check_constraints(st.dim, st.fact, st.cats, st.state),
+        quality.check_domains(st.ind, st.trends))
 
 
 def _published_figures(ind: DataFrame, clusters: DataFrame) -> DataFrame:
@@ -474,33 +541,25 @@ def _recomputed_figures(fact: DataFrame, dim: DataFrame, ind: DataFrame, eligibl
 
 
 def check_control_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    landed = Landed(spark, base_dir)
-    fact, dim, ind = fact_of(landed), dimension_of(landed), indicators_of(landed)
-    eligible = models.model_eligible_units(ind)
-    clusters = models.fit_clusters(eligible).clusters
-    return quality.check_control_totals(_published_figures(ind, clusters),
-                                        _recomputed_figures(fact, dim, ind, eligible))
+    st = Stages(Landed(spark, base_dir))
+    return quality.check_control_totals(_published_figures(st.ind, st.clusters),
+                                        _recomputed_figures(st.fact, st.dim, st.ind, st.eligible))
 
 
 def load_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    landed = Landed(spark, base_dir)
-    fact, dim, cats, ind = fact_of(landed), dimension_of(landed), categories_of(landed), indicators_of(landed)
-    eligible = models.model_eligible_units(ind)
+    st = Stages(Landed(spark, base_dir))
     return reports.load_counts({
-        "dim_municipio": dim, "fato_internacao_mes": fact, "fato_cid_capitulo": cats,
-        "fato_uf_mes": state_of(landed), "mv_indicadores_municipio": ind,
-        "mv_clusters_municipio": models.fit_clusters(eligible).clusters,
-        "mv_ranking_criticidade": models.criticality_ranking(eligible),
-        "mv_tendencia_municipio": models.unit_trends(fact, ind),
-        "cnes_estabelecimentos": fac.facility_table(landed.facility_docs()),
+        "dim_municipio": st.dim, "fato_internacao_mes": st.fact, "fato_cid_capitulo": st.cats,
+        "fato_uf_mes": st.state, "mv_indicadores_municipio": st.ind,
+        "mv_clusters_municipio": st.clusters, "mv_ranking_criticidade": st.ranking,
+        "mv_tendencia_municipio": st.trends,
+        "cnes_estabelecimentos": st.facilities,
     })
 
 
-def profile_of(landed: Landed) -> DataFrame:
-    fact, ind = fact_of(landed), indicators_of(landed)
-    eligible = models.model_eligible_units(ind)
-    return serving.unit_profile(ind, models.fit_clusters(eligible).clusters,
-                                models.criticality_ranking(eligible), models.unit_trends(fact, ind))
+def profile_of(landed: Landed, st: "Stages | None" = None) -> DataFrame:
+    st = st or Stages(landed)
+    return serving.unit_profile(st.ind, st.clusters, st.ranking, st.trends)
 
 
 def unit_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -513,17 +572,16 @@ def unit_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def serving_unit_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     landed = Landed(spark, base_dir)
-    return serving.serving_unit_documents(profile_of(landed), serving.unit_series(fact_of(landed)),
-                                          reports.top_categories_per_unit(categories_of(landed)))
+    st = Stages(landed)
+    return serving.serving_unit_documents(profile_of(landed, st), serving.unit_series(st.fact),
+                                          reports.top_categories_per_unit(st.cats))
 
 
 def serving_summary_document(spark: SparkSession, base_dir: str) -> DataFrame:
-    landed = Landed(spark, base_dir)
-    fact = fact_of(landed)
+    st = Stages(Landed(spark, base_dir))
     return serving.serving_summary_document(
-        fact, reports.headline_kpis(indicators_of(landed)), reports.monthly_series(fact),
-        reports.category_share(categories_of(landed)), reports.state_ranking(state_of(landed)),
-        model_metrics(spark, base_dir))
+        st.fact, reports.headline_kpis(st.ind), reports.monthly_series(st.fact),
+        reports.category_share(st.cats), reports.state_ranking(st.state), _model_metrics(spark, st))
 
 
 def search_units(spark: SparkSession, base_dir: str, nome: str | None = None, regiao: str | None = None,
@@ -535,11 +593,6 @@ def search_units(spark: SparkSession, base_dir: str, nome: str | None = None, re
 # --------------------------------------------------------------------------
 # Incremental and streaming jobs
 
-from wardstat.streaming import facilities as stream_fac  # noqa: E402
-from wardstat.streaming import monthly as stream_monthly  # noqa: E402
-from wardstat.streaming import pages as page_ingest  # noqa: E402
-from wardstat.streaming import revisions  # noqa: E402
-
 
 def merge_monthly_revisions(spark: SparkSession, base_dir: str, root: str | None = None,
                             days_per_run: int | None = None) -> DataFrame:
@@ -572,22 +625,16 @@ def stream_facility_first_seen(spark: SparkSession, base_dir: str, root: str | N
 # --------------------------------------------------------------------------
 # Catalog and the whole refresh
 
-from wardstat.plans import pipeline  # noqa: E402
-from wardstat.sources import catalog  # noqa: E402
-
 
 def publish_catalog(spark: SparkSession, base_dir: str, database: str = "wardstat",
                     location: str | None = None) -> DataFrame:
-    landed = Landed(spark, base_dir)
-    fact, dim, cats, ind = fact_of(landed), dimension_of(landed), categories_of(landed), indicators_of(landed)
-    eligible = models.model_eligible_units(ind)
+    st = Stages(Landed(spark, base_dir))
     tables = {
-        "dim_municipio": dim, "fato_internacao_mes": fact, "fato_cid_capitulo": cats,
-        "fato_uf_mes": state_of(landed), "mv_indicadores_municipio": ind,
-        "mv_clusters_municipio": models.fit_clusters(eligible).clusters,
-        "mv_ranking_criticidade": models.criticality_ranking(eligible),
-        "mv_tendencia_municipio": models.unit_trends(fact, ind),
-        "cnes_estabelecimentos": fac.facility_table(landed.facility_docs()),
+        "dim_municipio": st.dim, "fato_internacao_mes": st.fact, "fato_cid_capitulo": st.cats,
+        "fato_uf_mes": st.state, "mv_indicadores_municipio": st.ind,
+        "mv_clusters_municipio": st.clusters, "mv_ranking_criticidade": st.ranking,
+        "mv_tendencia_municipio": st.trends,
+        "cnes_estabelecimentos": st.facilities.drop("doc_seq"),
     }
     location = location or revisions.fresh_root(spark, "catalog")
     return catalog.publish_catalog(spark, tables, database, location)

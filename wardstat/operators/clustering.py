@@ -1,12 +1,12 @@
 """K-Means with restarts, and silhouette scores, on Spark.
 
 Lloyd iterations run for many fits at once.  A *fit* is one (k, restart)
-pair; the centres of all fits form a small literal array (fits x k x d
-numbers), so each iteration is one distributed aggregation over the points:
-every point finds its nearest centre in every fit with built-in array
-functions, and the per-(fit, cluster) sums are combined map-side.  Only the
-centres (bounded by fits x k x d) travel to the driver, which updates them -
-the same split as Spark MLlib's own K-Means.
+pair; the centres of all fits (fits x k x d numbers) are shipped to the
+tasks, so each iteration is one distributed aggregation over the points:
+every task assigns its points to the nearest centre of every fit with NumPy
+on Arrow batches and emits only per-(fit, cluster) partial sums, which are
+combined by a small shuffle.  Only the centres travel to the driver, which
+updates them - the same split as Spark MLlib's own K-Means.
 
 Seeding is k-means++ on a hash-chosen candidate set of bounded size, again
 as MLlib does with the candidates of k-means||.
@@ -82,23 +82,54 @@ def _candidates(points: DataFrame, seed: int) -> np.ndarray:
     return np.array([r["_x"] for r in rows], dtype=float)
 
 
+def _partial_sums(points: DataFrame, centers: list[np.ndarray]) -> DataFrame:
+    """Per (fit, cluster): count, coordinate sums and squared-distance sum,
+    reduced inside each task before the shuffle."""
+    dim = centers[0].shape[1]
+
+    def per_batch(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack(pdf["_x"].to_numpy()).astype(float)
+            xx = (x * x).sum(axis=1)
+            out = []
+            for f, c in enumerate(centers):
+                d = np.maximum(xx[:, None] + (c * c).sum(axis=1)[None, :] - 2.0 * (x @ c.T), 0.0)
+                j = d.argmin(axis=1)
+                best = d[np.arange(len(x)), j]
+                for jj in np.unique(j):
+                    m = j == jj
+                    row = {"f": f, "j": int(jj), "n": int(m.sum()), "sse": float(best[m].sum())}
+                    sums = x[m].sum(axis=0)
+                    for i in range(dim):
+                        row[f"s{i}"] = float(sums[i])
+                    out.append(row)
+            if out:
+                yield pd.DataFrame(out)
+
+    schema = "f int, j int, n long, sse double, " + ", ".join(f"s{i} double" for i in range(dim))
+    parts = points.select("_x").mapInPandas(per_batch, schema)
+    return parts.groupBy("f", "j").agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"),
+                                      *[F.sum(f"s{i}").alias(f"s{i}") for i in range(dim)])
+
+
 def lloyd(points: DataFrame, seeds: list[tuple[int, int, np.ndarray]], max_iter: int = 300,
           tol: float = 1e-12) -> list[Fit]:
     """Run Lloyd iterations for all seeded fits together.
 
     ``points`` has ``_x`` (array<double>); ``seeds`` lists (k, restart,
-    initial centres).  Iterates until no centre moves by more than ``tol``.
+    initial centres).  Each iteration is one distributed aggregation; it
+    stops when no centre moves by more than ``tol``.  Squared distances use
+    the dot-product form; ties go to the lower centre index.
     """
-    centers = [s[2].copy() for s in seeds]
+    centers = [s[2].astype(float).copy() for s in seeds]
     dim = centers[0].shape[1]
     inertia = [0.0] * len(centers)
     sizes = [np.zeros(len(c)) for c in centers]
     it = 0
     for it in range(1, max_iter + 1):
-        assigned = points.select(F.posexplode(nearest(F.col("_x"), _literal(centers))).alias("f", "a"), "_x")
-        aggs = [F.count(F.lit(1)).alias("n"), F.sum("a.d").alias("sse")]
-        aggs += [F.sum(F.col("_x")[i]).alias(f"s{i}") for i in range(dim)]
-        rows = assigned.groupBy("f", F.col("a.j").alias("j")).agg(*aggs).collect()
+        rows = _partial_sums(points, centers).collect()
         new = [c.copy() for c in centers]
         inertia = [0.0] * len(centers)
         sizes = [np.zeros(len(c)) for c in centers]

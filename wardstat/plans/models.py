@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wardstat.functions.rounding import round_half_even
 from wardstat.operators import clustering
+from wardstat.operators.materialize import materialize
 from wardstat.operators.ordering import global_row_number
 from wardstat.plans.indicators import LONGA
 
@@ -111,6 +112,7 @@ def robust_scale(column: str, bounds: str = "_rb") -> Column:
 def criticality_ranking(eligible: DataFrame, w: RankingWeights = RankingWeights()) -> DataFrame:
     cols = ["ocupacao_estimada_pct", "internacoes_mil_hab", "leitos_sus_10k_hab",
             "variacao_trimestral_pct"]
+    eligible = materialize(eligible, "eligible")
     eligible = eligible.withColumn("_rb", robust_bounds(eligible, cols, w.lower, w.upper))
     s_occ, s_dem, s_bed, s_var = [robust_scale(c) for c in cols]
     raw = (F.lit(w.ocupacao_estimada_pct) * s_occ + F.lit(w.internacoes_mil_hab) * s_dem
@@ -205,12 +207,9 @@ def _point_frame(z: DataFrame) -> DataFrame:
 
 
 def _materialise(df: DataFrame) -> DataFrame:
-    """Cut lineage before iterating: a reliable checkpoint in the folder named
+    """Cut lineage before iterating: a table written under the folder named
     by spark.checkpoint.dir."""
-    from wardstat.session import checkpoint_dir
-
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df, "model")
 
 
 def cluster_names(means: DataFrame, cut: Column) -> DataFrame:

@@ -57,23 +57,26 @@ def _missing_fk(df: DataFrame, dim: DataFrame, name: str) -> DataFrame:
     return check_row(missing, name, "error", F.col("x"), F.lit(0))
 
 
+def _bad_length():
+    return F.coalesce(F.length("codigo") != 6, F.lit(True))
+
+
 def check_constraints(dim: DataFrame, fact: DataFrame, categories: DataFrame, state: DataFrame) -> DataFrame:
     def nulls(df, cols):
         cond = F.lit(False)
         for c in cols:
             cond = cond | F.col(c).isNull()
         return cond
-    length = lambda: F.coalesce(F.length("codigo") != 6, F.lit(True))
     return union_all([
         _duplicate_keys(dim, "dim_municipio.pk", ["codigo"]),
         _duplicate_keys(fact, "fato_internacao_mes.pk", ["codigo", "periodo"]),
         _duplicate_keys(categories, "fato_cid_capitulo.pk", ["codigo", "codigo_capitulo"]),
         _duplicate_keys(state, "fato_uf_mes.pk", ["codigo", "periodo"]),
         zero_violations(dim, [("dim_municipio.not_null", "error", nulls(dim, ["codigo", "municipio", "populacao"])),
-                              ("dim_municipio.length", "error", length())]),
+                              ("dim_municipio.length", "error", _bad_length())]),
         zero_violations(fact, [("fato_internacao_mes.not_null", "error",
                                 nulls(fact, ["codigo", "periodo", "internacoes"])),
-                               ("fato_internacao_mes.length", "error", length())]),
+                               ("fato_internacao_mes.length", "error", _bad_length())]),
         _missing_fk(fact, dim, "fato_internacao_mes.fk"),
         _missing_fk(categories, dim, "fato_cid_capitulo.fk"),
     ])
