@@ -1,13 +1,14 @@
 """Global order over large tables without a single-task window.
 
 An unpartitioned window (``row_number().over(Window.orderBy(...))``) moves
-every row into one task.  These helpers split the rows into range buckets of
-the leading sort key (bounds from ``percentile_approx``, computed as a
-scalar subquery of B - 1 values), count or sum each bucket (a bucket-sized table), turn
-those into offsets with a window over the buckets, and broadcast the offsets
-back.  The final window is partitioned by bucket, so each bucket is ordered
-in its own task.  Equal leading keys always share a bucket, so ties are
-resolved inside one task by the remaining sort keys.
+every row into one task.  Here the rows are range-partitioned on the whole
+sort key (``repartitionByRange`` samples the key, so a leading value shared
+by many rows is split across partitions by the tie-breaking columns), sorted
+within each partition, and numbered locally: ``monotonically_increasing_id``
+holds the partition id in its upper bits and the position inside the
+sorted partition in its lower 33 bits.  Partition sizes (or sums) become
+offsets with a window over the partitions - one row each - that is
+broadcast back.  The only shuffle is the range repartition.
 """
 
 from __future__ import annotations
@@ -15,62 +16,56 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_LOW_BITS = (1 << 33) - 1
 
-def _bucket_count(df: DataFrame, buckets: int | None) -> int:
-    if buckets:
-        return buckets
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, parts)
 
+def _partitions(df: DataFrame, partitions: int | None) -> int:
+    if partitions:
+        return partitions
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
-def _with_bucket(df: DataFrame, lead: Column, descending: bool, buckets: int) -> DataFrame:
-    probs = [i / buckets for i in range(1, buckets)]
-    value = lead.cast("double")
-    keyed = df.withColumn("_lead", value)
-    if buckets <= 1:
-        return keyed.withColumn("_bucket", F.when(F.col("_lead").isNull(), F.lit(1)).otherwise(F.lit(0)))
-    bounds = keyed.agg(F.percentile_approx("_lead", probs, 10000)).scalar()
-    keyed = keyed.withColumn("_bounds", F.coalesce(bounds, F.array().cast("array<double>")))
-    below = F.size(F.filter(F.col("_bounds"), lambda b: b < F.col("_lead")))
-    bucket = (F.lit(buckets) - below) if descending else below
-    # NULL leading keys sort last in their own bucket.
-    bucket = F.when(F.col("_lead").isNull(), F.lit(buckets + 1)).otherwise(bucket)
-    return keyed.withColumn("_bucket", bucket).drop("_bounds")
+
+def _ranged(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
+    n = _partitions(df, partitions)
+    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    mono = F.monotonically_increasing_id()
+    return ordered.withColumn("_mono", mono).select(
+        "*", F.shiftright(F.col("_mono"), 33).alias("_pid"),
+        F.col("_mono").bitwiseAND(F.lit(_LOW_BITS)).alias("_local")).drop("_mono")
 
 
 def global_row_number(df: DataFrame, lead: Column, order: list[Column], name: str = "posicao",
                       descending: bool = False, buckets: int | None = None) -> DataFrame:
-    """Add ``name`` = 1..n in the order given by ``order``.
+    """Add ``name`` = 1..n in the total order given by ``order``.
 
-    ``lead`` is the leading numeric sort key (``order[0]`` must sort by it in
-    the direction given by ``descending``, NULLs last).
+    ``order`` must be a total order (end with a unique key).  ``lead`` and
+    ``descending`` describe the first sort key; they are kept for callers
+    and do not change the result.
     """
-    b = _bucket_count(df, buckets)
-    keyed = _with_bucket(df, lead, descending, b)
-    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    ranged = _ranged(df, order, buckets)
+    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_off"))
-    offsets = offsets.select("_bucket", F.coalesce(F.col("_off"), F.lit(0)).alias("_off"))
-    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
-    out = keyed.join(F.broadcast(offsets), "_bucket").withColumn(name, local + F.col("_off"))
-    return out.drop("_bucket", "_off", "_lead")
+        "_pid", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+                           F.lit(0)).alias("_off"))
+    out = ranged.join(F.broadcast(offsets), "_pid").withColumn(name, F.col("_local") + F.col("_off") + 1)
+    return out.drop("_pid", "_local", "_off")
 
 
 def global_running_sum(df: DataFrame, value: Column, lead: Column, order: list[Column],
                        name: str = "acumulado", descending: bool = False,
                        buckets: int | None = None) -> DataFrame:
-    """Add ``name`` = running sum of ``value`` in the given global order."""
-    b = _bucket_count(df, buckets)
-    keyed = _with_bucket(df.withColumn("_v", value), lead, descending, b)
-    sums = keyed.groupBy("_bucket").agg(F.sum("_v").alias("_s"))
+    """Add ``name`` = running sum of ``value`` in the total order ``order``.
+
+    Within a range partition the running sum is a window over that
+    partition's rows (balanced by the range partitioner); partition totals
+    give the offsets."""
+    ranged = _ranged(df.withColumn("_v", value), order, buckets)
+    sums = ranged.groupBy("_pid").agg(F.sum("_v").alias("_s"))
     offsets = sums.select(
-        "_bucket",
-        F.coalesce(F.sum("_s").over(Window.orderBy("_bucket")
-                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("_off"))
-    local = F.sum("_v").over(Window.partitionBy("_bucket").orderBy(*order)
+        "_pid", F.coalesce(F.sum("_s").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+                           F.lit(0)).alias("_off"))
+    local = F.sum("_v").over(Window.partitionBy("_pid").orderBy("_local")
                              .rowsBetween(Window.unboundedPreceding, 0))
-    out = keyed.join(F.broadcast(offsets), "_bucket").withColumn(name, local + F.col("_off"))
-    return out.drop("_bucket", "_off", "_lead", "_v")
+    out = ranged.withColumn("_run", local).join(F.broadcast(offsets), "_pid") \
+        .withColumn(name, F.col("_run") + F.col("_off"))
+    return out.drop("_pid", "_local", "_off", "_v", "_run")
