@@ -441,6 +441,12 @@ def unit_month_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
     return landing.unit_month_completeness(monthly_rows(Landed(spark, base_dir)))
 
 
+def crosstab_fact_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    landed = Landed(spark, base_dir)
+    pages = landed.tab_pages()
+    return landing.crosstab_fact_agreement(pages, page_src.crosstab_rows(pages), monthly_rows(landed))
+
+
 def period_normalization(spark: SparkSession, base_dir: str) -> DataFrame:
     landed = Landed(spark, base_dir)
     return landing.period_normalization([landed.admissions_month(), landed.amount_month(),

@@ -4,7 +4,7 @@ long form built by ``star.landed_measure_rows``."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstat.functions.periods import normalize_period
@@ -43,3 +43,37 @@ def period_normalization(tables: list[DataFrame]) -> DataFrame:
         raw = raw.unionByName(t.select("periodo"))
     counted = raw.groupBy("periodo").agg(F.count(F.lit(1)).alias("linhas"))
     return counted.select("periodo", normalize_period(F.col("periodo")).alias("periodo_iso"), "linhas")
+
+
+def page_measure(html: Column) -> Column:
+    """Measure named by a crosstab page's title (case and accents ignored)."""
+    from wardstat.functions.text import fold_text
+
+    title = fold_text(F.regexp_extract(html, r"(?is)<title>(.*?)</title>", 1))
+    return (F.when(title.contains("intern"), F.lit("internacoes"))
+            .when(title.contains("valor"), F.lit("valor_total"))
+            .when(title.contains("perman"), F.lit("media_permanencia")))
+
+
+def crosstab_fact_agreement(pages: DataFrame, cells: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each monthly cell printed on a crosstab page against the landed rows
+    of the same unit, month and measure.
+
+    ``cells`` are the parsed page rows, ``rows`` the long landed rows.
+    situacao: 'igual' (the value in force), 'versao_anterior' (an earlier
+    landed value), 'diferente' (no landed value matches) or 'sem_fato'
+    (nothing landed for the cell)."""
+    measures = pages.select("page_id", page_measure(F.decode(F.col("content"), "ISO-8859-1")).alias("medida"))
+    monthly = cells.where(F.col("codigo") != "").join(measures.where(F.col("medida").isNotNull()), "page_id")
+    monthly = monthly.select("page_id", "codigo", normalize_period(F.col("coluna")).alias("periodo"),
+                             "medida", F.col("valor").alias("valor_pagina"))
+    landed = rows.groupBy("codigo", "periodo", "medida").agg(
+        F.max(F.struct("extraido_em", "valor")).getField("valor").alias("valor_fato"),
+        F.collect_set("valor").alias("versoes"))
+    joined = monthly.join(landed, ["codigo", "periodo", "medida"], "left")
+    status = (F.when(F.col("valor_fato").isNull(), F.lit("sem_fato"))
+              .when(F.col("valor_pagina") == F.col("valor_fato"), F.lit("igual"))
+              .when(F.array_contains(F.col("versoes"), F.col("valor_pagina")), F.lit("versao_anterior"))
+              .otherwise(F.lit("diferente")))
+    return joined.select("page_id", "codigo", "periodo", "medida", "valor_pagina", "valor_fato",
+                         status.alias("situacao"))
