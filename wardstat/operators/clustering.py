@@ -9,7 +9,9 @@ combined by a small shuffle.  Only the centres travel to the driver, which
 updates them - the same split as Spark MLlib's own K-Means.
 
 Seeding is k-means++ on a hash-chosen candidate set of bounded size, again
-as MLlib does with the candidates of k-means||.
+as MLlib does with the candidates of k-means||, followed by local Lloyd
+steps on that sample; the distributed iterations then only have to move
+the centres from the sample's optimum to the full data's.
 
 Silhouettes need the mean distance from a point to every cluster, which has
 no sufficient statistic for Euclidean distance.  Scored points are taken in
@@ -76,6 +78,25 @@ def _kmeanspp(cands: np.ndarray, k: int, rng: np.random.RandomState) -> np.ndarr
     return np.array(chosen, dtype=float)
 
 
+def _local_lloyd(cands: np.ndarray, centers: np.ndarray, max_iter: int = 100) -> np.ndarray:
+    """Refine seeds on the candidate sample (bounded) before the distributed
+    iterations, so those start near a fixed point."""
+    c = centers.copy()
+    xx = (cands * cands).sum(axis=1)
+    for _ in range(max_iter):
+        d = xx[:, None] + (c * c).sum(axis=1)[None, :] - 2.0 * (cands @ c.T)
+        j = d.argmin(axis=1)
+        new = c.copy()
+        for jj in range(len(c)):
+            m = j == jj
+            if m.any():
+                new[jj] = cands[m].mean(axis=0)
+        if np.array_equal(new, c):
+            break
+        c = new
+    return c
+
+
 def _candidates(points: DataFrame, seed: int) -> np.ndarray:
     rows = (points.orderBy(F.xxhash64(F.col("_id"), F.lit(seed))).limit(CANDIDATES)
             .select("_x").collect())
@@ -159,7 +180,7 @@ def fit_many(points: DataFrame, ks: list[int], restarts: int, seed: int = 42,
             continue
         for r in range(restarts):
             rng = np.random.RandomState(seed + 1000 * k + r)
-            seeds.append((k, r, _kmeanspp(cands, k, rng)))
+            seeds.append((k, r, _local_lloyd(cands, _kmeanspp(cands, k, rng))))
     if not seeds:
         return {}
     fits = lloyd(points, seeds, max_iter=max_iter)
