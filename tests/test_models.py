@@ -121,3 +121,19 @@ def test_trend_class_bins(spark, pct, label):
     e = p.edges
     cls = next((p.labels[i] for i, edge in enumerate(e) if pct <= edge), p.labels[-1])
     assert cls == label
+
+
+def test_tabulations_fill_zero_cells(spark):
+    from wardstat.plans.tabulation import tabulate_chapters, tabulate_measure
+
+    dim = spark.createDataFrame([("A",), ("B",)], "codigo string")
+    fact = spark.createDataFrame([("A", "2025-01", 5, 1.0), ("A", "2025-02", 7, 2.0), ("C", "2025-02", 1, 1.0)],
+                                 "codigo string, periodo string, internacoes bigint, valor_total double")
+    got = sorted(tuple(r) for r in tabulate_measure(fact, dim, n=1).collect())
+    assert got == [("A", "2025-02", 7.0), ("B", "2025-02", 0.0)]
+    got = sorted(tuple(r) for r in tabulate_measure(fact, dim, "valor_total", periods=["2025-01"]).collect())
+    assert got == [("A", "2025-01", 1.0), ("B", "2025-01", 0.0)]
+    cats = spark.createDataFrame([("A", "Cap 01", 3), ("B", "Cap 02", 4)], "codigo string, codigo_capitulo string, "
+                                 "internacoes bigint")
+    got = sorted(tuple(r) for r in tabulate_chapters(cats, dim, ["Cap 02"]).collect())
+    assert got == [("A", "Cap 02", 0), ("B", "Cap 02", 4)]

@@ -478,6 +478,11 @@ def resolve_option_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return labels.resolve_option_labels(landed.chapter_names(), page_src.cube_options(landed.tab_pages()))
 
 
+def tabulate_chapters(spark: SparkSession, base_dir: str) -> DataFrame:
+    landed = Landed(spark, base_dir)
+    return tabulation.tabulate_chapters(categories_of(landed), dimension_of(landed))
+
+
 def tabulate_measure(spark: SparkSession, base_dir: str) -> DataFrame:
     landed = Landed(spark, base_dir)
     return tabulation.tabulate_measure(fact_of(landed), dimension_of(landed))

@@ -1,5 +1,10 @@
-"""Crosstab of a monthly measure by unit and month (the tabulation a
-crosstab source answers), in long form with zero rows shown."""
+"""Crosstabs of a measure by unit and month or by unit and chapter (the
+tabulations a crosstab source answers), in long form with zero cells shown.
+
+The column members (months or chapters) are bounded lists - a calendar or
+the chapter lookup - gathered by a scalar subquery that each unit row
+explodes, so the grid needs no join of two tables.
+"""
 
 from __future__ import annotations
 
@@ -7,19 +12,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def tabulate_measure(fact: DataFrame, dim: DataFrame, medida: str = "internacoes",
-                     n: int = 12) -> DataFrame:
-    """Every dimension unit x each of the n latest months of the fact.
+def _grid(dim: DataFrame, members: DataFrame, column: str) -> DataFrame:
+    chosen = members.agg(F.collect_list(column)).scalar()
+    return dim.select("codigo", F.explode(chosen).alias(column))
+
 
-    The chosen months (at most n) are a scalar-subquery array that each unit
-    row explodes, so the grid needs no join of two tables; the fact is
-    reduced to the chosen months by a semi join first."""
-    if medida not in ("internacoes", "valor_total"):
+def tabulate_measure(fact: DataFrame, dim: DataFrame, medida: str = "internacoes", n: int = 12,
+                     periods: list[str] | None = None) -> DataFrame:
+    """Every dimension unit x each chosen month: the ``periods`` given, or
+    the n latest months of the fact.  Missing cells are 0."""
+    if medida not in ("internacoes", "valor_total", "media_permanencia"):
         raise ValueError(f"unknown measure: {medida}")
-    months = (fact.select("periodo").distinct().orderBy(F.desc("periodo")).limit(n))
-    chosen = months.agg(F.collect_list("periodo")).scalar()
-    grid = dim.select("codigo", F.explode(chosen).alias("periodo"))
+    months = fact.select("periodo").distinct()
+    if periods is not None:
+        months = months.where(F.col("periodo").isin(*periods))
+    else:
+        months = months.orderBy(F.desc("periodo")).limit(n)
     cells = (fact.join(F.broadcast(months), "periodo", "left_semi")
              .groupBy("codigo", "periodo").agg(F.sum(F.col(medida).cast("double")).alias("v")))
-    return grid.join(cells, ["codigo", "periodo"], "left").select(
+    return _grid(dim, months, "periodo").join(cells, ["codigo", "periodo"], "left").select(
         "codigo", "periodo", F.coalesce(F.col("v"), F.lit(0.0)).alias("valor"))
+
+
+def tabulate_chapters(categories: DataFrame, dim: DataFrame, chapters: list[str] | None = None) -> DataFrame:
+    """Every dimension unit x each chapter (optionally only ``chapters``):
+    admissions, 0 where the unit has none."""
+    names = categories.select("codigo_capitulo").distinct()
+    if chapters is not None:
+        names = names.where(F.col("codigo_capitulo").isin(*chapters))
+    cells = (categories.join(F.broadcast(names), "codigo_capitulo", "left_semi")
+             .groupBy("codigo", "codigo_capitulo").agg(F.sum("internacoes").alias("v")))
+    return _grid(dim, names, "codigo_capitulo").join(cells, ["codigo", "codigo_capitulo"], "left").select(
+        "codigo", "codigo_capitulo", F.coalesce(F.col("v"), F.lit(0)).cast("bigint").alias("internacoes"))
