@@ -8,9 +8,11 @@ expected (or the reverse) becomes NULL rather than being coerced.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardstat.sources.landed import spread
+
 
 def _json_type(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, path, "variant"))
@@ -43,19 +45,19 @@ def flatten_hierarchy(docs: DataFrame) -> DataFrame:
     Columns: line_no, codigo, codigo_ibge, municipio, regiao_imediata,
     regiao_intermediaria, mesorregiao.  A missing or null level gives NULL.
     """
-    v = F.try_parse_json(F.col("body"))
-    parsed = docs.select("line_no", v.alias("v"))
-    ibge = json_integer(F.col("v"), "$.id").cast("string")
-    out = parsed.select(
-        "line_no",
+    parsed = docs.select("line_no", F.try_parse_json(F.col("body")).alias("v"))
+    v = F.col("v")
+    ibge = json_integer(v, "$.id").cast("string")
+    fields = F.struct(
         F.substr(ibge, F.lit(1), F.lit(6)).alias("codigo"),
         ibge.alias("codigo_ibge"),
-        F.trim(json_string(F.col("v"), "$.nome")).alias("municipio"),
-        json_string(F.col("v"), "$['regiao-imediata'].nome").alias("regiao_imediata"),
-        json_string(F.col("v"), "$['regiao-imediata']['regiao-intermediaria'].nome")
-        .alias("regiao_intermediaria"),
-        json_string(F.col("v"), "$.microrregiao.mesorregiao.nome").alias("mesorregiao"),
+        F.trim(json_string(v, "$.nome")).alias("municipio"),
+        json_string(v, "$['regiao-imediata'].nome").alias("regiao_imediata"),
+        json_string(v, "$['regiao-imediata']['regiao-intermediaria'].nome").alias("regiao_intermediaria"),
+        json_string(v, "$.microrregiao.mesorregiao.nome").alias("mesorregiao"),
     )
+    # Fields come out of a generator so the filter below cannot re-parse.
+    out = parsed.select("line_no", F.inline(F.array(fields)))
     return out.where(F.col("codigo_ibge").isNotNull())
 
 
@@ -78,13 +80,17 @@ def project_facilities(docs: DataFrame, keep: tuple[str, ...] = ("doc_seq",)) ->
     """Parse facility documents and project the 13 typed fields.
 
     Adds ``legivel``: true when the document parses and has an integer
-    ``codigo_cnes``.  Columns named in ``keep`` are carried along.
+    ``codigo_cnes``.  Columns named in ``keep`` are carried along.  The
+    fields come out of a generator (``inline`` of a one-element array), so
+    a later filter on them cannot be pushed below the parse and re-parse
+    every document.
     """
     v = F.col("v")
+    if not docs.isStreaming:
+        docs = spread(docs)
     parsed = docs.select(*keep, F.try_parse_json(F.col("documento")).alias("v"))
     cnes = json_integer(v, "$.codigo_cnes")
-    return parsed.select(
-        *keep,
+    fields = F.struct(
         cnes.isNotNull().alias("legivel"),
         cnes.alias("codigo_cnes"),
         json_integer(v, "$.codigo_tipo_unidade").alias("codigo_tipo_unidade"),
@@ -100,20 +106,19 @@ def project_facilities(docs: DataFrame, keep: tuple[str, ...] = ("doc_seq",)) ->
         json_number(v, "$.latitude_estabelecimento_decimo_grau").alias("latitude"),
         json_number(v, "$.longitude_estabelecimento_decimo_grau").alias("longitude"),
     )
+    return parsed.select(*keep, F.inline(F.array(fields)))
 
 
 def first_document_per_facility(projected: DataFrame) -> DataFrame:
     """Keep the readable document with the lowest doc_seq per codigo_cnes.
 
-    An aggregate (``min_by``) rather than a window: it combines map-side, so a
-    facility repeated in many snapshots never gathers its copies in one task.
+    ``row_number() = 1`` lets Spark keep only each task's first document per
+    facility before the shuffle, so a facility repeated in many snapshots
+    never gathers its copies in one task.
     """
-    fields = [c for c in FACILITY_COLUMNS if c != "codigo_cnes"]
-    first = (projected.where("legivel")
-             .groupBy("codigo_cnes")
-             .agg(F.min_by(F.struct(*fields, "doc_seq"), F.col("doc_seq")).alias("d")))
-    return first.select("codigo_cnes", *[F.col(f"d.{c}").alias(c) for c in fields],
-                        F.col("d.doc_seq").alias("doc_seq"))
+    rn = F.row_number().over(Window.partitionBy("codigo_cnes").orderBy("doc_seq"))
+    first = projected.where("legivel").withColumn("_rn", rn).where(F.col("_rn") == 1)
+    return first.select(*FACILITY_COLUMNS, "doc_seq")
 
 
 def quarantine(projected: DataFrame, docs: DataFrame) -> DataFrame:

@@ -61,3 +61,15 @@ class Landed:
 
     def tab_pages(self):
         return self.table("tab_pages")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy parsing at least one task per core.
+
+    Large inputs already split into many scan tasks and are returned as
+    they are; a small table read as one or two splits is redistributed
+    round-robin so its parse does not run on a couple of cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
