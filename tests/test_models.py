@@ -137,3 +137,35 @@ def test_tabulations_fill_zero_cells(spark):
                                  "internacoes bigint")
     got = sorted(tuple(r) for r in tabulate_chapters(cats, dim, ["Cap 02"]).collect())
     assert got == [("A", "Cap 02", 0), ("B", "Cap 02", 4)]
+
+
+def test_facility_mix_and_regional_occupancy_brute_force(spark, sf001):
+    import calendar
+
+    import pandas as pd
+
+    landed = Landed(spark, sf001)
+    fac = jobs.facilities_of(landed).toPandas()
+    fac = fac[fac.codigo.notna()]
+    got = jobs.facility_type_mix(spark, sf001).toPandas()
+    assert got.estabelecimentos.sum() == len(fac)
+    assert got.groupby("codigo").participacao.sum().round(9).eq(1.0).all()
+    fact = jobs.fact_of(landed).toPandas()
+    dim = jobs.dimension_of(landed).toPandas()
+    dim = dim[dim.regiao_intermediaria.notna()]
+    beds = dim.groupby("regiao_intermediaria").leitos_sus.sum()
+    m = fact.merge(dim[["codigo", "regiao_intermediaria"]], on="codigo")
+    m["pd"] = m.internacoes * m.media_permanencia.astype(float)
+    agg = m.groupby(["regiao_intermediaria", "periodo"]).agg(n=("codigo", "size"), pd=("pd", "sum")).reset_index()
+    occ = jobs.occupancy_by_region_month(spark, sf001).toPandas().set_index(["regiao", "periodo"])
+    assert len(occ) == len(agg)
+    for r in agg.itertuples():
+        y, mo = map(int, r.periodo.split("-"))
+        days = calendar.monthrange(y, mo)[1]
+        b = beds[r.regiao_intermediaria]
+        row = occ.loc[(r.regiao_intermediaria, r.periodo)]
+        assert row.municipios == r.n and row.dias == days
+        if b > 0:
+            assert abs(row.ocupacao_estimada_pct - r.pd / (b * days) * 100) <= 0.05 + 1e-9
+        else:
+            assert pd.isna(row.ocupacao_estimada_pct)

@@ -421,6 +421,15 @@ def priority_facility_selection(spark: SparkSession, base_dir: str) -> DataFrame
                                            facilities_of(landed))
 
 
+def facility_type_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return fac.facility_type_mix(facilities_of(Landed(spark, base_dir)))
+
+
+def occupancy_by_region_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    landed = Landed(spark, base_dir)
+    return reports.occupancy_by_region_month(fact_of(landed), dimension_of(landed))
+
+
 def flatten_municipality_docs(spark: SparkSession, base_dir: str) -> DataFrame:
     return documents.flatten_hierarchy(Landed(spark, base_dir).municipality_docs())
 

@@ -92,3 +92,19 @@ def priority_facility_selection(priority: DataFrame, facilities: DataFrame, cap:
     rn = F.row_number().over(Window.partitionBy("codigo", "codigo_tipo_unidade").orderBy("doc_seq"))
     kept = rows.withColumn("_rn", rn).where(F.col("_rn") <= cap)
     return kept.select("codigo_cnes", "codigo", "codigo_tipo_unidade", "doc_seq")
+
+
+def facility_type_mix(facilities: DataFrame) -> DataFrame:
+    """Facilities per unit by type and administrative sphere, with each
+    combination's share of the unit's facilities and whether the type
+    offers inpatient care.  Per-unit totals come from a second aggregate
+    (one row per unit) joined back, not from a window over the unit's
+    facilities."""
+    rows = facilities.where(F.col("codigo").isNotNull())
+    mix = rows.groupBy("codigo", "codigo_tipo_unidade", "esfera_administrativa").agg(
+        F.count(F.lit(1)).alias("estabelecimentos"))
+    totals = rows.groupBy("codigo").agg(F.count(F.lit(1)).alias("_total"))
+    return mix.join(totals, "codigo").select(
+        "codigo", "codigo_tipo_unidade", "esfera_administrativa", "estabelecimentos",
+        F.coalesce(F.col("codigo_tipo_unidade").isin(*INPATIENT_TYPES), F.lit(False)).alias("internacao"),
+        (F.col("estabelecimentos") / F.col("_total")).alias("participacao"))

@@ -298,3 +298,28 @@ def search_units(profile: DataFrame, nome: str | None = None, regiao: str | None
                                name="posicao", descending=descending)
     return ranked.select(F.col("posicao").cast("int").alias("posicao"), "codigo", "municipio",
                          "regiao_intermediaria", "alerta_capacidade", "valor")
+
+
+def occupancy_by_region_month(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """Estimated occupancy per intermediate region and month.
+
+    Patient-days (admissions x mean stay) of the region's units in the month
+    over the region's public beds times the days of that month, in percent,
+    one decimal (half to even); NULL without beds.  Ratios are ratios of
+    sums; beds count every unit of the region."""
+    regions = dim.where(F.col("regiao_intermediaria").isNotNull()).select(
+        "codigo", F.col("regiao_intermediaria").alias("regiao"), "leitos_sus")
+    beds = regions.groupBy("regiao").agg(F.sum("leitos_sus").alias("leitos_sus"))
+    days = F.dayofmonth(F.last_day(F.to_date(F.concat(F.col("periodo"), F.lit("-01")))))
+    monthly = (fact.join(regions.select("codigo", "regiao"), "codigo")
+               .groupBy("regiao", "periodo").agg(
+                   F.count(F.lit(1)).alias("municipios"),
+                   F.sum("internacoes").alias("internacoes"),
+                   F.sum(F.col("internacoes") * F.col("media_permanencia")).alias("pacientes_dia")))
+    out = monthly.join(beds, "regiao").withColumn("dias", days)
+    occ = F.when(F.col("leitos_sus") > 0, round_half_even(
+        F.col("pacientes_dia").cast("double") / (F.col("leitos_sus") * F.col("dias")) * F.lit(100.0), 1))
+    return out.select("regiao", "periodo", "municipios", F.col("internacoes").cast("bigint").alias("internacoes"),
+                      F.col("pacientes_dia").cast("double").alias("pacientes_dia"),
+                      F.col("leitos_sus").cast("bigint").alias("leitos_sus"), "dias",
+                      occ.alias("ocupacao_estimada_pct"))
