@@ -15,6 +15,24 @@ MONTHLY_MEASURES = {
 }
 
 
+# Declared schemas of the landed tables; reading with a declared schema
+# skips footer-based inference and pins the column types.
+LANDED_SCHEMAS = {
+    "admissions_month": "codigo string, municipio string, periodo string, internacoes double, extraido_em timestamp",
+    "amount_month": "codigo string, municipio string, periodo string, valor_total double, extraido_em timestamp",
+    "stay_month": "codigo string, municipio string, periodo string, media_permanencia double, "
+                  "extraido_em timestamp",
+    "admissions_chapter": "codigo string, municipio string, capitulo_cid10 string, internacoes double",
+    "chapter_names": "codigo_capitulo string, capitulo_cid10 string",
+    "admissions_state": "codigo string, uf string, periodo string, internacoes double",
+    "bed_counts": "codigo string, municipio string, leitos_existentes bigint, leitos_sus bigint",
+    "population_records": "response_id bigint, position int, d1c string, d1n string, d3n string, v string",
+    "municipality_docs": "line_no bigint, body string",
+    "facility_docs": "doc_seq bigint, buscado_em timestamp, documento string",
+    "tab_pages": "page_id string, content binary",
+}
+
+
 class Landed:
     """Lazy handle on the landed tables of one folder."""
 
@@ -26,7 +44,10 @@ class Landed:
         return f"{self.base_dir}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        reader = self.spark.read
+        if name in LANDED_SCHEMAS:
+            reader = reader.schema(LANDED_SCHEMAS[name])
+        return reader.parquet(self.path(name))
 
     # Named accessors keep call sites readable.
     def admissions_month(self):
