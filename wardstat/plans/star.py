@@ -65,15 +65,22 @@ def latest_values(rows: DataFrame) -> DataFrame:
 def monthly_fact(rows: DataFrame) -> DataFrame:
     """Unit-by-month fact from landed measure rows (see ``landed_measure_rows``).
 
-    One aggregation on (codigo, periodo) picks each measure's latest revision;
-    missing measures are 0; amount and stay are rounded to 2 decimals (half
+    Rows are hash-partitioned once on (codigo, periodo).  On that
+    partitioning, a first aggregate keeps the larger value of rows landed at
+    the same instant and a second picks each measure's latest landing with
+    ``max_by`` - both hash aggregates, no sort and no second shuffle.
+    Missing measures are 0; amount and stay are rounded to 2 decimals (half
     to even) and mean cost is derived from the rounded amount.
     """
+    per_instant = (rows.repartition("codigo", "periodo")
+                   .groupBy("codigo", "periodo", "medida", "extraido_em")
+                   .agg(F.max("valor").alias("valor")))
+
     def latest(measure):
         m = F.col("medida") == measure
-        return F.max(F.when(m, F.struct("extraido_em", "valor"))).getField("valor")
+        return F.max_by(F.when(m, F.col("valor")), F.when(m, F.col("extraido_em")))
 
-    folded = rows.groupBy("codigo", "periodo").agg(
+    folded = per_instant.groupBy("codigo", "periodo").agg(
         latest("internacoes").alias("adm"),
         latest("valor_total").alias("val"),
         latest("media_permanencia").alias("stay"))
