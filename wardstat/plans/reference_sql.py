@@ -746,3 +746,50 @@ SELECT codigo_capitulo,
                  ELSE capitulo_cid10 END, 44) AS rotulo,
        replace(format('{:,}', internacoes), ',', '.') AS internacoes_texto
 FROM share"""
+
+
+PRIORITY_FACILITY_SELECTION_SQL = _INDICATOR_WITH + "," + FACILITIES_CTE + """,
+tiered AS (
+  SELECT codigo, internacoes_12m,
+         CASE WHEN alerta_capacidade IN ('Crítico', 'Atenção') THEN 1 ELSE 2 END AS nivel
+  FROM ind
+),
+prio AS (
+  SELECT codigo FROM tiered
+  ORDER BY nivel, CASE WHEN nivel = 2 THEN -internacoes_12m END, codigo LIMIT 45
+)
+SELECT codigo_cnes, codigo, codigo_tipo_unidade, doc_seq FROM facilities
+WHERE codigo IN (SELECT codigo FROM prio) AND codigo_tipo_unidade IN (5, 7, 20, 21, 73)
+QUALIFY row_number() OVER (PARTITION BY codigo, codigo_tipo_unidade ORDER BY doc_seq) <= 400"""
+
+SEARCH_UNITS_SQL = _INDICATOR_WITH + """
+SELECT CAST(row_number() OVER (ORDER BY ocupacao_estimada_pct DESC NULLS LAST, codigo) AS INTEGER) AS posicao,
+       codigo, municipio, regiao_intermediaria, alerta_capacidade, CAST(ocupacao_estimada_pct AS DOUBLE) AS valor
+FROM ind"""
+
+LOAD_COUNTS_SQL = _INDICATOR_WITH + "," + STATE_FACT_CTE + "," + FACILITIES_CTE + ELIGIBLE_CTE + TRENDS_CTE + """
+SELECT 'dim_municipio' AS tabela, count(*) AS linhas FROM dim
+UNION ALL SELECT 'fato_internacao_mes', count(*) FROM fact
+UNION ALL SELECT 'fato_cid_capitulo', count(*) FROM categories
+UNION ALL SELECT 'fato_uf_mes', count(*) FROM state
+UNION ALL SELECT 'mv_indicadores_municipio', count(*) FROM ind
+UNION ALL SELECT 'mv_clusters_municipio', count(*) FROM eligible
+UNION ALL SELECT 'mv_ranking_criticidade', count(*) FROM eligible
+UNION ALL SELECT 'mv_tendencia_municipio', count(*) FROM trends
+UNION ALL SELECT 'cnes_estabelecimentos', count(*) FROM facilities"""
+
+OVERALL_TREND_LINE_SQL = "WITH " + MONTHLY_FACT_CTE + """,
+s AS (SELECT periodo, sum(internacoes) AS internacoes FROM fact GROUP BY periodo),
+p AS (SELECT periodo, CAST(row_number() OVER (ORDER BY periodo) - 1 AS INTEGER) AS x,
+             CAST(internacoes AS BIGINT) AS internacoes FROM s),
+f AS (SELECT coalesce(regr_slope(internacoes, x), 0.0) AS slope, avg(x) AS mx, avg(internacoes) AS my FROM p)
+SELECT periodo, x, internacoes, slope AS inclinacao, my - slope * mx AS intercepto,
+       (my - slope * mx) + slope * x AS ajustado
+FROM p, f"""
+
+TABULATE_CHAPTERS_SQL = "WITH " + CATEGORY_FACT_CTE + "," + UNIT_DIMENSION_CTE + """,
+chapters AS (SELECT DISTINCT codigo_capitulo FROM categories)
+SELECT d.codigo, c.codigo_capitulo, CAST(coalesce(sum(x.internacoes), 0) AS BIGINT) AS internacoes
+FROM dim d CROSS JOIN chapters c
+LEFT JOIN categories x ON x.codigo = d.codigo AND x.codigo_capitulo = c.codigo_capitulo
+GROUP BY d.codigo, c.codigo_capitulo"""
