@@ -135,18 +135,22 @@ class Stages:
 
 
 def build_unit_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unit dimension: hierarchy, population, beds and public beds per 10,000 inhabitants."""
     return dimension_of(Landed(spark, base_dir))
 
 
 def build_monthly_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unit-by-month fact: latest landed revision of admissions, amount and stay, with mean cost."""
     return fact_of(Landed(spark, base_dir))
 
 
 def build_category_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Admissions per unit and ICD-10 chapter with display names, summary rows dropped."""
     return categories_of(Landed(spark, base_dir))
 
 
 def build_state_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """National admissions per state and month with ISO months."""
     return star.state_fact(Landed(spark, base_dir).admissions_state())
 
 
@@ -155,24 +159,29 @@ def build_state_fact(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_indicator_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-unit indicators: totals, trimester change, demand, turnover, occupancy, cost, classes."""
     return indicators_of(Landed(spark, base_dir))
 
 
 def indicators_sql_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SQL form of the indicators: NULL ratios for zero denominators, unrounded stay, half-away rounding."""
     landed = Landed(spark, base_dir)
     return ind_plans.indicators_view_frame(dimension_of(landed), fact_of(landed),
                                            categories_of(landed))
 
 
 def unit_annual_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per unit: admissions, exact amount and unweighted mean stay over the monthly fact."""
     return ind_plans.annual_totals(ind_plans.unit_rollup(fact_of(Landed(spark, base_dir))))
 
 
 def trimester_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per unit: admissions in the first and last three months of the fact and their change."""
     return ind_plans.trimester_change(ind_plans.unit_rollup(fact_of(Landed(spark, base_dir))))
 
 
 def dominant_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ICD-10 chapter with the most admissions in each unit."""
     return ind_plans.dominant_category(categories_of(Landed(spark, base_dir)))
 
 
@@ -181,76 +190,94 @@ def dominant_category(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def over_capacity_units(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Critical units with the highest estimated occupancy."""
     return reports.over_capacity_units(indicators_of(Landed(spark, base_dir)))
 
 
 def bed_scarcity_units(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Large acute-care units with the fewest public beds per 10,000 inhabitants."""
     return reports.bed_scarcity_units(indicators_of(Landed(spark, base_dir)))
 
 
 def highest_cost_units(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units with at least 2,000 admissions and the highest mean cost per admission."""
     return reports.highest_cost_units(indicators_of(Landed(spark, base_dir)))
 
 
 def regional_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per intermediate region: units, population, beds, admissions, money, cost, beds per 10k, alerts."""
     return reports.regional_panel(indicators_of(Landed(spark, base_dir)))
 
 
 def critical_regions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Regions with the most critical units, then the most admissions."""
     return reports.critical_regions(reports.regional_panel(indicators_of(Landed(spark, base_dir))))
 
 
 def headline_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row of headline figures for reports."""
     return reports.headline_kpis(indicators_of(Landed(spark, base_dir)))
 
 
 def alert_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count and share of units per evaluated alert class, in severity order."""
     return reports.alert_distribution(indicators_of(Landed(spark, base_dir)))
 
 
 def admission_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many of the largest units reach half of all admissions."""
     return reports.admission_concentration(indicators_of(Landed(spark, base_dir)))
 
 
 def priority_units(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units to fetch facility details for: alerted units first, then by admissions."""
     return reports.priority_units(indicators_of(Landed(spark, base_dir)))
 
 
 def category_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Admissions per ICD-10 chapter and share of the total."""
     return reports.category_share(categories_of(Landed(spark, base_dir)))
 
 
 def leading_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chapters with the most admissions and their share."""
     return reports.leading_categories(reports.category_share(categories_of(Landed(spark, base_dir))))
 
 
 def top_categories_per_unit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five chapters with the most admissions in each unit."""
     return reports.top_categories_per_unit(categories_of(Landed(spark, base_dir)))
 
 
 def display_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Short chapter labels and dotted thousands for display."""
     return reports.display_labels(reports.category_share(categories_of(Landed(spark, base_dir))))
 
 
 def monthly_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month: admissions, amount and mean cost across units."""
     return reports.monthly_series(fact_of(Landed(spark, base_dir)))
 
 
 def overall_trend_line(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Least-squares line through the monthly admission totals."""
     return reports.overall_trend_line(reports.monthly_series(fact_of(Landed(spark, base_dir))))
 
 
 def state_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Admissions per state, ranked, with national total and share."""
     return reports.state_ranking(star.state_fact(Landed(spark, base_dir).admissions_state()))
 
 
 def table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, distinct values and range of the month, chapter and state columns."""
     landed = Landed(spark, base_dir)
     return reports.table_profile(fact_of(landed), categories_of(landed),
                                  star.state_fact(landed.admissions_state()))
 
 
 def orphan_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fact unit codes missing from the unit dimension."""
     landed = Landed(spark, base_dir)
     return reports.orphan_keys(fact_of(landed), categories_of(landed), dimension_of(landed))
 
@@ -272,48 +299,59 @@ def ranking_of(landed: Landed) -> DataFrame:
 
 
 def model_eligible_units(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units entering the models: acute profile with public beds and admissions."""
     return eligible_of(Landed(spark, base_dir))
 
 
 def standardized_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Z-scores of the five clustering features over the eligible units."""
     return models.standardized_features(eligible_of(Landed(spark, base_dir)))
 
 
 def criticality_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Eligible units ranked by the composite criticality index."""
     return ranking_of(Landed(spark, base_dir))
 
 
 def unit_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Least-squares admissions trend and growth class per qualifying unit."""
     return trends_of(Landed(spark, base_dir))
 
 
 def trend_class_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of unit trends per growth class."""
     return models.trend_class_counts(trends_of(Landed(spark, base_dir)))
 
 
 def fastest_growth_units(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units with real volume and an acceptable fit whose admissions grow fastest."""
     return reports.fastest_growth_units(trends_of(Landed(spark, base_dir)))
 
 
 def cluster_units(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pressure profile of each eligible unit (K-Means on standardised indicators)."""
     return models.fit_clusters(eligible_of(Landed(spark, base_dir))).clusters
 
 
 def cluster_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per pressure profile: units, mean occupancy, mean beds per 10k, admissions."""
     return models.cluster_summary(cluster_units(spark, base_dir))
 
 
 def cluster_scatter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chart data for the cluster scatter: point weights, profile sizes, axis bounds."""
     return models.cluster_scatter(cluster_units(spark, base_dir))
 
 
 def cluster_silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean silhouette (Euclidean) of the unit clustering."""
     model = Stages(Landed(spark, base_dir)).model
     value, _, total = models.silhouette(model)
     return spark.createDataFrame([(model.k, total, value)], "k int, n bigint, silhouette double")
 
 
 def sampled_silhouette(spark: SparkSession, base_dir: str, sample: int = 1000) -> DataFrame:
+    """Silhouette estimated from a hash-chosen sample scored against all points."""
     model = Stages(Landed(spark, base_dir)).model
     value, scored, total = models.silhouette(model, sample=sample)
     return spark.createDataFrame(
@@ -322,6 +360,7 @@ def sampled_silhouette(spark: SparkSession, base_dir: str, sample: int = 1000) -
 
 
 def cluster_k_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silhouette of the best fit for each k from 2 to 7."""
     rows = models.k_sweep(eligible_of(Landed(spark, base_dir)))
     chosen = models.ClusterParams().k
     return spark.createDataFrame([(k, s, i, k == chosen) for k, s, i in rows],
@@ -329,6 +368,7 @@ def cluster_k_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def model_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Summary figures of the cluster, ranking and trend models."""
     return _model_metrics(spark, Stages(Landed(spark, base_dir)))
 
 
@@ -360,31 +400,38 @@ def _model_metrics(spark: SparkSession, st: Stages) -> DataFrame:
 
 
 def describe_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact summary statistics of the model indicators."""
     return statistics.describe_indicators(indicators_of(Landed(spark, base_dir)))
 
 
 def approx_indicator_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate quantiles of the indicators with a bounded rank error."""
     return statistics.approx_indicator_quantiles(indicators_of(Landed(spark, base_dir)))
 
 
 def occupancy_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Histogram of estimated occupancy clipped to 0-200 in 45 bins."""
     return statistics.occupancy_histogram(indicators_of(Landed(spark, base_dir)))
 
 
 def stay_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Histogram of mean stay clipped to 0-30 days in 60 bins."""
     return statistics.stay_histogram(indicators_of(Landed(spark, base_dir)))
 
 
 def threshold_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts and shares of units meeting each reporting threshold."""
     st = Stages(Landed(spark, base_dir))
     return statistics.threshold_counts(st.ind, st.trends)
 
 
 def supply_pressure_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pearson correlation of beds per 10k and occupancy."""
     return statistics.supply_pressure_correlation(indicators_of(Landed(spark, base_dir)))
 
 
 def unit_leaderboards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The report leaderboards in one table."""
     st = Stages(Landed(spark, base_dir))
     return statistics.unit_leaderboards(st.ranking, st.trends, st.ind)
 
@@ -398,65 +445,79 @@ def facilities_of(landed: Landed) -> DataFrame:
 
 
 def land_facility_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facilities: 13 typed fields from the first readable document of each."""
     return fac.facility_table(Landed(spark, base_dir).facility_docs())
 
 
 def facility_snapshot_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per facility: snapshots, versions, fetch times and latest update date."""
     return fac.facility_snapshot_history(Landed(spark, base_dir).facility_docs())
 
 
 def network_capacity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per unit: inpatient facilities and surgical, obstetric and neonatal centres."""
     landed = Landed(spark, base_dir)
     return fac.network_capacity(indicators_of(landed), facilities_of(landed))
 
 
 def strained_networks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facility networks of critical and warning units by occupancy."""
     landed = Landed(spark, base_dir)
     return fac.strained_networks(fac.network_capacity(indicators_of(landed), facilities_of(landed)))
 
 
 def priority_facility_selection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Inpatient facilities of the priority units, capped per unit and type."""
     landed = Landed(spark, base_dir)
     return fac.priority_facility_selection(reports.priority_units(indicators_of(landed)),
                                            facilities_of(landed))
 
 
 def facility_type_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facilities per unit by type and administrative sphere, with shares."""
     return fac.facility_type_mix(facilities_of(Landed(spark, base_dir)))
 
 
 def occupancy_by_region_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated occupancy per intermediate region and month."""
     landed = Landed(spark, base_dir)
     return reports.occupancy_by_region_month(fact_of(landed), dimension_of(landed))
 
 
 def flatten_municipality_docs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per readable hierarchy document with its region names."""
     return documents.flatten_hierarchy(Landed(spark, base_dir).municipality_docs())
 
 
 def normalize_unit_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accent-free and title-case forms of unit names."""
     return names.normalize_unit_names(documents.flatten_hierarchy(Landed(spark, base_dir).municipality_docs()))
 
 
 def load_population_with_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed population records with one reject reason per rejected record."""
     return documents.population_with_rejects(Landed(spark, base_dir).population_records())
 
 
 def revision_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unit-month measures landed again with a different value."""
     return landing.revision_audit(monthly_rows(Landed(spark, base_dir)))
 
 
 def unit_month_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unit-months missing some of the three monthly measures."""
     return landing.unit_month_completeness(monthly_rows(Landed(spark, base_dir)))
 
 
 def crosstab_fact_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Crosstab page cells against the landed monthly values."""
     landed = Landed(spark, base_dir)
     pages = landed.tab_pages()
     return landing.crosstab_fact_agreement(pages, page_src.crosstab_rows(pages), monthly_rows(landed))
 
 
 def period_normalization(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every raw month label with its ISO form and row count."""
     landed = Landed(spark, base_dir)
     return landing.period_normalization([landed.admissions_month(), landed.amount_month(),
                                          landed.stay_month(), landed.admissions_state()])
@@ -467,32 +528,39 @@ def period_normalization(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def extract_crosstab_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Long rows of unit, column and value parsed from crosstab pages."""
     return page_src.crosstab_rows(Landed(spark, base_dir).tab_pages())
 
 
 def bed_measures_from_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Beds and public beds per unit parsed from bed crosstab pages."""
     return page_src.bed_measures(page_src.crosstab_rows(Landed(spark, base_dir).tab_pages()))
 
 
 def extract_cube_options(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ordered options of every select list in landed form pages, with roles."""
     return page_src.cube_options(Landed(spark, base_dir).tab_pages())
 
 
 def periods_from_filenames(spark: SparkSession, base_dir: str) -> DataFrame:
+    """ISO months from the period file names offered by form pages."""
     return page_src.periods_from_filenames(page_src.cube_options(Landed(spark, base_dir).tab_pages()))
 
 
 def resolve_option_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chapter names matched to filter options, ignoring case, accents and punctuation."""
     landed = Landed(spark, base_dir)
     return labels.resolve_option_labels(landed.chapter_names(), page_src.cube_options(landed.tab_pages()))
 
 
 def tabulate_chapters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Admissions of every unit by chapter in long form, zero cells shown."""
     landed = Landed(spark, base_dir)
     return tabulation.tabulate_chapters(categories_of(landed), dimension_of(landed))
 
 
 def tabulate_measure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A monthly measure of every unit over the latest months, zero cells shown."""
     landed = Landed(spark, base_dir)
     return tabulation.tabulate_measure(fact_of(landed), dimension_of(landed))
 
@@ -506,26 +574,31 @@ def state_of(landed: Landed) -> DataFrame:
 
 
 def reconcile_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Admission totals reconciled across the facts and the indicator table."""
     st = Stages(Landed(spark, base_dir))
     return quality.reconcile_totals(st.fact, st.state, st.ind, st.cats)
 
 
 def check_indicator_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rule checks on the indicator table."""
     st = Stages(Landed(spark, base_dir))
     return quality.check_indicator_rules(st.ind, st.dim)
 
 
 def check_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Primary-key, not-null, length and foreign-key checks on the star schema."""
     st = Stages(Landed(spark, base_dir))
     return quality.check_constraints(st.dim, st.fact, st.cats, st.state)
 
 
 def check_domains(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Observed label values against their declared domains."""
     st = Stages(Landed(spark, base_dir))
     return quality.check_domains(st.ind, st.trends)
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All quality checks plus the closing run row."""
     st = Stages(Landed(spark, base_dir))
     return quality.quality_report(
         quality.reconcile_totals(st.fact, st.state, st.ind, st.cats),
@@ -561,12 +634,14 @@ def _recomputed_figures(fact: DataFrame, dim: DataFrame, ind: DataFrame, eligibl
 
 
 def check_control_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Published figures against figures recomputed from the star schema."""
     st = Stages(Landed(spark, base_dir))
     return quality.check_control_totals(_published_figures(st.ind, st.clusters),
                                         _recomputed_figures(st.fact, st.dim, st.ind, st.eligible))
 
 
 def load_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row counts of the nine processed tables."""
     st = Stages(Landed(spark, base_dir))
     return reports.load_counts({
         "dim_municipio": st.dim, "fato_internacao_mes": st.fact, "fato_cid_capitulo": st.cats,
@@ -583,14 +658,17 @@ def profile_of(landed: Landed, st: "Stages | None" = None) -> DataFrame:
 
 
 def unit_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Indicators joined with cluster profile, criticality rank and trend."""
     return profile_of(Landed(spark, base_dir))
 
 
 def unit_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Month-ordered admissions series per unit."""
     return serving.unit_series(fact_of(Landed(spark, base_dir)))
 
 
 def serving_unit_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One JSON document per unit: profile, series and top chapters."""
     landed = Landed(spark, base_dir)
     st = Stages(landed)
     return serving.serving_unit_documents(profile_of(landed, st), serving.unit_series(st.fact),
@@ -598,6 +676,7 @@ def serving_unit_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def serving_summary_document(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One summary JSON document for dashboards."""
     st = Stages(Landed(spark, base_dir))
     return serving.serving_summary_document(
         st.fact, reports.headline_kpis(st.ind), reports.monthly_series(st.fact),
@@ -607,6 +686,7 @@ def serving_summary_document(spark: SparkSession, base_dir: str) -> DataFrame:
 def search_units(spark: SparkSession, base_dir: str, nome: str | None = None, regiao: str | None = None,
                  alerta: str | None = None, ordem: str = "ocupacao_estimada_pct",
                  descending: bool = True) -> DataFrame:
+    """Unit profiles filtered by name, region and alert, numbered by any indicator."""
     return reports.search_units(profile_of(Landed(spark, base_dir)), nome, regiao, alerta, ordem, descending)
 
 
@@ -616,17 +696,20 @@ def search_units(spark: SparkSession, base_dir: str, nome: str | None = None, re
 
 def merge_monthly_revisions(spark: SparkSession, base_dir: str, root: str | None = None,
                             days_per_run: int | None = None) -> DataFrame:
+    """Restartable upsert of landed monthly rows into a keyed table."""
     root = root or revisions.fresh_root(spark, "monthly-revisions")
     return revisions.merge_revisions(spark, monthly_rows(Landed(spark, base_dir)), root, days_per_run)
 
 
 def incremental_page_ingest(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Parse newly landed crosstab pages once across runs."""
     root = root or revisions.fresh_root(spark, "page-ingest")
     page_ingest.ingest_new_pages(spark, Landed(spark, base_dir).tab_pages(), root)
     return page_ingest.landed_rows(spark, root)
 
 
 def stream_monthly_admissions(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Per-unit admission totals kept by a stream that applies late revisions."""
     landed = Landed(spark, base_dir)
     root = root or revisions.fresh_root(spark, "stream-monthly")
     stream_monthly.run_monthly_stream(spark, landed.base_dir, landed.admissions_month().schema, root,
@@ -635,6 +718,7 @@ def stream_monthly_admissions(spark: SparkSession, base_dir: str, root: str | No
 
 
 def stream_facility_first_seen(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Each facility emitted once from its first document, as a stream."""
     landed = Landed(spark, base_dir)
     root = root or revisions.fresh_root(spark, "stream-facilities")
     stream_fac.run_first_seen_stream(spark, landed.base_dir, landed.facility_docs().schema, root,
@@ -648,6 +732,7 @@ def stream_facility_first_seen(spark: SparkSession, base_dir: str, root: str | N
 
 def publish_catalog(spark: SparkSession, base_dir: str, database: str = "wardstat",
                     location: str | None = None) -> DataFrame:
+    """Tables and analytic views published to a catalog with comments."""
     st = Stages(Landed(spark, base_dir))
     tables = {
         "dim_municipio": st.dim, "fato_internacao_mes": st.fact, "fato_cid_capitulo": st.cats,
@@ -661,5 +746,6 @@ def publish_catalog(spark: SparkSession, base_dir: str, database: str = "wardsta
 
 
 def full_refresh_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole batch refresh, outputs written under one folder."""
     out_dir = out_dir or revisions.fresh_root(spark, "refresh")
     return pipeline.run_refresh(spark, base_dir, out_dir)

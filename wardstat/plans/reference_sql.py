@@ -793,3 +793,8 @@ SELECT d.codigo, c.codigo_capitulo, CAST(coalesce(sum(x.internacoes), 0) AS BIGI
 FROM dim d CROSS JOIN chapters c
 LEFT JOIN categories x ON x.codigo = d.codigo AND x.codigo_capitulo = c.codigo_capitulo
 GROUP BY d.codigo, c.codigo_capitulo"""
+
+UNIT_SERIES_SQL = "WITH " + MONTHLY_FACT_CTE + """
+SELECT codigo, list({'periodo': periodo, 'internacoes': internacoes} ORDER BY periodo) AS serie,
+       CAST(count(*) AS INTEGER) AS meses, CAST(sum(internacoes) AS BIGINT) AS total
+FROM fact GROUP BY codigo HAVING sum(internacoes) > 0"""
