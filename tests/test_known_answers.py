@@ -121,3 +121,31 @@ def test_published_trend(spark):
     r = {t.codigo: t for t in unit_trends(fact.where("codigo = '100001'"), ind).collect()}["100001"]
     assert (r.media_mensal, r.inclinacao_mes, r.variacao_mensal_pct) == (446.7, -2.22, -0.5)
     assert (r.variacao_anualizada_pct, r.r2, r.classificacao) == (-6.0, 0.122, "Queda")
+
+
+def test_alert_history_brute_force(spark, sf001):
+    import pandas as pd
+
+    from wardstat import jobs
+    from wardstat.sources.landed import Landed
+
+    landed = Landed(spark, sf001)
+    fact = jobs.fact_of(landed).toPandas()
+    dim = jobs.dimension_of(landed).toPandas().set_index("codigo")
+    got = jobs.alert_history(spark, sf001).toPandas().set_index(["codigo", "fim"])
+    fact["m"] = fact.periodo.str[:4].astype(int) * 12 + fact.periodo.str[5:7].astype(int)
+    fact = fact[fact.codigo.isin(dim.index)]
+    assert len(got) == len(fact)
+    for r in fact.sample(60, random_state=1).itertuples():
+        win = fact[(fact.codigo == r.codigo) & (fact.m > r.m - 12) & (fact.m <= r.m)]
+        adm = int(win.internacoes.sum())
+        stay = round(float(win.media_permanencia.astype(float).mean()) + 0.0, 6)
+        row = got.loc[(r.codigo, r.periodo)]
+        assert row.internacoes == adm and row.meses == len(win)
+        assert abs(row.media_permanencia - stay) <= 0.005 + 1e-9
+        beds = dim.loc[r.codigo, "leitos_sus"]
+        if beds > 0:
+            occ = adm * row.media_permanencia / (beds * 365) * 100
+            assert abs(row.ocupacao_estimada_pct - occ) <= 0.05 + 1e-9
+        else:
+            assert pd.isna(row.ocupacao_estimada_pct)

@@ -170,6 +170,12 @@ def indicators_sql_view(spark: SparkSession, base_dir: str) -> DataFrame:
                                            categories_of(landed))
 
 
+def alert_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Capacity alert of each unit for every trailing 12-month window."""
+    landed = Landed(spark, base_dir)
+    return ind_plans.alert_history(fact_of(landed), dimension_of(landed))
+
+
 def unit_annual_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per unit: admissions, exact amount and unweighted mean stay over the monthly fact."""
     return ind_plans.annual_totals(ind_plans.unit_rollup(fact_of(Landed(spark, base_dir))))

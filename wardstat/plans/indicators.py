@@ -214,3 +214,40 @@ def indicators_view_frame(dim: DataFrame, fact: DataFrame, categories: DataFrame
         stay_label.alias("perfil_permanencia"),
         alert.alias("alerta_capacidade"),
     )
+
+
+def alert_history(fact: DataFrame, dim: DataFrame, months: int = 12,
+                  params: IndicatorParams = IndicatorParams()) -> DataFrame:
+    """Capacity alert of each unit for every trailing window of ``months``
+    calendar months ending at a month of the fact.
+
+    Within a window: admissions are summed, the stay is the unweighted mean
+    of the unit's monthly stays present in the window, occupancy is
+    admissions x stay / (public beds x days) x 100 with the same rounding
+    and class rules as the indicator table.  Windows are a range frame over
+    a month index, partitioned by unit, so each unit's months (bounded by
+    the calendar) are ordered in one task and missing months are gaps, not
+    shifted rows.
+    """
+    p = params
+    idx = (F.substr(F.col("periodo"), F.lit(1), F.lit(4)).cast("int") * 12
+           + F.substr(F.col("periodo"), F.lit(6), F.lit(2)).cast("int"))
+    rows = fact.where(F.col("periodo").rlike(r"^[0-9]{4}-[0-9]{2}$")).select(
+        "codigo", "periodo", idx.alias("_m"), "internacoes",
+        F.col("media_permanencia").cast("double").alias("_stay"))
+    w = Window.partitionBy("codigo").orderBy("_m").rangeBetween(-(months - 1), 0)
+    rolled = rows.select(
+        "codigo", F.col("periodo").alias("fim"),
+        F.sum("internacoes").over(w).alias("internacoes"),
+        F.avg("_stay").over(w).alias("_stay"),
+        F.count(F.lit(1)).over(w).alias("meses"))
+    beds = dim.select("codigo", "leitos_sus")
+    joined = rolled.join(beds, "codigo")
+    adm = F.col("internacoes").cast("bigint")
+    stay = round_half_even(F.col("_stay"), 2)
+    sus = F.col("leitos_sus")
+    occ = F.when(sus > 0, round_half_even(adm * stay / (sus * F.lit(months * 365.0 / 12.0)) * F.lit(100.0), 1))
+    out = joined.select("codigo", "fim", "meses", adm.alias("internacoes"), stay.alias("media_permanencia"),
+                        occ.alias("ocupacao_estimada_pct"), stay_class(adm, stay, p).alias("perfil_permanencia"))
+    return out.select("*", capacity_alert(F.col("perfil_permanencia"), F.col("ocupacao_estimada_pct"), p)
+                      .alias("alerta_capacidade"))
