@@ -3,7 +3,7 @@
 ``base_dir`` is the folder holding the landed Parquet tables.  Each job
 builds a lazy plan from the landed tables; nothing is collected here.  The
 plan builders below are shared, so a job's plan is the composition of the
-same DataFrame functions a pipeline run uses.
+same DataFrame functions the whole refresh uses.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from wardstat.plans import labels
 from wardstat.plans import landing
 from wardstat.plans import models
 from wardstat.plans import names
-from wardstat.plans import pipeline
+from wardstat.plans import refresh
 from wardstat.plans import quality
 from wardstat.plans import reports
 from wardstat.plans import serving
@@ -754,4 +754,4 @@ def publish_catalog(spark: SparkSession, base_dir: str, database: str = "wardsta
 def full_refresh_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole batch refresh, outputs written under one folder."""
     out_dir = out_dir or revisions.fresh_root(spark, "refresh")
-    return pipeline.run_refresh(spark, base_dir, out_dir)
+    return refresh.run_refresh(spark, base_dir, out_dir)
