@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardstat.operators.materialize import materialize
+
 
 def to_long(df: DataFrame, columns: list[str], name: str = "metrica", value: str = "valor") -> DataFrame:
     """Unpivot ``columns`` to (name, value) rows, values as double."""
@@ -18,8 +20,10 @@ def equal_width_histogram(values: DataFrame, column: str, lo: float, hi: float,
     Left-closed bins, the last closed on both sides; empty bins are listed.
     """
     v = F.col(column).cast("double")
-    clipped = values.where(v.isNotNull()).select(
-        F.when(v < lo, F.lit(float(lo))).when(v > hi, F.lit(float(hi))).otherwise(v).alias("v"))
+    # One column of the input, written once: the range and the binning both
+    # read it instead of recomputing the input.
+    clipped = materialize(values.where(v.isNotNull()).select(
+        F.when(v < lo, F.lit(float(lo))).when(v > hi, F.lit(float(hi))).otherwise(v).alias("v")), "histogram")
     # One scalar subquery with the observed range, attached once as a column.
     bounds = clipped.agg(F.struct(F.min("v").alias("mn"), F.max("v").alias("mx"),
                                   F.count(F.lit(1)).alias("n")).alias("b")).scalar()

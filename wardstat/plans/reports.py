@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wardstat.functions.rounding import round_half_away, round_half_even
 from wardstat.functions.text import dotted_thousands, short_label
+from wardstat.operators.materialize import materialize
 from wardstat.operators.ordering import global_row_number, global_running_sum
 from wardstat.operators.ranking import top_k
 from wardstat.plans.indicators import (ADEQUADO, ATENCAO, CRITICO, LONGA)
@@ -135,7 +136,8 @@ def admission_concentration(ind: DataFrame, share: float = 0.5) -> DataFrame:
     The running sum in descending order is computed with range buckets
     (``global_running_sum``), then counted in one aggregate."""
     adm = F.col("internacoes_12m").cast("double")
-    running = global_running_sum(ind.select("codigo", "internacoes_12m"), adm, adm,
+    ind = materialize(ind.select("codigo", "internacoes_12m"), "concentration")
+    running = global_running_sum(ind, adm, adm,
                                  [F.desc("internacoes_12m"), F.asc("codigo")],
                                  name="acumulado", descending=True)
     totals = ind.agg(F.struct(F.sum("internacoes_12m").cast("double").alias("total"),
