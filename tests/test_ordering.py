@@ -18,7 +18,7 @@ def _frame(spark):
 def test_row_number_matches_window(spark):
     df = _frame(spark)
     order = [F.desc_nulls_last("v"), F.asc("codigo")]
-    got = global_row_number(df, F.col("v"), order, descending=True, buckets=7)
+    got = global_row_number(df, order, partitions=7)
     ref = df.withColumn("posicao", F.row_number().over(Window.orderBy(*order)))
     assert sorted(map(tuple, got.select("codigo", "posicao").collect())) == \
         sorted(map(tuple, ref.select("codigo", "posicao").collect()))
@@ -27,7 +27,7 @@ def test_row_number_matches_window(spark):
 def test_running_sum_matches_window(spark):
     df = _frame(spark)
     order = [F.asc("v"), F.asc("codigo")]
-    got = global_running_sum(df, F.col("w"), F.col("v"), order, buckets=5)
+    got = global_running_sum(df, F.col("w"), order, partitions=5)
     ref = df.withColumn("acumulado", F.sum("w").over(Window.orderBy(*order).rowsBetween(
         Window.unboundedPreceding, 0)))
     assert sorted(map(tuple, got.select("codigo", "acumulado").collect())) == \

@@ -34,15 +34,11 @@ def _ranged(df: DataFrame, order: list[Column], partitions: int | None) -> DataF
         F.col("_mono").bitwiseAND(F.lit(_LOW_BITS)).alias("_local")).drop("_mono")
 
 
-def global_row_number(df: DataFrame, lead: Column, order: list[Column], name: str = "posicao",
-                      descending: bool = False, buckets: int | None = None) -> DataFrame:
-    """Add ``name`` = 1..n in the total order given by ``order``.
-
-    ``order`` must be a total order (end with a unique key).  ``lead`` and
-    ``descending`` describe the first sort key; they are kept for callers
-    and do not change the result.
-    """
-    ranged = _ranged(df, order, buckets)
+def global_row_number(df: DataFrame, order: list[Column], name: str = "posicao",
+                      partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = 1..n in the total order given by ``order`` (which must
+    end with a unique key)."""
+    ranged = _ranged(df, order, partitions)
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_pid", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
@@ -51,15 +47,14 @@ def global_row_number(df: DataFrame, lead: Column, order: list[Column], name: st
     return out.drop("_pid", "_local", "_off")
 
 
-def global_running_sum(df: DataFrame, value: Column, lead: Column, order: list[Column],
-                       name: str = "acumulado", descending: bool = False,
-                       buckets: int | None = None) -> DataFrame:
+def global_running_sum(df: DataFrame, value: Column, order: list[Column],
+                       name: str = "acumulado", partitions: int | None = None) -> DataFrame:
     """Add ``name`` = running sum of ``value`` in the total order ``order``.
 
     Within a range partition the running sum is a window over that
     partition's rows (balanced by the range partitioner); partition totals
     give the offsets."""
-    ranged = _ranged(df.withColumn("_v", value), order, buckets)
+    ranged = _ranged(df.withColumn("_v", value), order, partitions)
     sums = ranged.groupBy("_pid").agg(F.sum("_v").alias("_s"))
     offsets = sums.select(
         "_pid", F.coalesce(F.sum("_s").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),

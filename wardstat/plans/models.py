@@ -119,9 +119,7 @@ def criticality_ranking(eligible: DataFrame, w: RankingWeights = RankingWeights(
            + F.lit(w.leitos_sus_10k_hab) * (F.lit(1.0) - s_bed)
            + F.lit(w.variacao_trimestral_pct) * s_var)
     scored = eligible.withColumn("indice_criticidade", round_half_even(F.lit(100.0) * raw, 1)).drop("_rb")
-    ranked = global_row_number(scored, F.col("indice_criticidade"),
-                               [F.desc("indice_criticidade"), F.asc("codigo")],
-                               name="posicao", descending=True)
+    ranked = global_row_number(scored, [F.desc("indice_criticidade"), F.asc("codigo")], name="posicao")
     return ranked.select(
         F.col("posicao").cast("bigint").alias("posicao"), "codigo", "municipio", "indice_criticidade",
         "ocupacao_estimada_pct", "internacoes_mil_hab", "leitos_sus_10k_hab",

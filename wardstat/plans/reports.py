@@ -137,9 +137,8 @@ def admission_concentration(ind: DataFrame, share: float = 0.5) -> DataFrame:
     (``global_running_sum``), then counted in one aggregate."""
     adm = F.col("internacoes_12m").cast("double")
     ind = materialize(ind.select("codigo", "internacoes_12m"), "concentration")
-    running = global_running_sum(ind, adm, adm,
-                                 [F.desc("internacoes_12m"), F.asc("codigo")],
-                                 name="acumulado", descending=True)
+    running = global_running_sum(ind, adm, [F.desc("internacoes_12m"), F.asc("codigo")],
+                                 name="acumulado")
     totals = ind.agg(F.struct(F.sum("internacoes_12m").cast("double").alias("total"),
                               F.count(F.lit(1)).alias("units"))).scalar()
     within = (running.withColumn("_t", totals)
@@ -296,8 +295,7 @@ def search_units(profile: DataFrame, nome: str | None = None, regiao: str | None
     rows = rows.select("codigo", "municipio", "regiao_intermediaria", "alerta_capacidade",
                        value.alias("valor"))
     first = F.desc_nulls_last("valor") if descending else F.asc_nulls_last("valor")
-    ranked = global_row_number(rows, F.col("valor"), [first, F.asc("codigo")],
-                               name="posicao", descending=descending)
+    ranked = global_row_number(rows, [first, F.asc("codigo")], name="posicao")
     return ranked.select(F.col("posicao").cast("int").alias("posicao"), "codigo", "municipio",
                          "regiao_intermediaria", "alerta_capacidade", "valor")
 
