@@ -149,3 +149,15 @@ def test_alert_history_brute_force(spark, sf001):
             assert abs(row.ocupacao_estimada_pct - occ) <= 0.05 + 1e-9
         else:
             assert pd.isna(row.ocupacao_estimada_pct)
+
+
+def test_alert_transitions(spark):
+    from wardstat.plans.indicators import alert_transitions
+
+    hist = spark.createDataFrame([
+        ("A", "2025-01", "Adequado", 80.0), ("A", "2025-02", "Atenção", 86.0), ("A", "2025-04", "Atenção", 90.0),
+        ("A", "2025-05", "Crítico", 101.0), ("B", "2025-01", "Crítico", 120.0), ("B", "2025-02", "Crítico", 121.0),
+    ], "codigo string, fim string, alerta_capacidade string, ocupacao_estimada_pct double")
+    got = [tuple(r) for r in alert_transitions(hist).orderBy("codigo", "fim").collect()]
+    assert got == [("A", "2025-02", "2025-01", "Adequado", "Atenção", 86.0),
+                   ("A", "2025-05", "2025-04", "Atenção", "Crítico", 101.0)]

@@ -176,6 +176,12 @@ def alert_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return ind_plans.alert_history(fact_of(landed), dimension_of(landed))
 
 
+def alert_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Months where a unit's trailing 12-month alert changed class."""
+    landed = Landed(spark, base_dir)
+    return ind_plans.alert_transitions(ind_plans.alert_history(fact_of(landed), dimension_of(landed)))
+
+
 def unit_annual_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per unit: admissions, exact amount and unweighted mean stay over the monthly fact."""
     return ind_plans.annual_totals(ind_plans.unit_rollup(fact_of(Landed(spark, base_dir))))

@@ -251,3 +251,16 @@ def alert_history(fact: DataFrame, dim: DataFrame, months: int = 12,
                         occ.alias("ocupacao_estimada_pct"), stay_class(adm, stay, p).alias("perfil_permanencia"))
     return out.select("*", capacity_alert(F.col("perfil_permanencia"), F.col("ocupacao_estimada_pct"), p)
                       .alias("alerta_capacidade"))
+
+
+def alert_transitions(history: DataFrame) -> DataFrame:
+    """Months where a unit's trailing-window alert changed class, with the
+    previous and the new class.  The window is partitioned by unit and
+    ordered by month, so it holds one unit's months."""
+    w = Window.partitionBy("codigo").orderBy("fim")
+    prev = F.lag("alerta_capacidade").over(w)
+    prev_end = F.lag("fim").over(w)
+    rows = history.select("codigo", "fim", prev_end.alias("fim_anterior"), prev.alias("alerta_anterior"),
+                          "alerta_capacidade", "ocupacao_estimada_pct")
+    return rows.where(F.col("alerta_anterior").isNotNull()
+                      & (F.col("alerta_anterior") != F.col("alerta_capacidade")))
