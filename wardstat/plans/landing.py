@@ -8,21 +8,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardstat.functions.periods import normalize_period
+from wardstat.plans.star import values_in_force
 
 
 def revision_audit(rows: DataFrame) -> DataFrame:
     """Keys landed again with a different value: first and final value,
-    change, number of versions and lateness in whole days."""
-    pair = F.struct("extraido_em", "valor")
-    agg = rows.groupBy("codigo", "periodo", "medida").agg(
-        F.count_distinct("valor").alias("valores"),
-        F.min(pair).alias("first"), F.max(pair).alias("last"),
-        F.count_distinct("extraido_em", "valor").alias("versoes"))
-    changed = agg.where(F.col("valores") >= 2)
-    first, final = F.col("first.valor"), F.col("last.valor")
-    micros = F.unix_micros(F.col("last.extraido_em")) - F.unix_micros(F.col("first.extraido_em"))
+    change, number of versions and lateness in whole days.
+
+    Three hash aggregates on one (codigo, periodo) partitioning: distinct
+    (time, value) pairs, then per landing instant (smallest and largest
+    value, pair count), then per key (``min_by``/``max_by`` on the instant,
+    the set of values, which a key's few revisions bound)."""
+    keys = ["codigo", "periodo", "medida"]
+    pairs = (rows.repartition("codigo", "periodo")
+             .groupBy(*keys, "extraido_em", "valor").agg(F.count(F.lit(1)).alias("_n")))
+    instants = pairs.groupBy(*keys, "extraido_em").agg(
+        F.min("valor").alias("lo"), F.max("valor").alias("hi"), F.count(F.lit(1)).alias("pares"),
+        F.collect_set("valor").alias("valores"))
+    agg = instants.groupBy(*keys).agg(
+        F.min_by("lo", "extraido_em").alias("primeiro"), F.max_by("hi", "extraido_em").alias("final"),
+        F.min("extraido_em").alias("t0"), F.max("extraido_em").alias("t1"),
+        F.sum("pares").alias("versoes"),
+        F.array_distinct(F.flatten(F.collect_list("valores"))).alias("valores"))
+    changed = agg.where(F.size("valores") >= 2)
+    first, final = F.col("primeiro"), F.col("final")
+    micros = F.unix_micros(F.col("t1")) - F.unix_micros(F.col("t0"))
     return changed.select(
-        "codigo", "periodo", "medida", first.alias("primeiro"), final.alias("final"),
+        *keys, first.alias("primeiro"), final.alias("final"),
         F.when(first != 0, (final / first - F.lit(1.0)) * F.lit(100.0)).alias("variacao_pct"),
         F.col("versoes").cast("int").alias("versoes"),
         F.floor(micros / F.lit(86_400_000_000)).cast("int").alias("dias_atraso"))
@@ -67,9 +79,9 @@ def crosstab_fact_agreement(pages: DataFrame, cells: DataFrame, rows: DataFrame)
     monthly = cells.where(F.col("codigo") != "").join(measures.where(F.col("medida").isNotNull()), "page_id")
     monthly = monthly.select("page_id", "codigo", normalize_period(F.col("coluna")).alias("periodo"),
                              "medida", F.col("valor").alias("valor_pagina"))
-    landed = rows.groupBy("codigo", "periodo", "medida").agg(
-        F.max(F.struct("extraido_em", "valor")).getField("valor").alias("valor_fato"),
-        F.collect_set("valor").alias("versoes"))
+    versions = rows.groupBy("codigo", "periodo", "medida").agg(F.collect_set("valor").alias("versoes"))
+    landed = values_in_force(rows).select("codigo", "periodo", "medida", F.col("valor").alias("valor_fato")) \
+        .join(versions, ["codigo", "periodo", "medida"])
     joined = monthly.join(landed, ["codigo", "periodo", "medida"], "left")
     status = (F.when(F.col("valor_fato").isNull(), F.lit("sem_fato"))
               .when(F.col("valor_pagina") == F.col("valor_fato"), F.lit("igual"))

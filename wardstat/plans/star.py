@@ -53,37 +53,40 @@ def landed_measure_rows(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def latest_values(rows: DataFrame) -> DataFrame:
-    """Value in force per (codigo, periodo, medida): latest extraido_em, ties
-    to the larger value.  Partial aggregation combines map-side."""
-    return (rows.groupBy("codigo", "periodo", "medida")
-            .agg(F.max(F.struct("extraido_em", "valor")).alias("m"))
-            .select("codigo", "periodo", "medida",
-                    F.col("m.valor").alias("valor"), F.col("m.extraido_em").alias("atualizado_em")))
+def values_in_force(rows: DataFrame) -> DataFrame:
+    """Value in force per (codigo, periodo, medida): the latest extraido_em,
+    ties at the same instant to the larger value.
+
+    Rows are hash-partitioned once on (codigo, periodo); on that
+    partitioning a first aggregate resolves same-instant ties and a second
+    takes ``max_by`` on the landing time - both hash aggregates, no sort.
+    Columns: codigo, periodo, medida, valor, atualizado_em.
+    """
+    per_instant = (rows.repartition("codigo", "periodo")
+                   .groupBy("codigo", "periodo", "medida", "extraido_em")
+                   .agg(F.max("valor").alias("valor")))
+    return per_instant.groupBy("codigo", "periodo", "medida").agg(
+        F.max_by("valor", "extraido_em").alias("valor"), F.max("extraido_em").alias("atualizado_em"))
 
 
 def monthly_fact(rows: DataFrame) -> DataFrame:
     """Unit-by-month fact from landed measure rows (see ``landed_measure_rows``).
 
-    Rows are hash-partitioned once on (codigo, periodo).  On that
-    partitioning, a first aggregate keeps the larger value of rows landed at
-    the same instant and a second picks each measure's latest landing with
-    ``max_by`` - both hash aggregates, no sort and no second shuffle.
-    Missing measures are 0; amount and stay are rounded to 2 decimals (half
-    to even) and mean cost is derived from the rounded amount.
+    Each measure's value in force (``values_in_force``) is pivoted to one
+    row per (codigo, periodo) on the same partitioning, so the whole fold
+    costs one shuffle and no sort.  Missing measures are 0; amount and stay
+    are rounded to 2 decimals (half to even) and mean cost is derived from
+    the rounded amount.
     """
-    per_instant = (rows.repartition("codigo", "periodo")
-                   .groupBy("codigo", "periodo", "medida", "extraido_em")
-                   .agg(F.max("valor").alias("valor")))
+    in_force = values_in_force(rows)
 
-    def latest(measure):
-        m = F.col("medida") == measure
-        return F.max_by(F.when(m, F.col("valor")), F.when(m, F.col("extraido_em")))
+    def measure(name):
+        return F.max(F.when(F.col("medida") == name, F.col("valor")))
 
-    folded = per_instant.groupBy("codigo", "periodo").agg(
-        latest("internacoes").alias("adm"),
-        latest("valor_total").alias("val"),
-        latest("media_permanencia").alias("stay"))
+    folded = in_force.groupBy("codigo", "periodo").agg(
+        measure("internacoes").alias("adm"),
+        measure("valor_total").alias("val"),
+        measure("media_permanencia").alias("stay"))
     adm = F.coalesce(F.col("adm"), F.lit(0.0)).cast("bigint")
     val = round_half_even(F.coalesce(F.col("val"), F.lit(0.0)), 2)
     stay = round_half_even(F.coalesce(F.col("stay"), F.lit(0.0)), 2)
