@@ -424,7 +424,7 @@ def _scaled(c: str) -> str:
             f"ELSE {raw} END")
 
 
-CRITICALITY_RANKING_SQL = _INDICATOR_WITH + ELIGIBLE_CTE + """,
+CRITICALITY_CTE = """,
 b AS (SELECT """ + ", ".join(
     f"quantile_cont(coalesce(CAST({c} AS DOUBLE), 0), 0.05) AS lo_{c}, "
     f"quantile_cont(coalesce(CAST({c} AS DOUBLE), 0), 0.95) AS hi_{c}" for c in _R) + """ FROM eligible),
@@ -434,11 +434,15 @@ scored AS (
     f" + 0.2 * (1.0 - ({_scaled('leitos_sus_10k_hab')})) + 0.15 * ({_scaled('variacao_trimestral_pct')}))", 1) + """
     AS indice_criticidade
   FROM eligible e, b
-)
-SELECT row_number() OVER (ORDER BY indice_criticidade DESC, codigo) AS posicao, codigo, municipio,
-       indice_criticidade, ocupacao_estimada_pct, internacoes_mil_hab, leitos_sus_10k_hab, variacao_trimestral_pct,
-       internacoes_12m, leitos_sus, populacao, perfil_dominante, alerta_capacidade
-FROM scored"""
+),
+ranking AS (
+  SELECT row_number() OVER (ORDER BY indice_criticidade DESC, codigo) AS posicao, codigo, municipio,
+         indice_criticidade, ocupacao_estimada_pct, internacoes_mil_hab, leitos_sus_10k_hab, variacao_trimestral_pct,
+         internacoes_12m, leitos_sus, populacao, perfil_dominante, alerta_capacidade
+  FROM scored
+)"""
+
+CRITICALITY_RANKING_SQL = _INDICATOR_WITH + ELIGIBLE_CTE + CRITICALITY_CTE + "\nSELECT * FROM ranking"
 
 TRENDS_CTE = f""",
 pts AS (
@@ -798,3 +802,20 @@ UNIT_SERIES_SQL = "WITH " + MONTHLY_FACT_CTE + """
 SELECT codigo, list({'periodo': periodo, 'internacoes': internacoes} ORDER BY periodo) AS serie,
        CAST(count(*) AS INTEGER) AS meses, CAST(sum(internacoes) AS BIGINT) AS total
 FROM fact GROUP BY codigo HAVING sum(internacoes) > 0"""
+
+
+def _board(name: str, source: str, value: str, k: int, order: str) -> str:
+    return (f"SELECT * FROM (SELECT '{name}' AS quadro, CAST(row_number() OVER (ORDER BY {order}, codigo) AS INTEGER)"
+            f" AS posicao, codigo, municipio, CAST({value} AS DOUBLE) AS valor FROM {source}) WHERE posicao <= {k}")
+
+
+UNIT_LEADERBOARDS_SQL = _INDICATOR_WITH + ELIGIBLE_CTE + CRITICALITY_CTE + TRENDS_CTE + """,
+acute AS (SELECT * FROM ind WHERE leitos_sus > 0 AND internacoes_12m > 0),
+fitted AS (SELECT * FROM trends WHERE r2 >= 0.4)
+""" + "\nUNION ALL\n".join([
+    _board("criticidade", "ranking", "indice_criticidade", 15, "posicao"),
+    _board("crescimento_mensal", "trends", "variacao_mensal_pct", 12, "variacao_mensal_pct DESC"),
+    _board("permanencia", "acute", "media_permanencia", 6, "media_permanencia DESC"),
+    _board("crescimento_anual", "trends", "variacao_anualizada_pct", 5, "variacao_anualizada_pct DESC"),
+    _board("crescimento_anual_r2", "fitted", "variacao_anualizada_pct", 5, "variacao_anualizada_pct DESC"),
+])
