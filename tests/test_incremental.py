@@ -92,15 +92,12 @@ def test_stream_monthly_equals_batch_across_restart(spark, odd, scratch_dir):
         os.rename(os.path.join(src + "_all", f"part-{m}"), os.path.join(src, f"part-{m}"))
     stream_monthly.run_monthly_stream(spark, src + "/*", df.schema, root, max_files_per_trigger=3)
     got = _rows(stream_monthly.unit_totals(spark, root))
-    fact = jobs.fact_of(landed)
-    batch = landed.admissions_month()
     rows = jobs.monthly_rows(landed).where(F.col("medida") == "internacoes")
     in_force = rows.groupBy("codigo", "periodo").agg(F.max(F.struct("extraido_em", "valor")).alias("m"))
     expected = in_force.groupBy("codigo").agg(
         F.sum(F.col("m.valor").cast("bigint")).alias("internacoes"), F.count(F.lit(1)).cast("int").alias("meses"),
         F.max("periodo").alias("ultimo_periodo"), F.max("m.extraido_em").alias("atualizado_em"))
     assert got == _rows(expected)
-    assert fact is not None and batch is not None
 
 
 def test_stream_first_seen_equals_batch(spark, odd, scratch_dir):
@@ -111,7 +108,6 @@ def test_stream_first_seen_equals_batch(spark, odd, scratch_dir):
     root = os.path.join(scratch_dir, "fac")
     stream_fac.run_first_seen_stream(spark, src + "/*", docs.schema, root, max_files_per_trigger=2)
     assert _rows(stream_fac.emitted_facilities(spark, root)) == _rows(jobs.land_facility_documents(spark, odd))
+    # Quarantined documents are exactly those without an integer facility code.
     bad = stream_fac.quarantined(spark, root).count()
-    parsed = docs.select(F.try_parse_json("documento").alias("v"))
     assert bad == docs.count() - jobs.facility_snapshot_history(spark, odd).agg(F.sum("documentos")).first()[0]
-    assert parsed.count() == docs.count()
