@@ -15,13 +15,12 @@ def revision_audit(rows: DataFrame) -> DataFrame:
     """Keys landed again with a different value: first and final value,
     change, number of versions and lateness in whole days.
 
-    Three hash aggregates on one (codigo, periodo) partitioning: distinct
-    (time, value) pairs, then per landing instant (smallest and largest
-    value, pair count), then per key (``min_by``/``max_by`` on the instant,
-    the set of values, which a key's few revisions bound)."""
+    Three hash aggregates, each combining map-side before its shuffle:
+    distinct (time, value) pairs, then per landing instant (smallest and
+    largest value, pair count), then per key (``min_by``/``max_by`` on the
+    instant, the set of values, which a key's few revisions bound)."""
     keys = ["codigo", "periodo", "medida"]
-    pairs = (rows.repartition("codigo", "periodo")
-             .groupBy(*keys, "extraido_em", "valor").agg(F.count(F.lit(1)).alias("_n")))
+    pairs = rows.groupBy(*keys, "extraido_em", "valor").agg(F.count(F.lit(1)).alias("_n"))
     instants = pairs.groupBy(*keys, "extraido_em").agg(
         F.min("valor").alias("lo"), F.max("valor").alias("hi"), F.count(F.lit(1)).alias("pares"),
         F.collect_set("valor").alias("valores"))

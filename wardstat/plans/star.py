@@ -1,10 +1,12 @@
 """Star schema: unit dimension and the monthly, chapter and state facts.
 
 Each builder is a DataFrame -> DataFrame function.  They aggregate before
-joining and use at most one shuffle per key: the three monthly measures are
-unioned and folded in a single ``groupBy(codigo, periodo)`` instead of two
-full outer joins, and all unit-keyed inputs of the dimension are reduced by
-``codigo`` so the joins between them reuse that partitioning.
+joining and every shuffle is preceded by map-side partial aggregation, so a
+key holding a large share of the rows is reduced in each task before it
+moves: the three monthly measures are unioned and folded by aggregates
+instead of two full outer joins, and all unit-keyed inputs of the dimension
+are reduced by ``codigo`` so the joins between them reuse that
+partitioning.
 """
 
 from __future__ import annotations
@@ -57,13 +59,12 @@ def values_in_force(rows: DataFrame) -> DataFrame:
     """Value in force per (codigo, periodo, medida): the latest extraido_em,
     ties at the same instant to the larger value.
 
-    Rows are hash-partitioned once on (codigo, periodo); on that
-    partitioning a first aggregate resolves same-instant ties and a second
-    takes ``max_by`` on the landing time - both hash aggregates, no sort.
-    Columns: codigo, periodo, medida, valor, atualizado_em.
+    A first aggregate resolves same-instant ties and a second takes
+    ``max_by`` on the landing time - hash aggregates with partial
+    aggregation before each shuffle, no sort.  Columns: codigo, periodo,
+    medida, valor, atualizado_em.
     """
-    per_instant = (rows.repartition("codigo", "periodo")
-                   .groupBy("codigo", "periodo", "medida", "extraido_em")
+    per_instant = (rows.groupBy("codigo", "periodo", "medida", "extraido_em")
                    .agg(F.max("valor").alias("valor")))
     return per_instant.groupBy("codigo", "periodo", "medida").agg(
         F.max_by("valor", "extraido_em").alias("valor"), F.max("extraido_em").alias("atualizado_em"))
@@ -72,21 +73,24 @@ def values_in_force(rows: DataFrame) -> DataFrame:
 def monthly_fact(rows: DataFrame) -> DataFrame:
     """Unit-by-month fact from landed measure rows (see ``landed_measure_rows``).
 
-    Each measure's value in force (``values_in_force``) is pivoted to one
-    row per (codigo, periodo) on the same partitioning, so the whole fold
-    costs one shuffle and no sort.  Missing measures are 0; amount and stay
+    Same-instant ties are resolved per (codigo, periodo, medida, instant);
+    then one aggregate per (codigo, periodo) takes each measure's latest
+    landing with ``max_by``.  Both are hash aggregates that combine
+    map-side before their shuffle.  Missing measures are 0; amount and stay
     are rounded to 2 decimals (half to even) and mean cost is derived from
     the rounded amount.
     """
-    in_force = values_in_force(rows)
+    per_instant = (rows.groupBy("codigo", "periodo", "medida", "extraido_em")
+                   .agg(F.max("valor").alias("valor")))
 
-    def measure(name):
-        return F.max(F.when(F.col("medida") == name, F.col("valor")))
+    def latest(measure):
+        m = F.col("medida") == measure
+        return F.max_by(F.when(m, F.col("valor")), F.when(m, F.col("extraido_em")))
 
-    folded = in_force.groupBy("codigo", "periodo").agg(
-        measure("internacoes").alias("adm"),
-        measure("valor_total").alias("val"),
-        measure("media_permanencia").alias("stay"))
+    folded = per_instant.groupBy("codigo", "periodo").agg(
+        latest("internacoes").alias("adm"),
+        latest("valor_total").alias("val"),
+        latest("media_permanencia").alias("stay"))
     adm = F.coalesce(F.col("adm"), F.lit(0.0)).cast("bigint")
     val = round_half_even(F.coalesce(F.col("val"), F.lit(0.0)), 2)
     stay = round_half_even(F.coalesce(F.col("stay"), F.lit(0.0)), 2)
@@ -107,10 +111,10 @@ def monthly_fact(rows: DataFrame) -> DataFrame:
 def category_fact(chapter_rows: DataFrame, chapter_names: DataFrame) -> DataFrame:
     """Admissions per unit and ICD-10 chapter with display names.
 
-    Exact repeats (after trimming code and chapter) count once.  The data is
-    hash-partitioned once on (codigo, chapter); both the de-duplication and
-    the sum are satisfied by that partitioning.  ``chapter_names`` is a fixed
-    21-row lookup, so it is broadcast.
+    Exact repeats (after trimming code and chapter) count once: a first
+    aggregate over whole rows drops them (combining map-side), a second sums
+    per (codigo, chapter).  ``chapter_names`` is a fixed 21-row lookup, so
+    it is broadcast.
     """
     trimmed = chapter_rows.select(
         F.trim(F.col("codigo")).alias("codigo"),
@@ -119,9 +123,9 @@ def category_fact(chapter_rows: DataFrame, chapter_names: DataFrame) -> DataFram
         F.col("internacoes"))
     kept = trimmed.where((F.col("codigo") != "")
                          & ~F.lower(F.col("codigo_capitulo")).isin("total", "nan"))
-    summed = (kept.repartition("codigo", "codigo_capitulo")
-              .dropDuplicates(["codigo", "municipio", "codigo_capitulo", "internacoes"])
-              .groupBy("codigo", "codigo_capitulo")
+    distinct_rows = kept.groupBy("codigo", "municipio", "codigo_capitulo", "internacoes").agg(
+        F.count(F.lit(1)).alias("_copias"))
+    summed = (distinct_rows.groupBy("codigo", "codigo_capitulo")
               .agg(F.sum(F.coalesce(F.col("internacoes"), F.lit(0.0))).alias("n")))
     names = F.broadcast(chapter_names.select(
         F.col("codigo_capitulo").alias("cap"), F.col("capitulo_cid10").alias("nome")))
