@@ -106,11 +106,14 @@ def trimester_change(rollup: DataFrame) -> DataFrame:
 
 
 def dominant_category(categories: DataFrame) -> DataFrame:
-    """Chapter with most admissions per unit; ties to the smallest chapter code."""
-    best = categories.groupBy("codigo").agg(
-        F.min_by(F.struct("codigo_capitulo", "capitulo_cid10", "internacoes"),
-                 F.struct(-F.col("internacoes"), F.col("codigo_capitulo"))).alias("d"))
-    return best.select("codigo", "d.codigo_capitulo", "d.capitulo_cid10", "d.internacoes")
+    """Chapter with most admissions per unit; ties to the smallest chapter code.
+
+    ``row_number() = 1`` is group-limited by Spark inside each task before
+    the shuffle."""
+    rn = F.row_number().over(Window.partitionBy("codigo")
+                             .orderBy(F.desc("internacoes"), F.asc("codigo_capitulo")))
+    best = categories.withColumn("_rn", rn).where(F.col("_rn") == 1)
+    return best.select("codigo", "codigo_capitulo", "capitulo_cid10", "internacoes")
 
 
 def _unit_base(dim: DataFrame, fact: DataFrame, categories: DataFrame, n_edge: int) -> DataFrame:

@@ -11,7 +11,7 @@ partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstat.functions.periods import normalize_period
@@ -154,13 +154,13 @@ def state_fact(state_rows: DataFrame) -> DataFrame:
 
 def accepted_population(records: DataFrame) -> DataFrame:
     """Population per unit code: data records with an all-digit value; the
-    highest (response_id, position) wins for a repeated code."""
-    ok = records.where((F.col("position") > 0) & F.col("v").rlike(r"^[0-9]+$"))
-    return (ok.groupBy(F.substr(F.col("d1c"), F.lit(1), F.lit(6)).alias("codigo"))
-            .agg(F.max_by(F.struct(F.col("v").try_cast("bigint").alias("populacao"),
-                                   F.col("d3n").try_cast("int").alias("ano")),
-                          F.struct("response_id", "position")).alias("p"))
-            .select("codigo", "p.populacao", "p.ano"))
+    highest (response_id, position) wins for a repeated code (a
+    group-limited ``row_number``)."""
+    ok = records.where((F.col("position") > 0) & F.col("v").rlike(r"^[0-9]+$")).select(
+        F.substr(F.col("d1c"), F.lit(1), F.lit(6)).alias("codigo"), "response_id", "position",
+        F.col("v").try_cast("bigint").alias("populacao"), F.col("d3n").try_cast("int").alias("ano"))
+    rn = F.row_number().over(Window.partitionBy("codigo").orderBy(F.desc("response_id"), F.desc("position")))
+    return ok.withColumn("_rn", rn).where(F.col("_rn") == 1).select("codigo", "populacao", "ano")
 
 
 def unit_beds(bed_rows: DataFrame) -> DataFrame:
@@ -173,13 +173,11 @@ def unit_beds(bed_rows: DataFrame) -> DataFrame:
 def unit_dimension(hierarchy_docs: DataFrame, population_records: DataFrame,
                    bed_rows: DataFrame) -> DataFrame:
     """One row per distinct unit of the hierarchy documents (lowest line_no
-    wins), with population, beds and public beds per 10,000 inhabitants."""
+    wins, a group-limited ``row_number``), with population, beds and public
+    beds per 10,000 inhabitants."""
     flat = flatten_hierarchy(hierarchy_docs)
-    units = (flat.groupBy("codigo")
-             .agg(F.min_by(F.struct("codigo_ibge", "municipio", "regiao_imediata",
-                                    "regiao_intermediaria", "mesorregiao"),
-                           F.col("line_no")).alias("u"))
-             .select("codigo", "u.*"))
+    rn = F.row_number().over(Window.partitionBy("codigo").orderBy("line_no"))
+    units = flat.withColumn("_rn", rn).where(F.col("_rn") == 1).drop("_rn", "line_no")
     dim = (units.join(accepted_population(population_records), "codigo", "left")
            .join(unit_beds(bed_rows), "codigo", "left"))
     pop = F.coalesce(F.col("populacao"), F.lit(0)).cast("bigint")
