@@ -819,3 +819,19 @@ fitted AS (SELECT * FROM trends WHERE r2 >= 0.4)
     _board("crescimento_anual", "trends", "variacao_anualizada_pct", 5, "variacao_anualizada_pct DESC"),
     _board("crescimento_anual_r2", "fitted", "variacao_anualizada_pct", 5, "variacao_anualizada_pct DESC"),
 ])
+
+QUALITY_REPORT_SQL = f"""
+WITH body AS (
+  SELECT * FROM ({RECONCILE_TOTALS_SQL})
+  UNION ALL SELECT * FROM ({CHECK_INDICATOR_RULES_SQL})
+  UNION ALL SELECT * FROM ({CHECK_CONSTRAINTS_SQL})
+  UNION ALL
+  SELECT 'dominio.' || coluna, 'error', x = 0, CAST(x AS VARCHAR), '0'
+  FROM (SELECT coluna, sum(CASE WHEN NOT no_dominio THEN linhas ELSE 0 END) AS x
+        FROM ({CHECK_DOMAINS_SQL}) GROUP BY coluna)
+)
+SELECT * FROM body
+UNION ALL
+SELECT 'run', 'error', count(*) FILTER (WHERE severity = 'error' AND NOT passed) = 0,
+       CAST(count(*) FILTER (WHERE severity = 'error' AND NOT passed) AS VARCHAR), '0'
+FROM body"""
