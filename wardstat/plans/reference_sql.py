@@ -835,3 +835,34 @@ UNION ALL
 SELECT 'run', 'error', count(*) FILTER (WHERE severity = 'error' AND NOT passed) = 0,
        CAST(count(*) FILTER (WHERE severity = 'error' AND NOT passed) AS VARCHAR), '0'
 FROM body"""
+
+
+def _control_row(name: str) -> str:
+    return (f"SELECT '{name}' AS \"check\", 'error' AS severity, coalesce(p.{name} = r.{name}, false) AS passed, "
+            f"CAST(CAST(p.{name} AS DECIMAL(38,0)) AS VARCHAR) AS observed, "
+            f"CAST(CAST(r.{name} AS DECIMAL(38,0)) AS VARCHAR) AS expected FROM p, r")
+
+
+_CONTROL = ["internacoes", "valor_total", "leitos_sus", "leitos_existentes", "populacao", "municipios",
+            "criticos", "atencao", "unidades_cluster"]
+
+CHECK_CONTROL_TOTALS_SQL = _INDICATOR_WITH + ELIGIBLE_CTE + """,
+p AS (
+  SELECT sum(internacoes_12m) AS internacoes, CAST(sum(valor_total_12m) AS DECIMAL(22,2)) AS valor_total,
+         sum(leitos_sus) AS leitos_sus, sum(leitos_existentes) AS leitos_existentes, sum(populacao) AS populacao,
+         count(*) AS municipios, count(*) FILTER (WHERE alerta_capacidade = 'Crítico') AS criticos,
+         count(*) FILTER (WHERE alerta_capacidade = 'Atenção') AS atencao,
+         (SELECT count(*) FROM eligible) AS unidades_cluster
+  FROM ind
+),
+inside AS (SELECT * FROM fact WHERE codigo IN (SELECT codigo FROM dim)),
+r AS (
+  SELECT (SELECT sum(internacoes) FROM inside) AS internacoes,
+         (SELECT CAST(sum(valor_total) AS DECIMAL(22,2)) FROM inside) AS valor_total,
+         (SELECT sum(leitos_sus) FROM dim) AS leitos_sus, (SELECT sum(leitos_existentes) FROM dim) AS leitos_existentes,
+         (SELECT sum(populacao) FROM dim) AS populacao, (SELECT count(*) FROM dim) AS municipios,
+         (SELECT count(*) FROM ind WHERE alerta_capacidade = 'Crítico') AS criticos,
+         (SELECT count(*) FROM ind WHERE alerta_capacidade = 'Atenção') AS atencao,
+         (SELECT count(*) FROM eligible) AS unidades_cluster
+)
+""" + "\nUNION ALL\n".join(_control_row(n) for n in _CONTROL)
