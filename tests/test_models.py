@@ -169,3 +169,20 @@ def test_facility_mix_and_regional_occupancy_brute_force(spark, sf001):
             assert abs(row.ocupacao_estimada_pct - r.pd / (b * days) * 100) <= 0.05 + 1e-9
         else:
             assert pd.isna(row.ocupacao_estimada_pct)
+
+
+def test_approx_quantiles_rank_error(spark, sf001):
+    landed = Landed(spark, sf001)
+    ind = jobs.indicators_of(landed).toPandas()
+    rows = ind[(ind.leitos_sus > 0) & (ind.internacoes_12m > 0)]
+    got = jobs.approx_indicator_quantiles(spark, sf001).toPandas().set_index("metrica")
+    probs = {"p05": 0.05, "q1": 0.25, "mediana": 0.5, "q3": 0.75, "p95": 0.95}
+    for metric, row in got.iterrows():
+        values = np.sort(rows[metric].dropna().astype(float).to_numpy())
+        n = len(values)
+        assert row.n == n
+        for col, p in probs.items():
+            v = row[col]
+            assert v in values
+            ranks = np.nonzero(values == v)[0] + 1
+            assert any(abs(r - p * n) <= 0.01 * n for r in ranks), (metric, col, v, ranks, p * n)

@@ -32,14 +32,27 @@ APPROX_METRICS = CLUSTER_FEATURES + ["variacao_trimestral_pct"]
 
 def approx_indicator_quantiles(ind: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate p05, quartiles and p95 per metric with Greenwald-Khanna
-    sketches (``percentile_approx``); with accuracy 1000 the rank error is at
-    most n / 1000, inside the promised 0.01 x n.  Exact counts."""
-    long = to_long(_with_beds_and_admissions(ind), APPROX_METRICS).where(F.col("valor").isNotNull())
+    sketches (``percentile_approx``), returning observed values.
+
+    The sketch answers rank ceil(q x n) for a requested fraction q, within
+    n / accuracy.  Requesting q = p - 0.5 / n aims at the rank nearest to
+    p x n, so the returned rank stays within 0.01 x n of p x n for small and
+    large n alike (accuracy 1000 adds at most n / 1000).  The counts per
+    metric (six numbers) come from a first aggregate; the quantiles from a
+    second single pass."""
+    rows = _with_beds_and_admissions(ind).select(*[F.col(m).cast("double").alias(m) for m in APPROX_METRICS])
+    counts = rows.agg(*[F.count(m).alias(m) for m in APPROX_METRICS]).first()
     probs = [0.05, 0.25, 0.5, 0.75, 0.95]
-    agg = long.groupBy("metrica").agg(F.count(F.lit(1)).alias("n"),
-                                      F.percentile_approx("valor", probs, accuracy).alias("q"))
+    aggs = []
+    for m in APPROX_METRICS:
+        n = counts[m] or 0
+        adjusted = [min(1.0, max(0.0, p - 0.5 / n)) if n else p for p in probs]
+        aggs.append(F.percentile_approx(m, adjusted, accuracy).alias(m))
+    one = rows.agg(*aggs)
     names = ["p05", "q1", "mediana", "q3", "p95"]
-    return agg.select("metrica", "n", *[F.col("q")[i].alias(nm) for i, nm in enumerate(names)])
+    entries = [F.struct(F.lit(m).alias("metrica"), F.lit(int(counts[m] or 0)).cast("bigint").alias("n"),
+                        *[F.col(m)[i].alias(nm) for i, nm in enumerate(names)]) for m in APPROX_METRICS]
+    return one.select(F.inline(F.array(*entries)))
 
 
 def occupancy_histogram(ind: DataFrame, bins: int = 45) -> DataFrame:
