@@ -3,7 +3,8 @@
 Used where a stage feeds several statistics or an iterative loop: the
 stage is computed once, written as Parquet under ``spark.checkpoint.dir``
 and read back, so later jobs (and recomputation after a lost executor)
-start from the written table instead of the landed inputs.
+start from the written table instead of the landed inputs.  Spark's own
+process deletes the stage when it ends.
 """
 
 from __future__ import annotations
@@ -18,5 +19,7 @@ from wardstat.session import checkpoint_dir
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/materialized/{name}-{uuid.uuid4().hex}"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
