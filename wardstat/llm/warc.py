@@ -178,7 +178,7 @@ def read_records(file: pa.NativeFile) -> Iterator[dict]:
 
 
 def read_archives(manifest: DataFrame) -> DataFrame:
-    """All records of the archives that a manifest lists, a row each."""
+    """All records of the archives that a manifest lists, a row each; a task per archive."""
     schema = pa.schema([("page_id", pa.int64()), ("record_type", pa.string()), ("refers_to", pa.int64()),
                         ("url", pa.string()), ("payload", pa.binary()), ("payload_bytes", pa.int64()),
                         ("payload_digest", pa.string())])
@@ -196,7 +196,7 @@ def read_archives(manifest: DataFrame) -> DataFrame:
                         rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return manifest.select("path").repartition("path").mapInArrow(read, RECORDS)
+    return manifest.select("path").repartition(max(1, manifest.count())).mapInArrow(read, RECORDS)
 
 
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
