@@ -95,13 +95,14 @@ def assign_shards(df: DataFrame, group: str, size: str, shards: int) -> DataFram
     ``df`` should be a written table, as it is read several times.  Rows with
     equal ``group`` (null is one value) share a shard.  ``shard`` and ``slot``
     replace columns of those names; repeated rows each get a slot."""
-    rows = df.withColumns({"_group": F.xxhash64(group), "_size": F.coalesce(F.col(size), F.lit(0)).cast("long")})
+    rows = df.withColumns({"_group": F.xxhash64(group), "_size": F.coalesce(F.col(size), F.lit(0)).cast("long"),
+                           "_row": F.xxhash64(*df.columns)})
     groups = rows.groupBy("_group").agg(F.sum("_size").alias("_bytes"))
     total = groups.agg(F.sum("_bytes")).first()[0] or 1
     share, fine = -(-total // shards), shards * FINE
     large = groups.filter(F.col("_bytes") * fine >= total) \
         .select("_group", F.ceil(F.col("_bytes") / F.lit(share)).alias("_pieces"))
-    piece = F.pmod(F.xxhash64(F.struct(*df.columns)), F.col("_pieces"))
+    piece = F.pmod("_row", "_pieces")
     items = rows.join(F.broadcast(large), "_group", "left") \
         .withColumn("_piece", F.coalesce(piece, F.lit(-1))) \
         .withColumn("_item", F.when(F.col("_piece") < 0, F.pmod("_group", F.lit(fine))).otherwise(F.col("_group"))) \
@@ -112,10 +113,10 @@ def assign_shards(df: DataFrame, group: str, size: str, shards: int) -> DataFram
         [(x["_item"], x["_piece"], bin_) for x, bin_ in zip(sizes, placed, strict=True)],
         "_item long, _piece long, shard int")
     out = items.drop("shard", "slot").join(F.broadcast(table), ["_item", "_piece"]) \
-        .withColumn("_part", F.pmod(F.xxhash64(F.struct(*df.columns)), F.lit(PARTS)))
+        .withColumn("_part", F.pmod("_row", F.lit(PARTS)))
     sums = out.groupBy("shard", "_part").count().withColumn(
         "_before", F.sum("count").over(Window.partitionBy("shard").orderBy("_part")) - F.col("count")).drop("count")
-    order = Window.partitionBy("shard", "_part").orderBy(F.xxhash64(F.struct(*df.columns)))
+    order = Window.partitionBy("shard", "_part").orderBy("_row")
     return out.withColumn("_place", F.row_number().over(order) - 1).join(F.broadcast(sums), ["shard", "_part"]) \
         .withColumn("slot", F.col("_before") + F.col("_place")) \
         .select(*(x for x in df.columns if x not in ("shard", "slot")), "shard", "slot")
