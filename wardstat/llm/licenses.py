@@ -26,7 +26,7 @@ DETECTIONS = ("struct<n_words bigint, detections array<struct<"
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 #: Licences: label, a word that each spelling of the name holds, and the name's regular expression.
-_VERSION = r"(?:version |ver |v )?"
+_VERSION = r"(?:version |ver |v ?)?"
 LICENSES = [
     ("0bsd", "0bsd", r"0bsd|bsd 0 clause license"),
     ("afl-3.0", "academic", rf"academic free license {_VERSION}3(?: 0)?"),
