@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from wardstat import jobs
@@ -111,3 +113,32 @@ def test_stream_first_seen_equals_batch(spark, odd, scratch_dir):
     # Quarantined documents are exactly those without an integer facility code.
     bad = stream_fac.quarantined(spark, root).count()
     assert bad == docs.count() - jobs.facility_snapshot_history(spark, odd).agg(F.sum("documentos")).first()[0]
+
+
+def test_days_landed_after_an_interrupted_run_are_kept(spark, scratch_dir, monkeypatch):
+    """Made-up rows: a run is cut off before its commit, another day lands, and the job starts again."""
+    rows = [("100001", "2025-01", "internacoes", float(day), f"2025-02-0{day} 10:00:00") for day in (1, 2, 3)]
+    frame = spark.createDataFrame(rows, "codigo string, periodo string, medida string, valor double, quando string") \
+        .withColumn("extraido_em", F.to_timestamp("quando")).drop("quando")
+    root = f"{scratch_dir}/state"
+    revisions.merge_revisions(spark, frame.where("valor < 2"), root)
+
+    def cut_off(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(revisions.CommitLog, "commit", cut_off)
+        with pytest.raises(KeyboardInterrupt):
+            revisions.merge_revisions(spark, frame.where("valor < 3"), root)
+    found = revisions.merge_revisions(spark, frame, root).collect()
+    clean = revisions.merge_revisions(spark, frame, f"{scratch_dir}/clean").collect()
+    assert [tuple(x) for x in found] == [tuple(x) for x in clean]
+    assert found[0]["valor"] == 3.0
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf0001, scratch_dir):
+    for name in ("admissions_month", "facility_docs"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    for job in (jobs.stream_monthly_admissions, jobs.stream_facility_first_seen):
+        one, parts = (job(spark, folder).select("codigo").collect() for folder in (sf0001, scratch_dir))
+        assert len(one) > 0 and sorted(map(str, one)) == sorted(map(str, parts))

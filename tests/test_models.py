@@ -186,3 +186,13 @@ def test_approx_quantiles_rank_error(spark, sf001):
             assert v in values
             ranks = np.nonzero(values == v)[0] + 1
             assert any(abs(r - p * n) <= 0.01 * n for r in ranks), (metric, col, v, ranks, p * n)
+
+
+def test_fewer_units_than_clusters_all_get_one(spark, sf0001):
+    from wardstat import jobs
+    from wardstat.plans.models import fit_clusters
+
+    eligible = jobs.model_eligible_units(spark, sf0001).orderBy("codigo")
+    for n in (1, 2, 3):
+        rows = fit_clusters(eligible.limit(n)).clusters.collect()
+        assert sorted(r["cluster"] for r in rows) == list(range(n))

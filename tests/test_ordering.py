@@ -32,3 +32,13 @@ def test_running_sum_matches_window(spark):
         Window.unboundedPreceding, 0)))
     assert sorted(map(tuple, got.select("codigo", "acumulado").collect())) == \
         sorted(map(tuple, ref.select("codigo", "acumulado").collect()))
+
+
+def test_ranks_of_many_files_have_no_gaps(spark, scratch_dir):
+    """All columns are kept, so sizes and ranks need the same boundaries."""
+    path = f"{scratch_dir}/many"
+    spark.range(60000).select(F.format_string("u%06d", "id").alias("codigo"), (F.hash("id") % 500).alias("v"),
+                              F.sha2(F.col("id").cast("string"), 256).alias("more")) \
+        .repartition(16).write.parquet(path)
+    rows = global_row_number(spark.read.parquet(path), [F.desc("v"), F.asc("codigo")], partitions=11).collect()
+    assert [r["posicao"] for r in sorted(rows, key=lambda r: (-r["v"], r["codigo"]))] == list(range(1, 60001))

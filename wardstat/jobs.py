@@ -724,8 +724,8 @@ def stream_monthly_admissions(spark: SparkSession, base_dir: str, root: str | No
     """Per-unit admission totals kept by a stream that applies late revisions."""
     landed = Landed(spark, base_dir)
     root = root or revisions.fresh_root(spark, "stream-monthly")
-    stream_monthly.run_monthly_stream(spark, landed.base_dir, landed.admissions_month().schema, root,
-                                      file_filter="admissions_month.parquet")
+    folder, files = landed.stream_source("admissions_month")
+    stream_monthly.run_monthly_stream(spark, folder, landed.admissions_month().schema, root, file_filter=files)
     return stream_monthly.unit_totals(spark, root)
 
 
@@ -733,8 +733,8 @@ def stream_facility_first_seen(spark: SparkSession, base_dir: str, root: str | N
     """Each facility emitted once from its first document, as a stream."""
     landed = Landed(spark, base_dir)
     root = root or revisions.fresh_root(spark, "stream-facilities")
-    stream_fac.run_first_seen_stream(spark, landed.base_dir, landed.facility_docs().schema, root,
-                                     file_filter="facility_docs.parquet")
+    folder, files = landed.stream_source("facility_docs")
+    stream_fac.run_first_seen_stream(spark, folder, landed.facility_docs().schema, root, file_filter=files)
     return stream_fac.emitted_facilities(spark, root)
 
 

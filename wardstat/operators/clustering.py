@@ -8,10 +8,12 @@ on Arrow batches and emits only per-(fit, cluster) partial sums, which are
 combined by a small shuffle.  Only the centres travel to the driver, which
 updates them - the same split as Spark MLlib's own K-Means.
 
-Seeding is k-means++ on a hash-chosen candidate set of bounded size, again
-as MLlib does with the candidates of k-means||, followed by local Lloyd
-steps on that sample; the distributed iterations then only have to move
-the centres from the sample's optimum to the full data's.
+Seeding is k-means||: a few rounds over all points pick candidates with a
+probability that grows with their distance from those picked before, so the
+number of candidates follows from k and the rounds.  Candidates are weighted
+by the points nearest to them; every restart draws its seeds among them by
+k-means++ and refines them locally, so the distributed iterations start near
+a fixed point.
 
 Silhouettes need the mean distance from a point to every cluster, which has
 no sufficient statistic for Euclidean distance.  Scored points are taken in
@@ -25,14 +27,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import os
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CANDIDATES = 4096
+#: Rounds of k-means|| and the candidates expected from each, for one cluster.
+ROUNDS, PER_CLUSTER = 5, 50
 
 
 @dataclass
@@ -65,21 +66,21 @@ def nearest(x: Column, centers: Column) -> Column:
     return F.transform(centers, per_fit)
 
 
-def _kmeanspp(cands: np.ndarray, k: int, rng: np.random.RandomState) -> np.ndarray:
+def _kmeanspp(cands: np.ndarray, weights: np.ndarray, k: int, rng: np.random.RandomState) -> np.ndarray:
     n = len(cands)
-    first = rng.randint(n)
+    first = rng.choice(n, p=weights / weights.sum())
     chosen = [cands[first]]
     d2 = ((cands - chosen[0]) ** 2).sum(axis=1)
     for _ in range(1, k):
-        total = d2.sum()
-        idx = rng.randint(n) if total <= 0 else rng.choice(n, p=d2 / total)
+        total = (weights * d2).sum()
+        idx = rng.randint(n) if total <= 0 else rng.choice(n, p=weights * d2 / total)
         chosen.append(cands[idx])
         d2 = np.minimum(d2, ((cands - cands[idx]) ** 2).sum(axis=1))
     return np.array(chosen, dtype=float)
 
 
-def _local_lloyd(cands: np.ndarray, centers: np.ndarray, max_iter: int = 100) -> np.ndarray:
-    """Refine seeds on the candidate sample (bounded) before the distributed
+def _local_lloyd(cands: np.ndarray, weights: np.ndarray, centers: np.ndarray, max_iter: int = 100) -> np.ndarray:
+    """Refine seeds on the weighted candidates before the distributed
     iterations, so those start near a fixed point."""
     c = centers.copy()
     xx = (cands * cands).sum(axis=1)
@@ -90,22 +91,47 @@ def _local_lloyd(cands: np.ndarray, centers: np.ndarray, max_iter: int = 100) ->
         for jj in range(len(c)):
             m = j == jj
             if m.any():
-                new[jj] = cands[m].mean(axis=0)
+                new[jj] = np.average(cands[m], axis=0, weights=weights[m])
         if np.array_equal(new, c):
             break
         c = new
     return c
 
 
-def _candidates(points: DataFrame, seed: int) -> np.ndarray:
-    rows = (points.orderBy(F.xxhash64(F.col("_id"), F.lit(seed))).limit(CANDIDATES)
-            .select("_x").collect())
-    return np.array([r["_x"] for r in rows], dtype=float)
-
-
-def _partial_sums(points: DataFrame, centers: list[np.ndarray]) -> DataFrame:
-    """Per (fit, cluster): count, coordinate sums and squared-distance sum,
-    reduced inside each task before the shuffle."""
+def _candidates(points: DataFrame, k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Candidates for seeds by k-means|| over all points, and how many points are nearest to each."""
+    def near(cands: np.ndarray) -> DataFrame:
+        def per_batch(batches):
+            for pdf in batches:
+                if not pdf.empty:
+                    x = np.stack(pdf["_x"].to_numpy()).astype(float)
+                    d = np.stack([((x - c) ** 2).sum(axis=1) for c in cands])
+                    yield pd.DataFrame({"_id": pdf["_id"], "_x": pdf["_x"], "d": d.min(axis=0), "j": d.argmin(axis=0)})
+        return points.select(F.col("_id").cast("string"), "_x").mapInPandas(
+            per_batch, "_id string, _x array<double>, d double, j int")
+
+    first = points.orderBy(F.xxhash64(F.col("_id"), F.lit(seed))).select("_x").first()
+    if first is None:
+        return np.zeros((0, 1)), np.zeros(0)
+    cands = np.array([first["_x"]], dtype=float)
+    for step in range(ROUNDS):
+        total = near(cands).agg(F.sum("d")).first()[0]
+        if not total:
+            break
+        place = F.pmod(F.xxhash64("_id", F.lit(seed), F.lit(step)), F.lit(1 << 30)) / float(1 << 30)
+        picked = near(cands).where(place < F.col("d") * (k * PER_CLUSTER / total)).select("_id", "_x").collect()
+        if picked:
+            cands = np.vstack([cands, [r["_x"] for r in sorted(picked)]])
+    weights = np.zeros(len(cands))
+    for row in near(cands).groupBy("j").count().collect():
+        weights[row["j"]] = row["count"]
+    return cands[weights > 0], weights[weights > 0]
+
+
+def _partial_sums(points: DataFrame, centers: list[np.ndarray], before: list[np.ndarray] | None) -> DataFrame:
+    """Per (fit, cluster): count, coordinate sums, squared-distance sum and how
+    many points had another cluster with the centres ``before``, reduced
+    inside each task before the shuffle."""
     dim = centers[0].shape[1]
 
     def per_batch(batches):
@@ -119,9 +145,15 @@ def _partial_sums(points: DataFrame, centers: list[np.ndarray]) -> DataFrame:
                 d = np.maximum(xx[:, None] + (c * c).sum(axis=1)[None, :] - 2.0 * (x @ c.T), 0.0)
                 j = d.argmin(axis=1)
                 best = d[np.arange(len(x)), j]
+                moved = np.ones(len(x), bool)
+                if before is not None:
+                    c = before[f]
+                    d = np.maximum(xx[:, None] + (c * c).sum(axis=1)[None, :] - 2.0 * (x @ c.T), 0.0)
+                    moved = d.argmin(axis=1) != j
                 for jj in np.unique(j):
                     m = j == jj
-                    row = {"f": f, "j": int(jj), "n": int(m.sum()), "sse": float(best[m].sum())}
+                    row = {"f": f, "j": int(jj), "n": int(m.sum()), "moved": int(moved[m].sum()),
+                           "sse": float(best[m].sum())}
                     sums = x[m].sum(axis=0)
                     for i in range(dim):
                         row[f"s{i}"] = float(sums[i])
@@ -129,28 +161,28 @@ def _partial_sums(points: DataFrame, centers: list[np.ndarray]) -> DataFrame:
             if out:
                 yield pd.DataFrame(out)
 
-    schema = "f int, j int, n long, sse double, " + ", ".join(f"s{i} double" for i in range(dim))
+    schema = "f int, j int, n long, moved long, sse double, " + ", ".join(f"s{i} double" for i in range(dim))
     parts = points.select("_x").mapInPandas(per_batch, schema)
-    return parts.groupBy("f", "j").agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"),
+    return parts.groupBy("f", "j").agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"), F.sum("moved").alias("moved"),
                                       *[F.sum(f"s{i}").alias(f"s{i}") for i in range(dim)])
 
 
-def lloyd(points: DataFrame, seeds: list[tuple[int, int, np.ndarray]], max_iter: int = 300,
-          tol: float = 1e-12) -> list[Fit]:
+def lloyd(points: DataFrame, seeds: list[tuple[int, int, np.ndarray]], max_iter: int = 300) -> list[Fit]:
     """Run Lloyd iterations for all seeded fits together.
 
     ``points`` has ``_x`` (array<double>); ``seeds`` lists (k, restart,
     initial centres).  Each iteration is one distributed aggregation; it
-    stops when no centre moves by more than ``tol``.  Squared distances use
-    the dot-product form; ties go to the lower centre index.
+    stops when no point changes its cluster, and not getting there within
+    ``max_iter`` passes is an error.  Squared distances use the dot-product
+    form; ties go to the lower centre index.
     """
     centers = [s[2].astype(float).copy() for s in seeds]
     dim = centers[0].shape[1]
     inertia = [0.0] * len(centers)
     sizes = [np.zeros(len(c)) for c in centers]
-    it = 0
+    before = None
     for it in range(1, max_iter + 1):
-        rows = _partial_sums(points, centers).collect()
+        rows = _partial_sums(points, centers, before).collect()
         new = [c.copy() for c in centers]
         inertia = [0.0] * len(centers)
         sizes = [np.zeros(len(c)) for c in centers]
@@ -159,12 +191,11 @@ def lloyd(points: DataFrame, seeds: list[tuple[int, int, np.ndarray]], max_iter:
             new[f][j] = np.array([r[f"s{i}"] for i in range(dim)]) / n
             inertia[f] += r["sse"]
             sizes[f][j] = n
-        moved = max(float(np.abs(a - b).max()) for a, b in zip(new, centers))
-        centers = new
-        if moved <= tol:
+        before, centers = centers, new
+        if not sum(r["moved"] for r in rows):
             break
-    if os.environ.get("WARDSTAT_DEBUG"):
-        print(f"lloyd: {len(centers)} fits, {it} iterations")
+    else:
+        raise RuntimeError(f"points still change clusters after {max_iter} passes")
     return [Fit(k, r, centers[i], inertia[i], sizes[i], it)
             for i, (k, r, _) in enumerate(seeds)]
 
@@ -172,7 +203,7 @@ def lloyd(points: DataFrame, seeds: list[tuple[int, int, np.ndarray]], max_iter:
 def fit_many(points: DataFrame, ks: list[int], restarts: int, seed: int = 42,
              max_iter: int = 300) -> dict[int, Fit]:
     """Best fit (lowest inertia with no empty cluster) for each k."""
-    cands = _candidates(points, seed)
+    cands, weights = _candidates(points, max(ks), seed)
     n = len(cands)
     seeds = []
     for k in ks:
@@ -180,7 +211,7 @@ def fit_many(points: DataFrame, ks: list[int], restarts: int, seed: int = 42,
             continue
         for r in range(restarts):
             rng = np.random.RandomState(seed + 1000 * k + r)
-            seeds.append((k, r, _local_lloyd(cands, _kmeanspp(cands, k, rng))))
+            seeds.append((k, r, _local_lloyd(cands, weights, _kmeanspp(cands, weights, k, rng))))
     if not seeds:
         return {}
     fits = lloyd(points, seeds, max_iter=max_iter)

@@ -8,7 +8,8 @@ within each partition, and numbered locally: ``monotonically_increasing_id``
 holds the partition id in its upper bits and the position inside the
 sorted partition in its lower 33 bits.  Partition sizes (or sums) become
 offsets with a window over the partitions - one row each - that is
-broadcast back.  The only shuffle is the range repartition.
+broadcast back.  The numbered rows are written once and read back for both,
+because every new run of a range repartition may draw other boundaries.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardstat.operators.materialize import materialize
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -29,9 +32,9 @@ def _ranged(df: DataFrame, order: list[Column], partitions: int | None) -> DataF
     n = _partitions(df, partitions)
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     mono = F.monotonically_increasing_id()
-    return ordered.withColumn("_mono", mono).select(
+    return materialize(ordered.withColumn("_mono", mono).select(
         "*", F.shiftright(F.col("_mono"), 33).alias("_pid"),
-        F.col("_mono").bitwiseAND(F.lit(_LOW_BITS)).alias("_local")).drop("_mono")
+        F.col("_mono").bitwiseAND(F.lit(_LOW_BITS)).alias("_local")).drop("_mono"), "ordered")
 
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "posicao",

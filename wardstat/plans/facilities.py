@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from wardstat.operators.ranking import top_k
 from wardstat.plans.indicators import ATENCAO, CRITICO
-from wardstat.sources.landed import spread
 from wardstat.sources.documents import (FACILITY_COLUMNS, first_document_per_facility,
                                         json_integer, json_string, project_facilities)
 
@@ -35,7 +34,7 @@ def facility_table(docs: DataFrame) -> DataFrame:
 
 def facility_snapshot_history(docs: DataFrame) -> DataFrame:
     v = F.col("v")
-    parsed = spread(docs).select("doc_seq", "buscado_em", "documento",
+    parsed = docs.select("doc_seq", "buscado_em", F.sha2("documento", 256).alias("_digest"),
                          F.try_parse_json(F.col("documento")).alias("v"))
     upd = json_string(v, "$.data_atualizacao")
     valid = upd.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_timestamp(upd, F.lit("yyyy-MM-dd")).isNotNull()
@@ -44,12 +43,12 @@ def facility_snapshot_history(docs: DataFrame) -> DataFrame:
         json_integer(v, "$.codigo_municipio").cast("string").alias("codigo"),
         F.when(valid, upd).alias("atualizacao"))
     # Fields come out of a generator so the filter below cannot re-parse.
-    rows = parsed.select("doc_seq", "buscado_em", "documento", F.inline(F.array(fields)))
+    rows = parsed.select("doc_seq", "buscado_em", "_digest", F.inline(F.array(fields)))
     rows = rows.where(F.col("codigo_cnes").isNotNull())
     return rows.groupBy("codigo_cnes").agg(
         F.max_by("codigo", "doc_seq").alias("codigo"),
         F.count(F.lit(1)).alias("documentos"),
-        F.count_distinct("documento").alias("versoes"),
+        F.count_distinct("_digest").alias("versoes"),
         F.min("buscado_em").alias("primeiro_em"),
         F.max("buscado_em").alias("ultimo_em"),
         F.max("atualizacao").alias("ultima_atualizacao"))

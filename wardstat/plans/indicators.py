@@ -222,7 +222,7 @@ def indicators_view_frame(dim: DataFrame, fact: DataFrame, categories: DataFrame
 def alert_history(fact: DataFrame, dim: DataFrame, months: int = 12,
                   params: IndicatorParams = IndicatorParams()) -> DataFrame:
     """Capacity alert of each unit for every trailing window of ``months``
-    calendar months ending at a month of the fact.
+    calendar months that lies within the months of the fact.
 
     Within a window: admissions are summed, the stay is the unweighted mean
     of the unit's monthly stays present in the window, occupancy is
@@ -238,12 +238,13 @@ def alert_history(fact: DataFrame, dim: DataFrame, months: int = 12,
     rows = fact.where(F.col("periodo").rlike(r"^[0-9]{4}-[0-9]{2}$")).select(
         "codigo", "periodo", idx.alias("_m"), "internacoes",
         F.col("media_permanencia").cast("double").alias("_stay"))
+    first_full = rows.agg(F.min("_m") + (months - 1)).scalar()
     w = Window.partitionBy("codigo").orderBy("_m").rangeBetween(-(months - 1), 0)
     rolled = rows.select(
-        "codigo", F.col("periodo").alias("fim"),
+        "codigo", "_m", F.col("periodo").alias("fim"),
         F.sum("internacoes").over(w).alias("internacoes"),
         F.avg("_stay").over(w).alias("_stay"),
-        F.count(F.lit(1)).over(w).alias("meses"))
+        F.count(F.lit(1)).over(w).alias("meses")).where(F.col("_m") >= first_full)
     beds = dim.select("codigo", "leitos_sus")
     joined = rolled.join(beds, "codigo")
     adm = F.col("internacoes").cast("bigint")

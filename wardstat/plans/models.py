@@ -234,8 +234,9 @@ def fit_clusters(eligible: DataFrame, p: ClusterParams = ClusterParams()) -> Clu
     eligible = _materialise(eligible)
     z = standardized_features(eligible)
     points = _materialise(_point_frame(z))
-    fits = clustering.fit_many(points, [p.k], p.restarts, p.seed, p.max_iter)
-    fit = fits.get(p.k)
+    # With fewer distinct points than clusters, each point has a cluster of its own.
+    k = min(p.k, max(1, points.select("_x").distinct().limit(p.k).count()))
+    fit = clustering.fit_many(points, [k], p.restarts, p.seed, p.max_iter).get(k)
     base = eligible.select("codigo", "municipio", *CLUSTER_FEATURES, "internacoes_12m",
                            "leitos_sus", "populacao", "alerta_capacidade")
     if fit is None:
@@ -259,7 +260,7 @@ def fit_clusters(eligible: DataFrame, p: ClusterParams = ClusterParams()) -> Clu
         "codigo", "municipio", "cluster", "perfil_cluster", *CLUSTER_FEATURES,
         "internacoes_12m", "leitos_sus", "populacao", "alerta_capacidade")
     sizes = {int(j): int(n) for j, n in enumerate(fit.sizes)}
-    return ClusterModel(clusters, points, float(fit.inertia), p.k, sizes)
+    return ClusterModel(clusters, points, float(fit.inertia), k, sizes)
 
 
 def cluster_summary(clusters: DataFrame) -> DataFrame:

@@ -310,7 +310,7 @@ def occupancy_by_region_month(fact: DataFrame, dim: DataFrame) -> DataFrame:
     regions = dim.where(F.col("regiao_intermediaria").isNotNull()).select(
         "codigo", F.col("regiao_intermediaria").alias("regiao"), "leitos_sus")
     beds = regions.groupBy("regiao").agg(F.sum("leitos_sus").alias("leitos_sus"))
-    days = F.dayofmonth(F.last_day(F.to_date(F.concat(F.col("periodo"), F.lit("-01")))))
+    days = F.dayofmonth(F.last_day(F.try_to_date(F.concat(F.col("periodo"), F.lit("-01")))))
     monthly = (fact.join(regions.select("codigo", "regiao"), "codigo")
                .groupBy("regiao", "periodo").agg(
                    F.count(F.lit(1)).alias("municipios"),

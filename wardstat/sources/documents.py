@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardstat.sources.landed import spread
 
 
 def _json_type(v: Column, path: str) -> Column:
@@ -86,8 +85,6 @@ def project_facilities(docs: DataFrame, keep: tuple[str, ...] = ("doc_seq",)) ->
     every document.
     """
     v = F.col("v")
-    if not docs.isStreaming:
-        docs = spread(docs)
     parsed = docs.select(*keep, F.try_parse_json(F.col("documento")).alias("v"))
     cnes = json_integer(v, "$.codigo_cnes")
     fields = F.struct(

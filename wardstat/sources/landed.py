@@ -49,6 +49,15 @@ class Landed:
             reader = reader.schema(LANDED_SCHEMAS[name])
         return reader.parquet(self.path(name))
 
+    def stream_source(self, name: str) -> tuple[str, str]:
+        """The folder and the file-name pattern from which a stream reads a
+        table, whether it is one file or a folder of part files."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if files.getFileStatus(path).isDirectory():
+            return self.path(name), "*.parquet"
+        return self.base_dir, f"{name}.parquet"
+
     # Named accessors keep call sites readable.
     def admissions_month(self):
         return self.table("admissions_month")
@@ -82,15 +91,3 @@ class Landed:
 
     def tab_pages(self):
         return self.table("tab_pages")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy parsing at least one task per core.
-
-    Large inputs already split into many scan tasks and are returned as
-    they are; a small table read as one or two splits is redistributed
-    round-robin so its parse does not run on a couple of cores."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

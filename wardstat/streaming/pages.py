@@ -42,9 +42,9 @@ def ingest_new_pages(spark: SparkSession, pages: DataFrame, root: str) -> int:
     n = ids.count()
     if n == 0:
         return 0
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     rows = crosstab_rows(new).withColumn("run", F.lit(run))
-    rows.write.mode("overwrite").partitionBy("run").parquet(f"{root}/rows")
-    ids.withColumn("run", F.lit(run)).write.mode("overwrite").partitionBy("run").parquet(f"{root}/ids")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(f"{root}/rows")
+    ids.withColumn("run", F.lit(run)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("run").parquet(f"{root}/ids")
     log.commit(run, {"pages": n})
     return n
