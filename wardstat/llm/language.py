@@ -142,7 +142,8 @@ def identify(df: DataFrame, model: LanguageModel, text: str = "text", into: str
     if not model.languages:
         return df.withColumn(into, unknown)
     has_letter = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
-    found = df.withColumn(into, predict(F.col(text)))
+    # Marked as nondeterministic, so that a filter on the result doesn't score every text again.
+    found = df.withColumn(into, predict.asNondeterministic()(F.col(text)))
     return found.withColumn(into, F.when(has_letter, F.col(into)).otherwise(unknown))
 
 

@@ -103,7 +103,8 @@ def describe(df: DataFrame, centres: np.ndarray, text: str = "text", topic: str
         topics = pa.array((found @ centres.T).argmax(axis=1)).cast(pa.string())
         return pa.StructArray.from_arrays([topics, pa.array(sizes.astype(np.int64))], ["topic", "n_tokens"])
 
-    return df.withColumn("_described", of(F.col(text))) \
+    # Marked as nondeterministic, so that a filter on the result doesn't describe every text again.
+    return df.withColumn("_described", of.asNondeterministic()(F.col(text))) \
         .withColumns({topic: F.col("_described.topic"), tokens: F.col("_described.n_tokens")}) \
         .drop("_described")
 
