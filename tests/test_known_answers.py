@@ -135,8 +135,9 @@ def test_alert_history_brute_force(spark, sf001):
     got = jobs.alert_history(spark, sf001).toPandas().set_index(["codigo", "fim"])
     fact["m"] = fact.periodo.str[:4].astype(int) * 12 + fact.periodo.str[5:7].astype(int)
     fact = fact[fact.codigo.isin(dim.index)]
-    assert len(got) == len(fact)
-    for r in fact.sample(60, random_state=1).itertuples():
+    whole = fact[fact.m >= fact.m.min() + 11]  # windows that lie within the months of the fact
+    assert len(got) == len(whole)
+    for r in whole.sample(60, random_state=1).itertuples():
         win = fact[(fact.codigo == r.codigo) & (fact.m > r.m - 12) & (fact.m <= r.m)]
         adm = int(win.internacoes.sum())
         stay = round(float(win.media_permanencia.astype(float).mean()) + 0.0, 6)
