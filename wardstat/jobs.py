@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstat.operators.materialize import materialize
+from wardstat.plans import chapters
 from wardstat.plans import facilities as fac
 from wardstat.plans import indicators as ind_plans
 from wardstat.plans import labels
 from wardstat.plans import landing
 from wardstat.plans import models
 from wardstat.plans import names
+from wardstat.plans import planning
 from wardstat.plans import refresh
 from wardstat.plans import quality
 from wardstat.plans import reports
@@ -407,6 +409,41 @@ def _model_metrics(spark: SparkSession, st: Stages) -> DataFrame:
     return spark.createDataFrame(rows, "modelo string, metrica string, valor double")
 
 
+# --------------------------------------------------------------------------
+# Chapters by month and planning
+
+
+def build_chapter_month_fact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Admissions per unit, ICD-10 chapter and month, latest landed revision of each cell."""
+    landed = Landed(spark, base_dir)
+    return chapters.chapter_month_fact(landed.admissions_chapter_month(), landed.chapter_names())
+
+
+def chapter_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Least-squares admissions trend and growth class per ICD-10 chapter."""
+    return chapters.chapter_trends(build_chapter_month_fact(spark, base_dir))
+
+
+def admission_rows(landed: Landed) -> DataFrame:
+    return star.landed_measure_rows({"admissions_month": landed.admissions_month()})
+
+
+def reporting_delay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How complete each month's admissions total was one to twelve months later."""
+    return planning.reporting_delay(admission_rows(Landed(spark, base_dir)))
+
+
+def regional_bed_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Public beds lacking and to spare per intermediate region."""
+    landed = Landed(spark, base_dir)
+    return planning.regional_bed_balance(fact_of(landed), dimension_of(landed))
+
+
+def demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each unit's expected admissions for three months, with a test on the last three known ones."""
+    return planning.demand_forecast(star.values_in_force(admission_rows(Landed(spark, base_dir))))
+
+
 # --------------------------------------------------------------------------
 # Statistics and leaderboards
 

@@ -131,20 +131,9 @@ def criticality_ranking(eligible: DataFrame, w: RankingWeights = RankingWeights(
 # Trends
 
 
-def unit_trends(fact: DataFrame, ind: DataFrame, p: TrendParams = TrendParams()) -> DataFrame:
-    """Least-squares admissions trend per qualifying unit.
-
-    x is the row position in month order within the unit (a window
-    partitioned by unit, so bounded by its months).  Slope and R2 come from
-    exact integer sums per unit.
-    """
-    pos = F.row_number().over(Window.partitionBy("codigo").orderBy("periodo")) - 1
-    pts = fact.select("codigo", pos.cast("long").alias("x"), F.col("internacoes").alias("y"))
-    sums = pts.groupBy("codigo").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"), F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.sum(F.col("y") * F.col("y")).alias("syy"))
-    q = sums.where((F.col("sy") >= p.min_total) & (F.col("n") >= p.min_points) & (F.col("sy") != 0))
+def fitted_trend(sums: DataFrame, keys: list, p: TrendParams = TrendParams()) -> DataFrame:
+    """Slope, growth and fit of least-squares lines from their sums (n, sx, sy,
+    sxy, sxx, syy), one row each, with the growth class."""
     n = F.col("n").cast("double")
     sxx_c = n * F.col("sxx") - F.col("sx") * F.col("sx")
     syy_c = n * F.col("syy") - F.col("sy") * F.col("sy")
@@ -154,19 +143,36 @@ def unit_trends(fact: DataFrame, ind: DataFrame, p: TrendParams = TrendParams())
     r2 = F.when((syy_c != 0) & (sxx_c != 0),
                 (sxy_c.cast("double") * sxy_c) / (sxx_c.cast("double") * syy_c)).otherwise(F.lit(0.0))
     pct = slope / mean * F.lit(100.0)
-    fitted = q.select("codigo", round_half_even(mean, 1).alias("media_mensal"),
-                      round_half_even(slope, 2).alias("inclinacao_mes"),
-                      round_half_even(pct, 2).alias("variacao_mensal_pct"),
-                      round_half_even(F.lit(12.0) * pct, 1).alias("variacao_anualizada_pct"),
-                      round_half_even(r2, 3).alias("r2"))
+    fitted = sums.select(*keys, round_half_even(mean, 1).alias("media_mensal"),
+                         round_half_even(slope, 2).alias("inclinacao_mes"),
+                         round_half_even(pct, 2).alias("variacao_mensal_pct"),
+                         round_half_even(F.lit(12.0) * pct, 1).alias("variacao_anualizada_pct"),
+                         round_half_even(r2, 3).alias("r2"))
     m = F.col("variacao_mensal_pct")
     e = p.edges
     label = (F.when(m <= e[0], F.lit(p.labels[0])).when(m <= e[1], F.lit(p.labels[1]))
              .when(m <= e[2], F.lit(p.labels[2])).when(m <= e[3], F.lit(p.labels[3]))
              .otherwise(F.lit(p.labels[4])))
+    return fitted.withColumn("classificacao", label)
+
+
+def unit_trends(fact: DataFrame, ind: DataFrame, p: TrendParams = TrendParams()) -> DataFrame:
+    """Least-squares admissions trend per qualifying unit.
+
+    x is the row position in month order within the unit (a window
+    partitioned by unit, so bounded by its months).  Slope and R2 come from
+    exact integer sums per unit.
+    """
+    pos = F.row_number().over(Window.partitionBy("codigo").orderBy("periodo")) - 1
+    pts = fact.select("codigo", pos.cast("long").alias("x"), F.col("internacoes").alias("y"))
+    sums = pts.groupBy("codigo").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
+        F.sum(F.col("x") * F.col("y")).alias("sxy"), F.sum(F.col("x") * F.col("x")).alias("sxx"),
+        F.sum(F.col("y") * F.col("y")).alias("syy"))
+    q = sums.where((F.col("sy") >= p.min_total) & (F.col("n") >= p.min_points) & (F.col("sy") != 0))
     attrs = ind.select("codigo", "municipio", "populacao", "internacoes_12m",
                        "ocupacao_estimada_pct", "alerta_capacidade")
-    return fitted.withColumn("classificacao", label).join(attrs, "codigo", "left").select(
+    return fitted_trend(q, ["codigo"], p).join(attrs, "codigo", "left").select(
         "codigo", "media_mensal", "inclinacao_mes", "variacao_mensal_pct", "variacao_anualizada_pct",
         "r2", "classificacao", "municipio", "populacao", "internacoes_12m", "ocupacao_estimada_pct",
         "alerta_capacidade")

@@ -12,7 +12,7 @@ plain SQL.  Rounding uses the same rules: half to even is
 from __future__ import annotations
 
 
-def _iso_month(col: str) -> str:
+def iso_month(col: str) -> str:
     months = ["jan", "fev", "mar", "abr", "mai", "jun", "jul", "ago", "set", "out", "nov", "dez"]
     cases = " ".join(f"WHEN '{m}' THEN '{i:02d}'" for i, m in enumerate(months, 1))
     return (f"CASE WHEN strpos({col}, '/') > 0 THEN split_part({col}, '/', 1) || '-' || "
@@ -20,24 +20,24 @@ def _iso_month(col: str) -> str:
             f"ELSE {col} END")
 
 
-def _he(x: str, d: int) -> str:
+def half_even(x: str, d: int) -> str:
     return f"(round_even(({x}) * {10 ** d}.0, 0) / {10 ** d}.0)"
 
 
-def _ha(x: str, d: int) -> str:
+def half_away(x: str, d: int) -> str:
     return f"(sign({x}) * floor(abs({x}) * {10 ** d}.0 + 0.5) / {10 ** d}.0)"
 
 
 LANDED_ROWS_CTE = f"""
 landed AS (
-  SELECT trim(codigo) AS codigo, {_iso_month('periodo')} AS periodo, periodo AS periodo_bruto,
+  SELECT trim(codigo) AS codigo, {iso_month('periodo')} AS periodo, periodo AS periodo_bruto,
          'internacoes' AS medida, internacoes AS valor, extraido_em
   FROM admissions_month WHERE trim(codigo) <> '' AND internacoes IS NOT NULL
   UNION ALL
-  SELECT trim(codigo), {_iso_month('periodo')}, periodo, 'valor_total', valor_total, extraido_em
+  SELECT trim(codigo), {iso_month('periodo')}, periodo, 'valor_total', valor_total, extraido_em
   FROM amount_month WHERE trim(codigo) <> '' AND valor_total IS NOT NULL
   UNION ALL
-  SELECT trim(codigo), {_iso_month('periodo')}, periodo, 'media_permanencia', media_permanencia, extraido_em
+  SELECT trim(codigo), {iso_month('periodo')}, periodo, 'media_permanencia', media_permanencia, extraido_em
   FROM stay_month WHERE trim(codigo) <> '' AND media_permanencia IS NOT NULL
 ),
 in_force AS (
@@ -50,15 +50,15 @@ MONTHLY_FACT_CTE = LANDED_ROWS_CTE + f""",
 fact_raw AS (
   SELECT codigo, periodo,
          CAST(trunc(coalesce(max(valor) FILTER (WHERE medida = 'internacoes'), 0)) AS BIGINT) AS internacoes,
-         {_he("coalesce(max(valor) FILTER (WHERE medida = 'valor_total'), 0)", 2)} AS val,
-         {_he("coalesce(max(valor) FILTER (WHERE medida = 'media_permanencia'), 0)", 2)} AS stay
+         {half_even("coalesce(max(valor) FILTER (WHERE medida = 'valor_total'), 0)", 2)} AS val,
+         {half_even("coalesce(max(valor) FILTER (WHERE medida = 'media_permanencia'), 0)", 2)} AS stay
   FROM in_force GROUP BY codigo, periodo
 ),
 fact AS (
   SELECT codigo, periodo, internacoes,
          CAST(val AS DECIMAL(16,2)) AS valor_total,
          CAST(stay AS DECIMAL(8,2)) AS media_permanencia,
-         CASE WHEN internacoes > 0 THEN {_he('val / internacoes', 2)} ELSE 0.0 END AS custo_medio_internacao
+         CASE WHEN internacoes > 0 THEN {half_even('val / internacoes', 2)} ELSE 0.0 END AS custo_medio_internacao
   FROM fact_raw
 )"""
 
@@ -80,7 +80,7 @@ categories AS (
 
 STATE_FACT_CTE = f"""
 state AS (
-  SELECT codigo, uf, {_iso_month('periodo')} AS periodo,
+  SELECT codigo, uf, {iso_month('periodo')} AS periodo,
          CAST(trunc(coalesce(internacoes, 0)) AS BIGINT) AS internacoes
   FROM admissions_state
 )"""
@@ -126,7 +126,7 @@ dim AS (
          CAST(coalesce(b.leitos_existentes, 0) AS BIGINT) AS leitos_existentes,
          CAST(coalesce(b.leitos_sus, 0) AS BIGINT) AS leitos_sus,
          CASE WHEN coalesce(p.populacao, 0) > 0
-              THEN {_he('coalesce(b.leitos_sus, 0) / p.populacao * 10000', 2)} ELSE 0.0 END AS leitos_sus_10k_hab,
+              THEN {half_even('coalesce(b.leitos_sus, 0) / p.populacao * 10000', 2)} ELSE 0.0 END AS leitos_sus_10k_hab,
          coalesce(b.leitos_existentes, 0) > 0 AS tem_rede_hospitalar
   FROM units u LEFT JOIN pop p ON p.codigo = u.codigo LEFT JOIN beds b ON b.codigo = u.codigo
 )"""
@@ -155,21 +155,21 @@ INDICATOR_CTE = f"""
 ind_base AS (
   SELECT d.*,
          CAST(coalesce(r.internacoes_12m, 0) AS BIGINT) AS adm,
-         {_he('coalesce(CAST(r.valor_total_12m AS DOUBLE), 0)', 2)} AS val,
-         {_he('coalesce(r.stay_mean, 0)', 2)} AS stay,
+         {half_even('coalesce(CAST(r.valor_total_12m AS DOUBLE), 0)', 2)} AS val,
+         {half_even('coalesce(r.stay_mean, 0)', 2)} AS stay,
          r.internacoes_ult_trim, r.internacoes_prim_trim,
          CASE WHEN r.internacoes_prim_trim > 0
-              THEN {_he('(r.internacoes_ult_trim / r.internacoes_prim_trim - 1.0) * 100.0', 1)} END
+              THEN {half_even('(r.internacoes_ult_trim / r.internacoes_prim_trim - 1.0) * 100.0', 1)} END
            AS variacao_trimestral_pct,
          dm.capitulo_cid10 AS perfil_dominante
   FROM dim d LEFT JOIN rollup r ON r.codigo = d.codigo LEFT JOIN dominant dm ON dm.codigo = d.codigo
 ),
 ind_ratios AS (
   SELECT *,
-         CASE WHEN populacao > 0 THEN {_he('adm / populacao * 1000.0', 2)} ELSE 0.0 END AS internacoes_mil_hab,
-         CASE WHEN leitos_sus > 0 THEN {_he('adm / leitos_sus', 1)} END AS giro_leito_ano,
-         CASE WHEN leitos_sus > 0 THEN {_he('adm * stay / (leitos_sus * 365) * 100.0', 1)} END AS ocupacao_estimada_pct,
-         CASE WHEN adm > 0 THEN {_he('val / adm', 2)} ELSE 0.0 END AS custo_medio_internacao,
+         CASE WHEN populacao > 0 THEN {half_even('adm / populacao * 1000.0', 2)} ELSE 0.0 END AS internacoes_mil_hab,
+         CASE WHEN leitos_sus > 0 THEN {half_even('adm / leitos_sus', 1)} END AS giro_leito_ano,
+         CASE WHEN leitos_sus > 0 THEN {half_even('adm * stay / (leitos_sus * 365) * 100.0', 1)} END AS ocupacao_estimada_pct,
+         CASE WHEN adm > 0 THEN {half_even('val / adm', 2)} ELSE 0.0 END AS custo_medio_internacao,
          CASE WHEN adm = 0 THEN 'Sem internações' WHEN stay >= 20 THEN 'Longa permanência'
               WHEN stay >= 8 THEN 'Permanência elevada' ELSE 'Agudos' END AS perfil_permanencia
   FROM ind_base
@@ -210,7 +210,7 @@ TRIMESTER_CHANGE_SQL = ("WITH " + MONTHLY_FACT_CTE + "," + CATEGORY_FACT_CTE + "
 SELECT codigo, CAST(internacoes_prim_trim AS BIGINT) AS internacoes_prim_trim,
        CAST(internacoes_ult_trim AS BIGINT) AS internacoes_ult_trim,
        CASE WHEN internacoes_prim_trim > 0
-            THEN {_he('(internacoes_ult_trim / internacoes_prim_trim - 1.0) * 100.0', 1)} END
+            THEN {half_even('(internacoes_ult_trim / internacoes_prim_trim - 1.0) * 100.0', 1)} END
          AS variacao_trimestral_pct
 FROM rollup""")
 
@@ -229,14 +229,14 @@ v2 AS (
   SELECT *, CASE WHEN leitos_sus > 0 THEN adm * m / (leitos_sus * 365) * 100.0 END AS occ FROM v
 )
 SELECT codigo, municipio, regiao_imediata, regiao_intermediaria, populacao, leitos_existentes, leitos_sus,
-       leitos_sus_10k_hab, adm AS internacoes_12m, val AS valor_total_12m, {_ha('m', 2)} AS media_permanencia,
+       leitos_sus_10k_hab, adm AS internacoes_12m, val AS valor_total_12m, {half_away('m', 2)} AS media_permanencia,
        perfil_dominante,
-       CASE WHEN populacao > 0 THEN {_ha('adm / populacao * 1000.0', 2)} END AS internacoes_mil_hab,
-       CASE WHEN leitos_sus > 0 THEN {_ha('adm / leitos_sus', 1)} END AS giro_leito_ano,
-       {_ha('occ', 1)} AS ocupacao_estimada_pct,
-       CASE WHEN adm > 0 THEN {_ha('val / adm', 2)} END AS custo_medio_internacao,
+       CASE WHEN populacao > 0 THEN {half_away('adm / populacao * 1000.0', 2)} END AS internacoes_mil_hab,
+       CASE WHEN leitos_sus > 0 THEN {half_away('adm / leitos_sus', 1)} END AS giro_leito_ano,
+       {half_away('occ', 1)} AS ocupacao_estimada_pct,
+       CASE WHEN adm > 0 THEN {half_away('val / adm', 2)} END AS custo_medio_internacao,
        CASE WHEN internacoes_prim_trim > 0
-            THEN {_he('(internacoes_ult_trim / internacoes_prim_trim - 1.0) * 100.0', 1)} END
+            THEN {half_even('(internacoes_ult_trim / internacoes_prim_trim - 1.0) * 100.0', 1)} END
          AS variacao_trimestral_pct,
        CASE WHEN adm = 0 THEN 'Sem internações' WHEN m >= 20 THEN 'Longa permanência'
             WHEN m >= 8 THEN 'Permanência elevada' ELSE 'Agudos' END AS perfil_permanencia,
@@ -259,7 +259,7 @@ ORDER BY posicao LIMIT 8"""
 
 HIGHEST_COST_UNITS_SQL = _INDICATOR_WITH + f"""
 SELECT CAST(row_number() OVER (ORDER BY custo_medio_internacao DESC, codigo) AS INTEGER) AS posicao,
-       codigo, municipio, internacoes_12m, {_ha('valor_total_12m / 1000000.0', 1)} AS recurso_milhoes,
+       codigo, municipio, internacoes_12m, {half_away('valor_total_12m / 1000000.0', 1)} AS recurso_milhoes,
        custo_medio_internacao
 FROM ind WHERE internacoes_12m >= 2000
 ORDER BY posicao LIMIT 8"""
@@ -268,10 +268,10 @@ REGIONAL_PANEL_CTE = f""",
 panel AS (
   SELECT regiao_intermediaria AS regiao, count(*) AS municipios, sum(populacao) AS populacao,
          sum(leitos_sus) AS leitos_sus, sum(internacoes_12m) AS internacoes_12m,
-         {_ha('sum(valor_total_12m) / 1000000.0', 1)} AS recurso_milhoes,
-         CASE WHEN sum(internacoes_12m) <> 0 THEN {_ha('sum(valor_total_12m) / sum(internacoes_12m)', 2)} END
+         {half_away('sum(valor_total_12m) / 1000000.0', 1)} AS recurso_milhoes,
+         CASE WHEN sum(internacoes_12m) <> 0 THEN {half_away('sum(valor_total_12m) / sum(internacoes_12m)', 2)} END
            AS custo_medio,
-         CASE WHEN sum(populacao) <> 0 THEN {_ha('sum(leitos_sus) / sum(populacao) * 10000.0', 2)} END
+         CASE WHEN sum(populacao) <> 0 THEN {half_away('sum(leitos_sus) / sum(populacao) * 10000.0', 2)} END
            AS leitos_10k_hab,
          count(*) FILTER (WHERE alerta_capacidade = 'Crítico') AS municipios_criticos,
          count(*) FILTER (WHERE alerta_capacidade = 'Atenção') AS municipios_atencao
@@ -287,7 +287,7 @@ FROM panel ORDER BY posicao LIMIT 10"""
 
 HEADLINE_KPIS_SQL = _INDICATOR_WITH + f"""
 SELECT CAST(sum(internacoes_12m) AS BIGINT) AS internacoes, sum(valor_total_12m) AS valor_total,
-       CASE WHEN sum(internacoes_12m) <> 0 THEN {_he('sum(valor_total_12m) / sum(internacoes_12m)', 2)} END
+       CASE WHEN sum(internacoes_12m) <> 0 THEN {half_even('sum(valor_total_12m) / sum(internacoes_12m)', 2)} END
          AS custo_medio,
        CAST(sum(leitos_sus) AS BIGINT) AS leitos_sus, CAST(sum(leitos_existentes) AS BIGINT) AS leitos_existentes,
        CAST(sum(populacao) AS BIGINT) AS populacao, count(*) AS municipios,
@@ -296,9 +296,9 @@ SELECT CAST(sum(internacoes_12m) AS BIGINT) AS internacoes, sum(valor_total_12m)
        count(*) FILTER (WHERE alerta_capacidade = 'Atenção') AS atencao,
        count(*) FILTER (WHERE alerta_capacidade = 'Adequado') AS adequados,
        CASE WHEN sum(internacoes_12m) <> 0
-            THEN {_he('sum(internacoes_12m * media_permanencia) / sum(internacoes_12m)', 2)} END
+            THEN {half_even('sum(internacoes_12m * media_permanencia) / sum(internacoes_12m)', 2)} END
          AS permanencia_media,
-       {_he('sum(valor_total_12m) / 1000000000.0', 2)} AS valor_bilhoes
+       {half_even('sum(valor_total_12m) / 1000000000.0', 2)} AS valor_bilhoes
 FROM ind"""
 
 ALERT_DISTRIBUTION_SQL = _INDICATOR_WITH + """,
@@ -341,7 +341,7 @@ FROM tiered ORDER BY ordem LIMIT 45"""
 CATEGORY_SHARE_CTE = f""",
 share AS (
   SELECT codigo_capitulo, capitulo_cid10, CAST(sum(internacoes) AS BIGINT) AS internacoes,
-         {_ha('sum(internacoes) / sum(sum(internacoes)) OVER () * 100.0', 1)} AS pct
+         {half_away('sum(internacoes) / sum(sum(internacoes)) OVER () * 100.0', 1)} AS pct
   FROM categories GROUP BY codigo_capitulo, capitulo_cid10
 )"""
 
@@ -362,7 +362,7 @@ MONTHLY_SERIES_SQL = "WITH " + MONTHLY_FACT_CTE + f"""
 SELECT periodo, CAST(sum(internacoes) AS BIGINT) AS internacoes,
        CAST(sum(valor_total) AS DECIMAL(20,2)) AS valor_total,
        CASE WHEN sum(internacoes) <> 0
-            THEN {_ha('CAST(sum(valor_total) AS DOUBLE) / sum(internacoes)', 2)} END AS custo_medio
+            THEN {half_away('CAST(sum(valor_total) AS DOUBLE) / sum(internacoes)', 2)} END AS custo_medio
 FROM fact GROUP BY periodo"""
 
 STATE_RANKING_SQL = "WITH " + STATE_FACT_CTE + """,
@@ -429,7 +429,7 @@ b AS (SELECT """ + ", ".join(
     f"quantile_cont(coalesce(CAST({c} AS DOUBLE), 0), 0.05) AS lo_{c}, "
     f"quantile_cont(coalesce(CAST({c} AS DOUBLE), 0), 0.95) AS hi_{c}" for c in _R) + """ FROM eligible),
 scored AS (
-  SELECT e.*, """ + _he(
+  SELECT e.*, """ + half_even(
     f"100.0 * (0.4 * ({_scaled('ocupacao_estimada_pct')}) + 0.25 * ({_scaled('internacoes_mil_hab')})"
     f" + 0.2 * (1.0 - ({_scaled('leitos_sus_10k_hab')})) + 0.15 * ({_scaled('variacao_trimestral_pct')}))", 1) + """
     AS indice_criticidade
@@ -464,10 +464,10 @@ fit AS (
   FROM sums
 ),
 trend AS (
-  SELECT f.codigo, {_he('mean', 1)} AS media_mensal, {_he('slope', 2)} AS inclinacao_mes,
-         {_he('slope / mean * 100.0', 2)} AS variacao_mensal_pct,
-         {_he('12.0 * (slope / mean * 100.0)', 1)} AS variacao_anualizada_pct,
-         {_he('r2', 3)} AS r2
+  SELECT f.codigo, {half_even('mean', 1)} AS media_mensal, {half_even('slope', 2)} AS inclinacao_mes,
+         {half_even('slope / mean * 100.0', 2)} AS variacao_mensal_pct,
+         {half_even('12.0 * (slope / mean * 100.0)', 1)} AS variacao_anualizada_pct,
+         {half_even('r2', 3)} AS r2
   FROM fit f
 ),
 trends AS (
@@ -571,7 +571,7 @@ WITH raw AS (
   SELECT periodo FROM admissions_month UNION ALL SELECT periodo FROM amount_month
   UNION ALL SELECT periodo FROM stay_month UNION ALL SELECT periodo FROM admissions_state
 )
-SELECT periodo, {_iso_month('periodo')} AS periodo_iso, count(*) AS linhas FROM raw GROUP BY periodo"""
+SELECT periodo, {iso_month('periodo')} AS periodo_iso, count(*) AS linhas FROM raw GROUP BY periodo"""
 
 # --------------------------------------------------------------------------
 # Documents

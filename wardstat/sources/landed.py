@@ -23,6 +23,8 @@ LANDED_SCHEMAS = {
     "stay_month": "codigo string, municipio string, periodo string, media_permanencia double, "
                   "extraido_em timestamp",
     "admissions_chapter": "codigo string, municipio string, capitulo_cid10 string, internacoes double",
+    "admissions_chapter_month": "codigo string, municipio string, capitulo_cid10 string, periodo string, "
+                                "internacoes double, extraido_em timestamp",
     "chapter_names": "codigo_capitulo string, capitulo_cid10 string",
     "admissions_state": "codigo string, uf string, periodo string, internacoes double",
     "bed_counts": "codigo string, municipio string, leitos_existentes bigint, leitos_sus bigint",
@@ -71,6 +73,9 @@ class Landed:
     def admissions_chapter(self):
         return self.table("admissions_chapter")
 
+    def admissions_chapter_month(self):
+        return self.table("admissions_chapter_month")
+
     def chapter_names(self):
         return self.table("chapter_names")
 
