@@ -31,9 +31,9 @@ def test_planted_clusters_are_recovered(spark):
     assert sorted(fit.sizes.tolist()) == [30, 30, 30, 30]
 
 
-def _brute_silhouette(x, labels):
+def _brute_silhouette(x, labels, power=1):
     n = len(x)
-    d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
+    d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2)) ** power
     s = []
     for i in range(n):
         own = labels == labels[i]
@@ -57,6 +57,8 @@ def test_silhouette_matches_brute_force(spark):
     [(s, n)] = clustering.silhouette_scores(pts, pts, 1, chunk_size=16)
     assert n == 40
     assert math.isclose(s / n, _brute_silhouette(arr, labels), rel_tol=1e-9)
+    squared = clustering.squared_silhouette(pts, F.col("_labels")[0])
+    assert math.isclose(squared, _brute_silhouette(arr, labels, power=2), rel_tol=1e-9)
 
 
 def test_cluster_units_fixed_point(spark, sf001):

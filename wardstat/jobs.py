@@ -1,9 +1,9 @@
 """One entry point per query: ``job(spark, base_dir) -> DataFrame``.
 
-``base_dir`` is the folder holding the landed Parquet tables.  Each job
-builds a lazy plan from the landed tables; nothing is collected here.  The
-plan builders below are shared, so a job's plan is the composition of the
-same DataFrame functions the whole refresh uses.
+``base_dir`` is the folder holding the landed Parquet tables.  Most jobs only
+build a plan; those that fit models, keep state or feed several outputs from
+one stage run Spark jobs and write stages when called.  The plan builders below
+are shared with the whole refresh.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from wardstat.sources import catalog
 from wardstat.sources import documents
 from wardstat.sources import pages as page_src
 from wardstat.sources.landed import Landed
+from wardstat.sources.sinks import write_text_documents
 from wardstat.streaming import facilities as stream_fac
 from wardstat.streaming import monthly as stream_monthly
 from wardstat.streaming import pages as page_ingest
@@ -378,35 +379,16 @@ def cluster_k_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = models.k_sweep(eligible_of(Landed(spark, base_dir)))
     chosen = models.ClusterParams().k
     return spark.createDataFrame([(k, s, i, k == chosen) for k, s, i in rows],
-                                 "k int, silhouette double, inercia double, escolhido boolean")
+                                 "k int, silhouette_quadratica double, inercia double, escolhido boolean")
 
 
 def model_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Summary figures of the cluster, ranking and trend models."""
-    return _model_metrics(spark, Stages(Landed(spark, base_dir)))
-
-
-def _model_metrics(spark: SparkSession, st: Stages) -> DataFrame:
-    model = st.model
-    sil, _, _ = models.silhouette(model)
-    sweep = models.k_sweep(st.eligible)
-    w = models.RankingWeights()
-    rows = [("clusters", "k", float(model.k)), ("clusters", "silhouette", sil),
-            ("clusters", "inercia", model.inertia)]
-    rows += [("clusters", f"silhouette_k{k}", s) for k, s, _ in sweep]
-    sizes = st.clusters.groupBy("perfil_cluster").count().collect()
-    rows += [("clusters", f"tamanho:{r['perfil_cluster']}", float(r["count"])) for r in sizes]
-    rows += [("ranking", f"peso:{name}", float(getattr(w, name)))
-             for name in ("ocupacao_estimada_pct", "internacoes_mil_hab", "leitos_sus_10k_hab",
-                          "variacao_trimestral_pct")]
-    rows.append(("ranking", "unidades", float(st.ranking.count())))
-    t = st.trends.agg(
-        F.count(F.lit(1)).alias("n"), F.median("r2").alias("med"),
-        F.count_if(F.col("r2") >= 0.5).alias("n5"),
-        F.median(F.when(F.col("r2") >= 0.5, F.col("r2"))).alias("med5")).first()
-    rows += [("tendencia", "series", float(t["n"])), ("tendencia", "r2_mediana", t["med"]),
-             ("tendencia", "r2_ge_0_5", float(t["n5"])), ("tendencia", "r2_ge_0_5_mediana", t["med5"])]
-    return spark.createDataFrame(rows, "modelo string, metrica string, valor double")
+    return _model_metrics(Stages(Landed(spark, base_dir)))
+
+
+def _model_metrics(st: Stages) -> DataFrame:
+    return models.model_metrics(st.model, st.clusters, st.eligible, st.ranking, st.trends)
 
 
 # --------------------------------------------------------------------------
@@ -544,8 +526,9 @@ def normalize_unit_names(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_population_with_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed population records with one reject reason per rejected record."""
-    return documents.population_with_rejects(Landed(spark, base_dir).population_records())
+    """Population records written as a typed table and a reject log with one reason each."""
+    return documents.load_population(Landed(spark, base_dir).population_records(),
+                                     revisions.fresh_root(spark, "population"))
 
 
 def revision_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -656,37 +639,22 @@ def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
         quality.check_domains(st.ind, st.trends))
 
 
-def _published_figures(ind: DataFrame, clusters: DataFrame) -> DataFrame:
-    k = reports.headline_kpis(ind)
-    return k.select(
-        "internacoes", F.col("valor_total").cast("decimal(22,2)").alias("valor_total"), "leitos_sus",
-        "leitos_existentes", "populacao", "municipios", "criticos", "atencao",
-        clusters.agg(F.count(F.lit(1))).scalar().alias("unidades_cluster"))
-
-
-def _recomputed_figures(fact: DataFrame, dim: DataFrame, ind: DataFrame, eligible: DataFrame) -> DataFrame:
-    inside = fact.join(dim.select("codigo"), "codigo", "left_semi")
-    alerts = reports.alert_distribution(ind)
-    a = alerts.agg(F.sum(F.when(F.col("ordem") == 1, F.col("municipios"))).alias("c"),
-                   F.sum(F.when(F.col("ordem") == 2, F.col("municipios"))).alias("a"))
-    d = dim.agg(F.sum("leitos_sus").alias("ls"), F.sum("leitos_existentes").alias("le"),
-                F.sum("populacao").alias("p"), F.count(F.lit(1)).alias("m"))
-    return inside.agg(F.sum("internacoes").cast("bigint").alias("internacoes"),
-                      F.sum("valor_total").cast("decimal(22,2)").alias("valor_total")).select(
-        "internacoes", "valor_total",
-        d.select("ls").scalar().cast("bigint").alias("leitos_sus"),
-        d.select("le").scalar().cast("bigint").alias("leitos_existentes"),
-        d.select("p").scalar().cast("bigint").alias("populacao"),
-        d.select("m").scalar().alias("municipios"),
-        a.select("c").scalar().alias("criticos"), a.select("a").scalar().alias("atencao"),
-        eligible.agg(F.count(F.lit(1))).scalar().alias("unidades_cluster"))
-
-
-def check_control_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Published figures against figures recomputed from the star schema."""
+def _summary_document(st: Stages) -> DataFrame:
+    return serving.serving_summary_document(
+        st.fact, reports.headline_kpis(st.ind), reports.monthly_series(st.fact),
+        reports.category_share(st.cats), reports.state_ranking(st.state), _model_metrics(st))
+
+
+def check_control_totals(spark: SparkSession, base_dir: str, published: str | None = None) -> DataFrame:
+    """Figures of a published summary document against the star schema.
+
+    ``published`` is the path of the document; without one, it is published first."""
     st = Stages(Landed(spark, base_dir))
-    return quality.check_control_totals(_published_figures(st.ind, st.clusters),
-                                        _recomputed_figures(st.fact, st.dim, st.ind, st.eligible))
+    if published is None:
+        published = revisions.fresh_root(spark, "summary")
+        write_text_documents(_summary_document(st), "documento", published)
+    return quality.check_control_totals(quality.published_figures(spark.read.text(published)),
+                                        quality.recomputed_figures(st.fact, st.dim, st.cats))
 
 
 def load_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -726,10 +694,7 @@ def serving_unit_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def serving_summary_document(spark: SparkSession, base_dir: str) -> DataFrame:
     """One summary JSON document for dashboards."""
-    st = Stages(Landed(spark, base_dir))
-    return serving.serving_summary_document(
-        st.fact, reports.headline_kpis(st.ind), reports.monthly_series(st.fact),
-        reports.category_share(st.cats), reports.state_ranking(st.state), _model_metrics(spark, st))
+    return _summary_document(Stages(Landed(spark, base_dir)))
 
 
 def search_units(spark: SparkSession, base_dir: str, nome: str | None = None, regiao: str | None = None,

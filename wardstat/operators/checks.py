@@ -16,13 +16,22 @@ def _text(c: Column) -> Column:
     return c.cast("decimal(38,0)").cast("string")
 
 
-def check_row(frame: DataFrame, name: str, severity: str, observed: Column, expected: Column,
-              passed: Column | None = None) -> DataFrame:
+def check_rows(frame: DataFrame, checks: list[tuple]) -> DataFrame:
+    """One row per check from a one-row ``frame`` of aggregates, which is
+    computed once.  A check is (name, severity, observed, expected) and, unless
+    equality decides, the condition to pass."""
+    rows = []
+    for name, severity, observed, expected, *passed in checks:
+        ok = passed[0] if passed else observed == expected
+        rows.append(F.struct(F.lit(name).alias("check"), F.lit(severity).alias("severity"),
+                             F.coalesce(ok, F.lit(False)).alias("passed"),
+                             _text(observed).alias("observed"), _text(expected).alias("expected")))
+    return frame.select(F.inline(F.array(*rows)))
+
+
+def check_row(frame: DataFrame, name: str, severity: str, observed: Column, expected: Column) -> DataFrame:
     """One check row from a one-row ``frame`` of aggregates."""
-    ok = passed if passed is not None else (observed == expected)
-    return frame.select(F.lit(name).alias("check"), F.lit(severity).alias("severity"),
-                        F.coalesce(ok, F.lit(False)).alias("passed"),
-                        _text(observed).alias("observed"), _text(expected).alias("expected"))
+    return check_rows(frame, [(name, severity, observed, expected)])
 
 
 def zero_violations(df: DataFrame, checks: list[tuple[str, str, Column]]) -> DataFrame:
@@ -30,9 +39,7 @@ def zero_violations(df: DataFrame, checks: list[tuple[str, str, Column]]) -> Dat
     row with expected '0'."""
     counts = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"c{i}")
                       for i, (_, _, cond) in enumerate(checks)])
-    rows = [check_row(counts, name, sev, F.col(f"c{i}"), F.lit(0))
-            for i, (name, sev, _) in enumerate(checks)]
-    return union_all(rows)
+    return check_rows(counts, [(name, sev, F.col(f"c{i}"), F.lit(0)) for i, (name, sev, _) in enumerate(checks)])
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

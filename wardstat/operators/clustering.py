@@ -15,12 +15,10 @@ by the points nearest to them; every restart draws its seeds among them by
 k-means++ and refines them locally, so the distributed iterations start near
 a fixed point.
 
-Silhouettes need the mean distance from a point to every cluster, which has
-no sufficient statistic for Euclidean distance.  Scored points are taken in
-chunks of bounded size; each chunk is shipped to the tasks and every task
-reduces its partition to per-(point, cluster) distance sums, so no pair is
-ever materialised as a row.  The sampled variant scores a hash-chosen sample
-of points against all points.
+Silhouettes come in two forms.  With squared distances they follow from sums
+per cluster, in one pass; routine figures use this form.  With plain Euclidean
+distances every point must meet every other, so that form costs the square of
+the number of points and is kept for the jobs that ask for it.
 """
 
 from __future__ import annotations
@@ -29,6 +27,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -231,76 +231,57 @@ def assign(points: DataFrame, fit: Fit) -> Column:
 # Silhouette
 
 
-def _partial_distance_sums(points: DataFrame, chunk: np.ndarray, labels: int):
-    """Per (scored point, labelling, cluster): sum of Euclidean distances and
-    count over all points, reduced inside each task."""
-    q = chunk
-
-    def per_batch(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.stack(pdf["_x"].to_numpy())
-            sq = (q * q).sum(axis=1)[:, None] + (x * x).sum(axis=1)[None, :] - 2.0 * (q @ x.T)
-            d = np.sqrt(np.maximum(sq, 0.0))
-            out = []
-            lab = np.stack(pdf["_labels"].to_numpy())
-            for li in range(labels):
-                col = lab[:, li]
-                for c in np.unique(col):
-                    mask = col == c
-                    s = d[:, mask].sum(axis=1)
-                    out.append(pd.DataFrame({"q": np.arange(len(q)), "l": li, "c": int(c),
-                                             "s": s, "n": int(mask.sum())}))
-            if out:
-                yield pd.concat(out, ignore_index=True)
-
-    schema = "q long, l int, c int, s double, n long"
-    part = points.select("_x", "_labels").mapInPandas(per_batch, schema)
-    return part.groupBy("q", "l", "c").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
+def squared_silhouette(points: DataFrame, label: Column) -> float:
+    """Mean silhouette with squared Euclidean distances, which needs only sums
+    per cluster and so one pass over the points.  Needs two clusters at least."""
+    rows = points.select(array_to_vector("_x").alias("features"), label.cast("double").alias("prediction"))
+    return ClusteringEvaluator(metricName="silhouette", distanceMeasure="squaredEuclidean").evaluate(rows)
 
 
 def silhouette_scores(points: DataFrame, scored: DataFrame, labels: int,
-                      chunk_size: int = 512) -> list[tuple[float, int]]:
-    """Mean silhouette for each of ``labels`` labellings.
+                      chunk_size: int = 4096) -> list[tuple[float, int]]:
+    """Silhouette with Euclidean distances for each of ``labels`` labellings.
 
     ``points`` holds ``_x`` and ``_labels`` (array<int>) for every point;
-    ``scored`` holds the same columns for the points to score (all of them,
-    or a sample).  Returns (sum of s, number scored) per labelling.
+    ``scored`` holds the same columns and ``_id`` for the points to score (all
+    of them, or a sample).  Returns (sum of s, number scored) per labelling.
+
+    Both sides are dealt into blocks of about ``chunk_size`` points, and every
+    two blocks meet in a task that returns sums per scored point and cluster.
     """
-    totals = [0.0] * labels
-    counts = [0] * labels
-    ordered = scored.select("_id", "_x", "_labels").orderBy("_id")
-    offset = 0
-    while True:
-        rows = ordered.offset(offset).limit(chunk_size).collect()
-        if not rows:
-            break
-        offset += len(rows)
-        q = np.array([r["_x"] for r in rows], dtype=float)
-        own = np.array([r["_labels"] for r in rows], dtype=int)
-        sums = _partial_distance_sums(points, q, labels).collect()
-        table: dict[tuple[int, int], dict[int, tuple[float, int]]] = {}
-        for r in sums:
-            table.setdefault((r["q"], r["l"]), {})[r["c"]] = (r["s"], r["n"])
-        for qi in range(len(rows)):
+    blocks = [max(1, -(-df.count() // chunk_size)) for df in (scored, points)]
+
+    def dealt(df: DataFrame, own: str, other: str, n_own: int, n_other: int) -> DataFrame:
+        return df.withColumn(own, F.pmod(F.xxhash64("_x"), F.lit(n_own))).withColumn(
+            other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
+
+    left = dealt(scored.select("_id", "_x", "_labels"), "q", "p", *blocks)
+    right = dealt(points.select("_x", "_labels"), "p", "q", *reversed(blocks))
+
+    def meet(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        out = [pd.DataFrame({"id": [], "l": [], "own": [], "c": [], "s": [], "n": []})]
+        if len(a) and len(b):
+            q, x = np.stack(a["_x"].to_numpy()), np.stack(b["_x"].to_numpy())
+            sq = (q * q).sum(axis=1)[:, None] + (x * x).sum(axis=1)[None, :] - 2.0 * (q @ x.T)
+            d = np.sqrt(np.maximum(sq, 0.0))
+            own, lab = np.stack(a["_labels"].to_numpy()), np.stack(b["_labels"].to_numpy())
             for li in range(labels):
-                per = table.get((qi, li), {})
-                c = int(own[qi, li])
-                s_own, n_own = per.get(c, (0.0, 0))
-                if n_own <= 1:
-                    s = 0.0
-                else:
-                    a = s_own / (n_own - 1)
-                    others = [sv / nv for cc, (sv, nv) in per.items() if cc != c and nv > 0]
-                    if not others:
-                        s = 0.0
-                    else:
-                        b = min(others)
-                        m = max(a, b)
-                        s = 0.0 if m == 0 else (b - a) / m
-                totals[li] += s
-                counts[li] += 1
-        if len(rows) < chunk_size:
-            break
-    return list(zip(totals, counts))
+                for c in np.unique(lab[:, li]):
+                    mask = lab[:, li] == c
+                    out.append(pd.DataFrame({"id": a["_id"].astype(str), "l": li, "own": own[:, li], "c": c,
+                                             "s": d[:, mask].sum(axis=1), "n": int(mask.sum())}))
+        return pd.concat(out[1:] or out, ignore_index=True)
+
+    sums = left.groupBy("q", "p").cogroup(right.groupBy("q", "p")).applyInPandas(
+        meet, "id string, l int, own int, c int, s double, n long")
+    sums = sums.groupBy("id", "l", "own", "c").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
+    inside = F.col("c") == F.col("own")
+    per_point = sums.groupBy("id", "l").agg(
+        F.max(F.when(inside & (F.col("n") > 1), F.col("s") / (F.col("n") - 1))).alias("a"),
+        F.min(F.when(~inside, F.col("s") / F.col("n"))).alias("b"))
+    a, b = F.col("a"), F.col("b")
+    score = F.when(F.greatest(a, b) > 0, (b - a) / F.greatest(a, b))
+    score = F.when(a.isNull() | b.isNull(), F.lit(0.0)).otherwise(F.coalesce(score, F.lit(0.0)))
+    rows = {r.l: (r.s, r.n) for r in per_point.groupBy("l").agg(
+        F.sum(score).alias("s"), F.count(F.lit(1)).alias("n")).collect()}
+    return [rows.get(li, (0.0, 0)) for li in range(labels)]

@@ -76,6 +76,21 @@ def network_capacity(ind: DataFrame, facilities: DataFrame) -> DataFrame:
         F.coalesce(F.col("neo"), zero).cast("bigint").alias("unidades_com_centro_neonatal"))
 
 
+#: ``network_capacity`` as a SQL view; names in braces stand for the tables.
+NETWORK_VIEW = f"""
+WITH rede AS (
+  SELECT codigo, count(*) AS n, sum(coalesce(tem_centro_cirurgico, 0)) AS cirurgico,
+         sum(coalesce(tem_centro_obstetrico, 0)) AS obstetrico, sum(coalesce(tem_centro_neonatal, 0)) AS neonatal
+  FROM {{cnes_estabelecimentos}} WHERE codigo_tipo_unidade IN ({', '.join(map(str, INPATIENT_TYPES))})
+  GROUP BY codigo
+)
+SELECT codigo, municipio, regiao_intermediaria, populacao, leitos_sus, ocupacao_estimada_pct, alerta_capacidade,
+       coalesce(n, 0) AS estabelecimentos_hospitalares, coalesce(cirurgico, 0) AS unidades_com_centro_cirurgico,
+       coalesce(obstetrico, 0) AS unidades_com_centro_obstetrico,
+       coalesce(neonatal, 0) AS unidades_com_centro_neonatal
+FROM {{mv_indicadores_municipio}} LEFT JOIN rede USING (codigo)"""
+
+
 def strained_networks(capacity: DataFrame, k: int = 15) -> DataFrame:
     rows = capacity.where(F.col("alerta_capacidade").isin(CRITICO, ATENCAO))
     ranked = top_k(rows, [F.desc("ocupacao_estimada_pct"), F.asc("codigo")], k)

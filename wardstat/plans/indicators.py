@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardstat.functions.rounding import round_half_away, round_half_even
+from wardstat.functions.rounding import round_half_even
 from wardstat.plans.star import DIMENSION_COLUMNS
 
 SEM_INTERNACOES = "Sem internações"
@@ -173,50 +173,58 @@ def capacity_alert(stay_label: Column, occupancy: Column,
             .otherwise(F.lit(SEM_LEITOS)))
 
 
-SQL_VIEW_COLUMNS = [
-    "codigo", "municipio", "regiao_imediata", "regiao_intermediaria", "populacao",
-    "leitos_existentes", "leitos_sus", "leitos_sus_10k_hab", "internacoes_12m",
-    "valor_total_12m", "media_permanencia", "perfil_dominante", "internacoes_mil_hab",
-    "giro_leito_ano", "ocupacao_estimada_pct", "custo_medio_internacao",
-    "variacao_trimestral_pct", "perfil_permanencia", "alerta_capacidade",
-]
-
-
-def indicators_view_frame(dim: DataFrame, fact: DataFrame, categories: DataFrame,
-                          params: IndicatorParams = IndicatorParams()) -> DataFrame:
-    """The 19-column SQL form: NULL ratios for zero denominators, unrounded
-    stay in occupancy and stay class, half-away-from-zero rounding."""
-    p = params
-    base = _unit_base(dim, fact, categories, p.edge_months)
-    adm = F.coalesce(F.col("internacoes_12m"), F.lit(0)).cast("bigint")
-    val = F.coalesce(F.col("valor_total_12m").cast("double"), F.lit(0.0))
-    m = F.coalesce(F.col("stay_mean"), F.lit(0.0))
-    pop, sus = F.col("populacao"), F.col("leitos_sus")
-    occ_raw = F.when(sus > 0, adm * m / (sus * F.lit(p.days)) * F.lit(100.0))
-    stay_label = (F.when(adm == 0, F.lit(SEM_INTERNACOES))
-                  .when(m >= p.long_stay, F.lit(LONGA))
-                  .when(m >= p.high_stay, F.lit(ELEVADA))
-                  .otherwise(F.lit(AGUDOS)))
-    alert = (F.when((adm == 0) | (m >= p.long_stay), F.lit(NAO_APLICAVEL))
-             .when(sus == 0, F.lit(SEM_LEITOS))
-             .when(occ_raw >= p.critical, F.lit(CRITICO))
-             .when(occ_raw >= p.warning, F.lit(ATENCAO))
-             .otherwise(F.lit(ADEQUADO)))
-    return base.select(
-        "codigo", "municipio", "regiao_imediata", "regiao_intermediaria", "populacao",
-        "leitos_existentes", "leitos_sus", "leitos_sus_10k_hab",
-        adm.alias("internacoes_12m"), val.alias("valor_total_12m"),
-        round_half_away(m, 2).alias("media_permanencia"),
-        "perfil_dominante",
-        F.when(pop > 0, round_half_away(adm / pop * F.lit(1000.0), 2)).alias("internacoes_mil_hab"),
-        F.when(sus > 0, round_half_away(adm / sus, 1)).alias("giro_leito_ano"),
-        round_half_away(occ_raw, 1).alias("ocupacao_estimada_pct"),
-        F.when(adm > 0, round_half_away(val / adm, 2)).alias("custo_medio_internacao"),
-        trimester_pct(F.col("internacoes_prim_trim"), F.col("internacoes_ult_trim"))
-        .alias("variacao_trimestral_pct"),
-        stay_label.alias("perfil_permanencia"),
-        alert.alias("alerta_capacidade"),
-    )
+def _away(x: str, digits: int) -> str:
+    """SQL that rounds half away from zero."""
+    scale = f"{10 ** digits}D"
+    return f"sign({x}) * floor(abs({x}) * {scale} + 0.5D) / {scale}"
+
+
+#: The indicators as a SQL view over the star schema: NULL ratios for zero
+#: denominators, unrounded stay in occupancy and stay class.  Names in braces
+#: stand for the tables.
+INDICATORS_VIEW = f"""
+WITH meses AS (
+  SELECT periodo, row_number() OVER (ORDER BY periodo) AS primeiro, row_number() OVER (ORDER BY periodo DESC) AS ultimo
+  FROM (SELECT DISTINCT periodo FROM {{fato_internacao_mes}})
+),
+totais AS (
+  SELECT codigo, sum(internacoes) AS n, CAST(sum(valor_total) AS DOUBLE) AS v,
+         CAST(sum(media_permanencia) AS DOUBLE) / count(*) AS m,
+         sum(CASE WHEN primeiro <= 3 THEN internacoes ELSE 0 END) AS antes,
+         sum(CASE WHEN ultimo <= 3 THEN internacoes ELSE 0 END) AS depois
+  FROM {{fato_internacao_mes}} JOIN meses USING (periodo) GROUP BY codigo
+),
+dominante AS (
+  SELECT codigo, capitulo_cid10 FROM (
+    SELECT *, row_number() OVER (PARTITION BY codigo ORDER BY internacoes DESC, codigo_capitulo) AS ordem
+    FROM {{fato_cid_capitulo}})
+  WHERE ordem = 1
+),
+base AS (
+  SELECT u.*, coalesce(n, 0) AS n, coalesce(v, 0D) AS v, coalesce(m, 0D) AS m, antes, depois, capitulo_cid10
+  FROM {{dim_municipio}} u LEFT JOIN totais USING (codigo) LEFT JOIN dominante USING (codigo)
+),
+taxas AS (SELECT *, CASE WHEN leitos_sus > 0 THEN n * m / (leitos_sus * 365) * 100D END AS ocupacao FROM base)
+SELECT codigo, municipio, regiao_imediata, regiao_intermediaria, populacao, leitos_existentes, leitos_sus,
+       leitos_sus_10k_hab, n AS internacoes_12m, v AS valor_total_12m, {_away('m', 2)} AS media_permanencia,
+       capitulo_cid10 AS perfil_dominante,
+       CASE WHEN populacao > 0 THEN {_away('(n / populacao * 1000D)', 2)} END AS internacoes_mil_hab,
+       CASE WHEN leitos_sus > 0 THEN {_away('(n / leitos_sus)', 1)} END AS giro_leito_ano,
+       {_away('ocupacao', 1)} AS ocupacao_estimada_pct,
+       CASE WHEN n > 0 THEN {_away('(v / n)', 2)} END AS custo_medio_internacao,
+       CASE WHEN antes > 0 THEN rint((depois / antes - 1D) * 100D * 10D) / 10D END AS variacao_trimestral_pct,
+       CASE WHEN n = 0 THEN '{SEM_INTERNACOES}' WHEN m >= 20 THEN '{LONGA}' WHEN m >= 8 THEN '{ELEVADA}'
+            ELSE '{AGUDOS}' END AS perfil_permanencia,
+       CASE WHEN n = 0 OR m >= 20 THEN '{NAO_APLICAVEL}' WHEN leitos_sus = 0 THEN '{SEM_LEITOS}'
+            WHEN ocupacao >= 100 THEN '{CRITICO}' WHEN ocupacao >= 85 THEN '{ATENCAO}'
+            ELSE '{ADEQUADO}' END AS alerta_capacidade
+FROM taxas"""
+
+
+def indicators_view_frame(dim: DataFrame, fact: DataFrame, categories: DataFrame) -> DataFrame:
+    """``INDICATORS_VIEW`` over the given star schema."""
+    return dim.sparkSession.sql(INDICATORS_VIEW, dim_municipio=dim, fato_internacao_mes=fact,
+                                fato_cid_capitulo=categories)
 
 
 def alert_history(fact: DataFrame, dim: DataFrame, months: int = 12,

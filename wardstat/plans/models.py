@@ -327,8 +327,29 @@ def k_sweep(eligible: DataFrame, p: ClusterParams = ClusterParams()) -> list[tup
     ks = [k for k in ks if k in fits]
     if not ks:
         return []
-    labels = F.array(*[clustering.assign(points, fits[k]) for k in ks])
-    labelled = _materialise(points.select("_id", "_x", labels.alias("_labels")))
-    scores = clustering.silhouette_scores(labelled, labelled, len(ks))
-    return [(k, None if c == 0 else round(s / c, 4), float(fits[k].inertia))
-            for k, (s, c) in zip(ks, scores)]
+    return [(k, round(clustering.squared_silhouette(points, clustering.assign(points, fits[k])), 4),
+             float(fits[k].inertia)) for k in ks]
+
+
+def model_metrics(model: ClusterModel, clusters: DataFrame, eligible: DataFrame, ranking: DataFrame,
+                  trends: DataFrame, w: RankingWeights = RankingWeights()) -> DataFrame:
+    """Summary figures (modelo, metrica, valor) of the three models, with the
+    silhouettes of squared distances."""
+    sizes = clusters.groupBy("cluster", "perfil_cluster").count().collect()
+    labelled = model.points.join(clusters.select(F.col("codigo").alias("_id"), "cluster"), "_id")
+    sil = round(clustering.squared_silhouette(labelled, F.col("cluster")), 4) if len(sizes) > 1 else None
+    rows = [("clusters", "k", float(model.k)), ("clusters", "silhouette_quadratica", sil),
+            ("clusters", "inercia", model.inertia)]
+    rows += [("clusters", f"silhouette_quadratica_k{k}", s) for k, s, _ in k_sweep(eligible)]
+    rows += [("clusters", f"tamanho:{r['perfil_cluster']}", float(r["count"])) for r in sizes]
+    rows += [("ranking", f"peso:{name}", float(getattr(w, name)))
+             for name in ("ocupacao_estimada_pct", "internacoes_mil_hab", "leitos_sus_10k_hab",
+                          "variacao_trimestral_pct")]
+    rows.append(("ranking", "unidades", float(ranking.count())))
+    t = trends.agg(
+        F.count(F.lit(1)).alias("n"), F.median("r2").alias("med"),
+        F.count_if(F.col("r2") >= 0.5).alias("n5"),
+        F.median(F.when(F.col("r2") >= 0.5, F.col("r2"))).alias("med5")).first()
+    rows += [("tendencia", "series", float(t["n"])), ("tendencia", "r2_mediana", t["med"]),
+             ("tendencia", "r2_ge_0_5", float(t["n5"])), ("tendencia", "r2_ge_0_5_mediana", t["med5"])]
+    return trends.sparkSession.createDataFrame(rows, "modelo string, metrica string, valor double")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardstat.operators.checks import check_row, run_row, union_all, zero_violations
-from wardstat.plans.indicators import ALERT_LABELS, LONGA, NAO_APLICAVEL, STAY_LABELS
-from wardstat.plans.models import TrendParams
+from wardstat.operators.checks import check_row, check_rows, run_row, union_all, zero_violations
+from wardstat.plans.indicators import (ALERT_LABELS, ATENCAO, CRITICO, LONGA, NAO_APLICAVEL, STAY_LABELS,
+                                       indicator_table)
+from wardstat.plans.models import TrendParams, model_eligible_units
 
 
 def reconcile_totals(fact: DataFrame, state: DataFrame, ind: DataFrame, categories: DataFrame) -> DataFrame:
@@ -21,10 +22,10 @@ def reconcile_totals(fact: DataFrame, state: DataFrame, ind: DataFrame, categori
                             cat_total.scalar().alias("C"))
     f, c = F.col("F"), F.col("C")
     within = F.when(f == 0, c == 0).otherwise(F.abs(c - f) < F.lit(0.001) * f)
-    return union_all([
-        check_row(totals, "fato_vs_uf", "error", f, F.col("U")),
-        check_row(totals, "fato_vs_indicadores", "error", f, F.col("I")),
-        check_row(totals, "cid_vs_fato", "warning", c, f, within),
+    return check_rows(totals, [
+        ("fato_vs_uf", "error", f, F.col("U")),
+        ("fato_vs_indicadores", "error", f, F.col("I")),
+        ("cid_vs_fato", "warning", c, f, within),
     ])
 
 
@@ -113,10 +114,41 @@ def quality_report(reconcile: DataFrame, rules: DataFrame, constraints: DataFram
     return body.unionByName(run_row(body))
 
 
+#: Control figures of a published summary document.
+CONTROL_FIGURES = ("internacoes bigint, valor_total decimal(22,2), leitos_sus bigint, leitos_existentes bigint, "
+                   "populacao bigint, municipios bigint, criticos bigint, atencao bigint")
+
+
+def published_figures(summary: DataFrame) -> DataFrame:
+    """The control figures in a summary document (one row, column ``value``)."""
+    schema = f"kpis struct<{CONTROL_FIGURES.replace(' ', ':').replace(',:', ', ')}>, " \
+             "modelos array<struct<metrica:string, valor:double>>"
+    doc = summary.select(F.from_json("value", schema).alias("d")).select("d.*")
+    sizes = F.filter("modelos", lambda m: m["metrica"].startswith("tamanho:"))
+    clustered = F.aggregate(sizes, F.lit(0.0), lambda a, m: a + m["valor"]).cast("bigint")
+    return doc.select("kpis.*", clustered.alias("unidades_cluster"))
+
+
+def recomputed_figures(fact: DataFrame, dim: DataFrame, categories: DataFrame) -> DataFrame:
+    """The control figures worked out anew from the star schema."""
+    inside = fact.join(dim.select("codigo"), "codigo", "left_semi").agg(
+        F.sum("internacoes").cast("bigint").alias("internacoes"),
+        F.sum("valor_total").cast("decimal(22,2)").alias("valor_total"))
+    units = dim.agg(F.struct(F.sum("leitos_sus").cast("bigint").alias("leitos_sus"),
+                             F.sum("leitos_existentes").cast("bigint").alias("leitos_existentes"),
+                             F.sum("populacao").cast("bigint").alias("populacao"),
+                             F.count(F.lit(1)).alias("municipios"))).scalar()
+    ind = indicator_table(dim, fact, categories)
+    alerts = ind.agg(F.struct(F.count_if(F.col("alerta_capacidade") == CRITICO).alias("criticos"),
+                              F.count_if(F.col("alerta_capacidade") == ATENCAO).alias("atencao"))).scalar()
+    clustered = model_eligible_units(ind).agg(F.count(F.lit(1))).scalar()
+    return inside.select("*", units.alias("u"), alerts.alias("a"), clustered.alias("unidades_cluster")).select(
+        "internacoes", "valor_total", "u.*", "a.*", "unidades_cluster")
+
+
 def check_control_totals(published: DataFrame, recomputed: DataFrame) -> DataFrame:
     """Published figures against recomputed ones, both one-row frames with
     the same numeric columns; passed only on equality."""
     joined = published.select(F.struct(*published.columns).alias("p")).select(
         "p", recomputed.select(F.struct(*recomputed.columns)).scalar().alias("r"))
-    rows = [check_row(joined, c, "error", F.col(f"p.{c}"), F.col(f"r.{c}")) for c in published.columns]
-    return union_all(rows)
+    return check_rows(joined, [(c, "error", F.col(f"p.{c}"), F.col(f"r.{c}")) for c in published.columns])

@@ -18,7 +18,8 @@ from wardstat.plans import indicators as ind_plans
 from wardstat.plans import models, quality, reports, serving, star
 from wardstat.sources.landed import Landed
 from wardstat.sources.sinks import write_table, write_text_documents
-from wardstat.sources.documents import project_facilities, quarantine
+from wardstat.sources.documents import load_population, quarantine
+from wardstat.sources.pages import crosstab_rows
 
 
 def run_refresh(spark: SparkSession, base_dir: str, out_dir: str, fail_on_error: bool = False) -> DataFrame:
@@ -44,10 +45,13 @@ def run_refresh(spark: SparkSession, base_dir: str, out_dir: str, fail_on_error:
     save("municipios_ilegiveis", star.unreadable_hierarchy_docs(landed.municipality_docs()))
     ind = save("mv_indicadores_municipio", ind_plans.indicator_table(dim, fact, cats))
 
+    load_population(landed.population_records(), out)
+    written |= {name: f"{out}/{name}" for name in ("populacao", "populacao_rejeitada")}
+    save("paginas_tabuladas", crosstab_rows(landed.tab_pages()))
+
     docs = landed.facility_docs()
-    projected = project_facilities(docs)
-    facilities = save("cnes_estabelecimentos", fac.first_document_per_facility(projected))
-    save("cnes_quarentena", quarantine(projected, docs))
+    facilities = save("cnes_estabelecimentos", fac.landed_facilities(docs))
+    save("cnes_quarentena", quarantine(docs))
     write_text_documents(docs.select("documento"), "documento", f"{out}/cnes_documentos_json")
     written["cnes_documentos_json"] = f"{out}/cnes_documentos_json"
 
@@ -56,11 +60,7 @@ def run_refresh(spark: SparkSession, base_dir: str, out_dir: str, fail_on_error:
     clusters = save("mv_clusters_municipio", model.clusters)
     ranking = save("mv_ranking_criticidade", models.criticality_ranking(eligible))
     trends = save("mv_tendencia_municipio", models.unit_trends(fact, ind))
-    sil, _, _ = models.silhouette(models.ClusterModel(clusters, model.points, model.inertia, model.k))
-    metrics = spark.createDataFrame(
-        [("clusters", "k", float(model.k)), ("clusters", "silhouette", sil),
-         ("clusters", "inercia", model.inertia)], "modelo string, metrica string, valor double")
-    metrics = save("modelo_metricas", metrics)
+    metrics = save("modelo_metricas", models.model_metrics(model, clusters, eligible, ranking, trends))
 
     report = save("relatorio_qualidade", quality.quality_report(
         quality.reconcile_totals(fact, state, ind, cats), quality.check_indicator_rules(ind, dim),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardstat.sources.sinks import write_table
 
 
 def _json_type(v: Column, path: str) -> Column:
@@ -118,10 +119,10 @@ def first_document_per_facility(projected: DataFrame) -> DataFrame:
     return first.select(*FACILITY_COLUMNS, "doc_seq")
 
 
-def quarantine(projected: DataFrame, docs: DataFrame) -> DataFrame:
+def quarantine(docs: DataFrame) -> DataFrame:
     """Unreadable facility documents, with doc_seq and the raw text."""
-    bad = projected.where(~F.col("legivel")).select("doc_seq")
-    return docs.join(bad, "doc_seq", "left_semi").select("doc_seq", "buscado_em", "documento")
+    raw = ("doc_seq", "buscado_em", "documento")
+    return project_facilities(docs, keep=raw).where(~F.col("legivel")).select(*raw)
 
 
 # --------------------------------------------------------------------------
@@ -149,3 +150,17 @@ def population_with_rejects(records: DataFrame) -> DataFrame:
         F.when(ok, F.col("v").try_cast("bigint")).alias("populacao"),
         F.when(ok, F.col("d3n").try_cast("int")).alias("ano"),
     )
+
+
+def load_population(records: DataFrame, root: str) -> DataFrame:
+    """Write accepted records as a typed table and the others, with their
+    reason, to a reject log; both are new folders under ``root``.  Returns every
+    record as read back."""
+    checked = population_with_rejects(records)
+    key = ["response_id", "position"]
+    write_table(checked.where("aceito").drop("aceito", "motivo"), f"{root}/populacao")
+    write_table(checked.where("NOT aceito").select(*key, "motivo"), f"{root}/populacao_rejeitada")
+    spark = records.sparkSession
+    accepted = spark.read.parquet(f"{root}/populacao").withColumn("aceito", F.lit(True))
+    rejected = spark.read.parquet(f"{root}/populacao_rejeitada").withColumn("aceito", F.lit(False))
+    return accepted.unionByName(rejected, allowMissingColumns=True).select(*checked.columns)

@@ -1,60 +1,28 @@
 """Per-unit admission totals maintained by Structured Streaming.
 
-Landed admission rows are read as a file stream.  State is keyed by unit:
-for each of its months the value in force (latest extraido_em, ties to the
-larger value).  No row is too late: a revision of any age replaces the
-value it revises, so there is no watermark and the state holds one entry
-per unit-month (bounded by the calendar for each unit).  Each micro-batch
-emits the updated unit totals; ``foreachBatch`` writes them under the batch
-id, so a batch replayed after a restart overwrites its own output instead
-of adding to it.
+Landed admission rows are read as a file stream.  Its state holds, per unit and
+month, the value in force (latest extraido_em, ties to the larger value).  No
+row is too late: a revision of any age replaces the value it revises, so there
+is no watermark and the state is bounded by units and calendar months.  Each
+micro-batch writes the cells it changed under its batch id, so a batch replayed
+after a restart overwrites its own output instead of adding to it.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from wardstat.functions.periods import normalize_period
 
-OUTPUT_SCHEMA = "codigo string, internacoes bigint, meses int, ultimo_periodo string, atualizado_em timestamp"
-STATE_SCHEMA = "meses string"
-
-
-def _update_unit(key, batches, state):
-    months = json.loads(state.get[0]) if state.exists else {}
-    for pdf in batches:
-        ts = pdf["extraido_em"].astype("int64")
-        for periodo, t, v in zip(pdf["periodo"], ts, pdf["valor"]):
-            cur = months.get(periodo)
-            if cur is None or (t, v) > (cur[0], cur[1]):
-                months[periodo] = [int(t), float(v)]
-    state.update((json.dumps(months, sort_keys=True),))
-    if not months:
-        return
-    total = sum(int(v) for _, v in months.values())
-    latest = max(t for t, _ in months.values())
-    yield pd.DataFrame({
-        "codigo": [key[0]], "internacoes": [total], "meses": [len(months)],
-        "ultimo_periodo": [max(months)],
-        "atualizado_em": [pd.Timestamp(latest, unit="ns", tz="UTC")],
-    })
-
-
 def admission_rows(stream: DataFrame) -> DataFrame:
     return stream.where((F.trim(F.col("codigo")) != "") & F.col("internacoes").isNotNull()).select(
         F.trim(F.col("codigo")).alias("codigo"), normalize_period(F.col("periodo")).alias("periodo"),
         F.col("internacoes").cast("double").alias("valor"), "extraido_em")
 
 
-def unit_totals_stream(stream: DataFrame) -> DataFrame:
-    rows = admission_rows(stream)
-    return rows.groupBy("codigo").applyInPandasWithState(
-        _update_unit, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+def cells_in_force(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("codigo", "periodo").agg(F.max(F.struct("extraido_em", "valor")).alias("atual"))
 
 
 def run_monthly_stream(spark: SparkSession, source: str, schema, root: str,
@@ -67,11 +35,10 @@ def run_monthly_stream(spark: SparkSession, source: str, schema, root: str,
         reader = reader.option("pathGlobFilter", file_filter)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    out = unit_totals_stream(reader.parquet(source))
+    out = cells_in_force(admission_rows(reader.parquet(source)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-            .parquet(f"{root}/updates/batch_id={batch_id}")
+        batch.select("codigo", "periodo", "atual.*").write.mode("overwrite").parquet(f"{root}/updates/batch_id={batch_id}")
 
     query = (out.writeStream.outputMode("update").foreachBatch(write)
              .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
@@ -79,8 +46,9 @@ def run_monthly_stream(spark: SparkSession, source: str, schema, root: str,
 
 
 def unit_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Latest emitted totals per unit."""
-    updates = spark.read.schema(OUTPUT_SCHEMA + ", batch_id long").parquet(f"{root}/updates")
-    best = updates.groupBy("codigo").agg(F.max_by(F.struct(*[c for c in updates.columns if c != "batch_id"]),
-                                                  "batch_id").alias("r"))
-    return best.select("r.*").select("codigo", "internacoes", "meses", "ultimo_periodo", "atualizado_em")
+    """Totals per unit over the latest value of each of its months."""
+    schema = "codigo string, periodo string, extraido_em timestamp, valor double"
+    cells = cells_in_force(spark.read.schema(schema).parquet(f"{root}/updates/*"))
+    return cells.groupBy("codigo").agg(
+        F.sum(F.col("atual.valor").cast("bigint")).alias("internacoes"), F.count(F.lit(1)).cast("int").alias("meses"),
+        F.max("periodo").alias("ultimo_periodo"), F.max("atual.extraido_em").alias("atualizado_em"))
