@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from wardstat.llm import near_duplicates, shards, warc
+from wardstat.llm import mixing, near_duplicates, shards, warc
 from wardstat.llm.components import connected_components
 from wardstat.llm.mixing import calibrate, rake, sample_mix
 from wardstat.llm.topk import integer_vectors, top_k
@@ -159,6 +159,21 @@ def test_mix_draws_by_cell(spark):
     assert calibrate(frame.limit(0), ["source"]).count() == 0
 
 
+def test_every_value_has_its_own_target(spark, monkeypatch):
+    """Many small sources, raked on the driver and as a table."""
+    rows = [(f"s{i % 300}", "x" if i % 300 < 100 else "y", 10) for i in range(600)]
+    frame = spark.createDataFrame(rows, "source string, lang string, n_tokens long")
+    few = {"source": {"s7": 0.001, "s299": 0.002}}
+    for cells in (mixing.LOCAL_CELLS, 0):
+        monkeypatch.setattr(mixing, "LOCAL_CELLS", cells)
+        found = {x["source"]: x["probability"] for x in calibrate(frame, ["source"], share=0.5).collect()}
+        assert found == pytest.approx({f"s{i}": 0.5 for i in range(300)})
+        found = {x["source"]: x["probability"] for x in calibrate(frame, ["source"], share=0.5, targets=few).collect()}
+        assert {x: y for x, y in found.items() if y} == pytest.approx({"s7": 0.15, "s299": 0.3})
+        found = calibrate(frame, ["source", "lang"], share=0.5, targets={"lang": {"x": 0.5, "y": 0.5}}).collect()
+        assert {(x["lang"], round(x["probability"], 6)) for x in found} == {("x", 0.75), ("y", 0.375)}
+
+
 def test_pipeline_stages_accept_odd_tables(spark):
     text = "the quick brown fox jumps over the lazy dog and calls +1 (389) 555-5010 at noon"
     rows = [(1, text, "en", "s", 80), (2, text, None, None, None), (3, None, "en", "s", 0), (3, "", None, "s", 0),

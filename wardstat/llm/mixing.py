@@ -6,8 +6,8 @@ expected from each cell until every dimension's shares meet their targets,
 never expecting more than a cell holds.  A document then stays with its cell's
 probability, decided by a hash of its key.
 
-Only cells travel to the driver, and their number is bounded: a dimension
-keeps its VALUES values with the most tokens and pools all others in one.
+Every value of a dimension has a target of its own.  Up to LOCAL_CELLS cells
+are raked on the driver, more of them by the same steps as Spark aggregations.
 """
 
 from __future__ import annotations
@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardstat.llm.words import mix, word_hashes
-from wardstat.operators.materialize import materialize
+from wardstat.operators.materialize import materialize, write_stage
 
-VALUES = 100
-OTHER = "(other)"
+LOCAL_CELLS = 500_000
+#: Raking ends when no probability moves by more than this in a pass, or after so many passes.
+STILL, PASSES = 1e-9, 1000
 #: Targets are the corpus's own shares to this power, scaled to add up to 1.
 POWER = 0.7
 #: The part of all tokens that the mix keeps.
@@ -40,16 +41,37 @@ def rake(tokens: np.ndarray, cells: list[np.ndarray], targets: list[np.ndarray],
     the probability of its full neighbours' last correction."""
     kept = np.full(len(tokens), share)
     wanted = share * tokens.sum()
-    for _ in range(1000):
+    for _ in range(PASSES):
         before = kept.copy()
         for values, target in zip(cells, targets, strict=True):
             now = np.bincount(values, tokens * kept, len(target))
             kept = np.minimum(1.0, kept * (wanted * target / np.where(now > 0, now, 1.0))[values])
-        if np.abs(kept - before).max(initial=0) < 1e-9:
+        if np.abs(kept - before).max(initial=0) < STILL:
             break
     return kept
 
 
+def rake_table(cells: DataFrame, targets: dict[str, DataFrame], share: float) -> DataFrame:
+    """``rake`` for a table of cells (dimensions, tokens) of any size.
+
+    ``targets`` has for each dimension a table of its values and their ``_target``."""
+    wanted = share * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    state, discard = write_stage(cells.withColumn("_kept", F.lit(float(share))), "raking")
+    for _ in range(PASSES):
+        state = state.withColumn("_before", F.col("_kept"))
+        for name, target in targets.items():
+            now = F.sum(F.col("tokens") * F.col("_kept"))
+            factors = state.groupBy(name).agg(F.when(now > 0, now).otherwise(1.0).alias("_now")).join(target, name) \
+                .select(name, (wanted * F.col("_target") / F.col("_now")).alias("_factor"))
+            raked = state.join(factors, name) \
+                .withColumn("_kept", F.least(F.lit(1.0), F.col("_kept") * F.col("_factor"))).drop("_factor")
+            last, (state, discard) = discard, write_stage(raked, "raking")
+            last()
+        if (state.agg(F.max(F.abs(F.col("_kept") - F.col("_before")))).first()[0] or 0) < STILL:
+            break
+    return state.select(*targets, F.col("_kept").alias("probability"))
+
+
 def tempered(tokens: np.ndarray, power: float = POWER) -> np.ndarray:
     """Shares of the given token counts, evened out by a power below 1."""
     scaled = np.asarray(tokens, float) ** power
@@ -114,26 +136,35 @@ def calibrate(df: DataFrame, dimensions: list[str], tokens: str = "n_tokens", sh
     """The probability of each cell: a small table of (dimensions, probability).
 
     ``targets`` gives shares by dimension and value; a dimension without any
-    gets its own shares, evened out.  Null values count as one value named ''.
-    Values beyond the largest VALUES are pooled under OTHER."""
+    gets its own shares, evened out.  Null values count as one value named ''."""
     cells = materialize(df.groupBy(*(F.coalesce(F.col(x).cast("string"), F.lit("")).alias(x) for x in dimensions))
                         .agg(F.sum(tokens).alias("tokens")), "cells")
+    if cells.count() > LOCAL_CELLS:
+        return rake_table(cells, {x: _target_table(cells, x, (targets or {}).get(x)) for x in dimensions}, share)
+    found = cells.toArrow().sort_by([(x, "ascending") for x in dimensions])
+    sizes, numbers, wanted = found["tokens"].to_numpy().astype(float), [], []
     for name in dimensions:
-        top = [row[name] for row in cells.groupBy(name).agg(F.sum("tokens").alias("tokens"))
-               .orderBy(F.desc("tokens"), name).limit(VALUES).collect()]
-        cells = cells.withColumn(name, F.when(F.col(name).isin(top), F.col(name)).otherwise(OTHER))
-    found = cells.groupBy(*dimensions).agg(F.sum("tokens").alias("tokens")).orderBy(*dimensions).toPandas()
-    sizes, numbers, wanted = found["tokens"].to_numpy(float), [], []
-    for name in dimensions:
-        values, number = np.unique(found[name].to_numpy(str), return_inverse=True)
+        values, number = np.unique(found[name].to_numpy().astype(str), return_inverse=True)
         given = (targets or {}).get(name)
         own = tempered(np.bincount(number, sizes, len(values)))
         numbers.append(number)
         wanted.append(np.array([given.get(x, 0.0) for x in values]) if given else own)
-    found["probability"] = rake(sizes, numbers, wanted, share)
-    schema = ", ".join([*(f"{x} string" for x in dimensions), "probability double"])
-    return df.sparkSession.createDataFrame(
-        found[[*dimensions, "probability"]].itertuples(index=False, name=None), schema)
+    raked = found.select(dimensions).append_column("probability", pa.array(rake(sizes, numbers, wanted, share)))
+    schema = ", ".join([*(f"`{x}` string" for x in dimensions), "probability double"])
+    return materialize(df.sparkSession.createDataFrame(raked, schema), "probabilities")
+
+
+def _target_table(cells: DataFrame, name: str, given: dict[str, float] | None) -> DataFrame:
+    """The target share of each value of a dimension: the given one, or its own, evened out."""
+    sizes = cells.groupBy(name).agg(F.pow(F.sum("tokens").cast("double"), F.lit(POWER)).alias("_target"))
+    if given:
+        shares = cells.sparkSession.createDataFrame([(x, float(y)) for x, y in given.items()],
+                                                    f"`{name}` string, _target double")
+        sizes = sizes.select(name).join(shares, name, "left").fillna(0.0, ["_target"])
+    else:
+        total = sizes.agg(F.sum("_target")).first()[0] or 1.0
+        sizes = sizes.withColumn("_target", F.col("_target") / total)
+    return materialize(sizes, "targets")
 
 
 def sample_mix(df: DataFrame, probabilities: DataFrame, key: str = "doc_id", into: str = "kept") -> DataFrame:
@@ -142,14 +173,11 @@ def sample_mix(df: DataFrame, probabilities: DataFrame, key: str = "doc_id", int
     The draw depends on ``key`` alone, so repeated rows share their fate.
     Columns of these names are replaced."""
     dimensions = [x for x in probabilities.columns if x != "probability"]
-    own, cell = df.drop("probability", into), probabilities
-    for name in dimensions:
-        values = [row[0] for row in probabilities.select(name).distinct().collect()]
-        value = F.coalesce(F.col(name).cast("string"), F.lit(""))
-        own = own.withColumn(f"_cell_{name}", F.when(value.isin(values), value).otherwise(OTHER))
-        cell = cell.withColumnRenamed(name, f"_cell_{name}")
+    own = df.drop("probability", into) \
+        .withColumns({f"_cell_{x}": F.coalesce(F.col(x).cast("string"), F.lit("")) for x in dimensions})
+    cell = probabilities.withColumnsRenamed({x: f"_cell_{x}" for x in dimensions})
     place = F.pmod(F.xxhash64(key, F.lit("mix")), F.lit(1 << 30)) / float(1 << 30)
-    return own.join(F.broadcast(cell), [f"_cell_{x}" for x in dimensions], "left") \
+    return own.join(cell, [f"_cell_{x}" for x in dimensions], "left") \
         .drop(*(f"_cell_{x}" for x in dimensions)) \
         .withColumn(into, place < F.col("probability"))
 

@@ -10,6 +10,7 @@ process deletes the stage when it ends.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -17,9 +18,16 @@ from wardstat.session import checkpoint_dir
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    return write_stage(df, name)[0]
+
+
+def write_stage(df: DataFrame, name: str) -> tuple[DataFrame, Callable[[], object]]:
+    """The written stage, and a function that deletes it early, for loops that
+    replace their state in each pass."""
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/materialized/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    return spark.read.schema(df.schema).parquet(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path), lambda: files.delete(folder, True)
