@@ -79,6 +79,18 @@ def test_checksums_context_and_masks():
     assert personal.masked(text, personal.spans(text)).endswith("mail [EMAIL]")
 
 
+@pytest.mark.parametrize(("text", "left"), [
+    ("DE89370400440532013000 BIC COBADEFFXXX", "[IBAN] BIC COBADEFFXXX"),
+    ("DE89 3704 0044 0532 0130 00 EUR 2024", "[IBAN] EUR 2024"),
+    ("AB12 3456 GB82 WEST 1234 5698 7654 32 NL91ABNA0417164300 X", "AB12 3456 [IBAN] [IBAN] X"),
+    ("XX57 1234 5678 9012 345 EUR", "[IBAN] EUR"), ("DE89370400440532013000X", "DE89370400440532013000X"),
+])
+def test_words_behind_an_iban_are_not_its_part(text, left):
+    """Account numbers made up for the test, or from the standard's examples."""
+    ibans = [x for x in personal.spans(text) if x["kind"] == "iban"]
+    assert personal.masked(text, ibans) == left
+
+
 def test_long_texts_give_the_tokens_of_whole_texts():
     encoding: tiktoken.Encoding = tokens._encoding(tokens.read_ranks(tokens.default_ranks()))
     for text in drawn(["a", " ", "  ", "\n", "'s", "1", "é", "!", "　", "\t"], 2000):

@@ -36,7 +36,15 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _DOTTED = re.compile(r"[0-9]++(?:\.[0-9]++)*+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?= ?[A-Z0-9])")
+#: The characters of an IBAN by country.
+_IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+#: What follows the first four characters, by the IBAN's length from the longest.
+_IBAN_RESTS = {length: re.compile(rf"(?: ?[A-Z0-9]){{{length - 4}}}(?![A-Za-z0-9])") for length in range(34, 14, -1)}
 _SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
@@ -78,6 +86,20 @@ def _addresses(text: str) -> Iterator[tuple[int, int]]:
                 start = end + 1
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """The country gives the length, so words behind an IBAN don't count as its
+    part; for an unlisted country every end of a word is tried."""
+    free = 0
+    for head in _IBAN.finditer(text):
+        length = _IBAN_LENGTHS.get(head[0][:2])
+        for rest in [_IBAN_RESTS[length]] if length else _IBAN_RESTS.values():
+            found = head.start() >= free and rest.match(text, head.end())
+            if found and mod97((head[0] + found[0]).replace(" ", "")):
+                free = found.end()
+                yield head.start(), free
+                break
+
+
 def _matches(pattern: re.Pattern, confirmed: Callable[[str], bool]) -> Callable[[str], Iterator[tuple[int, int]]]:
     return lambda text: (found.span() for found in pattern.finditer(text) if confirmed(found[0]))
 
@@ -92,7 +114,7 @@ _FINDERS = {
     "ip": _addresses,
     "card": _matches(_CARD, _card),
     "phone": _matches(_PHONE, lambda value: 8 <= len(_NOT_DIGIT.sub("", value)) <= 15),
-    "iban": _matches(_IBAN, lambda value: mod97(value.replace(" ", ""))),
+    "iban": _ibans,
     "ssn": _matches(_SSN, lambda value: True),
 }
 _ANY_DIGIT = re.compile(r"[0-9]")
