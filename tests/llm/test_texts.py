@@ -55,6 +55,48 @@ def test_names_pass_their_keyword(label, name):
     assert label in {x["label"] for x in licenses.detections(f"This is {name}, they say.")[1]}
 
 
+@pytest.mark.parametrize(("text", "label"), [
+    ("GNU GPL v3", "gpl-3.0"), ("GPL-3.0", "gpl-3.0"), ("GPLv2+", "gpl-2.0"), ("LGPL", "lgpl"), ("LGPL-2.1", "lgpl-2.1"),
+    ("AGPL-3.0", "agpl-3.0"), ("MPL 2.0", "mpl-2.0"), ("licensed under Apache 2.0", "apache-2.0"),
+    ("BSD 0-Clause License", "0bsd"), ("BSD-3-Clause", "bsd-3-clause"), ("released under MIT", "mit"),
+    ("MIT Licence", "mit"), ("CC BY-SA", "cc-by-sa"), ("http://www.apache.org/licenses/LICENSE-2.0", "apache-2.0"),
+    ("the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1", "lgpl-2.1"),
+    ("under the terms of version 2 of the GNU General Public License", "gpl-2.0"),
+])
+def test_usual_spellings_have_one_label(text, label):
+    assert {x["label"] for x in licenses.detections(f"Code, {text}.")[1] if x["kind"] != "phrase"} == {label}
+
+
+def spelled(parts, draw: random.Random) -> str:
+    """A random text that a parsed regular expression matches."""
+    out = ""
+    for kind, value in parts:
+        match str(kind):
+            case "LITERAL":
+                out += chr(value)
+            case "IN":
+                out += "1" if str(value[0][0]) == "CATEGORY" else chr(draw.choice(value)[1])
+            case "BRANCH":
+                out += spelled(draw.choice(value[1]), draw)
+            case "SUBPATTERN":
+                out += spelled(value[3], draw)
+            case "MAX_REPEAT" | "MIN_REPEAT":
+                out += "".join(spelled(value[2], draw) for _ in range(draw.randint(value[0], min(value[1], 1))))
+            case "ANY":
+                out += " "
+    return out
+
+
+def test_every_spelling_of_a_rule_holds_its_keyword():
+    draw = random.Random(4)
+    for rule in licenses.RULES:
+        for _ in range(40):
+            text = spelled(re._parser.parse(rule.pattern.pattern.decode()), draw)
+            assert rule.pattern.fullmatch(text.encode()), (rule, text)
+            assert rule.keyword.decode() in text.split(), (rule, text)
+        assert max(x["score"] for x in licenses.detections(text)[1]) >= licenses.KINDS[rule.kind], (rule, text)
+
+
 def test_personal_data_equals_plain_patterns():
     patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
                 "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+",

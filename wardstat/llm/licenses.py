@@ -28,7 +28,7 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 #: Licences: label, a word that each spelling of the name holds, and the name's regular expression.
 _VERSION = r"(?:version |ver |v ?)?"
 LICENSES = [
-    ("0bsd", "0bsd", r"0bsd|bsd 0 clause license"),
+    ("0bsd", "0bsd", r"0bsd(?: license)?"),
     ("afl-3.0", "academic", rf"academic free license {_VERSION}3(?: 0)?"),
     ("agpl-3.0", "affero", rf"(?:gnu )?affero general public license {_VERSION}3(?: 0)?"),
     ("agpl", "affero", r"(?:gnu )?affero general public license"),
@@ -108,18 +108,161 @@ LICENSES = [
     ("zpl-2.1", "zope", rf"zope public license(?: {_VERSION}2 1)?"),
 ]
 
-#: Sentences of licence texts that state no name.
+#: Short names and other usual spellings, in the same form.
+SHORT_NAMES = [
+    ("0bsd", "bsd", r"(?:bsd 0 clause|0 clause bsd|zero clause bsd)(?: license)?"),
+    ("afl-3.0", "afl", rf"afl {_VERSION}3 0"),
+    ("agpl", "agpl", r"(?:gnu )?agpl"),
+    ("agpl", "affero", r"(?:gnu )?affero gpl"),
+    ("agpl-3.0", "agpl", rf"(?:gnu )?agpl {_VERSION}3(?: 0)?"),
+    ("agpl-3.0", "agplv3", r"(?:gnu )?agplv3(?: 0)?"),
+    ("agpl-3.0", "agpl3", r"(?:gnu )?agpl3"),
+    ("agpl-3.0", "affero", rf"(?:gnu )?affero gpl {_VERSION}3(?: 0)?"),
+    ("agpl-3.0", "affero", r"version 3(?: 0)? of the (?:gnu )?affero general public license"),
+    ("apache-1.1", "apache", rf"apache {_VERSION}1 1"),
+    ("apache-2.0", "apache", rf"apache (?:{_VERSION}2 0|(?:version |ver |v ?)2(?! \d))(?: license)?"),
+    ("apache-2.0", "apache", r"version 2(?: 0)? of the apache license"),
+    ("apache-2.0", "apache2", r"apache2(?: 0)? license"),
+    ("apache-2.0", "apachev2", r"apachev2(?: 0)?(?: license)?"),
+    ("apache-2.0", "asl", rf"asl {_VERSION}2 0"),
+    ("artistic-2.0", "artistic", rf"artistic {_VERSION}2 0"),
+    ("artistic", "artistic", r"(?:perl )?artistic license"),
+    ("bsd-2-clause", "bsd", r"bsd 2 clause|2 clause bsd|two clause bsd|simplified bsd|freebsd style bsd|bsd 2"),
+    ("bsd-2-clause", "freebsd", r"freebsd license"),
+    ("bsd-3-clause", "bsd", r"bsd 3 clause|3 clause bsd|three clause bsd|new bsd|modified bsd|revised bsd|bsd 3"),
+    ("bsd-4-clause", "bsd", r"bsd 4 clause|4 clause bsd|four clause bsd|original bsd"),
+    ("bsd", "bsd", r"bsd licensed|bsd type license|berkeley bsd license"),
+    ("bsl-1.0", "bsl", rf"bsl {_VERSION}1 0"),
+    ("bsl-1.0", "boost", r"boost license(?: 1 0)?"),
+    ("busl-1.1", "busl", rf"busl(?: {_VERSION}1 1)?"),
+    ("busl-1.1", "bsl", rf"bsl {_VERSION}1 1"),
+    ("cc0-1.0", "creative", r"creative commons (?:zero|public domain dedication)"),
+    ("cc-by", "cc", r"cc by"),
+    ("cc-by-nc", "cc", r"cc by nc"),
+    ("cc-by-nc-nd", "cc", r"cc by nc nd"),
+    ("cc-by-nc-sa", "cc", r"cc by nc sa"),
+    ("cc-by-nc-sa", "creative", r"creative commons attribution non ?commercial share ?alike(?: \d 0)?"),
+    ("cc-by-nc-nd", "creative", r"creative commons attribution non ?commercial no ?deriv(?:ative)?s(?: \d 0)?"),
+    ("cc-by-nd", "cc", r"cc by nd"),
+    ("cc-by-sa", "cc", r"cc by sa"),
+    ("cddl-1.1", "cddl", rf"cddl {_VERSION}1 1"),
+    ("cpl-1.0", "cpl", rf"cpl {_VERSION}1 0"),
+    ("ecl-2.0", "ecl", rf"ecl {_VERSION}2 0"),
+    ("elastic-2.0", "elv2", r"elv2"),
+    ("epl-1.0", "epl", rf"epl {_VERSION}1 0"),
+    ("epl-2.0", "epl", rf"epl (?:{_VERSION}2 0|v ?2)"),
+    ("epl", "eclipse", r"eclipse public license"),
+    ("eupl-1.1", "eupl", rf"eupl {_VERSION}1 1"),
+    ("eupl-1.2", "eupl", rf"eupl {_VERSION}1 2"),
+    ("eupl", "eupl", r"eupl"),
+    ("gfdl", "gfdl", r"(?:gnu )?gfdl(?: 1 \d)?"),
+    ("gfdl", "fdl", rf"gnu fdl(?: {_VERSION}1 \d)?"),
+    ("gpl", "gpl", r"(?:gnu )?gpl"),
+    ("gpl-1.0", "gpl", rf"(?:gnu )?gpl {_VERSION}1(?: 0)?"),
+    ("gpl-2.0", "gpl", rf"(?:gnu )?gpl {_VERSION}2(?: 0)?"),
+    ("gpl-3.0", "gpl", rf"(?:gnu )?gpl {_VERSION}3(?: 0)?"),
+    ("gpl-2.0", "gpl2", r"(?:gnu )?gpl2"),
+    ("gpl-3.0", "gpl3", r"(?:gnu )?gpl3"),
+    ("gpl-2.0", "general", rf"(?:gnu )?general public license gpl {_VERSION}2(?: 0)?"),
+    ("gpl-3.0", "general", rf"(?:gnu )?general public license gpl {_VERSION}3(?: 0)?"),
+    ("gpl-2.0", "general", r"version 2(?: 0)? of the (?:gnu )?general public license"),
+    ("gpl-3.0", "general", r"version 3(?: 0)? of the (?:gnu )?general public license"),
+    ("isc", "isc", r"isc licensed|isc style license"),
+    ("lgpl", "lgpl", r"(?:gnu )?lgpl"),
+    ("lgpl", "lesser", r"(?:gnu )?lesser gpl"),
+    ("lgpl-2.0", "lgpl", rf"(?:gnu )?lgpl {_VERSION}2(?: 0)?"),
+    ("lgpl-2.1", "lgpl", rf"(?:gnu )?lgpl {_VERSION}2 1"),
+    ("lgpl-3.0", "lgpl", rf"(?:gnu )?lgpl {_VERSION}3(?: 0)?"),
+    ("lgpl-2.0", "lgplv2", r"(?:gnu )?lgplv2(?: 0)?"),
+    ("lgpl-2.1", "lgplv2", r"(?:gnu )?lgplv2 1"),
+    ("lgpl-3.0", "lgplv3", r"(?:gnu )?lgplv3(?: 0)?"),
+    ("lgpl-3.0", "lgpl3", r"(?:gnu )?lgpl3"),
+    ("lgpl-2.1", "lesser", r"version 2 1 of the (?:gnu )?lesser general public license"),
+    ("lgpl-3.0", "lesser", r"version 3(?: 0)? of the (?:gnu )?lesser general public license"),
+    ("lppl-1.3c", "lppl", rf"lppl(?: {_VERSION}1 3c?)?"),
+    ("mit", "mit", r"mit licensed|mit style license|mit expat(?: license)?"),
+    ("mit", "expat", r"expat license"),
+    ("mit-0", "mit", r"mit 0"),
+    ("mpl-1.1", "mpl", rf"mpl {_VERSION}1 1"),
+    ("mpl-2.0", "mpl", rf"mpl (?:{_VERSION}2 0|v ?2)"),
+    ("mpl-2.0", "mplv2", r"mplv2(?: 0)?"),
+    ("mpl-2.0", "mpl2", r"mpl2"),
+    ("mpl", "mozilla", r"mozilla public license"),
+    ("ms-pl", "ms", r"ms pl"),
+    ("ms-rl", "ms", r"ms rl"),
+    ("mulanpsl-2.0", "mulan", rf"mulan psl {_VERSION}2(?: 0)?"),
+    ("ncsa", "ncsa", r"ncsa (?:open source )?license"),
+    ("odbl-1.0", "odbl", rf"odbl(?: {_VERSION}1 0)?"),
+    ("ofl-1.1", "ofl", rf"(?:sil )?ofl(?: {_VERSION}1 1)?"),
+    ("ofl-1.1", "font", rf"open font license(?: {_VERSION}1 1)?"),
+    ("osl-3.0", "osl", rf"osl {_VERSION}3 0"),
+    ("psf-2.0", "psf", r"psf license(?: 2 0)?|psf 2 0"),
+    ("psf-2.0", "python", r"python license"),
+    ("sspl-1.0", "sspl", rf"sspl(?: {_VERSION}1(?: 0)?)?"),
+    ("upl-1.0", "upl", rf"upl {_VERSION}1 0"),
+    ("w3c", "w3c", r"w3c license"),
+    ("zpl-2.1", "zpl", rf"zpl {_VERSION}2 1"),
+]
+
+#: Names that mean a licence only where something is licensed under them.
+GRANTED = {"apache": "apache", "apache2": "apache-2.0", "boost": "bsl-1.0", "bsd": "bsd", "isc": "isc", "mit": "mit",
+           "x11": "x11", "zlib": "zlib"}
+
+#: Sentences of licence texts and of the notices that point to them.
+_FSF = "as published by the free software foundation (?:either )?"
 SENTENCES = [
+    ("agpl", "affero", r"(?:received a copy of|see) the gnu affero general public license"),
+    ("agpl-3.0", "affero", rf"gnu affero general public license {_FSF}version 3"),
+    ("apache-1.1", "apache", r"this product includes software developed by the apache software foundation"),
     ("apache-2.0", "governing", r"see the license for the specific language governing permissions and limitations"),
+    ("apache-2.0", "compliance", r"you may not use this file except in compliance with the license"),
+    ("apache-2.0", "apache", r"apache org licenses license 2 0"),
+    ("beerware", "stuff", r"you can do whatever you want with this stuff"),
     ("bsd", "redistributions", r"redistributions of source code must retain the above copyright notice"),
+    ("bsd", "redistributions", r"redistributions in binary form must reproduce the above copyright notice"),
+    ("bsd", "redistribution", r"redistribution and use in source and binary forms with or without modification"),
+    ("bsd", "bsd", r"governed by a bsd style license"),
     ("bsd-3-clause", "endorse", r"may be used to endorse or promote products derived from this software"),
+    ("bsd-4-clause", "advertising", r"all advertising materials mentioning features or use of this software"),
+    ("bsl-1.0", "organization", r"free of charge to any person or organization obtaining a copy of the software"),
+    ("bsl-1.0", "boost", r"boost org license 1 0 txt"),
+    ("cc0-1.0", "waived", r"waived all copyright and related or neighboring rights"),
+    ("cc0-1.0", "creativecommons", r"creativecommons org publicdomain zero 1 0"),
+    ("cc-by", "creativecommons", r"creativecommons org licenses by \d \d"),
+    ("cc-by-nc", "creativecommons", r"creativecommons org licenses by nc \d \d"),
+    ("cc-by-nc-nd", "creativecommons", r"creativecommons org licenses by nc nd \d \d"),
+    ("cc-by-nc-sa", "creativecommons", r"creativecommons org licenses by nc sa \d \d"),
+    ("cc-by-nd", "creativecommons", r"creativecommons org licenses by nd \d \d"),
+    ("cc-by-sa", "creativecommons", r"creativecommons org licenses by sa \d \d"),
+    ("gfdl", "documentation", r"modify this document under the terms of the gnu free documentation license"),
     ("gpl", "redistribute", r"free software you can redistribute it and or modify it"),
+    ("gpl", "gnu", r"(?:received a copy of|see) the gnu general public license"),
+    ("gpl-2.0", "gnu", rf"gnu general public license {_FSF}version 2"),
+    ("gpl-3.0", "gnu", rf"gnu general public license {_FSF}version 3"),
+    ("hpnd", "documentation", r"copy modify and distribute this software and its documentation for any purpose"),
     ("isc", "fee", r"permission to use copy modify and or distribute this software for any purpose .{0,20}?fee"),
-    ("mit", "deal", r"permission is hereby granted free of charge to any person obtaining a copy .{0,80}? to deal"),
+    ("isc", "disclaims", r"the author disclaims all warranties with regard to this software"),
+    ("json", "evil", r"the software shall be used for good not evil"),
+    ("lgpl", "lesser", r"(?:received a copy of|see) the gnu lesser general public license"),
+    ("lgpl-2.0", "library", rf"gnu library general public license {_FSF}version 2"),
+    ("lgpl-2.1", "lesser", rf"gnu lesser general public license {_FSF}version 2 1"),
+    ("lgpl-3.0", "lesser", rf"gnu lesser general public license {_FSF}version 3"),
+    ("mit", "deal", r"permission is hereby granted free of charge to any person obtaining a copy(?: .{0,80}?)? to deal"),
+    ("mit", "sublicense", r"use copy modify merge publish distribute sublicense and or sell copies of the software"),
+    ("mit", "portions", r"this permission notice shall be included in all copies or substantial portions"),
+    ("mpl-1.1", "mozilla", r"contents of this file are subject to the mozilla public license version 1 1"),
     ("mpl-2.0", "mozilla", r"subject to the terms of the mozilla public license"),
+    ("mpl-2.0", "mpl", r"if a copy of the mpl was not distributed with this file"),
+    ("ms-pl", "accept", r"if you do not accept the license do not use the software"),
+    ("openssl", "openssl", r"software developed by the openssl project for use in the openssl toolkit"),
+    ("perl", "perl", r"under the same terms as (?:the )?perl(?: 5)?(?: programming language system)? itself"),
     ("proprietary", "reserved", r"all rights reserved"),
     ("public-domain", "domain", r"(?:released|dedicated|placed) (?:in|in to|into|to) the public domain"),
     ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("unlicense", "compile", r"free to copy modify publish use compile sell or distribute this software"),
+    ("wtfpl", "fuck", r"do what the fuck you want to"),
+    ("zlib", "misrepresented", r"the origin of this software must not be misrepresented"),
+    ("zlib", "altered", r"altered source versions must be plainly marked as such"),
 ]
 
 #: Kinds of rules by falling priority, with the score of their detections.
@@ -140,13 +283,18 @@ def _rule(kind: str, label: str, keyword: str, pattern: str) -> Rule:
 
 
 def build_rules() -> list[Rule]:
-    """All rules: an identifier tag, a grant and the bare name for each licence,
-    the sentences, and the phrases."""
+    """All rules: an identifier tag for each licence, a grant and the bare name
+    for each of its names, the sentences, and the phrases."""
+    names = [(label, keyword, re.sub(r"\blicense\b", "licen[cs]e", name))
+             for label, keyword, name in LICENSES + SHORT_NAMES]
     rules = []
-    for label, keyword, name in LICENSES:
+    for label in dict.fromkeys(label for label, _, _ in names):
         words = " ".join(re.findall(r"[a-z0-9]+", label))
-        rules += [_rule("tag", label, "spdx", rf"spdx license identifier {words}(?: only| or later)?"),
-                  _rule("grant", label, keyword, f"{_GRANT}(?:{name})"), _rule("name", label, keyword, name)]
+        rules.append(_rule("tag", label, "spdx", rf"spdx license identifier {words}(?: only| or later)?"))
+    for label, keyword, name in names:
+        rules += [_rule("grant", label, keyword, f"{_GRANT}(?:{name})"), _rule("name", label, keyword, name)]
+    under = _GRANT.replace("(?:under|by)", "under")
+    rules += [_rule("grant", label, name, under + name) for name, label in GRANTED.items()]
     rules += [_rule("sentence", *sentence) for sentence in SENTENCES]
     return rules + [_rule("phrase", label, phrase.split()[0], phrase) for phrase, label in PHRASES.items()]
 
