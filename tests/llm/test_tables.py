@@ -8,6 +8,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -174,6 +175,19 @@ def test_every_value_has_its_own_target(spark, monkeypatch):
         assert {(x["lang"], round(x["probability"], 6)) for x in found} == {("x", 0.75), ("y", 0.375)}
 
 
+def test_topic_centres_are_the_means_of_all_rows(spark):
+    draw = random.Random(6)
+    texts = [" ".join(f"w{draw.randrange(40) + 25 * (i % 8)}" for _ in range(30)) for i in range(600)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    centres = mixing.fit_topics(frame, sample=60)
+    points = mixing.word_features(pa.array(texts))[0]
+    nearest = (points @ centres.T).argmax(axis=1)
+    assert len(set(nearest)) > 4
+    for topic in set(nearest):
+        mean = points[nearest == topic].mean(axis=0)
+        assert centres[topic] / mixing.LENGTH == pytest.approx(mean / np.linalg.norm(mean), abs=1e-3)
+
+
 def test_pipeline_stages_accept_odd_tables(spark):
     text = "the quick brown fox jumps over the lazy dog and calls +1 (389) 555-5010 at noon"
     rows = [(1, text, "en", "s", 80), (2, text, None, None, None), (3, None, "en", "s", 0), (3, "", None, "s", 0),

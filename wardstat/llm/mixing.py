@@ -29,7 +29,10 @@ STILL, PASSES = 1e-9, 1000
 POWER = 0.7
 #: The part of all tokens that the mix keeps.
 SHARE = 0.6
-TOPICS, FEATURES, TOPIC_SAMPLE = 8, 512, 4000
+TOPICS, FEATURES, TOPIC_SAMPLE, TOPIC_PASSES = 8, 512, 4000, 100
+#: The length of feature vectors and centres, whose components are whole: an inner
+#: product stays below 2^24, so 32-bit floats hold it exactly in any order of adding.
+LENGTH = 4000
 
 
 def rake(tokens: np.ndarray, cells: list[np.ndarray], targets: list[np.ndarray], share: float) -> np.ndarray:
@@ -79,38 +82,73 @@ def tempered(tokens: np.ndarray, power: float = POWER) -> np.ndarray:
 
 
 def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Per text the unit-length vector of its hashed words' damped counts, and the number of words."""
+    """Per text the vector of its hashed words' damped counts, and the number of words."""
     words, bounds = word_hashes(texts)
     counts = np.zeros((len(texts), FEATURES), np.float32)
     for row, (low, high) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
         counts[row] = np.bincount((mix(words[low:high]) % np.uint64(FEATURES)).astype(np.int64), minlength=FEATURES)
-    damped = np.log1p(counts)
-    return damped / np.maximum(np.linalg.norm(damped, axis=1, keepdims=True), 1e-9), np.diff(bounds)
+    return _scaled(np.log1p(counts)), np.diff(bounds)
+
+
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    norms = np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    return np.rint(vectors * (LENGTH / norms)).astype(np.float32)
+
+
+def _topic_sums(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Per centre the sum of the points nearest to it."""
+    nearest = (points @ centres.T).argmax(axis=1)
+    return (nearest == np.arange(len(centres))[:, None]).astype(np.float64) @ points.astype(np.float64)
+
+
+def _moved(centres: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """Centres in the direction of their sums; one without points stays."""
+    return np.where(sums.any(axis=1, keepdims=True), _scaled(sums), centres)
 
 
 def fit_topics(df: DataFrame, text: str = "text", key: str = "doc_id", sample: int = TOPIC_SAMPLE) -> np.ndarray:
-    """Topic centres by spherical k-means over about ``sample`` rows, chosen by a hash of ``key``."""
-    rows = max(1, df.count())
-    place = F.pmod(F.xxhash64(key, F.lit("topics")), F.lit(1 << 30)) / float(1 << 30)
+    """Topic centres by spherical k-means over all rows.
 
+    The first centres come from about ``sample`` rows, chosen by a hash of
+    ``key``; then every pass sums up all rows, until no centre moves."""
     def features(batches):
         for batch in batches:
-            found = word_features(batch["text"])[0]
-            yield pa.RecordBatch.from_arrays(
-                [batch["key"], pa.array([row.astype(np.float16).tobytes() for row in found])], ["key", "features"])
-
-    chosen = df.filter(place < sample / rows).select(F.xxhash64(key).alias("key"), F.col(text).alias("text"))
-    found = chosen.mapInArrow(features, "key long, features binary").toArrow().sort_by([("key", "ascending"),
-                                                                                          ("features", "ascending")])
-    points = np.frombuffer(b"".join(found["features"].to_pylist()), np.float16).reshape(-1, FEATURES).astype(np.float32)
-    if not len(points):
+            found = word_features(batch["text"])[0].astype(np.int16)
+            yield pa.RecordBatch.from_arrays([batch["place"], pa.array([row.tobytes() for row in found], pa.binary())],
+                                             ["place", "features"])
+
+    def vectors(column) -> np.ndarray:
+        return np.frombuffer(b"".join(column.to_pylist()), np.int16).reshape(-1, FEATURES).astype(np.float32)
+
+    place = F.pmod(F.xxhash64(key, F.lit("topics")), F.lit(1 << 30)) / float(1 << 30)
+    points = materialize(df.select(place.alias("place"), F.col(text).alias("text"))
+                         .mapInArrow(features, "place double, features binary"), "features")
+    first = points.filter(F.col("place") < sample / max(1, points.count())).toArrow()
+    seeds = vectors(first.sort_by([("place", "ascending"), ("features", "ascending")])["features"])
+    seeds = seeds[seeds.any(axis=1)]
+    if not len(seeds):
         return np.zeros((1, FEATURES), np.float32)
-    centres = points[:: math.ceil(len(points) / TOPICS)].copy()
-    for _ in range(25):
-        nearest = (points @ centres.T).argmax(axis=1)
-        for topic in np.unique(nearest):
-            centres[topic] = points[nearest == topic].mean(axis=0)
-        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
+    centres = seeds[:: math.ceil(len(seeds) / TOPICS)].copy()
+    for _ in range(TOPIC_PASSES):
+        before, centres = centres, _moved(centres, _topic_sums(seeds, centres))
+        if np.array_equal(before, centres):
+            break
+
+    def sums(batches):
+        total = np.zeros(centres.shape)
+        for batch in batches:
+            total += _topic_sums(vectors(batch["features"]), centres)
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total.flat[at].astype(np.int64))], ["at", "total"])
+
+    for _ in range(TOPIC_PASSES):
+        found = points.select("features").mapInArrow(sums, "at long, total long") \
+            .groupBy("at").agg(F.sum("total").alias("total")).toArrow()
+        total = np.zeros(centres.shape)
+        total.flat[found["at"].to_numpy()] = found["total"].to_numpy()
+        before, centres = centres, _moved(centres, total)
+        if np.array_equal(before, centres):
+            break
     return centres
 
 
