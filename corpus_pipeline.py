@@ -30,8 +30,12 @@ LEAST_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents whose language can be told; a missing ``lang`` is filled in.
 
-    Those without letters or of no certain language go."""
-    found = identify(docs, train(docs), into="_language")
+    Those without letters or of no certain language go.  Without any labelled
+    document no language can be told, and all that have letters stay."""
+    model = train(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = identify(docs, model, into="_language")
     known = found.filter((F.col("_language.lang") != UNKNOWN) & (F.col("_language.score") >= LEAST_SCORE))
     return known.withColumn("lang", F.coalesce("lang", "_language.lang")).select(docs.columns)
 

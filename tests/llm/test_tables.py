@@ -206,3 +206,9 @@ def test_pipeline_stages_accept_odd_tables(spark):
     assert masked[1]["text"].endswith("calls [PHONE] at noon") and masked[1]["n_chars"] == len(masked[1]["text"])
     assert masked[4]["text"] == "hola a todos los amigos"
     assert all(x["decodes"] for x in stages["tokens"](spark, docs, "").collect())
+
+
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "plain words", None), (2, "1 2 !", None), (3, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert [x["doc_id"] for x in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
