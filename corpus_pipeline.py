@@ -43,9 +43,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest doc_id.
 
-    Of rows that repeat a doc_id one stays; rows without a doc_id all stay."""
-    kept = group_near_duplicates(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id").dropDuplicates(["doc_id"]).select(docs.columns) \
+    Of rows that repeat both doc_id and text one stays; unlike texts with the
+    same doc_id are documents of their own.  Rows without a doc_id all stay."""
+    content = F.sha2(F.coalesce("text", F.lit("")), 256)
+    own = docs.filter(F.col("doc_id").isNotNull()).withColumn("_content", content) \
+        .dropDuplicates(["doc_id", "_content"]).withColumn("_key", F.monotonically_increasing_id())
+    own = materialize(own, "distinct-documents")
+    first = group_near_duplicates(own, "_key").join(own.select("_key", "doc_id", "_content"), "_key") \
+        .groupBy("component_id").agg(F.min(F.struct("doc_id", "_content", "_key")).alias("first"))
+    return own.join(first.select("first._key"), "_key").select(docs.columns) \
         .union(docs.filter(F.col("doc_id").isNull()))
 
 

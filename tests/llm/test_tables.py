@@ -212,3 +212,10 @@ def test_unlabelled_documents_stay(spark):
     rows = [(1, "plain words", None), (2, "1 2 !", None), (3, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert [x["doc_id"] for x in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
+
+
+def test_unlike_texts_with_one_id_both_count(spark):
+    rows = [(1, "a b c d e f g"), (2, "a b c d e f g"), (2, "h i j k l m n"), (2, "h i j k l m n"), (3, "o p q r s t u")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(tuple, kept)) == [rows[0], rows[2], rows[4]]
