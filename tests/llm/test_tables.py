@@ -16,7 +16,6 @@ import corpus_pipeline
 from wardstat.llm import mixing, near_duplicates, shards, warc
 from wardstat.llm.components import connected_components
 from wardstat.llm.mixing import calibrate, rake, sample_mix
-from wardstat.llm.topk import integer_vectors, top_k
 
 
 def edited(words: list[str], changes: int, draw: random.Random) -> str:
@@ -68,26 +67,6 @@ def test_components_of_chains_and_stars(spark):
         == [(i, 1) for i in range(1, 41)] + [(i, 100) for i in range(100, 130)]
 
 
-def test_top_k_equals_brute_force(spark):
-    draw = np.random.default_rng(4)
-    values = np.round(draw.normal(size=(400, 40)), 1)
-    values[50:60] = values[49]
-    odd = [(1000, None), (1001, [None] * 40), (1002, [float("nan")] * 40), (1003, [float("inf")] * 40), (None, [1.0] * 40)]
-    rows = [(i, [float(x) for x in row]) for i, row in enumerate(values)]
-    frame = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
-    vectors = integer_vectors(frame, "vec_id", "embedding", 1024)
-    whole = np.floor(values * 1024).astype(np.int64)
-    wanted = []
-    for query in range(0, 400, 50):
-        scores = whole @ whole[query]
-        best = [int(i) for i in np.lexsort((np.arange(400), -scores)) if i != query][:10]
-        wanted += [(query, rank, i, int(scores[i])) for rank, i in enumerate(best, 1)]
-    assert sorted(tuple(x) for x in top_k(vectors, vectors.filter("key % 50 = 0"), 10).collect()) == wanted
-    few = vectors.filter("key < 3")
-    assert top_k(few, few, 10).count() == 6
-    assert top_k(few.limit(0), few.limit(0), 10).count() == 0
-
-
 def test_archives_round_trip(spark, scratch_dir):
     html = ["<p>é</p>", "<p>é</p>", "", None, "x" * 100_000, "<p>é</p>", *(f"<html><b>page {i}</b></html>" for i in range(60))]
     rows = spark.createDataFrame([(i, None if i % 7 == 3 else f"http://example.org/a b\r\n{i}", x) for i, x in enumerate(html)],

@@ -6,14 +6,12 @@ rest can add at most the product of the remaining norms.  Candidates whose
 best case is below the k-th best worst case are dropped and the survivors
 compacted before the next dimensions are read, so the result stays exact.
 
-A stated query set meets all rows in blocks: each cell of the grid (query
-block x share of the candidate blocks) is a task's work, whose memory depends
-on the block sizes alone.
+A stated query set meets all rows in blocks, whose sizes alone decide how much
+memory a task needs.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,65 +19,49 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardstat.llm.blocks import matrix, meet, pairs, same_height, usable_vectors
 from wardstat.operators.materialize import materialize
 
-#: Rows in a candidate block, and queries in a query block, about.
-ROWS, QUERIES = 8192, 1024
 #: Dimensions that are read before candidates are compacted.
 STEP = 16
-#: Scaled components must be smaller, so that every score is an exact 64-bit integer.
-LIMIT = 1 << 24
+#: Sums of whole numbers below this are exact in 64-bit floats.
+EXACT = float(1 << 52)
+_LOW, _HIGH = -(1 << 63), (1 << 63) - 1
 
 
 def integer_vectors(df: DataFrame, key: str, vector: str, scale: int) -> DataFrame:
-    """(key, vector array<int>): each component x as floor(scale * x).
-
-    Rows take no part if the key or vector is null, or if a component is null,
-    not finite or too large for exact scores.  Of rows with the same key the
-    one with the smallest vector counts."""
-    scaled = F.transform(F.col(vector), lambda x: x.cast("double") * scale)
-    usable = F.forall(scaled, lambda x: F.coalesce(F.abs(x) < LIMIT, F.lit(False)))
-    return df.select(F.col(key).alias("key"), scaled.alias("vector"), usable.alias("usable")) \
-        .filter(F.col("usable") & F.col("key").isNotNull()) \
-        .groupBy("key").agg(F.min(F.transform("vector", lambda x: F.floor(x).cast("int"))).alias("vector"))
-
-
-def _blocks(vectors: DataFrame, count: int, name: str) -> DataFrame:
-    """``count`` rows with the keys of a block and its matrix, a row per dimension."""
-    def pack(group: pa.Table) -> pa.Table:
-        keys, lists = group["key"].combine_chunks(), group["vector"].combine_chunks()
-        sizes = np.diff(lists.offsets.to_numpy())
-        matrix = np.zeros((int(sizes.max()), len(keys)), np.int64)
-        columns = np.repeat(np.arange(len(keys)), sizes)
-        matrix[np.arange(len(columns)) - np.repeat(np.cumsum(sizes) - sizes, sizes), columns] = lists.flatten()
-        return pa.table({name: group[name][:1], f"{name}_keys": [keys.to_numpy().astype(np.int64).tobytes()],
-                         f"{name}_matrix": pa.array([matrix.astype(np.int32).tobytes()], pa.binary())})
-
-    return vectors.withColumn(name, F.pmod(F.xxhash64("key", F.lit(name)), F.lit(count))) \
-        .groupBy(name).applyInArrow(pack, f"{name} long, {name}_keys binary, {name}_matrix binary")
-
-
-def _remaining(matrix: np.ndarray) -> np.ndarray:
+    """(key, vector): each component x as floor(scale * x); see ``usable_vectors``."""
+    return usable_vectors(df, key, vector, scale=scale)
+
+
+def _remaining(columns: np.ndarray) -> np.ndarray:
     """Per step and column, the norm of the dimensions from that step on."""
-    squares = np.cumsum((matrix[::-1].astype(np.float64)) ** 2, axis=0)[::-1]
-    return np.sqrt(np.vstack([squares[::STEP], np.zeros(matrix.shape[1])]))
+    squares = np.cumsum(columns[::-1] ** 2, axis=0)[::-1]
+    return np.sqrt(np.vstack([squares[::STEP], np.zeros(columns.shape[1])]))
 
 
-def best_of_block(query: np.ndarray, query_rest: np.ndarray, matrix: np.ndarray, rest: np.ndarray,
+def best_of_block(query: np.ndarray, query_rest: np.ndarray, columns: np.ndarray, rest: np.ndarray,
                   alive: np.ndarray, k: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
-    """Columns of ``matrix`` that may be among the k best, with exact scores.
+    """Columns that may be among the k best, with exact scores.
 
     ``alive`` are the columns to look at; scores under ``floor`` never count."""
-    scores = np.zeros(len(alive), np.int64)
+    scores = np.zeros(len(alive))
     for step, start in enumerate(range(0, len(query), STEP)):
-        part = matrix[start:start + STEP]
-        scores += query[start:start + STEP] @ (part if len(alive) == matrix.shape[1] else part[:, alive])
+        part = columns[start:start + STEP]
+        scores += query[start:start + STEP] @ (part if len(alive) == columns.shape[1] else part[:, alive])
         slack = query_rest[step + 1] * rest[step + 1, alive] * (1 + 1e-9) + 1e-6
         if len(alive) > k:
             floor = max(floor, np.partition(scores - slack, -k)[-k])
         keep = scores + slack >= floor
         alive, scores = alive[keep], scores[keep]
-    return alive, scores
+    return alive, scores.astype(np.int64)
+
+
+def wide_scores(query: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Exact products of whole numbers of any size; those beyond 64 bits count as the nearest 64-bit number."""
+    whole = [[int(x) for x in column] for column in columns.T]
+    asked = [int(x) for x in query]
+    return np.array([min(max(sum(x * y for x, y in zip(asked, column, strict=True)), _LOW), _HIGH) for column in whole], np.int64)
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -88,37 +70,29 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     Both tables are (key, vector) as ``integer_vectors`` returns them; missing
     dimensions count as 0.  Queries without any candidate have no rows."""
-    n_rows, n_queries = vectors.count(), queries.count()
-    partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows, groups = math.ceil(n_rows / ROWS) or 1, math.ceil(n_queries / QUERIES) or 1
-    shares, zero = min(rows, partitions), F.lit(0).cast("long")
-    candidates = _blocks(vectors, rows, "block").withColumn("share", F.col("block") % shares) \
-        .withColumn("group", F.explode(F.sequence(zero, F.lit(groups - 1).cast("long"))))
-    asked = _blocks(queries, groups, "group") \
-        .withColumn("share", F.explode(F.sequence(zero, F.lit(shares - 1).cast("long"))))
-
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        floors: dict[int, np.ndarray] = {}
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            query_keys, keys = (np.frombuffer(row[name], np.int64) for name in ("group_keys", "block_keys"))
-            asked_for = np.frombuffer(row["group_matrix"], np.int32).reshape(-1, len(query_keys)).astype(np.int64)
-            matrix = np.frombuffer(row["block_matrix"], np.int32).reshape(-1, len(keys)).astype(np.int64)
-            width = min(len(asked_for), len(matrix))
-            asked_for, matrix = asked_for[:width], matrix[:width]
-            query_rest, rest = _remaining(asked_for), _remaining(matrix)
-            best = floors.setdefault(row["group"], np.full((len(query_keys), k), -np.inf))
+        floors: dict[int, float] = {}
+        for asked, rows in pairs(batches):
+            query_keys, keys = asked["key"].to_numpy(), rows["key"].to_numpy()
+            asked_for, columns = same_height(matrix(asked), matrix(rows))
+            query_rest, rest = _remaining(asked_for), _remaining(columns)
             found = []
             for i, key in enumerate(query_keys):
-                alive = np.flatnonzero(keys != key)
-                at, scores = best_of_block(asked_for[:, i], query_rest[:, i], matrix, rest, alive, k, best[i, 0])
-                top = np.lexsort((keys[at], -scores))[:k]
-                best[i] = np.sort(np.concatenate([best[i], scores[top]]))[-k:]
+                other, wide = keys != key, query_rest[0, i] * rest[0] >= EXACT
+                at, scores = best_of_block(asked_for[:, i], query_rest[:, i], columns, rest,
+                                           np.flatnonzero(other & ~wide), k, floors.get(key, -np.inf))
+                if wide.any():
+                    more = np.flatnonzero(other & wide)
+                    at = np.concatenate([at, more])
+                    scores = np.concatenate([scores, wide_scores(asked_for[:, i], columns[:, more])])
+                top = np.lexsort((keys[at], ~scores))[:k]
+                if len(top) == k:
+                    floors[key] = max(floors.get(key, -np.inf), float(scores[top[-1]]))
                 found.append((np.full(len(top), key), keys[at][top], scores[top]))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)],
                                              ["query_id", "vec_id", "score"])
 
-    found = candidates.join(asked, ["group", "share"]) \
-        .mapInArrow(search, "query_id long, vec_id long, score long")
+    found = meet(queries, vectors).mapInArrow(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k) \
         .select("query_id", "rank", "vec_id", "score")
