@@ -139,6 +139,13 @@ def test_mix_draws_by_cell(spark):
     assert calibrate(frame.limit(0), ["source"]).count() == 0
 
 
+def test_missing_token_counts_are_zero(spark):
+    rows = [("a", None), ("a", None), ("b", 10), ("c", 10)]
+    frame = spark.createDataFrame(rows, "source string, n_tokens long")
+    found = {x["source"]: x["probability"] for x in calibrate(frame, ["source"], share=0.5).collect()}
+    assert found == pytest.approx({"a": found["a"], "b": 0.5, "c": 0.5}) and 0 <= found["a"] <= 1
+
+
 def test_every_value_has_its_own_target(spark, monkeypatch):
     """Many small sources, raked on the driver and as a table."""
     rows = [(f"s{i % 300}", "x" if i % 300 < 100 else "y", 10) for i in range(600)]

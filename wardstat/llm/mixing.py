@@ -29,7 +29,11 @@ STILL, PASSES = 1e-9, 1000
 POWER = 0.7
 #: The part of all tokens that the mix keeps.
 SHARE = 0.6
-TOPICS, FEATURES, TOPIC_SAMPLE, TOPIC_PASSES = 8, 512, 4000, 100
+TOPICS, FEATURES, TOPIC_SAMPLE = 8, 512, 4000
+#: k-means over the sample ends after so many passes; over all rows, after so many in a row without a gain.
+SEED_PASSES, IDLE_PASSES = 100, 3
+#: Feature vectors in a stored row, and those added up at once: sums of so many components stay below 2^24.
+BUNDLE, BLOCK = 8, 4096
 #: The length of feature vectors and centres, whose components are whole: an inner
 #: product stays below 2^24, so 32-bit floats hold it exactly in any order of adding.
 LENGTH = 4000
@@ -96,9 +100,9 @@ def _scaled(vectors: np.ndarray) -> np.ndarray:
 
 
 def _topic_sums(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Per centre the sum of the points nearest to it."""
+    """Per centre the sum of the points nearest to it, for up to BLOCK points."""
     nearest = (points @ centres.T).argmax(axis=1)
-    return (nearest == np.arange(len(centres))[:, None]).astype(np.float64) @ points.astype(np.float64)
+    return (nearest == np.arange(len(centres))[:, None]).astype(np.float32) @ points
 
 
 def _moved(centres: np.ndarray, sums: np.ndarray) -> np.ndarray:
@@ -110,46 +114,70 @@ def fit_topics(df: DataFrame, text: str = "text", key: str = "doc_id", sample: i
     """Topic centres by spherical k-means over all rows.
 
     The first centres come from about ``sample`` rows, chosen by a hash of
-    ``key``; then every pass sums up all rows, until no centre moves."""
+    ``key``; then every pass sums up all rows.  It ends when no centre moves, or
+    when rows no longer get more similar to their centres: as centres are rounded
+    to whole numbers, they may otherwise go on in circles."""
+    def bundled(values: np.ndarray) -> pa.Array:
+        return pa.array([values[i:i + BUNDLE].tobytes() for i in range(0, len(values), BUNDLE)], pa.binary())
+
     def features(batches):
         for batch in batches:
             found = word_features(batch["text"])[0].astype(np.int16)
-            yield pa.RecordBatch.from_arrays([batch["place"], pa.array([row.tobytes() for row in found], pa.binary())],
-                                             ["place", "features"])
+            yield pa.RecordBatch.from_arrays([bundled(batch["place"].to_numpy()), bundled(found)], ["places", "features"])
 
-    def vectors(column) -> np.ndarray:
-        return np.frombuffer(b"".join(column.to_pylist()), np.int16).reshape(-1, FEATURES).astype(np.float32)
+    def joined(column: pa.Array, kind: type) -> np.ndarray:
+        ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
+        return np.frombuffer(column.buffers()[2], np.uint8)[ends[0]:ends[-1]].view(kind) if len(column) else np.zeros(0, kind)
 
     place = F.pmod(F.xxhash64(key, F.lit("topics")), F.lit(1 << 30)) / float(1 << 30)
-    points = materialize(df.select(place.alias("place"), F.col(text).alias("text"))
-                         .mapInArrow(features, "place double, features binary"), "features")
-    first = points.filter(F.col("place") < sample / max(1, points.count())).toArrow()
-    seeds = vectors(first.sort_by([("place", "ascending"), ("features", "ascending")])["features"])
+    bundles = materialize(df.select(place.alias("place"), F.col(text).alias("text"))
+                          .mapInArrow(features, "places binary, features binary"), "features")
+    chosen = sample / max(1, df.count())
+
+    def drawn(batches):
+        for batch in batches:
+            places, found = joined(batch["places"], np.float64), joined(batch["features"], np.int16).reshape(-1, FEATURES)
+            at = np.flatnonzero(places < chosen)
+            yield pa.RecordBatch.from_arrays([pa.array(places[at]), pa.array([x.tobytes() for x in found[at]], pa.binary())],
+                                             ["place", "features"])
+
+    first = bundles.mapInArrow(drawn, "place double, features binary").toArrow() \
+        .sort_by([("place", "ascending"), ("features", "ascending")])
+    seeds = np.frombuffer(b"".join(first["features"].to_pylist()), np.int16).reshape(-1, FEATURES).astype(np.float32)
     seeds = seeds[seeds.any(axis=1)]
     if not len(seeds):
         return np.zeros((1, FEATURES), np.float32)
+
+    def sampled(centres: np.ndarray) -> np.ndarray:
+        return sum(_topic_sums(seeds[i:i + BLOCK], centres).astype(np.float64) for i in range(0, len(seeds), BLOCK))
+
     centres = seeds[:: math.ceil(len(seeds) / TOPICS)].copy()
-    for _ in range(TOPIC_PASSES):
-        before, centres = centres, _moved(centres, _topic_sums(seeds, centres))
+    for _ in range(SEED_PASSES):
+        before, centres = centres, _moved(centres, sampled(centres))
         if np.array_equal(before, centres):
             break
 
     def sums(batches):
         total = np.zeros(centres.shape)
         for batch in batches:
-            total += _topic_sums(vectors(batch["features"]), centres)
+            found = joined(batch["features"], np.int16).reshape(-1, FEATURES)
+            for start in range(0, len(found), BLOCK):
+                total += _topic_sums(found[start:start + BLOCK].astype(np.float32), centres)
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total.flat[at].astype(np.int64))], ["at", "total"])
 
-    for _ in range(TOPIC_PASSES):
-        found = points.select("features").mapInArrow(sums, "at long, total long") \
+    best, most, idle = centres, -1.0, 0
+    while idle < IDLE_PASSES:
+        found = bundles.select("features").mapInArrow(sums, "at long, total long") \
             .groupBy("at").agg(F.sum("total").alias("total")).toArrow()
         total = np.zeros(centres.shape)
         total.flat[found["at"].to_numpy()] = found["total"].to_numpy()
+        similarity = float((centres * total).sum())
+        best, most, idle = (centres, similarity, 0) if similarity > most else (best, most, idle + 1)
         before, centres = centres, _moved(centres, total)
         if np.array_equal(before, centres):
-            break
-    return centres
+            return centres
+    return best
 
 
 def describe(df: DataFrame, centres: np.ndarray, text: str = "text", topic: str = "topic",
@@ -174,9 +202,10 @@ def calibrate(df: DataFrame, dimensions: list[str], tokens: str = "n_tokens", sh
     """The probability of each cell: a small table of (dimensions, probability).
 
     ``targets`` gives shares by dimension and value; a dimension without any
-    gets its own shares, evened out.  Null values count as one value named ''."""
+    gets its own shares, evened out.  Null values count as one value named '',
+    a null number of tokens as 0."""
     cells = materialize(df.groupBy(*(F.coalesce(F.col(x).cast("string"), F.lit("")).alias(x) for x in dimensions))
-                        .agg(F.sum(tokens).alias("tokens")), "cells")
+                        .agg(F.coalesce(F.sum(tokens), F.lit(0)).alias("tokens")), "cells")
     if cells.count() > LOCAL_CELLS:
         return rake_table(cells, {x: _target_table(cells, x, (targets or {}).get(x)) for x in dimensions}, share)
     found = cells.toArrow().sort_by([(x, "ascending") for x in dimensions])
