@@ -8,6 +8,8 @@ are shared with the whole refresh.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,8 @@ from wardstat.sources import catalog
 from wardstat.sources import documents
 from wardstat.sources import pages as page_src
 from wardstat.sources.landed import Landed
-from wardstat.sources.sinks import write_text_documents
+from wardstat.sources.sinks import write_csv_table, write_text_documents
+from wardstat.sources.tables import read_csv_table
 from wardstat.streaming import facilities as stream_fac
 from wardstat.streaming import monthly as stream_monthly
 from wardstat.streaming import pages as page_ingest
@@ -166,6 +169,20 @@ def build_indicator_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return indicators_of(Landed(spark, base_dir))
 
 
+def reload_csv_exports(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the star schema and the indicators as CSV, replacing earlier files, and load them back typed.
+
+    Returns the indicator table as loaded."""
+    stages = Stages(Landed(spark, base_dir))
+    root = out_dir or revisions.fresh_root(spark, "csv-exports")
+    tables = {"dim_municipio": stages.dim, "fato_internacao_mes": stages.fact, "fato_cid_capitulo": stages.cats,
+              "fato_uf_mes": stages.state, "mv_indicadores_municipio": stages.ind}
+    for name, table in tables.items():
+        write_csv_table(table, f"{root}/{name}")
+    loaded = {name: read_csv_table(spark, f"{root}/{name}", table.schema) for name, table in tables.items()}
+    return {name: materialize(table, name) for name, table in loaded.items()}["mv_indicadores_municipio"]
+
+
 def indicators_sql_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """SQL form of the indicators: NULL ratios for zero denominators, unrounded stay, half-away rounding."""
     landed = Landed(spark, base_dir)
@@ -491,6 +508,11 @@ def network_capacity(spark: SparkSession, base_dir: str) -> DataFrame:
     return fac.network_capacity(indicators_of(landed), facilities_of(landed))
 
 
+def neonatal_transfer_distance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nearest neonatal centre of each facility with an obstetric centre but none of its own."""
+    return fac.neonatal_transfers(materialize(facilities_of(Landed(spark, base_dir)), "facilities"))
+
+
 def strained_networks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Facility networks of critical and warning units by occupancy."""
     landed = Landed(spark, base_dir)
@@ -597,6 +619,18 @@ def tabulate_measure(spark: SparkSession, base_dir: str) -> DataFrame:
     return tabulation.tabulate_measure(fact_of(landed), dimension_of(landed))
 
 
+def free_tabulation(spark: SparkSession, base_dir: str,
+                    requests: Sequence[tabulation.Tabulation] = tabulation.DEFAULT_TABULATIONS) -> DataFrame:
+    """Answers to tabulation requests with any dimensions, months and filters, with totals."""
+    landed, facts = Landed(spark, base_dir), {}
+    if any(x.measure == "internacoes" for x in requests):
+        facts["internacoes"] = materialize(
+            chapters.chapter_month_fact(landed.admissions_chapter_month(), landed.chapter_names()), "chapter-months")
+    if any(x.measure == "valor_total" for x in requests):
+        facts["valor_total"] = materialize(fact_of(landed), "fact")
+    return tabulation.tabulations(facts, requests)
+
+
 # --------------------------------------------------------------------------
 # Quality and serving
 

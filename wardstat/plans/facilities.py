@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardstat.operators.nearest import nearest_places
 from wardstat.operators.ranking import top_k
 from wardstat.plans.indicators import ATENCAO, CRITICO
 from wardstat.sources.documents import (FACILITY_COLUMNS, first_document_per_facility,
@@ -122,3 +123,19 @@ def facility_type_mix(facilities: DataFrame) -> DataFrame:
         "codigo", "codigo_tipo_unidade", "esfera_administrativa", "estabelecimentos",
         F.coalesce(F.col("codigo_tipo_unidade").isin(*INPATIENT_TYPES), F.lit(False)).alias("internacao"),
         (F.col("estabelecimentos") / F.col("_total")).alias("participacao"))
+
+
+def neonatal_transfers(facilities: DataFrame) -> DataFrame:
+    """For each facility with an obstetric but no neonatal centre, the nearest
+    one that has a neonatal centre; nulls where it can't be told."""
+    def has(flag: str):
+        return F.coalesce(F.col(flag), F.lit(0)) == 1
+
+    place = [F.col("codigo_cnes").alias("id"), "latitude", "longitude"]
+    neonatal = facilities.where(has("tem_centro_neonatal"))
+    births = facilities.where(has("tem_centro_obstetrico") & (F.coalesce("tem_centro_neonatal", F.lit(0)) == 0))
+    nearest = nearest_places(births.select(*place), neonatal.select(*place))
+    units = neonatal.select(F.col("codigo_cnes").alias("destino_cnes"), F.col("codigo").alias("destino_codigo"))
+    return births.select("codigo_cnes", "codigo").join(nearest.withColumnRenamed("id", "codigo_cnes"), "codigo_cnes") \
+        .withColumnRenamed("target", "destino_cnes").join(units, "destino_cnes", "left") \
+        .select("codigo_cnes", "codigo", "destino_cnes", "destino_codigo", F.col("km").alias("distancia_km"))

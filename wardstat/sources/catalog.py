@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardstat.plans.facilities import NETWORK_VIEW
 from wardstat.plans.indicators import INDICATORS_VIEW
+from wardstat.sources.sinks import CSV_FORMAT
 
 TABLE_COMMENTS = {
     "dim_municipio": "Unit dimension: one row per municipality with region hierarchy, population and beds",
@@ -154,11 +155,11 @@ def publish_catalog(spark: SparkSession, tables: dict[str, DataFrame], database:
 
 
 def external_csv_table(spark: SparkSession, name: str, path: str, schema: str) -> DataFrame:
-    """Register CSV files at ``path`` (with header) as table ``name``, read
-    in place at query time."""
+    """Register CSV files at ``path`` as table ``name``, read in place at query
+    time.  They have a header and the format in which ``write_csv_table`` writes."""
+    options = ", ".join(f"{key} '{_quote(value)}'" for key, value in {**CSV_FORMAT, "multiLine": "true", "path": path}.items())
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({schema}) USING csv "
-              f"OPTIONS (header 'true', path '{_quote(path)}')")
+    spark.sql(f"CREATE TABLE {name} ({schema}) USING csv OPTIONS ({options})")
     return spark.table(name)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _reason(line: str) -> str | None:
+def reason_to_reject(line: str) -> str | None:
     def refuse(name: str):
         raise ValueError(name)
 
@@ -27,7 +27,7 @@ def _reason(line: str) -> str | None:
 @F.pandas_udf(T.StringType())
 def reject_reason(lines: pd.Series) -> pd.Series:
     """Why a line is no JSON object: blank, invalid or not_an_object; else null."""
-    return lines.map(_reason)
+    return lines.map(reason_to_reject)
 
 
 def load_document_collection(spark: SparkSession, path: str, root: str) -> DataFrame:

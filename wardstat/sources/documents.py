@@ -132,12 +132,16 @@ def quarantine(docs: DataFrame) -> DataFrame:
 def population_with_rejects(records: DataFrame) -> DataFrame:
     """Check each population record; give a reject reason or typed values.
 
-    Reasons, first failure wins: header, bad_code, bad_value, bad_year.
+    Reasons, first failure wins: header, bad_code, bad_value, bad_year.  A
+    missing field fails its check.
     """
+    def unlike(name: str, pattern: str) -> Column:
+        return ~F.coalesce(F.col(name).rlike(pattern), F.lit(False))
+
     reason = (F.when(F.col("position") == 0, F.lit("header"))
-              .when(~F.col("d1c").rlike(r"^[0-9]{7}$"), F.lit("bad_code"))
-              .when(~F.col("v").rlike(r"^[0-9]+$"), F.lit("bad_value"))
-              .when(~F.col("d3n").rlike(r"^[0-9]{4}$"), F.lit("bad_year")))
+              .when(unlike("d1c", r"^[0-9]{7}$"), F.lit("bad_code"))
+              .when(unlike("v", r"^[0-9]+$"), F.lit("bad_value"))
+              .when(unlike("d3n", r"^[0-9]{4}$"), F.lit("bad_year")))
     ok = reason.isNull()
     cut = F.instr(F.col("d1n"), " (")
     name = F.trim(F.when(cut > 0, F.substr(F.col("d1n"), F.lit(1), cut - 1)).otherwise(F.col("d1n")))

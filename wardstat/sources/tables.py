@@ -3,32 +3,53 @@ JSON documents (JSON lines or arrays, optionally gzipped)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wardstat.sources.sinks import CSV_FORMAT
+
+
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """All fields of a UTF-8 CSV table as text, named by its header.
+
+    Quoted fields keep commas, doubled quotes, backslashes, line breaks and
+    outer spaces.  Files of one table must agree on the order of their columns."""
+    return spark.read.options(**CSV_FORMAT, multiLine="true", enforceSchema="false").csv(path)
+
 
 def read_csv_table(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
-    """UTF-8 CSV with a header and quoted commas; types come from ``schema``
-    (codes declared as strings stay text, never inferred)."""
-    return spark.read.schema(schema).option("header", "true").option("quote", '"') \
-        .option("escape", '"').option("encoding", "UTF-8").csv(path)
+    """A CSV table in the types of ``schema``, its fields matched by header name.
+
+    Codes declared as strings stay text; blank fields and absent columns are
+    null.  A value that doesn't fit its type is an error; ``load_table`` over
+    ``read_csv_text`` logs such rows instead."""
+    fields = (schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)).fields
+    raw = read_csv_text(spark, path)
+    return raw.select(*(_field(raw, x)[0].cast(x.dataType).alias(x.name) for x in fields))
+
+
+def _field(raw: DataFrame, field: T.StructField) -> tuple[Column, Column]:
+    """A column's text, null where it is blank or absent, and whether it is.  Only text keeps its outer spaces."""
+    if field.name not in raw.columns:
+        return F.lit(None).cast("string"), F.lit(True)
+    text = F.col(f"`{field.name}`").cast("string")
+    blank = text.isNull() | ~text.rlike(r"\S")
+    return F.when(~blank, text if isinstance(field.dataType, T.StringType) else F.trim(text)), blank
 
 
 def load_table(raw: DataFrame, schema: T.StructType) -> DataFrame:
     """Typed load of text columns into ``schema`` with a reason per reject.
 
     Columns are matched by name; a column absent from ``raw`` (a missing
-    trailing field) loads as NULL; blank text is NULL.  A row is rejected
+    trailing field) loads as NULL; blank text is NULL, other text keeps its spaces.  A row is rejected
     with reason ``tipo_invalido:<column>`` for its first non-blank value
     that does not convert.  Adds ``aceito`` and ``motivo``.
     """
-    present = set(raw.columns)
     typed, reason = [], F.lit(None).cast("string")
     for field in reversed(schema.fields):
-        text = F.col(field.name).cast("string") if field.name in present else F.lit(None).cast("string")
-        blank = text.isNull() | (F.trim(text) == "")
-        value = F.when(blank, F.lit(None)).otherwise(F.trim(text).try_cast(field.dataType))
+        text, blank = _field(raw, field)
+        value = text.try_cast(field.dataType)
         reason = F.when(~blank & value.isNull(), F.lit(f"tipo_invalido:{field.name}")).otherwise(reason)
         typed.insert(0, value.cast(field.dataType).alias(field.name))
     out = raw.select(*typed, reason.alias("motivo"))
