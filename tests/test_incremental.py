@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
 
@@ -28,47 +29,89 @@ def _expected_merge(spark, rows):
         *keys, F.col("m.valor").alias("valor"), F.col("m.extraido_em").alias("atualizado_em"), "versoes")
 
 
+def _in_parts(spark, base, folder, *names):
+    """The landed tables as folders of part files, one for each month of landing or three for pages."""
+    for name in names:
+        table = Landed(spark, base).table(name)
+        part = F.date_format("extraido_em", "yyyyMM") if "extraido_em" in table.columns else F.crc32("page_id") % 3
+        os.makedirs(os.path.join(folder, f"{name}.parquet"))
+        for value in sorted(x[0] for x in table.select(part).distinct().collect()):
+            rows = table.where(part == value).toPandas()
+            rows.to_parquet(os.path.join(folder, f"{name}.parquet", f"part-{value}.parquet"), coerce_timestamps="us",
+                            allow_truncated_timestamps=True)
+
+
+def _hide(folder, keep):
+    """Take away all but the first ``keep`` files of each table; returns what puts them back."""
+    moved = []
+    for name in os.listdir(folder):
+        for file in sorted(os.listdir(os.path.join(folder, name)))[keep:]:
+            moved.append((os.path.join(folder, f"later-{name}-{file}"), os.path.join(folder, name, file)))
+            os.rename(moved[-1][1], moved[-1][0])
+    return lambda: [os.rename(*x) for x in moved]
+
+
+MONTHLY = ("admissions_month", "amount_month", "stay_month")
+
+
 def test_merge_is_batch_size_independent_and_replayable(spark, odd, scratch_dir):
-    rows = jobs.monthly_rows(Landed(spark, odd))
-    expected = _rows(_expected_merge(spark, rows).select("codigo", "periodo", "medida", "valor",
-                                                         "atualizado_em", "versoes"))
-    one = revisions.merge_revisions(spark, rows, os.path.join(scratch_dir, "one"))
-    assert _rows(one) == expected
-    # Two runs, then a stop, then the rest with another batch size.
+    source = os.path.join(scratch_dir, "landed")
+    _in_parts(spark, odd, source, *MONTHLY)
+    expected = _rows(_expected_merge(spark, jobs.monthly_rows(Landed(spark, odd))))
+    assert _rows(jobs.merge_monthly_revisions(spark, odd)) == expected
+    # A run over the first months, then a run over the rest with smaller batches.
     root = os.path.join(scratch_dir, "many")
-    revisions.merge_revisions(spark, rows, root, days_per_run=90, max_runs=2)
-    many = revisions.merge_revisions(spark, rows, root, days_per_run=45)
-    assert _rows(many) == expected
-    # Replaying changes nothing.
-    again = revisions.merge_revisions(spark, rows, root, days_per_run=10)
-    assert _rows(again) == expected
-
-
-def test_merge_redone_run_does_not_double_count(spark, odd, scratch_dir):
-    rows = jobs.monthly_rows(Landed(spark, odd))
-    root = os.path.join(scratch_dir, "redo")
-    revisions.merge_revisions(spark, rows, root, days_per_run=200, max_runs=1)
-    # Simulate a run that wrote its table but stopped before its commit:
-    # apply the next run, then drop its commit entry.
-    from wardstat.sources.commitlog import CommitLog
-    log = CommitLog(spark, root)
-    revisions.merge_revisions(spark, rows, root, days_per_run=200, max_runs=1)
-    last = log.versions()[-1]
-    os.remove(os.path.join(root, "_commits", f"{last:08d}.json"))
-    final = revisions.merge_revisions(spark, rows, root, days_per_run=200)
-    assert _rows(final) == _rows(_expected_merge(spark, rows).select(
-        "codigo", "periodo", "medida", "valor", "atualizado_em", "versoes"))
-
-
-def test_page_ingest_once(spark, sf001, scratch_dir):
-    pages = Landed(spark, sf001).tab_pages()
-    ids = sorted(r.page_id for r in pages.select("page_id").collect())
-    root = os.path.join(scratch_dir, "pages")
-    first = pages.where(F.col("page_id").isin(ids[: len(ids) // 2]))
-    assert page_ingest.ingest_new_pages(spark, first, root) == len(ids) // 2
-    assert page_ingest.ingest_new_pages(spark, pages, root) == len(ids) - len(ids) // 2
-    assert page_ingest.ingest_new_pages(spark, pages, root) == 0
-    assert _rows(page_ingest.landed_rows(spark, root)) == _rows(jobs.extract_crosstab_pages(spark, sf001))
+    put_back = _hide(source, 8)
+    revisions.merge_revisions(Landed(spark, source), root)
+    put_back()
+    assert _rows(revisions.merge_revisions(Landed(spark, source), root, files_per_batch=6)) == expected
+    # Another run changes nothing, nor do the same rows in new files.
+    assert _rows(revisions.merge_revisions(Landed(spark, source), root)) == expected
+    for name in MONTHLY:
+        shutil.copy(os.path.join(source, f"{name}.parquet", sorted(os.listdir(os.path.join(source, f"{name}.parquet")))[3]),
+                    os.path.join(source, f"{name}.parquet", "again.parquet"))
+    assert _rows(revisions.merge_revisions(Landed(spark, source), root)) == expected
+
+
+@pytest.mark.parametrize("after_write", [False, True])
+def test_merge_goes_on_after_a_stop(spark, odd, scratch_dir, monkeypatch, after_write):
+    source, root = os.path.join(scratch_dir, "landed"), os.path.join(scratch_dir, "state")
+    _in_parts(spark, odd, source, *MONTHLY)
+    put_back, rewrite = _hide(source, 6), revisions.rewrite_months
+    revisions.merge_revisions(Landed(spark, source), root)
+    put_back()
+
+    def cut_off(*args):
+        if after_write:
+            rewrite(*args)
+        raise RuntimeError("made-up stop")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(revisions, "rewrite_months", cut_off)
+        with pytest.raises(Exception, match="made-up stop"):
+            revisions.merge_revisions(Landed(spark, source), root, files_per_batch=20)
+    assert _rows(revisions.merge_revisions(Landed(spark, source), root, files_per_batch=15)) \
+        == _rows(_expected_merge(spark, jobs.monthly_rows(Landed(spark, odd))))
+
+
+def test_page_ingest_once(spark, sf001, scratch_dir, monkeypatch):
+    source, root = os.path.join(scratch_dir, "landed"), os.path.join(scratch_dir, "pages")
+    _in_parts(spark, sf001, source, "tab_pages")
+    expected = _rows(jobs.extract_crosstab_pages(spark, sf001))
+    put_back = _hide(source, 1)
+    some = page_ingest.ingest_new_pages(Landed(spark, source), root)
+    assert 0 < some.count() < len(expected)
+    put_back()
+    # A stop between the rows and the ids of a batch; then the rest, and a page file delivered again.
+    with monkeypatch.context() as patch:
+        patch.setattr(page_ingest, "seen_pages", lambda *_: 1 / 0)
+        with pytest.raises(Exception, match="division by zero"):
+            page_ingest.ingest_new_pages(Landed(spark, source), root)
+    assert _rows(page_ingest.ingest_new_pages(Landed(spark, source), root, files_per_batch=1)) == expected
+    folder = os.path.join(source, "tab_pages.parquet")
+    shutil.copy(os.path.join(folder, os.listdir(folder)[0]), os.path.join(folder, "again.parquet"))
+    assert _rows(page_ingest.ingest_new_pages(Landed(spark, source), root)) == expected
+    assert _rows(jobs.incremental_page_ingest(spark, sf001)) == expected
 
 
 def _split_by_month(spark, df, ts, folder):
@@ -115,27 +158,6 @@ def test_stream_first_seen_equals_batch(spark, odd, scratch_dir):
     assert bad == docs.count() - jobs.facility_snapshot_history(spark, odd).agg(F.sum("documentos")).first()[0]
 
 
-def test_days_landed_after_an_interrupted_run_are_kept(spark, scratch_dir, monkeypatch):
-    """Made-up rows: a run is cut off before its commit, another day lands, and the job starts again."""
-    rows = [("100001", "2025-01", "internacoes", float(day), f"2025-02-0{day} 10:00:00") for day in (1, 2, 3)]
-    frame = spark.createDataFrame(rows, "codigo string, periodo string, medida string, valor double, quando string") \
-        .withColumn("extraido_em", F.to_timestamp("quando")).drop("quando")
-    root = f"{scratch_dir}/state"
-    revisions.merge_revisions(spark, frame.where("valor < 2"), root)
-
-    def cut_off(*_):
-        raise KeyboardInterrupt
-
-    with monkeypatch.context() as patch:
-        patch.setattr(revisions.CommitLog, "commit", cut_off)
-        with pytest.raises(KeyboardInterrupt):
-            revisions.merge_revisions(spark, frame.where("valor < 3"), root)
-    found = revisions.merge_revisions(spark, frame, root).collect()
-    clean = revisions.merge_revisions(spark, frame, f"{scratch_dir}/clean").collect()
-    assert [tuple(x) for x in found] == [tuple(x) for x in clean]
-    assert found[0]["valor"] == 3.0
-
-
 def test_streams_read_tables_stored_as_folders(spark, sf0001, scratch_dir):
     for name in ("admissions_month", "facility_docs"):
         spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")

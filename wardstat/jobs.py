@@ -165,8 +165,11 @@ def build_state_fact(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_indicator_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-unit indicators: totals, trimester change, demand, turnover, occupancy, cost, classes."""
-    return indicators_of(Landed(spark, base_dir))
+    """Per-unit indicators: totals, trimester change, demand, turnover, occupancy, cost, classes.
+
+    The monthly tables are read once, into a stage that both totals and edge months come from."""
+    landed = Landed(spark, base_dir)
+    return ind_plans.indicator_table(dimension_of(landed), Stages(landed).fact, categories_of(landed))
 
 
 def reload_csv_exports(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -209,7 +212,7 @@ def unit_annual_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def trimester_change(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per unit: admissions in the first and last three months of the fact and their change."""
-    return ind_plans.trimester_change(ind_plans.unit_rollup(fact_of(Landed(spark, base_dir))))
+    return ind_plans.trimester_change(ind_plans.unit_rollup(Stages(Landed(spark, base_dir)).fact))
 
 
 def dominant_category(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -347,7 +350,9 @@ def criticality_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unit_trends(spark: SparkSession, base_dir: str) -> DataFrame:
     """Least-squares admissions trend and growth class per qualifying unit."""
-    return trends_of(Landed(spark, base_dir))
+    landed = Landed(spark, base_dir)
+    fact = Stages(landed).fact
+    return models.unit_trends(fact, ind_plans.indicator_table(dimension_of(landed), fact, categories_of(landed)))
 
 
 def trend_class_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -742,18 +747,14 @@ def search_units(spark: SparkSession, base_dir: str, nome: str | None = None, re
 # Incremental and streaming jobs
 
 
-def merge_monthly_revisions(spark: SparkSession, base_dir: str, root: str | None = None,
-                            days_per_run: int | None = None) -> DataFrame:
+def merge_monthly_revisions(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Restartable upsert of landed monthly rows into a keyed table."""
-    root = root or revisions.fresh_root(spark, "monthly-revisions")
-    return revisions.merge_revisions(spark, monthly_rows(Landed(spark, base_dir)), root, days_per_run)
+    return revisions.merge_revisions(Landed(spark, base_dir), root or revisions.fresh_root(spark, "monthly-revisions"))
 
 
 def incremental_page_ingest(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Parse newly landed crosstab pages once across runs."""
-    root = root or revisions.fresh_root(spark, "page-ingest")
-    page_ingest.ingest_new_pages(spark, Landed(spark, base_dir).tab_pages(), root)
-    return page_ingest.landed_rows(spark, root)
+    return page_ingest.ingest_new_pages(Landed(spark, base_dir), root or revisions.fresh_root(spark, "page-ingest"))
 
 
 def stream_monthly_admissions(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:

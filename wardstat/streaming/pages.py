@@ -1,10 +1,9 @@
 """Incremental ingestion of landed crosstab pages.
 
-Each run parses only pages whose ``page_id`` no committed run has seen, and
-writes their long rows and ids into a folder for that run; the commit log
-then records the run.  Readers take only committed runs, so a run stopped
-before its commit is redone under the same run number (overwriting its
-folder), and a run with no new pages commits nothing.
+Pages are read as a file stream, whose checkpoint knows the files that earlier
+runs have read.  Each batch parses the pages that no batch before it has seen and
+writes their rows and ids under its own number, so a batch that is repeated after
+a stop replaces its output, and a page delivered again adds nothing.
 """
 
 from __future__ import annotations
@@ -12,39 +11,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardstat.sources.commitlog import CommitLog
+from wardstat.sources.landed import Landed
 from wardstat.sources.pages import CROSSTAB_COLUMNS, crosstab_rows
 
-ROW_SCHEMA = "page_id string, codigo string, municipio string, coluna string, valor double, run int"
-ID_SCHEMA = "page_id string, run int"
+ROW_SCHEMA = "page_id string, codigo string, municipio string, coluna string, valor double, batch_id long"
+ID_SCHEMA = "page_id string, batch_id long"
 
 
-def _committed(spark: SparkSession, root: str, kind: str, schema: str) -> DataFrame:
-    log = CommitLog(spark, root)
-    versions = log.versions()
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/{kind}").where(F.col("run") <= versions[-1])
+def landed_rows(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(ROW_SCHEMA).parquet(f"{root}/rows").select(*CROSSTAB_COLUMNS)
 
 
-def landed_rows(spark: SparkSession, root: str) -> DataFrame:
-    return _committed(spark, root, "rows", ROW_SCHEMA).select(*CROSSTAB_COLUMNS)
-
-
-def ingest_new_pages(spark: SparkSession, pages: DataFrame, root: str) -> int:
-    """Process pages not yet ingested; returns the number of new pages."""
-    log = CommitLog(spark, root)
-    versions = log.versions()
-    run = (versions[-1] if versions else 0) + 1
-    seen = _committed(spark, root, "ids", ID_SCHEMA).select("page_id")
-    new = pages.join(seen, "page_id", "left_anti")
-    ids = new.select("page_id").distinct()
-    n = ids.count()
-    if n == 0:
-        return 0
-    rows = crosstab_rows(new).withColumn("run", F.lit(run))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(f"{root}/rows")
-    ids.withColumn("run", F.lit(run)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("run").parquet(f"{root}/ids")
-    log.commit(run, {"pages": n})
-    return n
+def seen_pages(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(ID_SCHEMA).parquet(f"{root}/ids")
+
+
+def ingest_new_pages(landed: Landed, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """Parse the pages that are new since the last run under ``root``; returns the rows of all runs."""
+    spark = landed.spark
+    folder, files = landed.stream_source("tab_pages")
+    reader = spark.readStream.schema(landed.tab_pages().schema).option("pathGlobFilter", files)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+
+    def apply(batch: DataFrame, number: int) -> None:
+        if number:
+            before = seen_pages(batch.sparkSession, root).where(F.col("batch_id") < number)
+            batch = batch.join(before, "page_id", "left_anti")
+        crosstab_rows(batch).write.mode("overwrite").parquet(f"{root}/rows/batch_id={number}")
+        batch.select("page_id").distinct().write.mode("overwrite").parquet(f"{root}/ids/batch_id={number}")
+
+    reader.parquet(folder).writeStream.foreachBatch(apply).option("checkpointLocation", f"{root}/checkpoint") \
+        .trigger(availableNow=True).start().awaitTermination()
+    return landed_rows(spark, root)
