@@ -1,6 +1,7 @@
 """Vector searches against brute force over small rows made up for the test."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,6 +97,21 @@ def test_tree_finds_neighbours(spark, tiny_blocks):
     assert nearest_neighbours(few.limit(0), few.limit(0), 8).count() == 0
 
 
+def test_tasks_pass_on_the_best_of_each_query(monkeypatch):
+    draw = np.random.default_rng(8)
+    rows = [(int(q), i, float(s)) for i, (q, s) in enumerate(zip(draw.integers(0, 9, 500), draw.integers(0, 40, 500), strict=True))]
+    batches = [pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows[i:i + 30], strict=True)], ["query_id", "vec_id", "score"])
+               for i in range(0, 500, 30)]
+
+    def best(found):
+        return {q: sorted((x[1:] for x in found if x[0] == q), key=lambda x: (-x[1], x[0]))[:4] for q in range(9)}
+
+    for held in (10, 60, 10**6):
+        monkeypatch.setattr(centre_tree, "HELD", held)
+        found = [tuple(x.values()) for batch in centre_tree.merged(iter(batches), 4) for x in batch.to_pylist()]
+        assert best(found) == best(rows) and (held < 10**6 or len(found) == 36)
+
+
 def test_best_bins_come_in_order_and_once():
     points = np.random.default_rng(7).normal(size=(500, 4))
     tree = fit_tree(points, 10)

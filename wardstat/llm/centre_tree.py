@@ -30,6 +30,8 @@ from wardstat.operators.materialize import materialize
 SAMPLE, BRANCHES, LEAF = 50_000, 8, 512
 #: k-means passes at each node.
 PASSES = 12
+#: Found rows that a task holds to merge them, at most; one row is some 24 bytes.
+HELD = 1_000_000
 #: Queries whose true neighbours set the number of visits, about, and the recall that they must reach.
 CALIBRATION, RECALL = 300, 0.95
 
@@ -132,6 +134,33 @@ def nearest_rows(asked: pa.Table, rows: pa.Table, k: int, extra: tuple[str, ...]
         rows[x].combine_chunks().take(pa.array(at)) for x in extra)], ["query_id", "vec_id", "score", *extra])
 
 
+def merged(found: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """(query_id, vec_id, score) without rows that aren't among the k best of their query in this task.
+
+    If too many queries meet in a task to hold them all, it passes on what it has and begins anew."""
+    held, size = [], 0
+    for batch in found:
+        held.append([x.to_numpy() for x in batch.columns])
+        size += len(batch)
+        if size > HELD:
+            held = [_best_of_each(held, k)]
+            size = len(held[0][0])
+            if size > HELD // 2:
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in held[0]], ["query_id", "vec_id", "score"])
+                held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in _best_of_each(held, k)], ["query_id", "vec_id", "score"])
+
+
+def _best_of_each(held: list[list[np.ndarray]], k: int) -> list[np.ndarray]:
+    queries, keys, scores = (np.concatenate(x) for x in zip(*held, strict=True))
+    order = np.lexsort((keys, -scores, queries))
+    queries = queries[order]
+    first = np.searchsorted(queries, queries)
+    order = order[np.arange(len(order)) - first < k]
+    return [np.concatenate(x)[order] for x in zip(*held, strict=True)]
+
+
 def _ranked(found: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
@@ -192,8 +221,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, sample: i
                                                  ["key", "vector", "leaves"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for one, other in pairs(batches):
-            yield nearest_rows(one, other, k)
+        yield from merged((nearest_rows(one, other, k) for one, other in pairs(batches)), k)
 
     # A leaf's rows form blocks, and its queries groups, of bounded size: a large leaf is many tasks' work.
     sizes = F.broadcast(rows.groupBy("leaf").agg((F.ceil(F.count("*") / ROWS)).alias("_blocks")))
