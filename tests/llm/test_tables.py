@@ -82,6 +82,7 @@ def test_archives_round_trip(spark, scratch_dir):
         assert found[i]["payload_bytes"] == len(data)
         assert found[i]["payload_digest"] == base64.b32encode(hashlib.sha1(data).digest()).decode()
         assert found[i]["payload"] == (data if response == i else None)
+    assert warc.find_revisits(pages.withColumn("refers_to", F.lit(999))).filter("refers_to = 999").count() == 0
     empty = warc.write_archives(warc.find_revisits(pages.limit(0)), scratch_dir)
     assert warc.read_archives(empty).count() == 0
 

@@ -7,6 +7,7 @@ import re
 
 import pyarrow as pa
 import pytest
+import xxhash
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -182,6 +183,41 @@ def test_winnowing_keeps_the_smallest_of_every_window(spark):
     assert max(b - a for a, b in zip([-1, *places], [*places, 316], strict=True)) <= 16
 
 
+@pytest.mark.parametrize("text", ["All rights reserved.", "Sent to all, CC by mail", "the EPL 2.0 goals per match"])
+def test_everyday_words_are_no_licence(text):
+    assert licenses.detections(text)[1] == []
+
+
+def test_ambiguous_short_names_count_beside_a_licence_word():
+    for text, label in (("CC BY license", "cc-by"), ("licensed under CC BY", "cc-by"), ("License: EPL 2.0", "epl-2.0")):
+        assert label in {x["label"] for x in licenses.detections(text)[1]}
+
+
+def test_winnowing_equals_a_plain_loop(spark):
+    """Hashes and positions, also of repeated hashes, where the rightmost counts."""
+    draw = random.Random(9)
+    texts = [" ".join(draw.choice("ab") for _ in range(n)) for n in (1, 4, 5, 6, 19, 20, 21, 90)]
+    texts += [" ".join(str(draw.randrange(50)) for _ in range(n)) for n in (15, 40, 400)] + ["a " * 60]
+    found = fingerprint(spark.createDataFrame([(x,) for x in texts], "text string")) \
+        .select("text", positions_of(F.col("fingerprint")).alias("at")).collect()
+    for text, places in found:
+        words = [xxhash.xxh64(x.encode(), seed=42).intdigest() for x in text.split()]
+        words += [0] * (5 - len(words))
+        runs = []
+        for i in range(len(words) - 4):
+            rolled = 0
+            for word in words[i:i + 5]:
+                rolled = rolled >> 1 ^ word
+            runs.append(rolled & 0xFFFFFFFF)
+        kept = []
+        for i in range(max(1, len(runs) - 15)):
+            window = runs[i:i + 16]
+            place = max(j for j, x in enumerate(window, i) if x == min(window))
+            if (runs[place], place) not in kept:
+                kept.append((runs[place], place))
+        assert [tuple(x) for x in places] == kept
+
+
 def test_languages_of_held_out_texts(spark):
     """Two invented languages with words of their own letters."""
     draw = random.Random(1)

@@ -256,7 +256,6 @@ SENTENCES = [
     ("ms-pl", "accept", r"if you do not accept the license do not use the software"),
     ("openssl", "openssl", r"software developed by the openssl project for use in the openssl toolkit"),
     ("perl", "perl", r"under the same terms as (?:the )?perl(?: 5)?(?: programming language system)? itself"),
-    ("proprietary", "reserved", r"all rights reserved"),
     ("public-domain", "domain", r"(?:released|dedicated|placed) (?:in|in to|into|to) the public domain"),
     ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
     ("unlicense", "compile", r"free to copy modify publish use compile sell or distribute this software"),
@@ -265,6 +264,9 @@ SENTENCES = [
     ("zlib", "altered", r"altered source versions must be plainly marked as such"),
 ]
 
+#: Short names that other texts use as well; alone they count only beside the word license.
+AMBIGUOUS = {"cc by", rf"epl {_VERSION}1 0", rf"epl (?:{_VERSION}2 0|v ?2)", rf"ecl {_VERSION}2 0", rf"cpl {_VERSION}1 0"}
+
 #: Kinds of rules by falling priority, with the score of their detections.
 KINDS = {"tag": 1.0, "grant": 0.95, "sentence": 0.9, "name": 0.8, "phrase": 0.7}
 _GRANT = (r"(?:licensed|released|distributed|available|published|provided|covered) (?:under|by) (?:the )?"
@@ -292,7 +294,8 @@ def build_rules() -> list[Rule]:
         words = " ".join(re.findall(r"[a-z0-9]+", label))
         rules.append(_rule("tag", label, "spdx", rf"spdx license identifier {words}(?: only| or later)?"))
     for label, keyword, name in names:
-        rules += [_rule("grant", label, keyword, f"{_GRANT}(?:{name})"), _rule("name", label, keyword, name)]
+        alone = f"(?:{name}) licen[cs]e|licen[cs]e (?:is )?(?:{name})" if name in AMBIGUOUS else name
+        rules += [_rule("grant", label, keyword, f"{_GRANT}(?:{name})"), _rule("name", label, keyword, alone)]
     under = _GRANT.replace("(?:under|by)", "under")
     rules += [_rule("grant", label, name, under + name) for name, label in GRANTED.items()]
     rules += [_rule("sentence", *sentence) for sentence in SENTENCES]

@@ -116,8 +116,9 @@ def find_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     bytes, all but those with the smallest page_id refer to that one.
 
     Only ids and digests are grouped, never payloads.  Rows whose page_id is
-    null or repeats the smallest are responses."""
-    keyed = pages.withColumn("_digest", F.sha1("payload"))
+    null or repeats the smallest are responses.  A column already named
+    ``refers_to`` is replaced."""
+    keyed = pages.drop("refers_to").withColumn("_digest", F.sha1("payload"))
     first = keyed.filter(F.octet_length("payload") >= min_bytes).groupBy("_digest") \
         .agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("_last")) \
         .filter(F.col("refers_to") < F.col("_last"))
