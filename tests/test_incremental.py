@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import shutil
 
@@ -158,6 +159,20 @@ def test_stream_first_seen_equals_batch(spark, odd, scratch_dir):
     assert bad == docs.count() - jobs.facility_snapshot_history(spark, odd).agg(F.sum("documentos")).first()[0]
 
 
+def test_facilities_are_emitted_once_across_runs(spark, scratch_dir):
+    """Made-up documents in three deliveries: repeats within one, later repeats, and a run without news."""
+    src, root = os.path.join(scratch_dir, "docs"), os.path.join(scratch_dir, "fac")
+    deliveries = [[(2, 1, "b"), (1, 1, "a"), (3, 2, "c")], [(4, 1, "d"), (0, 2, "late"), (5, 3, "e")], [(6, 3, "f")]]
+    schema = "doc_seq bigint, buscado_em timestamp, documento string"
+    for number, rows in enumerate(deliveries):
+        docs = [(seq, None, json.dumps({"codigo_cnes": cnes, "nome_fantasia": name})) for seq, cnes, name in rows]
+        spark.createDataFrame(docs, schema).write.parquet(f"{src}/{number}")
+        stream_fac.run_first_seen_stream(spark, src + "/*", spark.createDataFrame([], schema).schema, root)
+        got = stream_fac.emitted_facilities(spark, root).select("codigo_cnes", "nome_fantasia").collect()
+        expected = {(1, "a"), (2, "c")} if number == 0 else {(1, "a"), (2, "c"), (3, "e")}
+        assert len(got) == len(expected) and set(map(tuple, got)) == expected
+
+
 def test_streams_read_tables_stored_as_folders(spark, sf0001, scratch_dir):
     for name in ("admissions_month", "facility_docs"):
         spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")

@@ -54,13 +54,77 @@ def test_silhouette_matches_brute_force(spark):
     pts = _points(spark, arr).withColumn(
         "_labels", F.array(F.element_at(F.array(*[F.lit(int(v)) for v in labels]),
                                         (F.col("_id").cast("int") + 1))))
-    [(s, n)] = clustering.silhouette_scores(pts, pts, 1, chunk_size=16)
-    assert n == 40
-    assert math.isclose(s / n, _brute_silhouette(arr, labels), rel_tol=1e-9)
+    [value] = clustering.silhouette_scores(pts, 1, chunk_size=16)
+    assert math.isclose(value, _brute_silhouette(arr, labels), rel_tol=1e-9)
+    [sampled] = clustering.sampled_silhouettes(pts, 1)
+    assert math.isclose(sampled.value, value, rel_tol=1e-9) and sampled.error == 0 and sampled.scored == 40
     squared = clustering.squared_silhouette(pts, F.col("_labels")[0])
     assert math.isclose(squared, _brute_silhouette(arr, labels, power=2), rel_tol=1e-9)
 
 
+def test_sampled_silhouettes_are_within_their_error(spark):
+    rng = np.random.RandomState(5)
+    arr = np.vstack([rng.normal(size=(300, 2)), rng.normal(size=(100, 2)) + 2, [[9.0, 9.0]]])
+    labels = np.stack([np.repeat([0, 1, 2], [300, 100, 1]), (arr[:, 0] > 1).astype(int)])
+    rows = [(f"{i:05d}", [float(v) for v in x], [int(v) for v in labels[:, i]]) for i, x in enumerate(arr)]
+    pts = spark.createDataFrame(rows, "_id string, _x array<double>, _labels array<int>")
+    for own, found in zip(labels, clustering.sampled_silhouettes(pts, 2, per_cluster=40), strict=True):
+        assert found.scored == sum(min(40, n) for n in np.bincount(own))
+        assert 0 < found.error < 0.1
+        assert abs(found.value - _brute_silhouette(arr, own)) < 4 * found.error
+    none = clustering.sampled_silhouettes(pts.limit(0), 1)
+    assert none == [clustering.Estimate(None, None, 0)] and clustering.silhouette_scores(pts.limit(0), 1) == [None]
+
+
+def _plain_lloyd(x, centers):
+    before = None
+    while True:
+        labels = ((x[:, None] - centers) ** 2).sum(axis=2).argmin(axis=1)
+        if before is not None and (labels == before).all():
+            return centers, ((x - centers[labels]) ** 2).sum(), np.bincount(labels, minlength=len(centers))
+        before = labels
+        centers = np.array([x[labels == j].mean(axis=0) if (labels == j).any() else c for j, c in enumerate(centers)])
+
+
+def test_skipping_points_by_their_lead_changes_no_cluster(spark, monkeypatch):
+    """Poor seeds, so that fits take many passes and end at different ones; one centre stays without points."""
+    monkeypatch.setattr(clustering, "UNPLACED", 1)
+    monkeypatch.setattr(clustering, "PLACED_FOR", 4)
+    rng = np.random.RandomState(11)
+    x = np.vstack([rng.normal(size=(150, 2)) + c for c in ([0, 0], [3, 0], [0, 3])] + [np.zeros((20, 2))])
+    seeds = [(k, r, x[rng.choice(150, k, replace=False)]) for k, r in ((1, 0), (3, 0), (3, 1), (6, 0))]
+    seeds.append((2, 0, np.array([[0.0, 0.0], [500.0, 500.0]])))
+    fits = clustering.lloyd(_points(spark, x), seeds)
+    assert len({fit.iterations for fit in fits}) > 2 and max(fit.iterations for fit in fits) > 6
+    for fit, (k, restart, start) in zip(fits, seeds, strict=True):
+        centers, inertia, sizes = _plain_lloyd(x, start)
+        assert (fit.k, fit.restart) == (k, restart)
+        assert np.allclose(fit.centers, centers) and math.isclose(fit.inertia, inertia, rel_tol=1e-9)
+        assert fit.sizes.tolist() == sizes.tolist()
+    with pytest.raises(RuntimeError):
+        clustering.lloyd(_points(spark, x), seeds, max_iter=2)
+
+
+def test_cluster_reports_on_made_rows(spark):
+    """Three units in two profiles, with a missing occupancy; figures worked out by hand."""
+    rows = [("A", "p", 10.0, 80.0, 900), ("B", "p", 20.1, None, 90_000), ("C", "q", 30.0, 50.0, 9_000)]
+    clusters = spark.createDataFrame(rows, "codigo string, perfil_cluster string, leitos_sus_10k_hab double, "
+                                           "ocupacao_estimada_pct double, internacoes_12m bigint")
+    got = [tuple(r) for r in models.cluster_summary(clusters).orderBy("ordem").collect()]
+    assert got == [(1, "p", 2, 80.0, 15.1, 90_900), (2, "q", 1, 50.0, 30.0, 9_000)]
+    got = {r.codigo: r for r in models.cluster_scatter(clusters).collect()}
+    assert [(got[x].peso, got[x].tamanho_perfil) for x in "ABC"] == [(12.0, 2), (320.0, 2), (100.0, 1)]
+    assert got["B"].y is None and got["C"].x == 30.0
+    assert {(round(r.x_max, 6), r.y_max) for r in got.values()} == {(round(20.1 + 0.94 * 9.9, 6), 120.0)}
+
+
+def test_k_sweep_has_both_silhouettes(spark, sf0001):
+    got = jobs.cluster_k_sweep(spark, sf0001).collect()
+    assert [r.k for r in got if r.escolhido] == [4]
+    for r in got:
+        assert -1 <= r.silhouette <= r.silhouette_quadratica <= 1 and r.erro_padrao == 0
+
+
 def test_cluster_units_fixed_point(spark, sf001):
     landed = Landed(spark, sf001)
     eligible = jobs.eligible_of(landed)

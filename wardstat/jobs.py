@@ -383,25 +383,26 @@ def cluster_scatter(spark: SparkSession, base_dir: str) -> DataFrame:
 def cluster_silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean silhouette (Euclidean) of the unit clustering."""
     model = Stages(Landed(spark, base_dir)).model
-    value, _, total = models.silhouette(model)
+    value, total = models.silhouette(model)
     return spark.createDataFrame([(model.k, total, value)], "k int, n bigint, silhouette double")
 
 
-def sampled_silhouette(spark: SparkSession, base_dir: str, sample: int = 1000) -> DataFrame:
-    """Silhouette estimated from a hash-chosen sample scored against all points."""
+def sampled_silhouette(spark: SparkSession, base_dir: str, per_cluster: int = 200) -> DataFrame:
+    """Silhouette estimated from a hash-chosen sample of each cluster, with its standard error."""
     model = Stages(Landed(spark, base_dir)).model
-    value, scored, total = models.silhouette(model, sample=sample)
+    found, total = models.sampled_silhouette(model, per_cluster)
     return spark.createDataFrame(
-        [(model.k, total, scored, value, scored < total)],
-        "k int, n bigint, amostra bigint, silhouette double, amostrado boolean")
+        [(model.k, total, found.scored, found.value, found.error, found.scored < total)],
+        "k int, n bigint, amostra bigint, silhouette double, erro_padrao double, amostrado boolean")
 
 
 def cluster_k_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Silhouette of the best fit for each k from 2 to 7."""
-    rows = models.k_sweep(eligible_of(Landed(spark, base_dir)))
+    """Silhouettes of the best fit for each k from 2 to 7, those of plain distances with their standard error."""
     chosen = models.ClusterParams().k
-    return spark.createDataFrame([(k, s, i, k == chosen) for k, s, i in rows],
-                                 "k int, silhouette_quadratica double, inercia double, escolhido boolean")
+    rows = [(x.k, x.squared, x.euclidean, x.error, x.inertia, x.k == chosen)
+            for x in models.k_sweep(eligible_of(Landed(spark, base_dir)))]
+    return spark.createDataFrame(rows, "k int, silhouette_quadratica double, silhouette double, erro_padrao double, "
+                                       "inercia double, escolhido boolean")
 
 
 def model_metrics(spark: SparkSession, base_dir: str) -> DataFrame:

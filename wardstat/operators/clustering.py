@@ -8,6 +8,12 @@ on Arrow batches and emits only per-(fit, cluster) partial sums, which are
 combined by a small shuffle.  Only the centres travel to the driver, which
 updates them - the same split as Spark MLlib's own K-Means.
 
+Most points lie well inside their cluster and can't leave it while the centres
+move a little.  So points are written with their nearest centre and how much
+nearer it is than the next, and an iteration reads only those whose lead is
+smaller than what the centres have moved since.  A fit that stands still takes
+no part in later iterations.
+
 Seeding is k-means||: a few rounds over all points pick candidates with a
 probability that grows with their distance from those picked before, so the
 number of candidates follows from k and the rounds.  Candidates are weighted
@@ -16,24 +22,31 @@ k-means++ and refines them locally, so the distributed iterations start near
 a fixed point.
 
 Silhouettes come in two forms.  With squared distances they follow from sums
-per cluster, in one pass; routine figures use this form.  With plain Euclidean
-distances every point must meet every other, so that form costs the square of
-the number of points and is kept for the jobs that ask for it.
+per cluster, in one pass.  With plain Euclidean distances every scored point must
+meet every other.  Scoring all points so costs the square of their number and
+is kept for the job that asks for it; routine figures score a sample of each
+cluster against all points, and come with their standard error.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardstat.operators.materialize import write_stage
+
 #: Rounds of k-means|| and the candidates expected from each, for one cluster.
 ROUNDS, PER_CLUSTER = 5, 50
+#: Iterations before points are placed with their leads, as centres move most at first, and between two placings.
+UNPLACED, PLACED_FOR = 5, 10
 
 
 @dataclass
@@ -128,76 +141,127 @@ def _candidates(points: DataFrame, k: int, seed: int) -> tuple[np.ndarray, np.nd
     return cands[weights > 0], weights[weights > 0]
 
 
-def _partial_sums(points: DataFrame, centers: list[np.ndarray], before: list[np.ndarray] | None) -> DataFrame:
-    """Per (fit, cluster): count, coordinate sums, squared-distance sum and how
-    many points had another cluster with the centres ``before``, reduced
-    inside each task before the shuffle."""
-    dim = centers[0].shape[1]
+def _distances(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Squared distances of all rows to all centres, in the dot-product form."""
+    return np.maximum((x * x).sum(axis=1)[:, None] + (centers * centers).sum(axis=1) - 2.0 * (x @ centers.T), 0.0)
+
 
+def _sums(clusters: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
+    return (clusters == np.arange(k)[:, None]).astype(float) @ rows
+
+
+def _placed(points: DataFrame, centers: list[np.ndarray]) -> DataFrame:
+    """Each point with its nearest centre of every fit, and that centre's lead
+    over the next, less what rounding may have added."""
     def per_batch(batches):
         for pdf in batches:
             if pdf.empty:
                 continue
             x = np.stack(pdf["_x"].to_numpy()).astype(float)
-            xx = (x * x).sum(axis=1)
-            out = []
+            reach = np.sqrt((x * x).sum(axis=1))
+            near, lead = np.zeros((len(x), len(centers)), np.int32), np.full((len(x), len(centers)), np.inf)
             for f, c in enumerate(centers):
-                d = np.maximum(xx[:, None] + (c * c).sum(axis=1)[None, :] - 2.0 * (x @ c.T), 0.0)
-                j = d.argmin(axis=1)
-                best = d[np.arange(len(x)), j]
-                moved = np.ones(len(x), bool)
-                if before is not None:
-                    c = before[f]
-                    d = np.maximum(xx[:, None] + (c * c).sum(axis=1)[None, :] - 2.0 * (x @ c.T), 0.0)
-                    moved = d.argmin(axis=1) != j
-                for jj in np.unique(j):
-                    m = j == jj
-                    row = {"f": f, "j": int(jj), "n": int(m.sum()), "moved": int(moved[m].sum()),
-                           "sse": float(best[m].sum())}
-                    sums = x[m].sum(axis=0)
-                    for i in range(dim):
-                        row[f"s{i}"] = float(sums[i])
-                    out.append(row)
-            if out:
-                yield pd.DataFrame(out)
-
-    schema = "f int, j int, n long, moved long, sse double, " + ", ".join(f"s{i} double" for i in range(dim))
-    parts = points.select("_x").mapInPandas(per_batch, schema)
-    return parts.groupBy("f", "j").agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"), F.sum("moved").alias("moved"),
-                                      *[F.sum(f"s{i}").alias(f"s{i}") for i in range(dim)])
+                d = _distances(x, c)
+                near[:, f] = d.argmin(axis=1)
+                if len(c) > 1:
+                    first = np.partition(np.sqrt(d), 1, axis=1)
+                    lead[:, f] = first[:, 1] - first[:, 0] - 1e-6 * (reach + np.sqrt((c * c).sum(axis=1)).max())
+            yield pd.DataFrame({"_x": pdf["_x"], "_near": list(near), "_lead": list(lead)})
+
+    return points.select("_x").mapInPandas(per_batch, "_x array<double>, _near array<int>, _lead array<double>")
+
+
+def _changes(placed: DataFrame, fits: list[tuple[int, np.ndarray, np.ndarray | None, float]], dim: int) -> DataFrame:
+    """Per (fit, cluster): how its points, their coordinate sums and squared
+    lengths differ from those it was placed with, and how many points had
+    another cluster with the centres before.
+
+    A fit is (its place in the points' arrays, centres, centres before, the
+    largest lead that its centres can have made up for).  With an infinite one
+    the whole sums are returned instead of differences, and ``_x`` is enough."""
+    whole = any(np.isinf(most) for *_, most in fits)
+
+    def per_batch(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack(pdf["_x"].to_numpy()).astype(float)
+            x = np.column_stack([np.ones(len(x)), x, (x * x).sum(axis=1)])
+            if not whole:
+                near, lead = np.stack(pdf["_near"].to_numpy()), np.stack(pdf["_lead"].to_numpy())
+            out = []
+            for f, c, before, most in fits:
+                own = x if whole else x[lead[:, f] <= most]
+                now = _distances(own[:, 1:-1], c).argmin(axis=1)
+                moved = np.ones(len(own), bool) if before is None else _distances(own[:, 1:-1], before).argmin(axis=1) != now
+                sums = _sums(now, own, len(c))
+                if not whole:
+                    sums -= _sums(near[lead[:, f] <= most, f], own, len(c))
+                moves = np.bincount(now[moved], minlength=len(c))
+                out.append(np.column_stack([np.full(len(c), f), np.arange(len(c)), moves, sums])[(moves > 0) | sums.any(axis=1)])
+            yield pd.DataFrame(np.concatenate(out), columns=names)
+
+    names = ["f", "j", "moved", "n", *(f"s{i}" for i in range(dim + 1))]
+    if whole:
+        placed = placed.select("_x")
+    else:
+        # Written out for each fit, so that Spark drops the other points before they reach Python.
+        placed = placed.where(reduce(or_, (F.col("_lead")[f] <= most for f, _, _, most in fits)))
+    return placed.mapInPandas(per_batch, ", ".join(f"{x} double" for x in names)) \
+        .groupBy("f", "j").agg(*(F.sum(x).alias(x) for x in names[2:]))
+
+
+def _shift(one: np.ndarray, other: np.ndarray) -> float:
+    return float(np.sqrt(((one - other) ** 2).sum(axis=1)).max())
 
 
 def lloyd(points: DataFrame, seeds: list[tuple[int, int, np.ndarray]], max_iter: int = 300) -> list[Fit]:
     """Run Lloyd iterations for all seeded fits together.
 
     ``points`` has ``_x`` (array<double>); ``seeds`` lists (k, restart,
-    initial centres).  Each iteration is one distributed aggregation; it
-    stops when no point changes its cluster, and not getting there within
+    initial centres).  Each iteration is one distributed aggregation.  A fit
+    ends when none of its points changes its cluster; not getting there within
     ``max_iter`` passes is an error.  Squared distances use the dot-product
     form; ties go to the lower centre index.
     """
     centers = [s[2].astype(float).copy() for s in seeds]
     dim = centers[0].shape[1]
-    inertia = [0.0] * len(centers)
-    sizes = [np.zeros(len(c)) for c in centers]
-    before = None
-    for it in range(1, max_iter + 1):
-        rows = _partial_sums(points, centers, before).collect()
-        new = [c.copy() for c in centers]
-        inertia = [0.0] * len(centers)
-        sizes = [np.zeros(len(c)) for c in centers]
-        for r in rows:
-            f, j, n = r["f"], r["j"], r["n"]
-            new[f][j] = np.array([r[f"s{i}"] for i in range(dim)]) / n
-            inertia[f] += r["sse"]
-            sizes[f][j] = n
-        before, centers = centers, new
-        if not sum(r["moved"] for r in rows):
-            break
-    else:
-        raise RuntimeError(f"points still change clusters after {max_iter} passes")
-    return [Fit(k, r, centers[i], inertia[i], sizes[i], it)
-            for i, (k, r, _) in enumerate(seeds)]
+    before: list[np.ndarray | None] = [None] * len(seeds)
+    done: dict[int, Fit] = {}
+    placed, drop = points, None
+    for step in range(max_iter):
+        running = [i for i in range(len(seeds)) if i not in done]
+        placing = step >= UNPLACED and (step - UNPLACED) % PLACED_FOR == 0
+        whole = step < UNPLACED or placing
+        if whole:
+            order, at = running, list(centers)
+            base = [np.zeros((len(c), dim + 2)) for c in centers]
+        if placing:
+            if drop:
+                drop()
+            placed, drop = write_stage(_placed(points, [centers[i] for i in order]), "placed")
+        # Two centres may each have moved this far, one away from the point and one towards it.
+        fits = [(order.index(i), centers[i], before[i], np.inf if whole else
+                 2.0 * max(_shift(centers[i], at[i]), _shift(before[i], at[i]))) for i in running]
+        sums, moved = [x.copy() for x in base], [0] * len(seeds)
+        for r in _changes(placed, fits, dim).collect():
+            i = order[int(r["f"])]
+            sums[i][int(r["j"])] += r[3:]
+            moved[i] += r["moved"]
+        if whole:
+            base = sums
+        for i in running:
+            n = sums[i][:, 0]
+            means = sums[i][:, 1:-1] / np.maximum(n, 1)[:, None]
+            before[i], centers[i] = centers[i], np.where(n[:, None] > 0, means, centers[i])
+            if not moved[i]:
+                inertia = max(0.0, float((sums[i][:, -1] - n * (means * means).sum(axis=1)).sum()))
+                done[i] = Fit(seeds[i][0], seeds[i][1], centers[i], inertia, n, step + 1)
+        if len(done) == len(seeds):
+            if drop:
+                drop()
+            return [done[i] for i in range(len(seeds))]
+    raise RuntimeError(f"points still change clusters after {max_iter} passes")
 
 
 def fit_many(points: DataFrame, ks: list[int], restarts: int, seed: int = 42,
@@ -238,13 +302,12 @@ def squared_silhouette(points: DataFrame, label: Column) -> float:
     return ClusteringEvaluator(metricName="silhouette", distanceMeasure="squaredEuclidean").evaluate(rows)
 
 
-def silhouette_scores(points: DataFrame, scored: DataFrame, labels: int,
-                      chunk_size: int = 4096) -> list[tuple[float, int]]:
-    """Silhouette with Euclidean distances for each of ``labels`` labellings.
+def point_silhouettes(points: DataFrame, scored: DataFrame, labels: int, chunk_size: int = 4096) -> DataFrame:
+    """(id, l, own, score): Euclidean silhouettes for each of ``labels`` labellings.
 
     ``points`` holds ``_x`` and ``_labels`` (array<int>) for every point;
     ``scored`` holds the same columns and ``_id`` for the points to score (all
-    of them, or a sample).  Returns (sum of s, number scored) per labelling.
+    of them, or a sample); ``own`` is a point's cluster in labelling ``l``.
 
     Both sides are dealt into blocks of about ``chunk_size`` points, and every
     two blocks meet in a task that returns sums per scored point and cluster.
@@ -255,7 +318,8 @@ def silhouette_scores(points: DataFrame, scored: DataFrame, labels: int,
         return df.withColumn(own, F.pmod(F.xxhash64("_x"), F.lit(n_own))).withColumn(
             other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
 
-    left = dealt(scored.select("_id", "_x", "_labels"), "q", "p", *blocks)
+    # Columns of their own, as the scored points may come from the same table.
+    left = dealt(scored.select(*(F.col(x).alias(x) for x in ("_id", "_x", "_labels"))), "q", "p", *blocks)
     right = dealt(points.select("_x", "_labels"), "p", "q", *reversed(blocks))
 
     def meet(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
@@ -276,12 +340,47 @@ def silhouette_scores(points: DataFrame, scored: DataFrame, labels: int,
         meet, "id string, l int, own int, c int, s double, n long")
     sums = sums.groupBy("id", "l", "own", "c").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
     inside = F.col("c") == F.col("own")
-    per_point = sums.groupBy("id", "l").agg(
+    per_point = sums.groupBy("id", "l", "own").agg(
         F.max(F.when(inside & (F.col("n") > 1), F.col("s") / (F.col("n") - 1))).alias("a"),
         F.min(F.when(~inside, F.col("s") / F.col("n"))).alias("b"))
     a, b = F.col("a"), F.col("b")
     score = F.when(F.greatest(a, b) > 0, (b - a) / F.greatest(a, b))
     score = F.when(a.isNull() | b.isNull(), F.lit(0.0)).otherwise(F.coalesce(score, F.lit(0.0)))
-    rows = {r.l: (r.s, r.n) for r in per_point.groupBy("l").agg(
-        F.sum(score).alias("s"), F.count(F.lit(1)).alias("n")).collect()}
-    return [rows.get(li, (0.0, 0)) for li in range(labels)]
+    return per_point.select("id", "l", "own", score.alias("score"))
+
+
+def silhouette_scores(points: DataFrame, labels: int, chunk_size: int = 4096) -> list[float | None]:
+    """The exact mean silhouette of each labelling; None without points."""
+    means = point_silhouettes(points, points, labels, chunk_size).groupBy("l").agg(F.avg("score")).collect()
+    return [dict(map(tuple, means)).get(i) for i in range(labels)]
+
+
+@dataclass
+class Estimate:
+    value: float | None
+    error: float | None
+    scored: int
+
+
+def sampled_silhouettes(points: DataFrame, labels: int, per_cluster: int = 200, seed: int = 42) -> list[Estimate]:
+    """The mean silhouette of each labelling with its standard error.
+
+    Of every cluster the ``per_cluster`` points (two at least) with the smallest
+    hashes are scored against all points, and clusters count by their size.
+    Clusters that are scored whole add no error, so small tables have exact
+    values.  ``points`` as in ``point_silhouettes``, with ``_id``."""
+    strata = points.select(F.col("_id").cast("string").alias("id"), F.posexplode("_labels").alias("l", "own"))
+    first = F.row_number().over(Window.partitionBy("l", "own").orderBy(F.xxhash64("id", F.lit(seed)), "id"))
+    drawn = strata.withColumn("_place", first).where(F.col("_place") <= max(2, per_cluster)).drop("_place")
+    scored = points.join(drawn.select(F.col("id").alias("_id")).distinct(), "_id")
+    found = point_silhouettes(points, scored, labels).join(drawn, ["id", "l", "own"]).groupBy("l", "own").agg(
+        F.avg("score").alias("mean"), F.coalesce(F.var_samp("score"), F.lit(0.0)).alias("spread"), F.count("*").alias("m"))
+    rows = found.join(strata.groupBy("l", "own").agg(F.count("*").alias("n")), ["l", "own"]).orderBy("l", "own").collect()
+    estimates = []
+    for i in range(labels):
+        own = [r for r in rows if r["l"] == i]
+        total = sum(r["n"] for r in own)
+        value = sum(r["n"] / total * r["mean"] for r in own)
+        error = sum((r["n"] / total) ** 2 * r["spread"] / r["m"] * (1 - r["m"] / r["n"]) for r in own) ** 0.5
+        estimates.append(Estimate(value, error, sum(r["m"] for r in own)) if own else Estimate(None, None, 0))
+    return estimates

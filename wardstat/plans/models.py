@@ -301,46 +301,67 @@ def _labelled_points(model: ClusterModel) -> DataFrame:
     return model.points.join(labels, "_id").select("_id", "_x", F.array(F.col("cluster")).alias("_labels"))
 
 
-def silhouette(model: ClusterModel, sample: int | None = None, seed: int = 42) -> tuple[float | None, int, int]:
-    """(mean silhouette rounded to 4 decimals, points scored, all points).
+def silhouette(model: ClusterModel) -> tuple[float | None, int]:
+    """(mean silhouette of all points rounded to 4 decimals, points)."""
+    pts = _materialise(_labelled_points(model))
+    [value] = clustering.silhouette_scores(pts, 1)
+    return _rounded(value), pts.count()
+
 
-    With ``sample`` the scored points are the ``sample`` points with the
-    smallest hash of their code, scored against all points."""
+def sampled_silhouette(model: ClusterModel, per_cluster: int = 200) -> tuple[clustering.Estimate, int]:
+    """(mean silhouette estimated from ``per_cluster`` points of each cluster, points)."""
     pts = _materialise(_labelled_points(model))
-    total = pts.count()
-    scored = pts
-    if sample is not None and sample < total:
-        scored = pts.orderBy(F.xxhash64(F.col("_id"), F.lit(seed))).limit(sample)
-    [(s, n)] = clustering.silhouette_scores(pts, scored, 1)
-    value = None if n == 0 else round(s / n, 4)
-    return value, n, total
-
-
-def k_sweep(eligible: DataFrame, p: ClusterParams = ClusterParams()) -> list[tuple[int, float | None, float]]:
-    """Silhouette of the best fit for each k of the sweep (k below the point
-    count), all fits run together."""
+    [found] = clustering.sampled_silhouettes(pts, 1, per_cluster)
+    return found, pts.count()
+
+
+def _rounded(value: float | None) -> float | None:
+    return None if value is None else round(value, 4)
+
+
+@dataclass(frozen=True)
+class SweepStep:
+    """The best fit for one k: silhouettes with squared and plain distances, the latter with its error."""
+    k: int
+    squared: float
+    euclidean: float | None
+    error: float | None
+    inertia: float
+
+
+def k_sweep(eligible: DataFrame, p: ClusterParams = ClusterParams()) -> list[SweepStep]:
+    """Silhouettes of the best fit for each k of the sweep (k below the point
+    count), all fits run together and all labellings scored together."""
     z = standardized_features(_materialise(eligible))
     points = _materialise(_point_frame(z))
     n = points.count()
-    ks = [k for k in p.sweep if k < n]
-    fits = clustering.fit_many(points, ks, p.sweep_restarts, p.seed, p.max_iter)
-    ks = [k for k in ks if k in fits]
-    if not ks:
+    fits = clustering.fit_many(points, [k for k in p.sweep if k < n], p.sweep_restarts, p.seed, p.max_iter)
+    if not fits:
         return []
-    return [(k, round(clustering.squared_silhouette(points, clustering.assign(points, fits[k])), 4),
-             float(fits[k].inertia)) for k in ks]
+    ks = sorted(fits)
+    labelled = _materialise(points.withColumn("_labels", F.array(*(clustering.assign(points, fits[k]) for k in ks))))
+    sampled = clustering.sampled_silhouettes(labelled, len(ks))
+    return [SweepStep(k, round(clustering.squared_silhouette(labelled, F.col("_labels")[i]), 4),
+                      _rounded(sampled[i].value), _rounded(sampled[i].error), float(fits[k].inertia))
+            for i, k in enumerate(ks)]
 
 
 def model_metrics(model: ClusterModel, clusters: DataFrame, eligible: DataFrame, ranking: DataFrame,
                   trends: DataFrame, w: RankingWeights = RankingWeights()) -> DataFrame:
-    """Summary figures (modelo, metrica, valor) of the three models, with the
-    silhouettes of squared distances."""
+    """Summary figures (modelo, metrica, valor) of the three models.  Silhouettes
+    come with squared distances, and with plain ones from a sample beside their
+    standard error."""
     sizes = clusters.groupBy("cluster", "perfil_cluster").count().collect()
-    labelled = model.points.join(clusters.select(F.col("codigo").alias("_id"), "cluster"), "_id")
-    sil = round(clustering.squared_silhouette(labelled, F.col("cluster")), 4) if len(sizes) > 1 else None
-    rows = [("clusters", "k", float(model.k)), ("clusters", "silhouette_quadratica", sil),
+    labels = clusters.select(F.col("codigo").alias("_id"), F.array("cluster").alias("_labels"))
+    labelled = _materialise(model.points.join(labels, "_id"))
+    squared = round(clustering.squared_silhouette(labelled, F.col("_labels")[0]), 4) if len(sizes) > 1 else None
+    [sampled] = clustering.sampled_silhouettes(labelled, 1)
+    rows = [("clusters", "k", float(model.k)), ("clusters", "silhouette_quadratica", squared),
+            ("clusters", "silhouette", _rounded(sampled.value)), ("clusters", "silhouette_erro", _rounded(sampled.error)),
             ("clusters", "inercia", model.inertia)]
-    rows += [("clusters", f"silhouette_quadratica_k{k}", s) for k, s, _ in k_sweep(eligible)]
+    for step in k_sweep(eligible):
+        rows += [("clusters", f"silhouette_quadratica_k{step.k}", step.squared),
+                 ("clusters", f"silhouette_k{step.k}", step.euclidean), ("clusters", f"silhouette_erro_k{step.k}", step.error)]
     rows += [("clusters", f"tamanho:{r['perfil_cluster']}", float(r["count"])) for r in sizes]
     rows += [("ranking", f"peso:{name}", float(getattr(w, name)))
              for name in ("ocupacao_estimada_pct", "internacoes_mil_hab", "leitos_sus_10k_hab",
