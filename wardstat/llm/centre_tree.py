@@ -30,6 +30,8 @@ from wardstat.operators.materialize import materialize
 SAMPLE, BRANCHES, LEAF = 50_000, 8, 512
 #: k-means passes at each node.
 PASSES = 12
+#: Rows in a run whose highest product stands for them, at most.
+RUN = 32
 #: Found rows that a task holds to merge them, at most; one row is some 24 bytes.
 HELD = 1_000_000
 #: Queries whose true neighbours set the number of visits, about, and the recall that they must reach.
@@ -115,20 +117,29 @@ def _wide(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 def nearest_rows(asked: pa.Table, rows: pa.Table, k: int, extra: tuple[str, ...] = ()) -> pa.RecordBatch:
     """(query_id, vec_id, score, extra columns of the rows): the k best of a block for each query.
 
-    Candidates come from one matrix product.  Their scores are added up anew in
-    the same order for each, so equal vectors have equal scores."""
+    Candidates come from one matrix product.  The rows are parted into runs, and
+    the k best of the runs' highest products are products of k rows, so a row
+    below all of these isn't among the k best.  The candidates' scores are added
+    up anew in the same order for each, so equal vectors have equal scores."""
     one, other = same_height(matrix(asked), matrix(rows))
-    query_keys, keys, points = asked["key"].to_numpy(), rows["key"].to_numpy(), other.T.copy()
+    query_keys, keys, asking, points = asked["key"].to_numpy(), rows["key"].to_numpy(), one.T.copy(), other.T.copy()
     slack = 1e-12 * np.sqrt((one ** 2).sum(axis=0)) * np.sqrt((other ** 2).sum(axis=0).max(initial=0))
+    order = np.argsort(keys, kind="stable")
+    own = order[np.minimum(np.searchsorted(keys, query_keys, sorter=order), len(keys) - 1)]
+    runs = np.arange(0, len(keys), max(1, min(RUN, len(keys) // (4 * k))))
     found = []
     for start in range(0, len(query_keys), 128):
-        for i, about in enumerate(one[:, start:start + 128].T @ other, start):
-            about[keys == query_keys[i]] = -np.inf
-            least = np.partition(about, -k)[-k] if len(about) > k else -np.inf
-            at = np.flatnonzero((about >= least - slack[i]) & (about > -np.inf))
-            scores = (points[at] * one[:, i]).sum(axis=1)
-            best = np.lexsort((keys[at], -scores))[:k]
-            found.append((np.full(len(best), query_keys[i]), at[best], scores[best]))
+        products = asking[start:start + 128] @ other
+        itself = np.flatnonzero(keys[own[start:start + 128]] == query_keys[start:start + 128])
+        products[itself, own[start + itself]] = -np.inf
+        highest = np.maximum.reduceat(products, runs, axis=1)
+        least = np.partition(highest, -k, axis=1)[:, -k] if len(runs) > k else np.full(len(products), -np.inf)
+        least = np.maximum(least - slack[start:start + 128], np.finfo(float).min)
+        i, at = np.nonzero(products >= least[:, None])
+        scores = (points[at] * asking[start + i]).sum(axis=1)
+        best = np.lexsort((keys[at], -scores, i))
+        best = best[np.arange(len(best)) - np.searchsorted(i, i) < k]
+        found.append((query_keys[start + i[best]], at[best], scores[best]))
     ids, at, scores = (np.concatenate(x) for x in zip(*found, strict=True))
     return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(keys[at]), pa.array(scores), *(
         rows[x].combine_chunks().take(pa.array(at)) for x in extra)], ["query_id", "vec_id", "score", *extra])
