@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from wardstat.llm import mixing, near_duplicates, shards, warc
+from wardstat.llm import components, mixing, near_duplicates, shards, warc
 from wardstat.llm.components import connected_components
 from wardstat.llm.mixing import calibrate, rake, sample_mix
 
@@ -60,7 +60,10 @@ def test_large_groups_meet_in_parts(spark, monkeypatch):
     assert {x["component_id"] for x in near_duplicates.group_near_duplicates(frame, width=2).collect()} == {0}
 
 
-def test_components_of_chains_and_stars(spark):
+@pytest.mark.parametrize("share", [components.HUB, 0.2, 1.0])
+def test_components_of_chains_and_stars(spark, monkeypatch, share):
+    """With all nodes treated as hubs, only the star's centre, or none."""
+    monkeypatch.setattr(components, "HUB", share)
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (101, 100)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert sorted((x["node"], x["component"]) for x in found) \

@@ -8,6 +8,21 @@ from pyspark.sql import functions as F
 from wardstat.operators.materialize import materialize
 
 
+#: A node with more edges than this share of all of them is a hub.  As an edge has two ends, hubs are fewer than 2 / HUB.
+HUB = 1 / 1000
+
+
+def _with_low(edges: DataFrame, nodes: DataFrame, total: int) -> DataFrame:
+    """``edges`` (a, b) with the ``low`` of their ``a`` from ``nodes`` (a, low, n), n being the edges of a.
+
+    The few hubs are sent to all tasks, so a hub's edges stay dealt over them;
+    only the edges of other nodes are shuffled by node."""
+    hub = F.col("n") > total * HUB
+    hubs = F.broadcast(nodes.filter(hub).select("a", "low"))
+    others = edges.join(hubs.select("a"), "a", "left_anti").join(nodes.filter(~hub).select("a", "low"), "a")
+    return edges.join(hubs, "a").union(others)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b): the smallest node it reaches.
 
@@ -25,10 +40,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before, after = None, state(now)
     while after != before:
         both = now.union(now.select("b", "a"))
-        nearest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        large = both.filter("b > a").join(nearest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        lowest = now.groupBy("a").agg(F.min("b").alias("low"))
-        small = now.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        nearest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"), F.count("*").alias("n"))
+        large = _with_low(both.filter("b > a"), nearest, after[0]).select(F.col("b").alias("a"), F.col("low").alias("b"))
+        lowest = now.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n"))
+        small = _with_low(now, lowest, after[0]).select(F.col("b").alias("a"), F.col("low").alias("b"))
         linked = large.union(small).union(lowest.select("a", F.col("low").alias("b")))
         now = materialize(ordered(linked), "edges")
         before, after = after, state(now)
