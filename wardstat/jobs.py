@@ -508,6 +508,11 @@ def facility_snapshot_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return fac.facility_snapshot_history(Landed(spark, base_dir).facility_docs())
 
 
+def facility_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The facility register as dated versions, written beside a quarantine of unreadable documents."""
+    return fac.write_facility_versions(Landed(spark, base_dir).facility_docs(), revisions.fresh_root(spark, "versions"))
+
+
 def network_capacity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per unit: inpatient facilities and surgical, obstetric and neonatal centres."""
     landed = Landed(spark, base_dir)

@@ -11,14 +11,14 @@ the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardstat.operators.nearest import nearest_places
 from wardstat.operators.ranking import top_k
 from wardstat.plans.indicators import ATENCAO, CRITICO
 from wardstat.sources.documents import (FACILITY_COLUMNS, first_document_per_facility,
-                                        json_integer, json_string, project_facilities)
+                                        json_integer, json_string, project_facilities, quarantine)
 
 # Facility types with inpatient care.
 INPATIENT_TYPES = [5, 7, 20, 21, 73]
@@ -55,6 +55,36 @@ def facility_snapshot_history(docs: DataFrame) -> DataFrame:
         F.max("atualizacao").alias("ultima_atualizacao"))
 
 
+def facility_versions(docs: DataFrame) -> DataFrame:
+    """Dated versions of each facility: runs of documents, by fetch time and then
+    doc_seq, that agree in all fields but the code, two nulls being equal.
+
+    A version holds from its first document until the next version's, exclusive;
+    the latest one has no end.  Earlier values that return are a new version.
+    The windows hold one facility's snapshots."""
+    own = FACILITY_COLUMNS[1:]
+    in_order = Window.partitionBy("codigo_cnes").orderBy("buscado_em", "doc_seq")
+    rows = project_facilities(docs, keep=("doc_seq", "buscado_em")).where("legivel")
+    firsts = rows.withColumn("_before", F.lag(F.struct(*own)).over(in_order)) \
+        .where(~F.struct(*own).eqNullSafe(F.col("_before")))
+    return firsts.select(
+        "codigo_cnes", F.row_number().over(in_order).alias("versao"), F.col("buscado_em").alias("valido_de"),
+        F.lead("buscado_em").over(in_order).alias("valido_ate"), *own)
+
+
+def facilities_at(versions: DataFrame, moment: Column) -> DataFrame:
+    """The version of each facility that was valid at ``moment``; none before its first document."""
+    return versions.where((F.col("valido_de") <= moment) & (F.col("valido_ate").isNull() | (moment < F.col("valido_ate"))))
+
+
+def write_facility_versions(docs: DataFrame, root: str) -> DataFrame:
+    """Write the versions and, apart from them, the unreadable documents under ``root``; returns the written versions."""
+    versions = facility_versions(docs)
+    versions.write.parquet(f"{root}/versoes")
+    quarantine(docs).write.parquet(f"{root}/quarentena")
+    return docs.sparkSession.read.schema(versions.schema).parquet(f"{root}/versoes")
+
+
 def _inpatient(facilities: DataFrame) -> DataFrame:
     return facilities.where(F.col("codigo_tipo_unidade").isin(*INPATIENT_TYPES))
 
