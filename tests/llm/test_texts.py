@@ -141,6 +141,14 @@ def test_long_texts_give_the_tokens_of_whole_texts():
         assert [x for part in tokens.pieces(text, 3) for x in encoding.encode_ordinary(part)] == whole
 
 
+def test_long_texts_without_white_space_are_cut():
+    encoding: tiktoken.Encoding = tokens._encoding(tokens.read_ranks(tokens.default_ranks()))
+    for text in ("数据很大，需要分片。" * 50, "it's,we'll'sa1'st_x²!e\u0301,é.?a" * 50, *drawn(["数", "，", "。", "'s", "a", "1", "²", "_", "!", "\u0301", " "], 300)):
+        parts = list(tokens.pieces(text, 3))
+        assert "".join(parts) == text and (len(text) < 200 or max(map(len, parts)) < 20)
+        assert [x for part in parts for x in encoding.encode_ordinary(part)] == encoding.encode_ordinary(text)
+
+
 def test_shingle_sets_equal_plain_sets():
     texts = [x for x in ODD if x is None or len(x) < 60_000] + drawn(["a", "b", "B", " ", " ", "\n", "cé"], 300)
     for width in (2, 5):

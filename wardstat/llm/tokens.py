@@ -2,10 +2,11 @@
 
 The ``tiktoken`` library merges the bytes of every match of the split pattern
 by rank.  Texts over ``LONG`` characters are first cut where a match always
-ends: behind a character that is no white space and before white space.  No
-alternative of the pattern reaches over such a place or looks back, so the
-pieces give the same tokens as the whole text, with bounded work for each
-call.  Decoding joins the bytes of the tokens and never interprets them.
+ends: behind a character that is no white space and before white space, or
+between a letter or digit and a punctuation mark, as texts in some scripts have
+no white space.  No alternative of the pattern reaches over such a place or looks
+back, so the pieces give the same tokens as the whole text, with bounded work for
+each call.  Decoding joins the bytes of the tokens and never interprets them.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONG = 100_000
-_EDGE = re.compile(r"(?<=\S)(?=[ \n\t\r])")
+_EDGE = re.compile(r"(?<=\S)(?=[ \n\t\r])|(?<=[^\W_])(?=[!-/:-@\[-`{-~、。，！？；：])")
 
 
 def read_ranks(path: str) -> bytes:
