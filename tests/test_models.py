@@ -62,6 +62,21 @@ def test_silhouette_matches_brute_force(spark):
     assert math.isclose(squared, _brute_silhouette(arr, labels, power=2), rel_tol=1e-9)
 
 
+def test_silhouettes_meet_across_partitions(spark):
+    rng = np.random.RandomState(5)
+    arr, labels = rng.normal(size=(60, 2)), np.arange(60) % 2
+    copies, own = np.repeat([[0.0, 0.0], [3.0, 1.0]], 20, axis=0), np.repeat([0, 1], 20)  # These leave blocks empty.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for x, y in ((arr, labels), (copies, own)):
+            pts = spark.createDataFrame([(str(i), a.tolist(), [int(b)]) for i, (a, b) in enumerate(zip(x, y, strict=True))],
+                                        "_id string, _x array<double>, _labels array<int>")
+            [value] = clustering.silhouette_scores(pts, 1, chunk_size=8)
+            assert math.isclose(value, _brute_silhouette(x, y), rel_tol=1e-8)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
 def test_sampled_silhouettes_are_within_their_error(spark):
     rng = np.random.RandomState(5)
     arr = np.vstack([rng.normal(size=(300, 2)), rng.normal(size=(100, 2)) + 2, [[9.0, 9.0]]])
