@@ -42,3 +42,5 @@ def test_arrays_load_with_a_log_of_the_rest(spark, scratch_dir, monkeypatch):
     rejected = array_rows(spark, f"{scratch_dir}/out").where("NOT aceito").collect()
     assert sorted((x["arquivo"], x["documento"], x["motivo"]) for x in rejected) \
         == [("2025-02", '{"cut', "incomplete"), ("2025-03", "7", "not_an_object"), ("2025-03", '{"a": nope}', "invalid")]
+    # Partitions by acceptance would make each task sort its whole file.
+    assert not [name for name in os.listdir(f"{scratch_dir}/out") if "=" in name]

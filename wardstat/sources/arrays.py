@@ -67,7 +67,8 @@ def load_document_arrays(spark: SparkSession, path: str, root: str) -> DataFrame
 
     ``arquivo`` is the file's name without its ending, ``posicao`` the element's
     place in the file from 0.  Elements that are no JSON object and the rest of a
-    file that was cut off go to the partition ``aceito=false`` with a ``motivo``."""
+    file that was cut off are kept with ``aceito`` false and a ``motivo``.  Both lie
+    in one table, as partitions would have each task sort its whole file first."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
             files, name = pyarrow.fs.FileSystem.from_uri(uri)
@@ -84,7 +85,7 @@ def load_document_arrays(spark: SparkSession, path: str, root: str) -> DataFrame
 
     paths = spark.read.format("binaryFile").load(path).select("path")
     rows = paths.repartition(max(1, paths.count())).mapInArrow(read, COLUMNS)
-    rows.withColumn("aceito", F.col("motivo").isNull()).write.mode("overwrite").partitionBy("aceito").parquet(root)
+    rows.withColumn("aceito", F.col("motivo").isNull()).write.mode("overwrite").parquet(root)
     return array_rows(spark, root).where("aceito").select("arquivo", "posicao", "documento")
 
 
