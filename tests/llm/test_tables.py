@@ -178,6 +178,16 @@ def test_topic_centres_are_the_means_of_all_rows(spark):
         assert centres[topic] / mixing.LENGTH == pytest.approx(mean / np.linalg.norm(mean), abs=1e-3)
 
 
+def test_rare_topics_have_centres_of_their_own(spark):
+    draw = random.Random(3)
+    groups = [max(0, i % 20 - 15) for i in range(800)]
+    texts = [" ".join(f"g{group}w{draw.randrange(30)}" for _ in range(40)) for group in groups]
+    centres = mixing.fit_topics(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    nearest = (mixing.word_features(pa.array(texts))[0] @ centres.T).argmax(axis=1)
+    found = [{int(x) for x, y in zip(nearest, groups, strict=True) if y == group} for group in range(5)]
+    assert len(set.union(*found)) == sum(map(len, found))
+
+
 def test_pipeline_stages_accept_odd_tables(spark):
     text = "the quick brown fox jumps over the lazy dog and calls +1 (389) 555-5010 at noon"
     rows = [(1, text, "en", "s", 80), (2, text, None, None, None), (3, None, "en", "s", 0), (3, "", None, "s", 0),

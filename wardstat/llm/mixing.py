@@ -30,6 +30,8 @@ POWER = 0.7
 #: The part of all tokens that the mix keeps.
 SHARE = 0.6
 TOPICS, FEATURES, TOPIC_SAMPLE = 8, 512, 4000
+#: k-means over the sample has so many starts, of which the best goes on over all rows.
+STARTS = 16
 #: k-means over the sample ends after so many passes; over all rows, after so many in a row without a gain.
 SEED_PASSES, IDLE_PASSES = 100, 3
 #: Feature vectors in a stored row, and those added up at once: sums of so many components stay below 2^24.
@@ -113,10 +115,12 @@ def _moved(centres: np.ndarray, sums: np.ndarray) -> np.ndarray:
 def fit_topics(df: DataFrame, text: str = "text", key: str = "doc_id", sample: int = TOPIC_SAMPLE) -> np.ndarray:
     """Topic centres by spherical k-means over all rows.
 
-    The first centres come from about ``sample`` rows, chosen by a hash of
-    ``key``; then every pass sums up all rows.  It ends when no centre moves, or
-    when rows no longer get more similar to their centres: as centres are rounded
-    to whole numbers, they may otherwise go on in circles."""
+    The first centres are the best of up to STARTS fits to about ``sample`` rows,
+    chosen by a hash of ``key``: from a poor start, many passes over all rows would
+    go by before topics find their place.  Then every pass sums up all rows.  It
+    ends when no centre moves, or when rows no longer get more similar to their
+    centres: as centres are rounded to whole numbers, they may otherwise go on in
+    circles."""
     def bundled(values: np.ndarray) -> pa.Array:
         return pa.array([values[i:i + BUNDLE].tobytes() for i in range(0, len(values), BUNDLE)], pa.binary())
 
@@ -151,11 +155,17 @@ def fit_topics(df: DataFrame, text: str = "text", key: str = "doc_id", sample: i
     def sampled(centres: np.ndarray) -> np.ndarray:
         return sum(_topic_sums(seeds[i:i + BLOCK], centres).astype(np.float64) for i in range(0, len(seeds), BLOCK))
 
-    centres = seeds[:: math.ceil(len(seeds) / TOPICS)].copy()
-    for _ in range(SEED_PASSES):
-        before, centres = centres, _moved(centres, sampled(centres))
-        if np.array_equal(before, centres):
-            break
+    def settled(centres: np.ndarray) -> tuple[float, np.ndarray]:
+        """How similar the sample is to its centres in the last pass, and where they end."""
+        for _ in range(SEED_PASSES):
+            before, total = centres, sampled(centres)
+            centres = _moved(before, total)
+            if np.array_equal(before, centres):
+                break
+        return float((before * total).sum()), centres
+
+    step = math.ceil(len(seeds) / TOPICS)
+    centres = max((settled(seeds[i::step]) for i in range(min(STARTS, step))), key=lambda fit: fit[0])[1]
 
     def sums(batches):
         total = np.zeros(centres.shape)
