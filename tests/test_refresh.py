@@ -22,6 +22,9 @@ def test_refresh_writes_every_stage(spark, sf0001, scratch_dir):
     assert summary["mv_clusters_municipio"] == summary["modelo_elegiveis"]
     assert summary["cnes_estabelecimentos"] == jobs.land_facility_documents(spark, sf0001).count()
     assert summary["cnes_documentos_json"] == landed.facility_docs().count()
+    archive, documents = os.path.join(out, "cnes_documentos_json"), [r["documento"] for r in landed.facility_docs().collect()]
+    assert sorted(r[0] for r in spark.read.text(archive).collect()) == sorted(documents)
+    assert sum(f.stat().st_size for f in os.scandir(archive)) < sum(map(len, documents)) / 3
     assert summary["populacao"] + summary["populacao_rejeitada"] == landed.population_records().count()
     assert summary["paginas_tabuladas"] == jobs.extract_crosstab_pages(spark, sf0001).count()
     report = {r["check"]: r for r in spark.read.parquet(os.path.join(out, "relatorio_qualidade")).collect()}
